@@ -1,0 +1,54 @@
+"""What the exact queries return, stated a second time in plain DuckDB SQL.
+
+Each statement lies in the `sql` folder beside the code that it describes. They are written for clarity, not for
+scale, and the tests compare every query with its statement. A statement may select from the source tables and
+from other statements by name, and may read a column `payload` with `{text a.b}`, `{integer a}` or `{time a}`.
+"""
+
+import re
+from pathlib import Path
+
+_TEXT = "(json_value(payload, '$.PATH') ->> '$')"
+_DAY = r"\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_ZONE = r" ?(Z|UTC|[+-]\d\d(:?\d\d)?)"
+
+_FIELDS = {
+    "text": _TEXT,
+    "integer": rf"if(regexp_full_match({_TEXT}, '[+-]?\d+'), try_cast({_TEXT} AS BIGINT), NULL)",
+    "time": (
+        f"CASE WHEN regexp_full_match({_TEXT}, '{_DAY}({_CLOCK})?') THEN try_cast({_TEXT} AS TIMESTAMP)"
+        f" WHEN regexp_full_match({_TEXT}, '{_DAY}{_CLOCK}{_ZONE}')"
+        f" THEN try_cast({_TEXT} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+    ),
+}
+
+
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def defined_names() -> set[str]:
+    return set(_files())
+
+
+def complete(statement: str) -> str:
+    """`statement` with the statements that it selects from, as one query over the source tables."""
+    files, parts = _files(), {}
+
+    def include(text: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if name in files and name not in parts:
+                part = files[name].read_text(encoding="utf-8")
+                include(part)
+                parts[name] = part
+
+    include(statement)
+    parts["result"] = statement
+    query = "WITH " + ",\n".join(f"{name} AS (\n{text}\n)" for name, text in parts.items()) + "\nSELECT * FROM result"
+    return re.sub(r"\{(text|integer|time) (\S+)\}", lambda field: _FIELDS[field[1]].replace("PATH", field[2]), query)
+
+
+def definition(name: str) -> str:
+    """The complete SQL for the query `name`."""
+    return complete(_files()[name].read_text(encoding="utf-8"))

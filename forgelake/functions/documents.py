@@ -119,6 +119,11 @@ def is_wrapped() -> Column:
     return document("_wrapper").is_valid()
 
 
+def unwrapped_text() -> Column:
+    """The JSON text that `with_payload` parsed: `raw_payload`, or the content of the string that wrapped it."""
+    return F.coalesce(document("_wrapper").content(), "raw_payload")
+
+
 def with_payload(bronze: DataFrame) -> DataFrame:
     """Parse `raw_payload` into helper columns, to be read with `payload()`.
 
@@ -126,9 +131,9 @@ def with_payload(bronze: DataFrame) -> DataFrame:
     parsed once more.
     """
     raw = F.col("raw_payload")
-    is_quoted = F.ltrim(raw, F.lit(" \t\r\n")).startswith('"')
+    is_quoted = F.btrim(raw, F.lit(" \t\r\n")).startswith('"')
     rows = with_document(bronze, "_wrapper", F.when(is_quoted, raw))
-    return with_document(rows, "_payload", F.coalesce(document("_wrapper").content(), raw))
+    return with_document(rows, "_payload", unwrapped_text())
 
 
 def record_key(record: Json, is_commit: Column) -> Column:

@@ -1,8 +1,19 @@
 """Previews, keys and defaults for text columns."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Latin letters beyond ASCII, and what is left of each without its marks.
+_LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
+_BASE_LETTERS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
+
+
+def text_length(text: Column | str) -> Column:
+    """The number of code points."""
+    return F.length(text).cast("long")
+
 
 def text_preview(text: Column, length: int, suffix: str = "") -> Column:
     """The first `length` characters, followed by `suffix` if anything was cut."""
@@ -22,3 +33,8 @@ def fallback_chain(*choices: Column, default: str) -> Column:
 
 def is_bot(name: Column) -> Column:
     return name.endswith("[bot]")
+
+
+def without_accents(text: Column) -> Column:
+    """Latin letters without their marks, whether those are composed with them or follow them."""
+    return F.regexp_replace(F.translate(text, _LATIN_LETTERS, _BASE_LETTERS), r"\p{M}", "")

@@ -44,6 +44,10 @@ def day_of_week(instant: Column | str) -> Column:
     return F.dayofweek(date_of(instant)).cast("long")
 
 
+def is_weekend(instant: Column | str) -> Column:
+    return day_of_week(instant).isin(1, 7)
+
+
 def period_of(instant: Column | str, length: timedelta) -> Column:
     """The number of the period that holds `instant`, when time is cut evenly from 1970 on."""
     return F.floor(F.unix_seconds(instant) / length.total_seconds())

@@ -105,3 +105,8 @@ def with_upstream(names: Iterable[str]) -> set[str]:
         if model.name in wanted:
             wanted.update(MODELS.keys() & model.inputs)
     return wanted
+
+
+def bronze_inputs(names: Iterable[str]) -> list[str]:
+    """The bronze tables from which the named models are built."""
+    return sorted({table for name in with_upstream(names) for table in MODELS[name].inputs} - MODELS.keys())

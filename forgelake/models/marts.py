@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import rounded_mean
-from forgelake.functions.text import surrogate_key
+from forgelake.functions.text import surrogate_key, text_length
 from forgelake.functions.times import audit_stamp, date_of, day_of_week, hour_of, hours_between
 from forgelake.models.staging import UNKNOWN_ACCOUNT, UNKNOWN_AUTHOR
 from forgelake.operators.joins import full_outer_merge, lookup, rollup_join
@@ -125,7 +125,7 @@ def fct_commits(commits: DataFrame, repositories: DataFrame, within: Sequence[st
         date_of("commit_date").alias("commit_date_day"),
         hour_of("commit_date").alias("commit_hour"),
         day_of_week("commit_date").alias("commit_day_of_week"),
-        F.length("commit_message").cast("long").alias("commit_message_length"),
+        text_length("commit_message").alias("commit_message_length"),
         "commit_message",
         "staged_at",
     )

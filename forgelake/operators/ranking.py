@@ -10,6 +10,9 @@ from forgelake.operators.joins import lookup
 # Bands grow geometrically, by about 3% each. All 64-bit integers fall into fewer than 2,800 of them.
 _BANDS_PER_E = 32
 
+# How many tasks may share the rows that tie on one value.
+_TIE_SLICES = 256
+
 
 def with_rank(
     rows: DataFrame, value: str, rank: str, descending: bool = True, rank_nulls: bool = False
@@ -36,6 +39,20 @@ def with_rank(
     return lookup(rows.withColumn("_value", F.struct(value)), ranks, "_value").drop("_value")
 
 
+def with_position(rows: DataFrame, key: str, value: str, identity: str) -> DataFrame:
+    """Add `position`, which numbers each key's rows from 1 by descending `value`, without any limit.
+
+    Ties are put in an arbitrary order that depends only on `identity`. They are cut into slices that are
+    numbered separately and then shifted, so no task sees all rows of a key. `rows` is read twice.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(identity), F.lit(_TIE_SLICES)))
+    cell = (key, value, "_slice")
+    ahead = F.sum("count").over(Window.partitionBy(key).orderBy(F.desc(value), "_slice")) - F.col("count")
+    offsets = sliced.groupBy(*cell).count().select(*cell, ahead.alias("_ahead"))
+    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(identity))
+    return sliced.join(offsets, list(cell)).select(*rows.columns, (F.col("_ahead") + in_cell).alias("position"))
+
+
 def cumulative_histogram(
     rows: DataFrame, keys: Sequence[str], value: str, *measures: Column
 ) -> DataFrame:

@@ -5,8 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.entities import ENTITIES, bronze_table
-from forgelake.functions.documents import document, record_key, with_document
 from forgelake.functions.paths import document_place
 from forgelake.functions.times import midnight
 from forgelake.lake import Warehouse, open_lake
@@ -15,7 +13,7 @@ from forgelake.operators.joins import compare, full_outer_merge
 from forgelake.operators.rows import stack, union_all, zero_fill
 from forgelake.plans.build import build
 from forgelake.plans.elt import run_elt
-from forgelake.plans.ingest import import_bronze, land_responses, load_files
+from forgelake.plans.ingest import import_bronze, land_responses, load_files, loaded_records
 from forgelake.plans.maintenance import compact_bronze, replay_overview
 from forgelake.plans.refresh import refresh
 from forgelake.quality.suite import TESTED_KEYS
@@ -78,11 +76,7 @@ def bronze_load(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP
     """Load the landing files into empty bronze tables, and return the appended rows with their keys."""
     warehouse = Warehouse.scratch(spark)
     load_files(_restored_landing(spark, data_dir).read(), warehouse, stamp)
-    rows = stack({entity: warehouse.read(bronze_table(entity)) for entity in ENTITIES}, "entity")
-    key = record_key(document("_record"), is_commit=F.col("entity") == "commits")
-    return with_document(rows, "_record", F.col("raw_payload")).select(
-        "entity", "repo_name", "ingested_at", "ingestion_date", key.alias("record_key"), "raw_payload"
-    )
+    return loaded_records(warehouse)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from forgelake.lake import Warehouse, open_lake
 from forgelake.models.staging import commit_snapshots
 from forgelake.profiling import payloads, sketches, tables
 from forgelake.session import materialize
+from forgelake.sources.bronze import BRONZE_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +17,8 @@ log = logging.getLogger(__name__)
 def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables found in the bronze namespace, with their columns and row counts."""
     lake = open_lake(spark, data_dir)
-    return tables.column_catalog(lake.read_bronze(lake.bronze_names()))
+    required = [field.name for field in BRONZE_SCHEMA if not field.nullable]
+    return tables.column_catalog(lake.read_bronze(lake.bronze_names()), required)
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

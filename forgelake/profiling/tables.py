@@ -1,6 +1,6 @@
 """Profiles of whole tables: their columns, sizes and a few of their rows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from forgelake.functions.text import text_preview
 from forgelake.functions.times import utc_clock
 from forgelake.models.records import BronzeTables
 from forgelake.operators.rows import sample_rows, stack
-from forgelake.sources.bronze import BRONZE_SCHEMA
 
 # How much of a long value the samples show.
 SAMPLE_VALUE_LENGTH = 120
@@ -23,12 +22,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: rows.agg(F.count("*").alias("total_rows")) for name, rows in tables.items()}, "table_name")
 
 
-def column_catalog(bronze: BronzeTables) -> DataFrame:
+def column_catalog(tables: Mapping[str, DataFrame], required: Collection[str] = ()) -> DataFrame:
     """Each table's columns and row count, in order.
 
-    Parquet reads every column as nullable, so `is_nullable` comes from the declared bronze schema.
+    Parquet reads every column as nullable, so `is_nullable` comes from the columns declared as `required`.
     """
-    required = {field.name for field in BRONZE_SCHEMA if not field.nullable}
 
     def describe(rows: DataFrame) -> DataFrame:
         columns = (
@@ -42,7 +40,7 @@ def column_catalog(bronze: BronzeTables) -> DataFrame:
         )
         return rows.agg(F.count("*").alias("total_rows")).select(F.inline(F.array(*columns)), "total_rows")
 
-    catalog = stack({name: describe(rows) for name, rows in bronze.items()}, "table_name")
+    catalog = stack({name: describe(rows) for name, rows in tables.items()}, "table_name")
     return catalog.orderBy("table_name", "ordinal")
 
 

@@ -8,7 +8,6 @@ import posixpath
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,9 +17,10 @@ from pyspark import cloudpickle
 # The functions travel with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Names come from data. What would leave the root or break a Hadoop path is stored percent-encoded.
-_UNSAFE = re.compile(r"[%:\x00]|(?<![^/])\.(?=\.?(?:/|\Z))")
-_ENCODED = re.compile("%(?:25|3A|00|2E)")
+# Names come from data. What would leave the root, break a Hadoop path or hide a file from Spark's file stream
+# is stored percent-encoded.
+_UNSAFE = re.compile(r"[%:\x00]|(?<![^/])[._]")
+ESCAPES = {"%3A": ":", "%00": "\x00", "%2E": ".", "%5F": "_", "%25": "%"}
 
 _BATCH_BYTES = 32 << 20
 
@@ -30,7 +30,7 @@ def _encode(path: str) -> str:
 
 
 def _decode(path: str) -> str:
-    return _ENCODED.sub(lambda match: unquote(match[0]), path)
+    return re.sub("|".join(ESCAPES), lambda match: ESCAPES[match[0]], path)
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
