@@ -25,7 +25,7 @@ def message_profile(commits: DataFrame) -> DataFrame:
         commits.withColumn("length", text_length(message)),
         ["repo_name"],
         "length",
-        F.count_if(message.isNull() | (F.btrim(message, F.lit(" \t\r\n")) == "")).alias("blank"),
+        F.count_if(message.isNull() | ~message.rlike(r"[^ \t\r\n]")).alias("blank"),
         F.count_if(message.contains("\n")).alias("multi_line"),
     )
     return lengths.groupBy("repo_name").agg(

@@ -1,36 +1,40 @@
-"""Lenient casts: text that is not exactly of the expected form becomes null."""
+"""Lenient casts: text that is not exactly of the expected form becomes null.
+
+Each uses its argument once, since that is often a costly expression which Spark would evaluate again.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?\d+\z"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
-_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_MINUTE = r"\d{2}:\d{2}"
-_SECOND = r":\d{2}(?:\.\d+)?"
-_ZONE = r"Z|UTC|[+-]\d{2}(?::?\d{2})?"
-_COMPLETE_TIME = rf"^{_DAY}T{_MINUTE}{_SECOND}(?:{_ZONE})\z"
-_TIME_PARTS = rf"^({_DAY})(?:[T ]({_MINUTE})({_SECOND})?(?: ?({_ZONE}))?)?\z"
+# The defaults are appended to a time, so that one pattern can both check it and capture whatever it lacks.
+_DEFAULTS = ";00:00:00Z"
+_TIME = (
+    rf"^({_DAY})"
+    r"(?:[T ](\d\d:\d\d)"
+    r"(?:(:\d\d(?:\.\d+)?)|(?=.*(:00)Z\z))"
+    r"(?: ?(Z|UTC|[+-]\d\d(?::?\d\d)?)|(?=.*(Z)\z))"
+    rf"{_DEFAULTS}"
+    r"|;(00:00:00Z))\z"
+)
 
 
 def safe_int(text: Column) -> Column:
     """Digits with an optional sign that fit 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return F.regexp_extract(text, r"^[+-]?\d+\z", 0).try_cast("long")
 
 
 def safe_date(text: Column) -> Column:
     """A valid `yyyy-MM-dd`."""
-    return F.when(text.rlike(rf"^{_DAY}\z"), text.try_cast("date"))
+    return F.regexp_extract(text, rf"^{_DAY}\z", 0).try_cast("date")
 
 
 def safe_timestamp(text: Column) -> Column:
     """A valid `yyyy-MM-dd`, optionally followed by a clock time and a zone, which defaults to UTC.
 
-    A plain cast is too generous: it takes `2024` for New Year and `12:30:00` for a time today.
+    A plain cast is too generous: it takes `2024` for New Year and `12:30:00` for a time today. Text that the
+    pattern does not match keeps the appended `;`, on which the cast fails.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _TIME_PARTS, group), "^$", default)
-
-    completed = F.concat(part(1, "no day"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp")
+    completed = F.regexp_replace(F.concat(text, F.lit(_DEFAULTS)), _TIME, "$1T$2$3$4$5$6$7")
+    return completed.try_cast("timestamp")

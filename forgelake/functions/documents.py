@@ -40,34 +40,37 @@ class Json:
     def is_object(self) -> Column:
         return self._cast(_ANY_OBJECT).isNotNull()
 
-    def is_array(self) -> Column:
-        return self.length().isNotNull()
+    def _type_name(self) -> Column:
+        """Such as `BIGINT` or `ARRAY<STRING>`. This is costly for anything but a scalar."""
+        return F.schema_of_variant(self._cast("variant"))
 
     def kind(self) -> Column:
         """`object`, `array`, `string`, `number`, `boolean` or `null`."""
-        scalar_type = F.schema_of_variant(self._cast("variant"))
+        type_name = self._type_name()
         return (
             F.when(self.is_object(), "object")
-            .when(self.is_array(), "array")
-            .when(scalar_type == "STRING", "string")
-            .when(scalar_type == "VOID", "null")
-            .when(scalar_type == "BOOLEAN", "boolean")
-            .when(scalar_type.isNotNull(), "number")
+            .when(self.length().isNotNull(), "array")
+            .when(type_name == "STRING", "string")
+            .when(type_name == "VOID", "null")
+            .when(type_name == "BOOLEAN", "boolean")
+            .when(type_name.isNotNull(), "number")
         )
 
     def content(self) -> Column:
         """A string's content, or any other value but JSON null as JSON text."""
         return self._cast("string")
 
+    def string(self) -> Column:
+        """A string's content. No other kind of value can be cast to binary."""
+        return self._cast("binary").cast("string")
+
     def text(self) -> Column:
         """A scalar as text. Objects and arrays give null."""
-        return F.when(~self.is_object() & ~self.is_array(), self.content())
+        return F.coalesce(self.string(), F.when(~self._type_name().contains("<"), self.content()))
 
     def integer(self) -> Column:
         """A 64-bit integer, quoted or not. A number written with a fraction, even `5.0`, is none."""
-        scalar_type = F.schema_of_variant(self._cast("variant"))
-        quoted = safe_int(self.content())
-        return F.when(scalar_type == "BIGINT", self._cast("long")).when(scalar_type == "STRING", quoted)
+        return F.when(self._type_name().isin("BIGINT", "STRING"), safe_int(self.content()))
 
     def time(self) -> Column:
         return safe_timestamp(self.content())
@@ -116,12 +119,12 @@ def payload() -> Json:
 
 def is_wrapped() -> Column:
     """Whether `with_payload` found the payload inside a JSON string."""
-    return document("_wrapper").is_valid()
+    return document("_wrapper").string().isNotNull()
 
 
 def unwrapped_text() -> Column:
     """The JSON text that `with_payload` parsed: `raw_payload`, or the content of the string that wrapped it."""
-    return F.coalesce(document("_wrapper").content(), "raw_payload")
+    return F.coalesce(document("_wrapper").string(), "raw_payload")
 
 
 def with_payload(bronze: DataFrame) -> DataFrame:
@@ -131,8 +134,7 @@ def with_payload(bronze: DataFrame) -> DataFrame:
     parsed once more.
     """
     raw = F.col("raw_payload")
-    is_quoted = F.btrim(raw, F.lit(" \t\r\n")).startswith('"')
-    rows = with_document(bronze, "_wrapper", F.when(is_quoted, raw))
+    rows = with_document(bronze, "_wrapper", F.when(~raw.startswith("{"), raw))
     return with_document(rows, "_payload", unwrapped_text())
 
 

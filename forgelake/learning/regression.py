@@ -63,7 +63,7 @@ class ModelStore:
         model.save(f"{self._root}/{folder}/model")
         for name, rows in (tables or {}).items():
             rows.write.parquet(f"{self._root}/{folder}/{name}")
-        self._current.replace(constant_rows(self.spark, [(folder,)], "folder: string"))
+        self._current.replace(constant_rows(self.spark, [(folder,)], "folder string"))
 
     def load(self, *tables: str) -> tuple[PipelineModel, dict[str, DataFrame]]:
         """The current model, and the named tables that were saved with it."""
@@ -74,7 +74,7 @@ class ModelStore:
     def report(self, metrics: Mapping[str, float | None]) -> None:
         """Log and store how the model did on held-out rows."""
         log.info("Quality of %s: %s", self.name, dict(metrics))
-        self._quality.replace(constant_rows(self.spark, metrics.items(), "metric: string, value: double"))
+        self._quality.replace(constant_rows(self.spark, metrics.items(), "metric string, value double"))
 
     def quality(self) -> dict[str, float | None]:
         return dict(self._quality.read().collect())

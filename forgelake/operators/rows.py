@@ -3,8 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def top_per_key(
@@ -54,7 +57,8 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
-    """A few declared rows, such as table names, built in the JVM. `fields` reads `name: type, ...`."""
-    structs = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{fields}>") for row in rows))
-    return spark.range(0, 1, 1, 1).select(F.inline(structs.cast(f"array<struct<{fields}>>")))
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few declared rows, such as table names. Passed as Arrow, they become part of the plan."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

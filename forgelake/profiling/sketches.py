@@ -8,7 +8,7 @@ from forgelake.functions.times import month_of
 from forgelake.models.marts import resolution_hours
 from forgelake.models.records import BronzeTables, parsed_records
 from forgelake.operators.joins import lookup
-from forgelake.operators.rows import drop_null_keys, stack, union_all
+from forgelake.operators.rows import constant_rows, drop_null_keys, stack, union_all
 
 # 2^14 registers give a standard error of 0.8%; small sets are kept almost exactly, in a few bytes.
 _HLL_LOG_REGISTERS = 14
@@ -71,7 +71,7 @@ def lead_time_quantiles(pull_requests: DataFrame, repositories: DataFrame) -> Da
     levels = union_all(
         [
             labelled.withColumn("level", F.explode(F.lit(["language", "total"]))),
-            labelled.sparkSession.range(0, 1, 1, 1).select(F.lit("total").alias("level")),
+            constant_rows(labelled.sparkSession, [("total",)], "level string"),
         ]
     )
     language = F.when(F.col("level") == "language", F.col("primary_language")).alias("primary_language")

@@ -8,9 +8,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.numbers import total
 from forgelake.operators.joins import lookup
-from forgelake.operators.rows import drop_null_keys, union_all
+from forgelake.operators.rows import constant_rows, drop_null_keys, union_all
 
 Read = Callable[[str], DataFrame]
 
@@ -97,15 +96,8 @@ def _subject(check: Check) -> str:
 
 def _values(rows: DataFrame, wanted: Iterable[tuple[str, str, bool]]) -> DataFrame:
     """One scan of `rows` as `(subject, value, is_parent)`, for each `(subject, column, is_parent)` wanted."""
-    entries = (
-        F.struct(
-            F.lit(subject).alias("subject"),
-            F.col(column).cast("string").alias("value"),
-            F.lit(is_parent).alias("is_parent"),
-        )
-        for subject, column, is_parent in sorted(wanted)
-    )
-    return rows.select(F.inline(F.array(*entries)))
+    entries = [f"'{subject}', CAST(`{column}` AS STRING), {is_parent}" for subject, column, is_parent in sorted(wanted)]
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (subject, value, is_parent)")
 
 
 def evaluate(checks: Sequence[Check], read: Read) -> DataFrame:
@@ -125,17 +117,14 @@ def evaluate(checks: Sequence[Check], read: Read) -> DataFrame:
         .agg(F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent"))
     )
     subject, tally = F.col("subject"), [F.col(name) for name in ("value", "occurrences", "has_parent")]
-    outcomes = (
-        F.struct(
-            F.lit(check.model).alias("model"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            total(F.when(subject == _subject(check), check.failures(*tally))).alias("failures"),
-        )
-        for check in checks
+    failures = F.array(*(F.sum(F.when(subject == _subject(check), check.failures(*tally))) for check in checks))
+    declared = constant_rows(
+        counts.sparkSession,
+        [(index, check.model, check.column, check.name) for index, check in enumerate(checks)],
+        "index int, model string, column_name string, check_name string",
     )
     return (
-        counts.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
+        declared.withColumn("failures", F.zeroifnull(counts.agg(failures).scalar()[F.col("index")]))
+        .drop("index")
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )

@@ -18,7 +18,7 @@ STALE_AFTER = timedelta(days=45)
 
 def load_audit(described_files: DataFrame) -> DataFrame:
     """Files and records per entity in the landing folder; `records` is what a load should append."""
-    entities = constant_rows(described_files.sparkSession, [(entity,) for entity in ENTITIES], "entity: string")
+    entities = constant_rows(described_files.sparkSession, [(entity,) for entity in ENTITIES], "entity string")
     status = F.col("status")
     return (
         union_all([drop_null_keys(described_files, "entity"), entities])

@@ -22,6 +22,9 @@ SETTINGS = {
     # Payloads compress tenfold and are costly to parse, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run has hundreds of small plans. Keep their compiled code, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams drop nothing as late, so their state grows with the data and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +39,14 @@ _FOLDER_LOCK = threading.Lock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's settings; `settings` overrides them."""
     builder = SparkSession.builder.appName("forgelake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _FOLDER_LOCK:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not folder and not _is_local(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forgelake-"))
         return context.getCheckpointDir()
