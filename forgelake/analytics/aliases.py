@@ -13,7 +13,7 @@ from forgelake.functions.text import is_bot, without_accents
 from forgelake.models.marts import authored_commits, authored_pull_requests
 from forgelake.operators.joins import lookup
 from forgelake.operators.rows import top_per_key
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 # How much a match on each kind of spelling counts, and how much less it counts without a common repository.
 SPELLING_WEIGHTS = {"whole_name": 1.0, "initial_and_surname": 0.85, "surname": 0.75, "first_word": 0.55}

@@ -13,7 +13,6 @@ from forgelake.operators.graphs import trace_roots
 from forgelake.operators.ranking import cumulative_histogram, percentile
 from forgelake.operators.rows import drop_null_keys
 from forgelake.operators.timelines import sessions
-from forgelake.session import materialize
 
 SESSION_GAP = timedelta(hours=2)
 
@@ -80,6 +79,5 @@ def working_sessions(commits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 def first_parent_depth(latest_commits: DataFrame) -> DataFrame:
     """Each commit's oldest loaded ancestor along first parents, and its distance; nulls in a cycle."""
-    links = materialize(latest_commits.select("commit_sha", "repo_name", F.get("parent_shas", 0).alias("parent")))
-    roots = trace_roots(links, "commit_sha", "parent").withColumnRenamed("root", "root_sha")
-    return links.drop("parent").join(roots, "commit_sha", "left")
+    links = latest_commits.select("commit_sha", "repo_name", F.get("parent_shas", 0).alias("parent"))
+    return trace_roots(links, "commit_sha", "parent").drop("parent").withColumnRenamed("root", "root_sha")

@@ -7,9 +7,8 @@ from forgelake.functions.numbers import divide_whole, ratio
 from forgelake.functions.text import is_bot
 from forgelake.functions.times import month_of
 from forgelake.models.marts import authored_commits, authored_pull_requests
-from forgelake.operators.joins import lookup
 from forgelake.operators.rows import drop_null_keys, stack, top_per_key, union_all
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 
 def contributions(commits: DataFrame, pull_requests: DataFrame) -> DataFrame:

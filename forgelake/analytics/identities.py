@@ -9,7 +9,7 @@ from forgelake.models.marts import authored_commits, authored_pull_requests
 from forgelake.operators.graphs import connected_components
 from forgelake.operators.joins import lookup
 from forgelake.operators.rows import drop_null_keys, union_all
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 # Beginnings of addresses that machines hand to anyone, and that therefore identify nobody.
 SHARED_MAILBOXES = ("root@", "nobody@")

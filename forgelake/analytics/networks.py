@@ -9,7 +9,7 @@ from forgelake.operators.graphs import connected_components, pagerank
 from forgelake.operators.joins import lookup
 from forgelake.operators.pairs import overlaps_of_two, shared_items
 from forgelake.operators.rows import drop_null_keys, latest_per_key
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 INFLUENCE_ITERATIONS = 15
 

@@ -8,7 +8,7 @@ from forgelake.models import staging
 from forgelake.operators.joins import as_of_join
 from forgelake.operators.rows import drop_null_keys, latest_per_key
 from forgelake.operators.timelines import change_points
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 VERSIONED_COLUMNS = ("repo_id", "owner_name", "description", "primary_language")
 

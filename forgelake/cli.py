@@ -3,28 +3,37 @@
 import argparse
 import inspect
 import logging
+import os
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forgelake.entities import BRONZE_TABLES
+from forgelake.entities import BRONZE_TABLES, ENTITIES
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.catalog import MODELS, with_upstream
-from forgelake.plans import ingest, maintenance
+from forgelake.plans import ingest, maintenance, serve
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
 from forgelake.plans.refresh import refresh
+from forgelake.quality.fetching import fetch_outcomes, fetch_plan
 from forgelake.quality.suite import run_checks
 from forgelake.registry import all_queries
+from forgelake.scratch import materialize, scratch_scope
 from forgelake.session import build_session
-from forgelake.sources.exports import RESPONSE_SCHEMA
+from forgelake.sources import api, folders
 from forgelake.sources.landing import LandingFolder
+from forgelake.sources.task_requests import Client
 from forgelake.streaming import counters
 from forgelake.streaming.ingest import follow_landing, quarantine_empty_files
 from forgelake.streaming.models import follow_models
+from forgelake.streaming.runner import Pace
+
+TOKEN_VARIABLE = "FORGELAKE_API_TOKEN"
 
 _BRONZE_STREAMS = {
     "models": follow_models,
@@ -49,7 +58,18 @@ def _stamp(args: Namespace) -> datetime:
 
 
 def _responses(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    return spark.read.schema(api.RESPONSE_SCHEMA).parquet(path)
+
+
+def _existing_landing(spark: SparkSession, args: Namespace) -> LandingFolder:
+    """A mistyped path would otherwise pass for an empty folder."""
+    if not folders.exists(spark, args.landing):
+        raise CommandError(f"There is no landing folder at {args.landing}.")
+    return LandingFolder(spark, args.landing)
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.interval, args.max_bytes)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -62,7 +82,20 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Land, load, build and check. Failed checks are reported but do not fail the run."""
     responses = _responses(spark, args.responses) if args.responses else None
-    print(run_elt(responses, LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse), _stamp(args)))
+    landing = LandingFolder(spark, args.landing) if args.responses else _existing_landing(spark, args)
+    print(run_elt(responses, landing, Warehouse(spark, args.warehouse), _stamp(args)))
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """Ask the API about the tracked repositories, and append its responses to a table."""
+    tracked = spark.read.parquet(args.tracked)
+    if args.only_due:
+        requests = materialize(fetch_plan(tracked, _responses(spark, args.responses)).where("is_due"))
+    else:
+        requests = api.requests_for(tracked)
+    client = Client(args.api_url, os.environ.get(TOKEN_VARIABLE))
+    api.fetch(requests, client, args.connections).write.mode("append").parquet(args.responses)
+    fetch_outcomes(_responses(spark, args.responses)).orderBy(F.desc("fetch_day"), "entity").show(len(ENTITIES))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -74,9 +107,9 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the landing folder's records to bronze."""
-    landing = LandingFolder(spark, args.landing)
-    files = landing.read(landing.list(args.day))
-    added = ingest.load_files(files, Warehouse(spark, args.warehouse), _stamp(args), strict=args.strict)
+    landing, warehouse, stamp = _existing_landing(spark, args), Warehouse(spark, args.warehouse), _stamp(args)
+    grown = ingest.load_files(landing.read(landing.list(args.day)), warehouse, stamp, strict=args.strict)
+    added = {table: warehouse.bronze.read(table, ingest.batch_id_of(stamp)).count() for table in grown}
     print(f"Appended: {added or 'nothing'}")
 
 
@@ -98,6 +131,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     if not any(warehouse.bronze.has_batch(table, args.batch_id) for table in BRONZE_TABLES):
         raise CommandError(f"Bronze has no batch {args.batch_id}.")
+    if not all(table.exists() for table in warehouse.tables.values()):
+        raise CommandError("Build the models before the first refresh.")
     refresh(warehouse, {table: warehouse.bronze.read(table, args.batch_id) for table in BRONZE_TABLES}, args.batch_id)
 
 
@@ -109,6 +144,13 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         raise CommandError("Some checks failed.")
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Register bronze and the current models in a database of Spark's catalog."""
+    warehouse = Warehouse(spark, args.warehouse)
+    serve.serve_models(warehouse, args.database)
+    serve.serve_bronze(warehouse, args.database)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write bronze without its copies into a new warehouse."""
     maintenance.compact_bronze(open_lake(spark, args.data).read_bronze(), Warehouse(spark, args.warehouse))
@@ -123,12 +165,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     """Stream new landing files into bronze."""
     landing, warehouse = LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse)
     quarantine_empty_files(landing, warehouse)
-    follow_landing(landing, warehouse, interval=args.interval).awaitTermination()
+    follow_landing(landing, warehouse, pace=_pace(args)).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Stream new bronze rows into the models or into running counts."""
-    _BRONZE_STREAMS[args.stream](Warehouse(spark, args.warehouse), interval=args.interval).awaitTermination()
+    _BRONZE_STREAMS[args.stream](Warehouse(spark, args.warehouse), pace=_pace(args)).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -150,20 +192,26 @@ _ARGUMENTS = {
     "data": dict(help="a warehouse, or a folder of NAME.parquet tables"),
     "warehouse": dict(help="the warehouse folder"),
     "landing": dict(help="the landing folder"),
+    "tracked": dict(help="a Parquet table with the column repo_name"),
+    "api_url": dict(help=f"the API's base URL; a token is taken from ${TOKEN_VARIABLE}"),
+    "database": dict(type=folders.checked_name, help="the database's name"),
     "responses": dict(help="a Parquet table of API responses"),
-    "batch_id": dict(help="as printed by the load"),
+    "batch_id": dict(type=folders.checked_name, help="as printed by the load"),
     "days": dict(nargs="+", type=date.fromisoformat),
     "stream": dict(choices=_BRONZE_STREAMS),
     "name": dict(choices=all_queries(), metavar="name", help="one of those shown by `list`"),
     "statement": dict(),
     "--responses": dict(help="a Parquet table of API responses to land first"),
+    "--only-due": dict(action="store_true", help="finish the last day's fetch instead of starting a new one"),
+    "--connections": dict(type=int, default=8, help="how many requests may run at once"),
     "--stamp": dict(type=_instant, help="the batch's stamp; by default now"),
     "--day": dict(action="append", type=date.fromisoformat, help="read only this day's folders"),
     "--strict": dict(action="store_true", help="stop on malformed files"),
     "--model": dict(action="append", choices=MODELS),
     "--upstream": dict(action="store_true", help="also build what the chosen models read"),
-    "--run-id": dict(help="give the same id again to resume a stopped build"),
+    "--run-id": dict(type=folders.checked_name, help="give the same id again to resume a stopped build"),
     "--interval": dict(help="keep running, such as '5 minutes'; by default stop when caught up"),
+    "--max-bytes": dict(type=int, help="the most that one micro-batch takes from each source"),
     "--cutoff": dict(type=_instant, help="where a predictor's training data ends"),
     "--target": dict(help="a warehouse in which to keep what the query stores"),
     "--output": dict(help="write the result to this new folder instead of showing it"),
@@ -175,16 +223,18 @@ _RESULT = ("--output", "--format", "--rows")
 
 _COMMANDS = {
     "run": (_run, "landing", "warehouse", "--responses", "--stamp"),
+    "fetch": (_fetch, "tracked", "api_url", "responses", "--only-due", "--connections"),
     "land": (_land, "responses", "landing", "warehouse"),
     "load": (_load, "landing", "warehouse", "--stamp", "--day", "--strict"),
     "import": (_import, "data", "warehouse"),
     "build": (_build, "warehouse", "--model", "--upstream", "--run-id"),
     "refresh": (_refresh, "warehouse", "batch_id"),
     "check": (_check, "warehouse"),
+    "serve": (_serve, "warehouse", "database"),
     "compact": (_compact, "data", "warehouse"),
     "replay": (_replay, "data", "days", *_RESULT),
-    "watch": (_watch, "landing", "warehouse", "--interval"),
-    "follow": (_follow, "stream", "warehouse", "--interval"),
+    "watch": (_watch, "landing", "warehouse", "--interval", "--max-bytes"),
+    "follow": (_follow, "stream", "warehouse", "--interval", "--max-bytes"),
     "query": (_query, "name", "data", "--cutoff", "--target", *_RESULT),
     "sql": (_sql, "statement", "data", *_RESULT),
 }
@@ -215,9 +265,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("forgelake").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (CommandError, BuildError, ingest.MalformedFilesError, FileNotFoundError) as error:
+        with scratch_scope(spark):
+            args.handler(spark, args)
+    except (CommandError, BuildError, ingest.MalformedFilesError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -1,40 +1,32 @@
-"""Lenient casts: text that is not exactly of the expected form becomes null.
-
-Each uses its argument once, since that is often a costly expression which Spark would evaluate again.
-"""
+"""Lenient casts: text that is not exactly of the expected form becomes null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ZONE = r"Z|UTC|[+-]\d\d(?::?\d\d)?"
 
-# The defaults are appended to a time, so that one pattern can both check it and capture whatever it lacks.
-_DEFAULTS = ";00:00:00Z"
-_TIME = (
-    rf"^({_DAY})"
-    r"(?:[T ](\d\d:\d\d)"
-    r"(?:(:\d\d(?:\.\d+)?)|(?=.*(:00)Z\z))"
-    r"(?: ?(Z|UTC|[+-]\d\d(?::?\d\d)?)|(?=.*(Z)\z))"
-    rf"{_DEFAULTS}"
-    r"|;(00:00:00Z))\z"
-)
+_USUAL_TIME = rf"^{_DAY}T\d\d:\d\d:\d\dZ\z"
+_ANY_TIME = rf"^({_DAY}(?:{_CLOCK}|\z))(?: ?({_ZONE}))?\z"
 
 
 def safe_int(text: Column) -> Column:
     """Digits with an optional sign that fit 64 bits."""
-    return F.regexp_extract(text, r"^[+-]?\d+\z", 0).try_cast("long")
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text).try_cast("long")
 
 
 def safe_date(text: Column) -> Column:
     """A valid `yyyy-MM-dd`."""
-    return F.regexp_extract(text, rf"^{_DAY}\z", 0).try_cast("date")
+    return F.when(text.rlike(rf"^{_DAY}\z"), text).try_cast("date")
 
 
 def safe_timestamp(text: Column) -> Column:
     """A valid `yyyy-MM-dd`, optionally followed by a clock time and a zone, which defaults to UTC.
 
-    A plain cast is too generous: it takes `2024` for New Year and `12:30:00` for a time today. Text that the
-    pattern does not match keeps the appended `;`, on which the cast fails.
+    A plain cast would take `2024` for New Year, `12:30:00` for a time today, and the session's zone for a
+    missing one. So anything but the API's usual form is checked and spelled out in full first.
     """
-    completed = F.regexp_replace(F.concat(text, F.lit(_DEFAULTS)), _TIME, "$1T$2$3$4$5$6$7")
-    return completed.try_cast("timestamp")
+    clock, zone = (F.regexp_extract(text, _ANY_TIME, group) for group in (1, 2))
+    in_full = F.concat(clock.try_cast("timestamp_ntz").cast("string"), F.when(zone == "", "Z").otherwise(zone))
+    return F.when(text.rlike(_USUAL_TIME), text).otherwise(in_full).try_cast("timestamp")

@@ -1,18 +1,14 @@
-"""Reading JSON of unknown shape: parse each text once, then take typed values out by path."""
+"""Typed values from parsed JSON of unknown shape."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgelake.functions.casts import safe_int, safe_timestamp
 
-# Spark's parser stops after the first JSON value and ignores the rest. A text is therefore parsed as
-# `[TEXT, {"marker": {}}]`: it is exactly one value when the marker comes out in the second element.
-_MARKER = "end_5f0c1b7e"
-
 # Casting to this type tells an object from anything else without copying its members.
 _ANY_OBJECT = "struct<>"
 
@@ -40,13 +36,13 @@ class Json:
     def is_object(self) -> Column:
         return self._cast(_ANY_OBJECT).isNotNull()
 
-    def _type_name(self) -> Column:
-        """Such as `BIGINT` or `ARRAY<STRING>`. This is costly for anything but a scalar."""
+    def type_name(self) -> Column:
+        """Such as `BIGINT` or `OBJECT<tags: ARRAY<STRING>>`. This is costly for anything but a scalar."""
         return F.schema_of_variant(self._cast("variant"))
 
     def kind(self) -> Column:
         """`object`, `array`, `string`, `number`, `boolean` or `null`."""
-        type_name = self._type_name()
+        type_name = self.type_name()
         return (
             F.when(self.is_object(), "object")
             .when(self.length().isNotNull(), "array")
@@ -65,12 +61,12 @@ class Json:
         return self._cast("binary").cast("string")
 
     def text(self) -> Column:
-        """A scalar as text. Objects and arrays give null."""
-        return F.coalesce(self.string(), F.when(~self._type_name().contains("<"), self.content()))
+        """A scalar as text. Objects and arrays give null. Most values are strings, which need no further look."""
+        return F.coalesce(self.string(), F.when(~self.type_name().contains("<"), self.content()))
 
     def integer(self) -> Column:
         """A 64-bit integer, quoted or not. A number written with a fraction, even `5.0`, is none."""
-        return F.when(self._type_name().isin("BIGINT", "STRING"), safe_int(self.content()))
+        return F.when(self.type_name().isin("BIGINT", "STRING"), safe_int(self.content()))
 
     def time(self) -> Column:
         return safe_timestamp(self.content())
@@ -92,52 +88,3 @@ class Json:
     def members(self) -> Column:
         """An object's members, as `(key, value)` entries with variant values."""
         return F.map_entries(self._cast("map<string,variant>"))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that filters on it are not pushed down as second copies."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
-def document(name: str) -> Json:
-    """The root of the document that `with_document` put into the column `name`."""
-    return Json(F.col(name))[0]
-
-
-def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Parse `text` into the column `name`, which is null unless the text is exactly one JSON value."""
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":{{}}}}]')))
-    is_whole = Json(F.col("_enclosed"))[1][_MARKER].is_object()
-    rows = _computed_once(rows, "_enclosed", enclosed)
-    return _computed_once(rows, name, F.when(is_whole, F.col("_enclosed"))).drop("_enclosed")
-
-
-def payload() -> Json:
-    """The root of the payload that `with_payload` parsed."""
-    return document("_payload")
-
-
-def is_wrapped() -> Column:
-    """Whether `with_payload` found the payload inside a JSON string."""
-    return document("_wrapper").string().isNotNull()
-
-
-def unwrapped_text() -> Column:
-    """The JSON text that `with_payload` parsed: `raw_payload`, or the content of the string that wrapped it."""
-    return F.coalesce(document("_wrapper").string(), "raw_payload")
-
-
-def with_payload(bronze: DataFrame) -> DataFrame:
-    """Parse `raw_payload` into helper columns, to be read with `payload()`.
-
-    Older loads wrapped each payload: they stored a JSON string that holds the JSON text. Such a string is
-    parsed once more.
-    """
-    raw = F.col("raw_payload")
-    rows = with_document(bronze, "_wrapper", F.when(~raw.startswith("{"), raw))
-    return with_document(rows, "_payload", unwrapped_text())
-
-
-def record_key(record: Json, is_commit: Column) -> Column:
-    """What identifies a record, as text: a commit's sha, or the integer id of anything else."""
-    return F.when(is_commit, record["sha"].text()).otherwise(record["id"].integer().cast("string"))

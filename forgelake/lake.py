@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.entities import BRONZE_TABLES
 from forgelake.models.catalog import MODELS
-from forgelake.session import concurrently, materialize, scratch_folder
+from forgelake.scratch import materialize, scratch_folder
+from forgelake.session import concurrently
 from forgelake.sources import exports, folders
 from forgelake.sources.bronze import Bronze
 from forgelake.sources.tables import Table

@@ -16,7 +16,7 @@ from forgelake.learning import regression
 from forgelake.learning.regression import ModelStore
 from forgelake.models.marts import authored_commits
 from forgelake.operators.rows import drop_null_keys
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 CHURN_DAYS = 90
 FORECAST_DAYS = 28

@@ -16,7 +16,7 @@ from forgelake.learning.regression import ModelStore
 from forgelake.models.marts import resolution_hours
 from forgelake.operators.joins import lookup
 from forgelake.operators.rows import drop_null_keys
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 # Repositories and authors are too many to be categories. Each gets a track record instead: by how much its
 # labels lay above the mean, shrunk toward zero as if it had this many more, average pull requests.
@@ -54,7 +54,8 @@ def _with_records(described: DataFrame, records: dict[str, DataFrame], is_traini
         excess, rows = F.zeroifnull("total_excess"), F.zeroifnull("rows")
         if is_training:
             excess, rows = excess - F.col("excess"), rows - 1
-        described = lookup(described, table, key).select(*described.columns, (excess / (rows + _SHRINKAGE)).alias(f"{key}_record"))
+        record = (excess / (rows + _SHRINKAGE)).alias(f"{key}_record")
+        described = lookup(described, table, key).select(*described.columns, record)
     return described
 
 
@@ -87,6 +88,24 @@ class OutcomeModel:
         return self.regressor.transform(_with_records(described, self.records, is_training=False))
 
 
+def merge_examples(latest_pull_requests: DataFrame) -> DataFrame:
+    """The closed pull requests, labelled by whether they were merged."""
+    closed = latest_pull_requests.where(F.col("state") == "closed")
+    return describe(closed, "is_merged", F.col("is_merged").cast("double").alias("label"))
+
+
+def resolution_examples(latest_pull_requests: DataFrame) -> DataFrame:
+    """The resolved pull requests, labelled with `ln(1 + hours)`."""
+    hours = resolution_hours()
+    resolved = latest_pull_requests.where(hours >= 0)
+    return describe(resolved, hours.alias("resolution_time_hours"), F.log1p(hours).alias("label"))
+
+
+def _predicted_hours() -> Column:
+    hours = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    return F.least(hours, F.lit(float(_MAX_HOURS))).alias("predicted_hours")
+
+
 def _split(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     examples = materialize(drop_null_keys(examples, "created_at"))
     is_past = F.col("created_at") < cutoff
@@ -95,29 +114,21 @@ def _split(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]
 
 def predict_merges(latest_pull_requests: DataFrame, cutoff: datetime, store: ModelStore) -> DataFrame:
     """Learn from the closed pull requests opened before `cutoff`; give the later ones a chance of merging."""
-    closed = latest_pull_requests.where(F.col("state") == "closed")
-    past, later = _split(describe(closed, "is_merged", F.col("is_merged").cast("double").alias("label")), cutoff)
+    past, later = _split(merge_examples(latest_pull_requests), cutoff)
     model = OutcomeModel.fit(past, "binomial")
     model.save(store)
-    scored = materialize(model.score(later).select("pr_id", "is_merged", F.col("prediction").alias("merge_probability")))
+    probability = F.col("prediction").alias("merge_probability")
+    scored = materialize(model.score(later).select("pr_id", "is_merged", probability))
     store.report({"area_under_roc": regression.area_under_roc(scored, "is_merged", "merge_probability")})
     return scored
 
 
-def predicted_hours(prediction: Column) -> Column:
-    """The resolution model predicts `ln(1 + hours)`; this turns that back into hours."""
-    return F.least(F.expm1(F.greatest(prediction, F.lit(0.0))), F.lit(float(_MAX_HOURS)))
-
-
 def predict_resolution_times(latest_pull_requests: DataFrame, cutoff: datetime, store: ModelStore) -> DataFrame:
     """Learn from the resolved pull requests opened before `cutoff`; predict the hours of the later ones."""
-    hours = resolution_hours()
-    resolved = latest_pull_requests.where(hours >= 0)
-    past, later = _split(describe(resolved, hours.alias("resolution_time_hours"), F.log1p(hours).alias("label")), cutoff)
+    past, later = _split(resolution_examples(latest_pull_requests), cutoff)
     model = OutcomeModel.fit(past, "gaussian")
     model.save(store)
-    prediction = predicted_hours(F.col("prediction")).alias("predicted_hours")
-    scored = materialize(model.score(later).select("pr_id", "resolution_time_hours", prediction))
+    scored = materialize(model.score(later).select("pr_id", "resolution_time_hours", _predicted_hours()))
 
     median = past.agg(F.percentile_approx("label", 0.5)).first()[0] or 0.0
     truth = F.log1p("resolution_time_hours")
@@ -127,3 +138,21 @@ def predict_resolution_times(latest_pull_requests: DataFrame, cutoff: datetime,
     )
     store.report(errors.first().asDict())
     return scored
+
+
+def outlook(latest_pull_requests: DataFrame, merges: ModelStore, durations: ModelStore) -> DataFrame:
+    """Each open pull request's chance of merging and expected hours from its creation, by the saved models.
+
+    A store without a model gets one that is fitted on all finished pull requests.
+    """
+    latest = materialize(latest_pull_requests)
+    trainings = ((merges, merge_examples, "binomial"), (durations, resolution_examples, "gaussian"))
+    for store, examples, family in trainings:
+        if not store.has_model():
+            OutcomeModel.fit(examples(latest), family).save(store)
+
+    waiting = describe(latest.where(F.col("state") == "open"))
+    probability = F.col("prediction").alias("merge_probability")
+    rated = OutcomeModel.load(merges).score(waiting).select(*waiting.columns, probability)
+    timed = OutcomeModel.load(durations).score(rated)
+    return timed.select("pr_id", "repo_name", "created_at", "merge_probability", _predicted_hours())

@@ -31,6 +31,13 @@ def pr_resolution_time_model(
     return pull_requests.predict_resolution_times(latest, cutoff, store)
 
 
+def open_pr_outlook(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How likely each open pull request is to be merged and how long it should take, by the models in `target`."""
+    warehouse = Warehouse.at(spark, target)
+    stores = (ModelStore(warehouse, name) for name in ("pr_merge", "pr_resolution_time"))
+    return pull_requests.outlook(open_lake(spark, data_dir).detail("stg_pull_requests"), *stores)
+
+
 def contributor_churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, target: str | None = None
 ) -> DataFrame:

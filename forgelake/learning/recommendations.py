@@ -15,7 +15,7 @@ from forgelake.learning.regression import ModelStore
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import with_position
 from forgelake.operators.rows import stack, top_per_key
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 RECOMMENDATIONS = 5
 
@@ -40,7 +40,8 @@ def _candidates(members: DataFrame, count: int) -> DataFrame:
     stakes = materialize(in_circles.groupBy("account", "circle").agg(F.count("*").alias("stake")))
     popularity = in_circles.groupBy("circle", "repo_name").agg(F.count("*").alias("accounts"))
     charts = with_position(popularity, "circle", "accounts", "repo_name")
-    wanted = stakes.select("account", "circle", F.explode(F.sequence(F.lit(1), F.col("stake") + count)).alias("position"))
+    positions = F.sequence(F.lit(1), F.col("stake") + count)
+    wanted = stakes.select("account", "circle", F.explode(positions).alias("position"))
     offers = lookup(wanted, charts, "circle", "position", how="inner").select("account", "repo_name", "accounts")
     fresh = offers.distinct().join(members, ["account", "repo_name"], "left_anti")
 
@@ -69,7 +70,8 @@ def recommend(activity: DataFrame, cutoff: datetime, store: ModelStore, count: i
     members = starts.where(F.col("since") < cutoff).drop("since")
     candidates = materialize(_candidates(members, count))
     best, popular = (
-        top_per_key(candidates, ["account"], [F.desc(merit), F.asc("repo_name")], count) for merit in ("score", "accounts")
+        top_per_key(candidates, ["account"], [F.desc(merit), F.asc("repo_name")], count)
+        for merit in ("score", "accounts")
     )
     known = members.select("account").distinct()
     joined = lookup(starts.where(F.col("since") >= cutoff), known, "account", how="left_semi")

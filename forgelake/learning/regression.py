@@ -29,7 +29,8 @@ def fit(examples: DataFrame, family: str, numbers: Sequence[str], categories: Se
     The solver sums normal equations in a few passes over `examples`, which should be stored or materialized.
     """
     if examples.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {_UNINFORMED[family]}D AS prediction FROM __THIS__")])
+        constant = f"SELECT *, {_UNINFORMED[family]}D AS prediction FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
     stages, inputs = [], list(numbers)
     if categories:
         stages.append(FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=_CATEGORY_SLOTS))
@@ -57,6 +58,9 @@ class ModelStore:
         self._current = warehouse.result(f"{name}_model")
         self._quality = warehouse.result(f"{name}_quality", "metric")
 
+    def has_model(self) -> bool:
+        return self._current.exists()
+
     def save(self, model: PipelineModel, tables: Mapping[str, DataFrame] | None = None) -> None:
         """Store a model and the `tables` that scoring needs. It becomes current once all of it is written."""
         folder = uuid4().hex

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.numbers import ratio
 from forgelake.functions.times import month_of
 from forgelake.operators.rows import drop_null_keys
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 TOPICS = 12
 OTHER = "other"

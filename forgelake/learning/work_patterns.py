@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import hour_of, is_weekend
 from forgelake.models.marts import authored_commits
 from forgelake.operators.rows import drop_null_keys
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 MIN_COMMITS = 10
 SEGMENTS = 5

@@ -13,11 +13,16 @@ GOLD = "gold"
 
 @dataclass(frozen=True)
 class Model:
-    """`compute` turns the `inputs` into the rows that are stored; `view`, if any, is what readers see."""
+    """`compute` turns the `inputs` into the rows that are stored; `view`, if any, is what readers see.
+
+    There is one row per `key`. The `identifier` should be unique too, and is tested: repositories are stored by
+    name but identified by id, so a renamed one, which is counted under both names, fails a check.
+    """
 
     name: str
     layer: str
     key: str
+    identifier: str
     inputs: tuple[str, ...]
     compute: Callable[..., DataFrame]
     view: Callable[[DataFrame], DataFrame] | None = None
@@ -33,6 +38,7 @@ TIERS = (
             "stg_repositories",
             SILVER,
             key="repo_name",
+            identifier="repo_id",
             inputs=("raw_repositories",),
             compute=staging.latest_repositories,
             view=staging.stg_repositories,
@@ -41,6 +47,7 @@ TIERS = (
             "stg_commits",
             SILVER,
             key="commit_sha",
+            identifier="commit_sha",
             inputs=("raw_commits",),
             compute=staging.latest_commits,
             view=staging.stg_commits,
@@ -49,6 +56,7 @@ TIERS = (
             "stg_pull_requests",
             SILVER,
             key="pr_id",
+            identifier="pr_id",
             inputs=("raw_pull_requests",),
             compute=staging.latest_pull_requests,
             view=staging.stg_pull_requests,
@@ -59,6 +67,7 @@ TIERS = (
             "dim_repositories",
             GOLD,
             key="repo_name",
+            identifier="repo_id",
             inputs=("stg_repositories",),
             compute=marts.dim_repositories,
         ),
@@ -66,6 +75,7 @@ TIERS = (
             "dim_authors",
             GOLD,
             key="author_name",
+            identifier="author_id",
             inputs=("stg_commits", "stg_pull_requests"),
             compute=marts.dim_authors,
         ),
@@ -73,6 +83,7 @@ TIERS = (
             "fct_commits",
             GOLD,
             key="commit_sha",
+            identifier="commit_sha",
             inputs=("stg_commits", "stg_repositories"),
             compute=marts.fct_commits,
         ),
@@ -80,6 +91,7 @@ TIERS = (
             "fct_pull_requests",
             GOLD,
             key="pr_id",
+            identifier="pr_id",
             inputs=("stg_pull_requests", "stg_repositories"),
             compute=marts.fct_pull_requests,
         ),
@@ -89,6 +101,7 @@ TIERS = (
             "mart_repository_overview",
             GOLD,
             key="repo_name",
+            identifier="repo_id",
             inputs=("dim_repositories", "fct_commits", "fct_pull_requests"),
             compute=marts.mart_repository_overview,
         ),

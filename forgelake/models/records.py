@@ -2,15 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.documents import payload, record_key, with_payload
+from forgelake.functions.documents import Json
+from forgelake.operators.payloads import payload, with_payload
 from forgelake.operators.rows import stack
 
 BronzeTables = Mapping[str, DataFrame]
 
 
+def record_key(record: Json, is_commit: Column) -> Column:
+    """What identifies a record, as text: a commit's sha, or the integer id of anything else."""
+    return F.when(is_commit, record["sha"].text()).otherwise(record["id"].integer().cast("string"))
+
+
 def parsed_records(bronze: BronzeTables) -> DataFrame:
     """Every bronze row with its `table_name`, its parsed payload and its `record_key`, which may be null."""
     key = record_key(payload(), is_commit=F.col("table_name") == "raw_commits")

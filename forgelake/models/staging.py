@@ -10,8 +10,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.documents import Json, payload, with_payload
+from forgelake.functions.documents import Json
 from forgelake.functions.text import fallback_chain
+from forgelake.operators.payloads import payload, with_payload
 from forgelake.operators.rows import drop_null_keys, latest_per_key
 
 # Placeholders for a commit without an author, and for a pull request or repository without an account.

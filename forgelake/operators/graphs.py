@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
 from forgelake.operators.rows import union_all
-from forgelake.session import materialize, write_scratch
+from forgelake.scratch import materialize
 
 # Jumps along parents, and PageRank iterations, that run between two cuts of the lineage.
 _JUMPS_PER_PASS = 3
@@ -33,7 +33,7 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
     which shrinks it by a constant factor per pass whatever its diameter.
     """
     hubs = memberships.groupBy(link).agg(F.min(node).alias("_hub"))
-    edges = write_scratch(_both_ways(lookup(memberships, hubs, link, how="inner"), node, "_hub"))
+    edges = materialize(_both_ways(lookup(memberships, hubs, link, how="inner"), node, "_hub"))
     labels = edges.toDF("node", "component").limit(0)
 
     renamings = []
@@ -42,7 +42,7 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
         renaming = materialize(edges.groupBy("node").agg(F.min(first)["node"].alias("renamed")))
         renamings.append(renaming)
         moved = lookup(lookup(edges, renaming, "node"), renaming.toDF("neighbour", "other"), "neighbour")
-        edges = write_scratch(_both_ways(moved, "renamed", "other"))
+        edges = materialize(_both_ways(moved, "renamed", "other"))
 
     for renaming in reversed(renamings):
         later = lookup(renaming, labels.toDF("renamed", "component"), "renamed")
@@ -51,57 +51,62 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
 
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each unfinished walk by the known walk that starts at its `next` node."""
-    onward = known.select(F.col("node").alias("_at"), F.struct("root", "next", "depth", "is_done").alias("_onward"))
-    # A finished walk looks itself up, which keeps the join keys spread evenly.
-    at = F.when(F.col("is_done"), F.col("node")).otherwise(F.col("next"))
-    moves = ~F.col("is_done") & F.col("_onward").isNotNull()
+    """Extend each unfinished walk by the known walk that starts where it ends."""
+    is_done = F.col("is_done")
+    # A finished walk looks itself up and not its root, which keeps the join keys spread evenly.
+    at = F.when(is_done, F.col("_start")).otherwise(F.col("_end"))
+    onward = known.toDF("_at", "onward_end", "onward_depth", "onward_is_done")
     return lookup(walks.withColumn("_at", at), onward, "_at").select(
-        "node",
-        *(F.when(moves, F.col("_onward")[name]).otherwise(F.col(name)).alias(name) for name in ("root", "next")),
-        (F.col("depth") + F.when(moves, F.col("_onward.depth") + 1).otherwise(0)).alias("depth"),
-        (~moves | F.col("_onward.is_done")).alias("is_done"),
+        "_start",
+        F.when(is_done, F.col("_end")).otherwise(F.col("onward_end")).alias("_end"),
+        (F.col("depth") + F.when(is_done, 0).otherwise(F.col("onward_depth"))).alias("depth"),
+        (is_done | F.col("onward_is_done")).alias("is_done"),
     )
 
 
-def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
-    """Follow each node's parents while they are nodes too, giving `(node, root, depth, is_complete)`.
-
-    `is_complete` tells a root without a parent from one whose parent is missing. A node that leads into a
-    cycle gets no row. Pointer jumping makes the walks four times as long with each pass, and a finished
-    walk is not written again.
-    """
-    walks = write_scratch(
-        links.select(
-            F.col(node).alias("node"),
-            F.col(node).alias("root"),
-            F.col(parent).alias("next"),
-            F.lit(0).cast("long").alias("depth"),
-            F.col(parent).isNull().alias("is_done"),
-        )
-    )
+def _finish(walks: DataFrame) -> DataFrame:
+    """Pointer jumping: each pass makes the open walks four times as long, and writes no finished one again."""
     finished, previous = [], None
     while True:
+        walks = materialize(walks)
         finished.append(walks.where("is_done"))
-        active = walks.where(~F.col("is_done"))
-        remaining = active.count()
+        walks = walks.where(~F.col("is_done"))
+        remaining = walks.count()
         # Every pass finishes the shortest open walk, unless only cycles are left.
         if remaining in (0, previous):
-            break
-        known, previous = union_all([*finished, active]), remaining
+            return union_all(finished).drop("is_done")
+        known, previous = union_all([*finished, walks]), remaining
         for _ in range(_JUMPS_PER_PASS):
-            active = _jump(active, known)
-        walks = write_scratch(active)
-    roots = union_all(finished)
-    return roots.select(F.col("node").alias(node), "root", "depth", F.col("next").isNull().alias("is_complete"))
+            walks = _jump(walks, known)
+
+
+def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
+    """Follow each node's parents while they are nodes too, and add `root`, `depth` and `is_complete`.
+
+    `links` has one row per node. `is_complete` tells a root without a parent from one whose parent is missing.
+    A node that leads into a cycle gets nulls. The nodes are numbered first, so that the loop shuffles only numbers.
+    """
+    nodes = materialize(links.withColumn("_start", F.monotonically_increasing_id()))
+    steps = lookup(nodes, nodes.select(node, "_start").toDF(parent, "_parent"), parent).select(
+        "_start",
+        F.coalesce("_parent", "_start").alias("_end"),
+        F.col("_parent").isNotNull().cast("long").alias("depth"),
+        F.col("_parent").isNull().alias("is_done"),
+    )
+    walks = _finish(steps)
+    roots = nodes.join(walks.where(F.col("depth") == 0), "_start", "left_semi").select(
+        F.col("_start").alias("_end"), F.col(node).alias("root"), F.col(parent).isNull().alias("is_complete")
+    )
+    traced = lookup(nodes.join(walks, "_start", "left"), roots, "_end")
+    return traced.select(*links.columns, "root", "depth", "is_complete")
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank `(node, score)` of an undirected graph of distinct edges `(a, b, weight)`."""
     ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba"))
     arcs = materialize(edges).select(F.inline(F.array(*ends)), "weight")
-    nodes = write_scratch(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    shares = write_scratch(
+    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
+    shares = materialize(
         lookup(arcs, nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
     )
 
@@ -112,5 +117,5 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         received = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
         scores = sent.groupBy("neighbour").agg(received).toDF("node", "score")
         if iteration % _ITERATIONS_PER_PASS == 0 and iteration < iterations:
-            scores = write_scratch(scores)
+            scores = materialize(scores)
     return scores.withColumn("score", F.col("score") / nodes.agg(F.count("*")).scalar())

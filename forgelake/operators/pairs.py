@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
-from forgelake.session import materialize, shuffle_partitions
+from forgelake.scratch import materialize
+from forgelake.session import shuffle_partitions
 
 # A task pairs about this many members of a group with as many others at a time.
 TILE = 1024

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import period_of
 from forgelake.operators.joins import lookup
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 
 def change_points(snapshots: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from forgelake.lake import Warehouse
 from forgelake.models.catalog import MODELS, TIERS, Model
 from forgelake.models.records import BronzeTables
 from forgelake.session import concurrently
+from forgelake.sources.folders import checked_name
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def build(
     """
     if unknown := set(models) - MODELS.keys():
         raise ValueError(f"Unknown models: {sorted(unknown)}.")
-    run_id = run_id or uuid4().hex
+    run_id = checked_name(run_id or uuid4().hex)
     given = bronze or {}
     report = BuildReport()
 

@@ -16,8 +16,7 @@ from forgelake.plans.elt import run_elt
 from forgelake.plans.ingest import import_bronze, land_responses, load_files, loaded_records
 from forgelake.plans.maintenance import compact_bronze, replay_overview
 from forgelake.plans.refresh import refresh
-from forgelake.quality.suite import TESTED_KEYS
-from forgelake.session import materialize, scratch_folder
+from forgelake.scratch import materialize, scratch_folder
 from forgelake.sources import archive
 from forgelake.sources.landing import LandingFolder, describe_files
 
@@ -88,7 +87,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("model"),
             F.lit(model.layer).alias("layer"),
             F.count("*").alias("total_rows"),
-            F.count_distinct(TESTED_KEYS[name]).alias("distinct_keys"),
+            F.count_distinct(model.identifier).alias("distinct_keys"),
         )
         for name, model in MODELS.items()
     )

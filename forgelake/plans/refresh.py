@@ -15,9 +15,10 @@ from forgelake.lake import Warehouse
 from forgelake.models import marts, staging
 from forgelake.models.catalog import MODELS, SILVER, TIERS, Model, with_upstream
 from forgelake.models.records import BronzeTables
-from forgelake.operators.joins import compare, lookup
+from forgelake.operators.joins import compare
 from forgelake.operators.rows import latest_per_key, union_all
-from forgelake.session import concurrently, write_scratch
+from forgelake.scratch import materialize
+from forgelake.session import concurrently
 
 
 def refresh(
@@ -26,7 +27,7 @@ def refresh(
     """Bring `models`, and the models that they read, to what a full build including `batch` would give.
 
     `batch` has the new rows of every bronze table that these models need. Batches may come in any order and
-    more than once, but one that was stopped must be run again before the next.
+    more than once. All must name the same models, and one that was stopped must be run again before the next.
     """
     wanted = with_upstream(models)
     job = _Refresh(warehouse, batch, batch_id)
@@ -77,11 +78,11 @@ class _Refresh:
         return self._written(name).unionByName(self._displaced(name))
 
     def _matching(self, name: str, keys: DataFrame) -> DataFrame:
-        return lookup(self.warehouse.read(name), keys, *keys.columns, how="left_semi")
+        return MODELS[name].show(self.warehouse.tables[name].read(keys))
 
     def _winners(self, model: Model) -> _Changes:
         """The batch's newest row per key, where it is newer than the stored one."""
-        offered = write_scratch(model.compute(*(self.batch[name] for name in model.inputs)))
+        offered = materialize(model.compute(*(self.batch[name] for name in model.inputs)))
         stored = self.warehouse.detail(model.name).select(*dict.fromkeys((model.key, *staging.RECENCY)))
         rivals = stored.join(offered, model.key, "left_semi").withColumn("_is_stored", F.lit(True))
         winners = latest_per_key(union_all([offered, rivals]), [model.key], [*staging.RECENCY, "_is_stored"])
@@ -95,10 +96,11 @@ class _Refresh:
         """The batch's own facts, and stored ones whose repository came, went or got another id."""
         staged, repositories = model.inputs
         ids = (rows(repositories).select("repo_name", "repo_id") for rows in (self._displaced, self._written))
-        moved = compare(*ids, "repo_name").where(F.col("action") != "unchanged").select("repo_name")
-        fresh = self._written(staged)
-        rehomed = self._matching(staged, write_scratch(moved)).join(fresh, model.key, "left_anti")
-        return _Changes(model.compute(fresh.unionByName(rehomed), self.warehouse.read(repositories)))
+        moved = materialize(compare(*ids, "repo_name").where(F.col("action") != "unchanged").select("repo_name"))
+        facts = self._written(staged)
+        if not moved.isEmpty():
+            facts = facts.unionByName(self._matching(staged, moved).join(facts, model.key, "left_anti"))
+        return _Changes(model.compute(facts, self.warehouse.read(repositories)))
 
     def _authors(self, model: Model) -> _Changes:
         """The authors who gained or lost a record."""
@@ -106,14 +108,14 @@ class _Refresh:
             marts.authored_commits(self._touched("stg_commits")),
             marts.authored_pull_requests(self._touched("stg_pull_requests")),
         )
-        names = write_scratch(union_all(rows.select("author_name") for rows in gained_or_lost).distinct())
+        names = materialize(union_all(rows.select("author_name") for rows in gained_or_lost).distinct())
         commits = self._matching("stg_commits", names)
         pull_requests = self._matching("stg_pull_requests", names.toDF("author_username"))
         return _Changes(model.compute(commits, pull_requests), names)
 
     def _overview(self, model: Model) -> _Changes:
         """All names of the repository ids that gained or lost a name or a fact."""
-        ids = write_scratch(union_all(self._touched(name).select("repo_id") for name in model.inputs).distinct())
+        ids = materialize(union_all(self._touched(name).select("repo_id") for name in model.inputs).distinct())
         repositories, *facts = (self._matching(name, ids) for name in model.inputs)
         names = union_all(rows.select("repo_name") for rows in (repositories, self._displaced("dim_repositories")))
         return _Changes(model.compute(repositories, *facts), names.distinct())

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.documents import Json, is_wrapped, payload, with_payload
+from forgelake.functions.documents import Json
 from forgelake.models.records import BronzeTables, parsed_records
+from forgelake.operators.payloads import is_wrapped, payload, with_payload
 from forgelake.operators.rows import stack
 
 AUTHOR_PATHS = ("commit.author", "user.login")
@@ -114,15 +115,23 @@ def _member_types(parent: Json, prefix: Column, levels: int) -> Column:
 
 
 def schema_drift(bronze: BronzeTables, levels: int = 3) -> DataFrame:
-    """When each field was first and last seen with each JSON type, which reveals changes in the API."""
+    """When each field was first and last seen with each JSON type, which reveals changes in the API.
+
+    The payloads of a load come in few layouts, so those are counted and only one payload of each is taken apart.
+    """
+    layouts = (
+        parsed_records(bronze)
+        .groupBy(F.md5(payload().type_name()).alias("layout"), "table_name", "ingested_at")
+        .agg(F.count("*").alias("payloads"), F.any_value("raw_payload").alias("raw_payload"))
+    )
     fields = F.array_distinct(_member_types(payload(), F.lit(""), levels))
     return (
-        parsed_records(bronze)
-        .select("table_name", "ingested_at", F.inline_outer(fields))
+        with_payload(layouts)
+        .select("table_name", "ingested_at", "payloads", F.inline_outer(fields))
         .where(F.col("json_path").isNotNull())
         .groupBy("table_name", "json_path", "json_type")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("payloads").alias("row_count"),
             F.min("ingested_at").alias("first_seen"),
             F.max("ingested_at").alias("last_seen"),
             F.count_distinct("ingested_at").alias("loads"),

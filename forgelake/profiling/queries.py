@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.staging import commit_snapshots
 from forgelake.profiling import payloads, sketches, tables
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 from forgelake.sources.bronze import BRONZE_SCHEMA
 
 log = logging.getLogger(__name__)

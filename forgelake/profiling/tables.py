@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, TimestampType
 from forgelake.functions.text import text_preview
 from forgelake.functions.times import utc_clock
 from forgelake.models.records import BronzeTables
-from forgelake.operators.rows import sample_rows, stack
+from forgelake.operators.rows import constant_rows, sample_rows, stack
 
 # How much of a long value the samples show.
 SAMPLE_VALUE_LENGTH = 120
@@ -45,13 +45,26 @@ def column_catalog(tables: Mapping[str, DataFrame], required: Collection[str] =
 
 
 def bronze_profile(bronze: BronzeTables) -> DataFrame:
-    """Rows, rows without a payload and distinct repositories of each table."""
-    measures = (
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("raw_payload").isNull()).alias("null_payload_rows"),
-        F.count_distinct("repo_name").alias("unique_repos"),
+    """Rows, rows without a payload and distinct repositories of each table.
+
+    Null payloads are sought by a scan of their own, which Parquet answers from its statistics. So the payloads,
+    which are nearly all of the bytes, are not read.
+    """
+    rows = stack(bronze, "table_name")
+    counted = {
+        "row": rows.select("table_name", "repo_name"),
+        "null_payload": rows.where(F.col("raw_payload").isNull()).select("table_name"),
+        "table": constant_rows(rows.sparkSession, [(name,) for name in bronze], "table_name string"),
+    }
+    return (
+        stack(counted, "kind")
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("kind") == "row").alias("total_rows"),
+            F.count_if(F.col("kind") == "null_payload").alias("null_payload_rows"),
+            F.count_distinct("repo_name").alias("unique_repos"),
+        )
     )
-    return stack({name: rows.agg(*measures) for name, rows in bronze.items()}, "table_name")
 
 
 def _as_text(field: StructField) -> Column:

@@ -1,6 +1,7 @@
 """Four kinds of rule on a column, and their evaluation."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -88,15 +89,15 @@ class Relationships(Check):
         return F.when(value.isNotNull() & ~has_parent, occurrences)
 
 
-def _subject(check: Check) -> str:
+def _subject(check: Check) -> tuple[str, ...]:
     """Checks with the same subject share one count of values."""
-    link = f">{check.parent}.{check.parent_column}" if isinstance(check, Relationships) else ""
-    return f"{check.model}.{check.column}{link}"
+    link = (check.parent, check.parent_column) if isinstance(check, Relationships) else ()
+    return check.model, check.column, *link
 
 
-def _values(rows: DataFrame, wanted: Iterable[tuple[str, str, bool]]) -> DataFrame:
+def _values(rows: DataFrame, wanted: Iterable[tuple[int, str, bool]]) -> DataFrame:
     """One scan of `rows` as `(subject, value, is_parent)`, for each `(subject, column, is_parent)` wanted."""
-    entries = [f"'{subject}', CAST(`{column}` AS STRING), {is_parent}" for subject, column, is_parent in sorted(wanted)]
+    entries = [f"{subject}, CAST(`{column}` AS STRING), {is_parent}" for subject, column, is_parent in sorted(wanted)]
     return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (subject, value, is_parent)")
 
 
@@ -106,18 +107,20 @@ def evaluate(checks: Sequence[Check], read: Read) -> DataFrame:
     Every rule can be decided from the number of rows per value. So each model is scanned once, and one
     aggregation, in which hot values shrink before the shuffle, serves all checks without any join.
     """
-    wanted: dict[str, set[tuple[str, str, bool]]] = {}
-    for check in checks:
-        wanted.setdefault(check.model, set()).add((_subject(check), check.column, False))
+    subjects = [_subject(check) for check in checks]
+    numbered = [(subjects.index(_subject(check)), check) for check in checks]
+    wanted = defaultdict(set)
+    for number, check in numbered:
+        wanted[check.model].add((number, check.column, False))
         if isinstance(check, Relationships):
-            wanted.setdefault(check.parent, set()).add((_subject(check), check.parent_column, True))
+            wanted[check.parent].add((number, check.parent_column, True))
     counts = (
         union_all(_values(read(model), columns) for model, columns in wanted.items())
         .groupBy("subject", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent"))
     )
     subject, tally = F.col("subject"), [F.col(name) for name in ("value", "occurrences", "has_parent")]
-    failures = F.array(*(F.sum(F.when(subject == _subject(check), check.failures(*tally))) for check in checks))
+    failures = F.array(*(F.sum(F.when(subject == number, check.failures(*tally))) for number, check in numbered))
     declared = constant_rows(
         counts.sparkSession,
         [(index, check.model, check.column, check.name) for index, check in enumerate(checks)],

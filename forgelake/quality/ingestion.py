@@ -11,7 +11,7 @@ from forgelake.functions.paths import loaded_name, repo_key
 from forgelake.models.records import BronzeTables, parsed_records
 from forgelake.operators.joins import lookup
 from forgelake.operators.rows import constant_rows, drop_null_keys, stack, union_all, zero_fill
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 STALE_AFTER = timedelta(days=45)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import midnight
 from forgelake.lake import Derived, Warehouse, open_lake
 from forgelake.models import staging as models
-from forgelake.quality import ingestion, staging
-from forgelake.quality.checks import NotNull, Relationships, Unique, evaluate
-from forgelake.quality.suite import CHECKS, PULL_REQUEST_STATES, TESTED_KEYS
+from forgelake.models.catalog import MODELS
 from forgelake.operators.rows import stack, union_all
+from forgelake.quality import fetching, ingestion, staging
+from forgelake.quality.checks import NotNull, Relationships, Unique, evaluate
+from forgelake.quality.suite import CHECKS, PULL_REQUEST_STATES
 from forgelake.sources.archive import from_landing_root
 from forgelake.sources.landing import describe_files
 
@@ -55,7 +56,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
             {
                 "model": F.lit(check.model),
                 "column_name": F.lit(check.column),
-                "row_key": F.col(TESTED_KEYS[check.model]).cast("string"),
+                "row_key": F.col(MODELS[check.model].identifier).cast("string"),
             }
         )
         for check in CHECKS
@@ -83,7 +84,7 @@ def check_relationships(spark: SparkSession, data_dir: str, facts_built_at: date
     return union_all(
         check.violations(read).select(
             F.lit(check.model).alias("model"),
-            F.col(TESTED_KEYS[check.model]).cast("string").alias("row_key"),
+            F.col(MODELS[check.model].identifier).cast("string").alias("row_key"),
             "repo_id",
             "repo_name",
         )
@@ -92,6 +93,16 @@ def check_relationships(spark: SparkSession, data_dir: str, facts_built_at: date
     )
 
 
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the API answered on each day: rate limits, errors, and repositories left without a document."""
+    return fetching.fetch_outcomes(open_lake(spark, data_dir).read("api_responses"))
+
+
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API requests for all tracked repositories, and which of them are still due."""
+    return fetching.fetch_plan(*open_lake(spark, data_dir).read_all("tracked_repositories", "api_responses"))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records per entity in the landing folder."""
     files = from_landing_root(open_lake(spark, data_dir).read("landing_files"))

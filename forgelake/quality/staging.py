@@ -1,15 +1,15 @@
 """Audits of staging: the rows that it drops, and the cases in which its choice of a row is doubtful."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.documents import payload
 from forgelake.models import staging
 from forgelake.models.marts import resolved_at, with_repo_id
 from forgelake.models.records import BronzeTables, parsed_records
 from forgelake.operators.joins import lookup
-from forgelake.operators.rows import drop_null_keys, latest_per_key, stack, zero_fill
-from forgelake.session import materialize
+from forgelake.operators.payloads import payload
+from forgelake.operators.rows import drop_null_keys, latest_per_key, zero_fill
+from forgelake.scratch import materialize
 
 
 def rejects(bronze: BronzeTables) -> DataFrame:

@@ -6,30 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Row
 
 from forgelake.lake import Warehouse
+from forgelake.models.catalog import MODELS
 from forgelake.quality.checks import AcceptedValues, NotNull, Relationships, Unique, evaluate
 from forgelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The column of each model that should identify its rows. Repositories are stored by name but tested by id,
-# so that a renamed repository, which is counted under both names, shows up as a failure.
-TESTED_KEYS = {
-    "stg_repositories": "repo_id",
-    "stg_commits": "commit_sha",
-    "stg_pull_requests": "pr_id",
-    "dim_repositories": "repo_id",
-    "dim_authors": "author_id",
-    "fct_commits": "commit_sha",
-    "fct_pull_requests": "pr_id",
-    "mart_repository_overview": "repo_id",
-}
-
 _FACTS = ("fct_commits", "fct_pull_requests")
 
 PULL_REQUEST_STATES = AcceptedValues("stg_pull_requests", "state", ("open", "closed"))
 
 CHECKS = (
-    *(rule(model, key) for model, key in TESTED_KEYS.items() for rule in (Unique, NotNull)),
+    *(rule(name, model.identifier) for name, model in MODELS.items() for rule in (Unique, NotNull)),
     NotNull("stg_repositories", "full_name"),
     NotNull("stg_commits", "repo_name"),
     PULL_REQUEST_STATES,
@@ -48,10 +36,13 @@ class CheckReport:
     def failed(self) -> list[Row]:
         return [outcome for outcome in self.outcomes if outcome.status == "fail"]
 
+    @property
+    def totals(self) -> str:
+        return f"{len(self.outcomes) - len(self.failed)} checks passed, {len(self.failed)} failed."
+
     def __str__(self) -> str:
         lines = [f"{row.model}.{row.column_name} {row.check_name}: {row.failures} failures" for row in self.failed]
-        passed = len(self.outcomes) - len(self.failed)
-        return "\n".join([f"{passed} checks passed, {len(self.failed)} failed.", *lines])
+        return "\n".join([self.totals, *sorted(lines)])
 
 
 def check_outcomes(warehouse: Warehouse) -> Table:
@@ -64,5 +55,5 @@ def run_checks(warehouse: Warehouse, run_id: str | None = None) -> CheckReport:
     table = check_outcomes(warehouse)
     table.replace(evaluate(CHECKS, warehouse.read), run_id)
     report = CheckReport(table.read().collect())
-    log.log(logging.WARNING if report.failed else logging.INFO, "%s", report)
+    log.log(logging.WARNING if report.failed else logging.INFO, "%s See %s.", report.totals, table.path)
     return report

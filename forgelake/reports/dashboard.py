@@ -9,7 +9,7 @@ from forgelake.models.marts import repo_pr_rollup
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import with_rank
 from forgelake.operators.rows import drop_null_keys, latest_per_key, stack, zero_fill
-from forgelake.session import materialize
+from forgelake.scratch import materialize
 
 
 def gold_audit(overview: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def popularity(repositories: DataFrame) -> DataFrame:
     columns = ("repo_name", "primary_language", "stars_count", "forks_count")
     rows = materialize(repositories.select(*columns))
     ranked = with_rank(with_rank(rows, "stars_count", "star_rank"), "forks_count", "fork_rank")
-    return ranked.select(*columns, "star_rank", "fork_rank", ratio("forks_count", "stars_count").alias("forks_per_star"))
+    return ranked.withColumn("forks_per_star", ratio("forks_count", "stars_count"))
 
 
 def lead_time(repositories: DataFrame, pull_request_facts: DataFrame) -> DataFrame:

@@ -1,14 +1,11 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and running independent jobs on it side by side."""
 
-import tempfile
-import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,30 +19,26 @@ SETTINGS = {
     # Payloads compress tenfold and are costly to parse, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load writes to a few folders at once, and need not sort its rows for that.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A run has hundreds of small plans. Keep their compiled code, and describe them briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams drop nothing as late, so their state grows with the data and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_FOLDER_LOCK = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's settings; `settings` overrides them."""
     builder = SparkSession.builder.appName("forgelake").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -53,44 +46,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of this application, which every executor can reach.
-
-    It lies under `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
-    """
-    context = spark.sparkContext
-    with _FOLDER_LOCK:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not _is_local(spark):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forgelake-"))
-        return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder."""
-    parent = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    return f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into the shared folder, for a plan that reads them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def write_scratch(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into a scratch Parquet table and read it back.
-
-    Unlike a checkpoint, which inherits the estimate of the plan that made it, a table has a measured size.
-    That lets Spark choose the join strategy anew for each step of a loop.
-    """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, so that they share the cluster."""
     with ThreadPoolExecutor() as pool:

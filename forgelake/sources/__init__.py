@@ -1 +1 @@
-"""Where data is kept: the landing folder, the bronze tables and the published tables."""
+"""Where data comes from and is kept: the API, the landing folder, bronze and the published tables."""

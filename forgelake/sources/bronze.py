@@ -1,5 +1,6 @@
 """Bronze: one append-only Parquet table per entity that keeps every record as it was fetched."""
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,6 @@ BRONZE_SCHEMA = StructType(
     ]
 )
 
-_BATCH_PREFIX = "batch_id="
-
 
 def envelope(records: DataFrame, stamp: datetime) -> DataFrame:
     """Give records the stamp that all rows of one load share."""
@@ -34,8 +33,16 @@ def _enforced(field: StructField) -> Column:
     return value.alias(field.name)
 
 
+def _conformed(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.select(*map(_enforced, BRONZE_SCHEMA), *kept)
+
+
+def _batch_folder(batch_id: str) -> str:
+    return f"batch_id={folders.checked_name(batch_id)}"
+
+
 class Bronze:
-    """A namespace of bronze tables: the folders `root/TABLE/batch_id=ID`.
+    """A namespace of bronze tables: the folders `root/TABLE/batch_id=ID`, all with `BRONZE_SCHEMA`.
 
     A batch's folder appears at once when it is complete, so it is also the record that the batch was loaded.
     """
@@ -55,30 +62,38 @@ class Bronze:
     def tables(self) -> list[str]:
         return folders.children(self.spark, self.root)
 
+    def is_empty(self, table: str) -> bool:
+        return not folders.children(self.spark, self.path(table))
+
     def has_batch(self, table: str, batch_id: str) -> bool:
-        return folders.exists(self.spark, f"{self.path(table)}/{_BATCH_PREFIX}{batch_id}")
+        return folders.exists(self.spark, f"{self.path(table)}/{_batch_folder(batch_id)}")
 
     def append(self, table: str, rows: DataFrame, batch_id: str) -> bool:
         """Append `rows`, repeats included, unless there are none or the batch is there already.
 
         Returns whether anything was written. A null in a required column fails the whole batch.
         """
-        if self.has_batch(table, folders.checked_name(batch_id)) or rows.isEmpty():
+        if self.has_batch(table, batch_id):
             return False
-        folders.publish(rows.select(*map(_enforced, BRONZE_SCHEMA)), self.path(table), _BATCH_PREFIX + batch_id)
-        return True
+        return folders.publish(_conformed(rows), self.path(table), _batch_folder(batch_id), unless_empty=True)
+
+    def prepare(self, rows: DataFrame, part: str) -> AbstractContextManager[dict[str, str]]:
+        """Write the rows of several appends in one pass: a folder for `commit` per value of the column `part`."""
+        return folders.split(_conformed(rows, part), part, self.root)
+
+    def commit(self, table: str, prepared: str, batch_id: str) -> None:
+        """Append a prepared folder as a batch."""
+        folders.move_into_place(self.spark, prepared, self.path(table), _batch_folder(batch_id))
 
     def read(self, table: str, batch_id: str | None = None) -> DataFrame:
         """All rows of a table, or those of one batch without touching the others."""
         reader = self.spark.read.schema(BRONZE_SCHEMA).option("recursiveFileLookup", True)
         if batch_id is None:
             return reader.parquet(self.path(table))
-        found = [f"{self.path(table)}/{_BATCH_PREFIX}{batch_id}"] if self.has_batch(table, batch_id) else []
+        found = [f"{self.path(table)}/{_batch_folder(batch_id)}"] if self.has_batch(table, batch_id) else []
         return reader.parquet(*found)
 
     def read_stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows of a table as a stream, to which every append adds."""
-        reader = self.spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", True)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(self.path(table))
+        options = folders.stream_options(max_bytes_per_batch)
+        return self.spark.readStream.load(self.path(table), "parquet", BRONZE_SCHEMA, **options)

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.entities import BRONZE_TABLES
 from forgelake.sources import folders
+from forgelake.sources.api import RESPONSE_SCHEMA
 from forgelake.sources.bronze import BRONZE_SCHEMA
 
-RESPONSE_SCHEMA = (
-    "response_id long, entity string, repo_name string, fetched_at timestamp, status_code int, body string"
-)
-
 SCHEMAS = {
     **dict.fromkeys(BRONZE_TABLES, BRONZE_SCHEMA),
     "tracked_repositories": "repo_name string",

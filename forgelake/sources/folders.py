@@ -1,13 +1,18 @@
-"""Folder operations on any file system that Spark can write to."""
+"""Folder operations on any file system that Spark can write to.
+
+Results are written to a hidden folder and then renamed into place, so the file system must rename atomically.
+"""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,20 +54,53 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def publish(rows: DataFrame, parent: str, name: str) -> None:
-    """Write `rows` as the new Parquet folder `parent/name`, which appears complete or not at all.
+def stream_options(max_bytes_per_batch: int | None = None) -> dict[str, object]:
+    """Options to stream all files below a folder. By default Spark would skip those a week older than the rest."""
+    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    return {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit}
 
-    The rows go to a hidden folder that is then renamed, so the file system must rename atomically.
-    """
-    pending_path = f"{parent}/_pending-{uuid4().hex}"
-    file_system, pending = _locate(rows.sparkSession, pending_path)
-    _, target = _locate(rows.sparkSession, f"{parent}/{name}")
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in `parent`, which is removed afterwards with whatever is still in it."""
+    path = f"{parent}/_pending-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     try:
-        rows.write.parquet(pending_path)
-        if file_system.exists(target):
-            raise FileExistsError(f"Another job has published {parent}/{name}.")
-        if not file_system.rename(pending, target):
-            raise OSError(f"Could not publish {parent}/{name}.")
-    except Exception:
-        file_system.delete(pending, True)
-        raise
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def move_into_place(spark: SparkSession, written: str, parent: str, name: str) -> None:
+    """Make the finished folder `written` appear as `parent/name`, which must be new."""
+    file_system, source = _locate(spark, written)
+    _, target = _locate(spark, f"{parent}/{name}")
+    if file_system.exists(target):
+        raise FileExistsError(f"Another job has published {parent}/{name}.")
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not publish {parent}/{name}.")
+
+
+def publish(rows: DataFrame, parent: str, name: str, unless_empty: bool = False) -> bool:
+    """Write `rows` as the new Parquet folder `parent/name`, whole or not at all; return whether it was made."""
+    spark = rows.sparkSession
+    with temporary(spark, parent) as pending:
+        written = f"{pending}/rows"
+        rows.write.parquet(written)
+        if unless_empty and spark.read.schema(rows.schema).parquet(written).isEmpty():
+            return False
+        move_into_place(spark, written, parent, name)
+        return True
+
+
+@contextmanager
+def split(rows: DataFrame, column: str, parent: str) -> Iterator[dict[str, str]]:
+    """Write `rows` in one pass to a hidden folder per value of `column`, and give those folders by value.
+
+    `column` holds a few plain names. The folders that the block does not move into place are dropped.
+    """
+    with temporary(rows.sparkSession, parent) as pending:
+        written = f"{pending}/rows"
+        rows.write.partitionBy(column).parquet(written)
+        yield {name.removeprefix(f"{column}="): f"{written}/{name}" for name in children(rows.sparkSession, written)}

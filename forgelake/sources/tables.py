@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from forgelake.operators.joins import lookup
 from forgelake.operators.rows import latest_per_key
 from forgelake.sources import folders
 
@@ -55,8 +56,9 @@ class Table:
     def has(self, tag: str) -> bool:
         return any(version.tag == tag for version in self.versions())
 
-    def read(self) -> DataFrame:
-        return self._rows(self._live(self.versions()))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of `matching` in all of its columns."""
+        return self._rows(self._live(self.versions()), matching)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole table."""
@@ -77,10 +79,11 @@ class Table:
         if self._is_worth_folding():
             self.fold()
 
-    def fold(self) -> None:
-        """Rewrite the table as one full version if it has change sets."""
-        if len(self._live(self.versions())) > 1:
+    def fold(self) -> str:
+        """Rewrite the table as one full version if it has change sets, and return that plain Parquet folder."""
+        if len(self.live_folders()) > 1:
             self.replace(self.read())
+        return self.live_folders()[0]
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write `tag` inserted or updated."""
@@ -97,7 +100,7 @@ class Table:
         live = self._live(earlier)
         if version.kind == _FULL:
             return self._rows(live)
-        return self._rows(live).join(self._changes(live[0], [version]), self.key, "left_semi")
+        return self._rows(live, self._changes(live[0], [version]).select(self.key))
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now. Retention may remove the others once readers are done."""
@@ -126,15 +129,21 @@ class Table:
         schema = StructType([*self._schema(base), *_CHANGE_FIELDS])
         return self.spark.read.schema(schema).parquet(*map(self._location, versions))
 
-    def _rows(self, live: list[Version]) -> DataFrame:
+    def _rows(self, live: list[Version], matching: DataFrame | None = None) -> DataFrame:
+        """The full version is narrowed to `matching` first, so that only those rows meet the change sets."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else lookup(rows, matching, *matching.columns, how="left_semi")
+
         base, *later = live
-        rows = self.spark.read.schema(self._schema(base)).parquet(self._location(base))
+        schema = self._schema(base)
+        rows = wanted(self.spark.read.schema(schema).parquet(self._location(base)))
         if not later:
-            return rows
+            return rows.select(schema.names)
         changes = self._changes(base, later)
         final = latest_per_key(changes, self.key, ["_version"]) if len(later) > 1 else changes
         untouched = rows.join(changes, self.key, "left_anti")
-        return untouched.select(rows.columns).union(final.where(~F.col("_deleted")).select(rows.columns))
+        return untouched.select(schema.names).union(wanted(final.where(~F.col("_deleted"))).select(schema.names))
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         versions = self.versions()

@@ -1,0 +1,80 @@
+"""Calling the API from inside Spark tasks, for use with `mapInArrow`."""
+
+import sys
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from http.client import HTTPException
+from typing import NamedTuple
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The functions travel with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The status under which a request that got no answer is recorded.
+NO_ANSWER = 599
+
+_TIMEOUT_SECONDS = 60
+_DEFAULT_PAUSE_SECONDS = 60
+
+
+class Answer(NamedTuple):
+    status_code: int
+    headers: Mapping[str, str]
+    body: str
+
+
+def http_get(url: str, token: str | None) -> Answer:
+    """One request. Errors are answers too, so that one dead repository cannot fail a task."""
+    request = Request(url, headers={"Accept": "application/json", "User-Agent": "forgelake"})
+    if token:
+        request.add_unredirected_header("Authorization", f"Bearer {token}")
+    try:
+        with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
+            return Answer(response.status or 200, response.headers, response.read().decode(errors="replace"))
+    except HTTPError as error:
+        return Answer(error.code, error.headers, error.read().decode(errors="replace"))
+    except (OSError, HTTPException) as error:
+        return Answer(NO_ANSWER, {}, str(error))
+
+
+def pause_before_retry(answer: Answer, attempt: int) -> float | None:
+    """Seconds until a spent quota is renewed or a server may have recovered; `None` if asking again is no use."""
+    if answer.status_code == 429 or (answer.status_code == 403 and "rate limit" in answer.body.lower()):
+        renewal = answer.headers.get("X-RateLimit-Reset", "")
+        return max(int(renewal) - time.time(), 1) if renewal.isdigit() else _DEFAULT_PAUSE_SECONDS
+    return 2**attempt if answer.status_code >= 500 else None
+
+
+@dataclass(frozen=True)
+class Client:
+    """Where the API is, and how to ask it."""
+
+    base_url: str
+    token: str | None = field(default=None, repr=False)
+    retries: int = 2
+    get: Callable[[str, str | None], Answer] = http_get
+
+    def answers(self, path: str) -> Iterator[Answer]:
+        """Every answer to a request, those that led to a retry included."""
+        for attempt in range(self.retries + 1):
+            answer = self.get(self.base_url.rstrip("/") + path, self.token)
+            yield answer
+            pause = pause_before_retry(answer, attempt)
+            if pause is None or attempt == self.retries:
+                return
+            time.sleep(pause)
+
+
+def send_requests(client: Client, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `fetched_at`, `status_code` and `body` to each row with a `request_path`, once per attempt."""
+    for batch in batches:
+        for request in batch.to_pylist():
+            for status_code, _, body in client.answers(request["request_path"]):
+                answer = {"fetched_at": datetime.now(timezone.utc), "status_code": status_code, "body": body}
+                yield pa.RecordBatch.from_pylist([request | answer])

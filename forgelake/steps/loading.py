@@ -1,6 +1,7 @@
 """The steps that bring data into the warehouse and out of it."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from forgelake.functions.paths import loaded_name, repo_key
 from forgelake.lake import Lake, Warehouse, open_lake
 from forgelake.plans.ingest import import_bronze
 from forgelake.plans.queries import LOAD_STAMP
+from forgelake.plans.serve import serve_bronze, serve_models
 from forgelake.profiling import tables
 from forgelake.sources.archive import from_landing_root
 from forgelake.sources.bronze import envelope
@@ -19,6 +21,10 @@ def _landed_records(lake: Lake) -> DataFrame:
     return explode_records(describe_files(from_landing_root(lake.read("landing_files"))))
 
 
+def _new_database_name() -> str:
+    return f"scratch_{uuid4().hex}"
+
+
 def repo_path_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file name under which each response is landed, and the repository name that a load makes of it."""
     responses = open_lake(spark, data_dir).read("api_responses").withColumn("repo_key", repo_key("repo_name"))
@@ -36,11 +42,12 @@ def bronze_envelope(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_S
 
 
 def bronze_ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill the bronze tables, create them again, and count the rows that they still hold."""
-    warehouse = Warehouse.scratch(spark)
+    """Create the bronze tables in Spark's catalog, fill them, create them again, and count what they hold."""
+    warehouse, database = Warehouse.scratch(spark), _new_database_name()
+    serve_bronze(warehouse, database)
     import_bronze(warehouse, open_lake(spark, data_dir).read_bronze())
-    warehouse.bronze.ensure_tables()
-    return tables.row_counts(warehouse.read_bronze(warehouse.bronze_names()))
+    serve_bronze(warehouse, database)
+    return tables.row_counts({name: spark.table(f"{database}.{name}") for name in warehouse.bronze_names()})
 
 
 def bronze_append(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
@@ -58,10 +65,11 @@ def table_scan(spark: SparkSession, data_dir: str, name: str = "raw_repositories
 
 
 def materialize(spark: SparkSession, data_dir: str, name: str = "stg_repositories") -> DataFrame:
-    """Publish one model as a table, and read it back."""
-    warehouse = Warehouse.scratch(spark)
+    """Publish one model as a table with a view in Spark's catalog, and read it back by name."""
+    warehouse, database = Warehouse.scratch(spark), _new_database_name()
     warehouse.tables[name].replace(open_lake(spark, data_dir).detail(name))
-    return warehouse.read(name)
+    serve_models(warehouse, database, [name])
+    return spark.table(f"{database}.{name}")
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

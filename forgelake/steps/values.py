@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions import text, times
-from forgelake.functions.documents import is_wrapped, payload, unwrapped_text, with_payload
 from forgelake.lake import open_lake
 from forgelake.models import marts
 from forgelake.models.staging import UNKNOWN_AUTHOR
+from forgelake.operators.payloads import is_wrapped, payload, unwrapped_text, with_payload
 from forgelake.profiling.tables import MESSAGE_PREVIEW_LENGTH
 
 

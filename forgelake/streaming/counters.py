@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.entities import BRONZE_TABLES
-from forgelake.functions.documents import payload
 from forgelake.functions.times import date_of
 from forgelake.lake import Warehouse
-from forgelake.models.records import parsed_records
+from forgelake.models.records import BronzeTables, parsed_records
 from forgelake.models.staging import commit_snapshots
+from forgelake.operators.payloads import payload
 from forgelake.operators.rows import drop_null_keys
-from forgelake.session import write_scratch
+from forgelake.scratch import materialize
 from forgelake.sources.tables import Table
-from forgelake.streaming import runner
+from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow_bronze, keep_state_on_disk
 
 # A day is flagged when more than this percentage of a table's rows is unusable.
 ALERT_PERCENT = 3
@@ -27,12 +27,11 @@ def daily_commits(warehouse: Warehouse) -> Table:
     return warehouse.result("daily_commits", "repo_name", "commit_day")
 
 
-def follow_load_quality(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Count invalid and keyless payloads per table and day of load, and flag the days with too many."""
-    table, is_valid = load_quality(warehouse), payload().is_valid()
+def _unusable_rows(bronze: BronzeTables) -> DataFrame:
+    is_valid = payload().is_valid()
     unusable = F.col("invalid_rows") + F.col("keyless_rows")
-    counts = (
-        parsed_records({name: warehouse.bronze.read_stream(name) for name in BRONZE_TABLES})
+    return (
+        parsed_records(bronze)
         .groupBy("table_name", date_of("ingested_at").alias("load_day"))
         .agg(
             F.count("*").alias("total_rows"),
@@ -42,41 +41,54 @@ def follow_load_quality(warehouse: Warehouse, interval: str | None = None) -> St
         .withColumn("alert", 100 * unusable > ALERT_PERCENT * F.col("total_rows"))
     )
 
+
+def follow_load_quality(warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Count invalid and keyless payloads per table and day of load, and flag the days with too many."""
+    table = load_quality(warehouse)
+
     def store(updated: DataFrame, batch_id: str) -> None:
         # A replayed batch has to run even if it is stored already, or the state would miss it.
-        table.merge(write_scratch(updated), batch_id)
+        table.merge(materialize(updated), batch_id)
+
+    return follow_bronze(warehouse, BRONZE_TABLES, "load_quality", _unusable_rows, store, pace)
+
+
+def _sightings(bronze: BronzeTables) -> DataFrame:
+    """One row per repository, day and sha, whose `commits` is 1 unless an earlier micro-batch saw it too."""
+    commits = drop_null_keys(commit_snapshots(bronze["raw_commits"]), "commit_sha", "commit_date")
+    # In a stream the current time is that of the micro-batch, and is saved with it for a replay.
+    return (
+        commits.withColumn("batch_time", F.current_timestamp())
+        .groupBy("repo_name", date_of("commit_date").alias("commit_day"), "commit_sha")
+        .agg(
+            (F.min("batch_time") == F.max("batch_time")).cast("long").alias("commits"),
+            F.min("commit_date").alias("first_commit_at"),
+            F.max("commit_date").alias("last_commit_at"),
+        )
+    )
+
 
-    return runner.start(counts, warehouse, "load_quality", store, interval)
+def _per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("repo_name", "commit_day").agg(
+        F.sum("commits").alias("commits"),
+        F.min("first_commit_at").alias("first_commit_at"),
+        F.max("last_commit_at").alias("last_commit_at"),
+    )
 
 
-def follow_daily_commits(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def follow_daily_commits(warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Count each repository's distinct commits per day, however often they are loaded again.
 
     The state has one small entry per repository, day and sha, so it is spread evenly, and copies are combined
-    before the shuffle. An entry is new if no other micro-batch has seen it. The stored counts grow by those.
+    before the shuffle. The stored counts grow by the entries that are new.
     """
     table = daily_commits(warehouse)
-    span = (F.min("first_commit_at").alias("first_commit_at"), F.max("last_commit_at").alias("last_commit_at"))
-    commits = drop_null_keys(commit_snapshots(warehouse.bronze.read_stream("raw_commits")), "commit_sha", "commit_date")
-    # In a stream the current time is that of the micro-batch, and is saved with it for a replay.
-    sightings = commits.withColumns(
-        {
-            "commit_day": date_of("commit_date"),
-            "first_commit_at": F.col("commit_date"),
-            "last_commit_at": F.col("commit_date"),
-            "batch_time": F.current_timestamp(),
-        }
-    )
-    is_new = F.min("batch_time") == F.max("batch_time")
-    entries = sightings.groupBy(*table.key, "commit_sha").agg(is_new.cast("long").alias("commits"), *span)
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.key).agg(F.sum("commits").alias("commits"), *span)
 
     def store(updated: DataFrame, batch_id: str) -> None:
-        days = write_scratch(per_day(updated))
+        days = materialize(_per_day(updated))
         if table.exists():
-            days = per_day(days.unionByName(table.read().join(days, table.key, "left_semi")))
+            days = _per_day(days.unionByName(table.read(matching=days.select(*table.key))))
         table.merge(days, batch_id)
 
-    return runner.start(entries, warehouse, "daily_commits", store, interval)
+    keep_state_on_disk(warehouse.spark)
+    return follow_bronze(warehouse, ["raw_commits"], "daily_commits", _sightings, store, pace)

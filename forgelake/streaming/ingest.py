@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelake.lake import Warehouse
 from forgelake.plans.ingest import load_files
 from forgelake.sources.landing import LandingFolder
-from forgelake.streaming import runner
+from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
-def follow_landing(landing: LandingFolder, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def follow_landing(landing: LandingFolder, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append the records of new files to bronze, stamped per micro-batch, and quarantine malformed files."""
 
     def load(files: DataFrame, batch_id: str) -> None:
         load_files(files, warehouse, datetime.now(timezone.utc), batch_id)
 
     warehouse.bronze.ensure_tables()
-    return runner.start(landing.read_stream(), warehouse, "landing", load, interval)
+    return start(landing.read_stream(pace.max_bytes), warehouse, "landing", load, pace)
 
 
 def quarantine_empty_files(landing: LandingFolder, warehouse: Warehouse) -> None:

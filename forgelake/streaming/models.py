@@ -1,6 +1,7 @@
 """Keeping published models current from the bronze streams."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from forgelake.lake import Warehouse
 from forgelake.models.catalog import MODELS, bronze_inputs
 from forgelake.operators.rows import stack
 from forgelake.plans.refresh import refresh
-from forgelake.streaming import runner
+from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow_bronze
 
 
 def follow_models(
-    warehouse: Warehouse, models: Collection[str] = tuple(MODELS), interval: str | None = None
+    warehouse: Warehouse, models: Collection[str] = tuple(MODELS), pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Merge whatever is appended to bronze into `models` and the models that they read.
 
@@ -27,5 +28,4 @@ def follow_models(
         batch = {table: rows.where(F.col("table_name") == table).drop("table_name") for table in tables}
         refresh(warehouse, batch, batch_id, models)
 
-    stream = stack({table: warehouse.bronze.read_stream(table) for table in tables}, "table_name")
-    return runner.start(stream, warehouse, "models", merge, interval)
+    return follow_bronze(warehouse, tables, "models", partial(stack, label="table_name"), merge, pace)

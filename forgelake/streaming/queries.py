@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelake.entities import BRONZE_TABLES
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.marts import resolution_hours
-from forgelake.plans.ingest import import_bronze, loaded_records
-from forgelake.session import scratch_folder
+from forgelake.operators.rows import stack
+from forgelake.plans.ingest import loaded_records
+from forgelake.scratch import scratch_folder
 from forgelake.sources import archive
 from forgelake.streaming import counters
 from forgelake.streaming.ingest import follow_landing, quarantine_empty_files
@@ -23,25 +24,26 @@ from forgelake.streaming.models import follow_models
 DELIVERIES = 3
 
 
-def _deliveries(rows: DataFrame) -> list[DataFrame]:
-    return rows.randomSplit([1.0] * DELIVERIES, seed=0)
-
-
 def _replay(
     spark: SparkSession, data_dir: str, tables: Collection[str], follow: Callable[[Warehouse], StreamingQuery]
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    bronze = open_lake(spark, data_dir).read_bronze(tables)
-    for number, parts in enumerate(zip(*map(_deliveries, bronze.values()))):
-        import_bronze(warehouse, dict(zip(bronze, parts)), f"delivery-{number}")
-        follow(warehouse).awaitTermination()
+    warehouse.bronze.ensure_tables()
+    rows = stack(open_lake(spark, data_dir).read_bronze(tables), "table_name")
+    part = F.concat_ws("-", "table_name", F.floor(F.rand(seed=0) * DELIVERIES))
+    with warehouse.bronze.prepare(rows.withColumn("part", part), "part") as parts:
+        for delivery in range(DELIVERIES):
+            for table in tables:
+                if prepared := parts.get(f"{table}-{delivery}"):
+                    warehouse.bronze.commit(table, prepared, f"delivery-{delivery}")
+            follow(warehouse).awaitTermination()
     return warehouse
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landing files as they arrive, and count what reached bronze per entity, repository and day."""
     warehouse, root = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    for files in _deliveries(open_lake(spark, data_dir).read("landing_files")):
+    for files in open_lake(spark, data_dir).read("landing_files").randomSplit([1.0] * DELIVERIES, seed=0):
         landing = archive.restore(files, root)
         follow_landing(landing, warehouse).awaitTermination()
     quarantine_empty_files(landing, warehouse)

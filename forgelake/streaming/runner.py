@@ -1,30 +1,71 @@
 """Starting a stream whose micro-batches are written exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.lake import Warehouse
+from forgelake.models.records import BronzeTables
+from forgelake.scratch import scratch_scope
 
+WriteBatch = Callable[[DataFrame, str], object]
 
-def start(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    write: Callable[[DataFrame, str], object],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Call `write` with each micro-batch and an id that is the same when the batch is replayed.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class Pace(NamedTuple):
+    """With an `interval` such as `"5 minutes"` a stream keeps running; without one it ends when it has caught up.
 
-    With an `interval` such as `"5 minutes"` the stream keeps running; without one it ends when it has caught up.
+    `max_bytes` bounds what one micro-batch takes from each source. The rest is left for the next.
     """
 
+    interval: str | None = None
+    max_bytes: int | None = None
+
+
+UNTIL_CAUGHT_UP = Pace()
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let new streams hold more state than fits in memory, unless the session has chosen a state store."""
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
+
+
+def start(stream: DataFrame, warehouse: Warehouse, name: str, write: WriteBatch, pace: Pace) -> StreamingQuery:
+    """Call `write` with each micro-batch and an id that is the same when the batch is replayed."""
+
     def write_batch(rows: DataFrame, number: int) -> None:
         # Numbers start again with new saved progress, and so does the query's id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, f"{query_id}-{number}")
+        with scratch_scope(warehouse.spark):
+            write(rows, f"{query_id}-{number}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
+
+
+def follow_bronze(
+    warehouse: Warehouse,
+    tables: Collection[str],
+    name: str,
+    transform: Callable[[BronzeTables], DataFrame],
+    write: WriteBatch,
+    pace: Pace,
+) -> StreamingQuery:
+    """Stream bronze `tables` through `transform` into `write`.
+
+    Spark starts no micro-batch without data, so on an empty bronze `write` is first called with no rows. Readers
+    then find an empty result instead of none.
+    """
+    bronze = warehouse.bronze
+    bronze.ensure_tables()
+    if all(map(bronze.is_empty, tables)):
+        write(transform(warehouse.read_bronze(tables)), "empty")
+    stream = transform({table: bronze.read_stream(table, pace.max_bytes) for table in tables})
+    return start(stream, warehouse, name, write, pace)
