@@ -18,10 +18,9 @@ from forgelake.sources import folders
 
 _INSTANT = pa.timestamp("us", "UTC")
 _TEXT = pa.string()
+_BRONZE_COLUMNS = {"repo_name": _TEXT, "ingested_at": _INSTANT, "raw_payload": _TEXT, "ingestion_date": pa.date32()}
 _COLUMNS = {
-    **dict.fromkeys(
-        BRONZE_TABLES, {"repo_name": _TEXT, "ingested_at": _INSTANT, "raw_payload": _TEXT, "ingestion_date": pa.date32()}
-    ),
+    **dict.fromkeys(BRONZE_TABLES, _BRONZE_COLUMNS),
     "tracked_repositories": {"repo_name": _TEXT},
     "landing_files": {"file_path": _TEXT, "modified_at": _INSTANT, "body": _TEXT},
     "api_responses": {
@@ -60,7 +59,12 @@ def pull_request(pr_id, state=None, login=None, created_at=None, **fields) -> di
 
 
 def bronze_frame(spark, rows) -> DataFrame:
-    return constant_rows(spark, rows, "repo_name string, ingested_at timestamp, raw_payload string, ingestion_date date")
+    schema = "repo_name string, ingested_at timestamp, raw_payload string, ingestion_date date"
+    return constant_rows(spark, rows, schema)
+
+
+def bronze_frames(spark, tables: dict[str, list[tuple]]) -> dict[str, DataFrame]:
+    return {name: bronze_frame(spark, tables.get(name, ())) for name in BRONZE_TABLES}
 
 
 def write_export(folder: Path, tables: dict[str, list[tuple]], base: Path | None = None) -> str:
@@ -102,6 +106,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     ]
 
 
+def values_of(spark, expression, inputs, data_type: str = "string") -> list:
+    """What a function from column to column gives for each of `inputs`."""
+    frame = constant_rows(spark, [(value,) for value in inputs], f"value {data_type}")
+    return [value for (value,) in rows_of(frame.select(expression(frame["value"])))]
+
+
 def without_run_time(frame: DataFrame) -> DataFrame:
     return frame.drop("mart_created_at", "mart_generated_at")
 
@@ -135,14 +145,14 @@ class Stopped(RuntimeError):
 @contextmanager
 def stop_when_publishing(table: str, afterwards: bool = False):
     """Make jobs stop just before, or just after, they publish anything in the table of this name."""
-    publish = folders.publish
+    move_into_place = folders.move_into_place
 
-    def stopping(rows, parent, name):
+    def stopping(spark, written, parent, name):
         is_target = parent.endswith(f"/{table}")
         if afterwards or not is_target:
-            publish(rows, parent, name)
+            move_into_place(spark, written, parent, name)
         if is_target:
             raise Stopped(table)
 
-    with mock.patch.object(folders, "publish", stopping):
+    with mock.patch.object(folders, "move_into_place", stopping):
         yield

@@ -1,0 +1,59 @@
+"""Fetching, without a network. The token and all answers are made up for the test."""
+
+from io import BytesIO
+from unittest import mock
+from urllib.error import HTTPError
+
+import pytest
+
+from forgelake.operators.rows import constant_rows
+from forgelake.sources import api, task_requests
+from forgelake.sources.task_requests import NO_ANSWER, Answer, Client, http_get
+from tests.support import assert_same_rows, rows_of
+
+OK = Answer(200, {}, "[]")
+SPENT = Answer(403, {"X-RateLimit-Reset": "1030"}, '{"message": "API Rate Limit exceeded"}')
+
+
+@pytest.mark.parametrize(
+    ("answers", "pauses"),
+    [
+        ([OK], []),
+        ([Answer(404, {}, "")], []),
+        ([Answer(403, {}, "forbidden")], []),
+        ([SPENT, OK], [30]),
+        ([Answer(429, {"X-RateLimit-Reset": "5"}, ""), Answer(429, {}, ""), OK], [1, 60]),
+        ([Answer(502, {}, "")] * 3, [1, 2]),
+    ],
+)
+def test_only_spent_quotas_and_server_errors_are_retried(answers, pauses):
+    get = mock.Mock(side_effect=answers)
+    with mock.patch.object(task_requests, "time", **{"time.return_value": 1000}) as clock:
+        assert list(Client("https://api.example/", "made-up", get=get).answers("/repos/a/b")) == answers
+    assert [call.args[0] for call in clock.sleep.call_args_list] == pauses
+    get.assert_called_with("https://api.example/repos/a/b", "made-up")
+
+
+def test_errors_become_answers_and_the_token_is_not_passed_on(tmp_path):
+    assert http_get((tmp_path / "missing").as_uri(), None).status_code == NO_ANSWER
+    refusal = HTTPError("https://api.example", 403, "", SPENT.headers, BytesIO(SPENT.body.encode()))
+    with mock.patch.object(task_requests, "urlopen", side_effect=refusal) as urlopen:
+        assert http_get("https://api.example", "made-up") == SPENT
+    assert urlopen.call_args.args[0].unredirected_hdrs == {"Authorization": "Bearer made-up"}
+    assert "made-up" not in repr(Client("https://api.example", "made-up"))
+
+
+def test_tasks_ask_once_per_entity_and_distinct_name(spark):
+    tracked = constant_rows(spark, [("acme/api",), ("acme/api",), ("acme/a b?",)], "repo_name string")
+    # A data URL answers with the rest of itself, decoded.
+    responses = api.fetch(api.requests_for(tracked), Client("data:,"), connections=2)
+    assert responses.dtypes == constant_rows(spark, [], api.RESPONSE_SCHEMA).dtypes
+
+    rows = rows_of(responses, "response_id", "entity", "repo_name", "status_code", "body")
+    expected = [
+        (entity, name, 200, f"/repos/{name}{endpoint}")
+        for name in ("acme/api", "acme/a b?")
+        for entity, endpoint in api.ENDPOINTS.items()
+    ]
+    assert_same_rows([row[1:] for row in rows], expected)
+    assert len({row[0] for row in rows}) == len(rows)
