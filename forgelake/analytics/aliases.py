@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.analytics.identities import identity_clusters, personal_email
-from forgelake.functions.text import is_bot, without_accents
+from forgelake.functions.text import is_bot, plain_lower
 from forgelake.models.marts import authored_commits, authored_pull_requests
 from forgelake.operators.joins import lookup
 from forgelake.operators.rows import top_per_key
@@ -22,12 +22,15 @@ ELSEWHERE_WEIGHT = 0.7
 MIN_SPELLING_LENGTH = 4
 MIN_SCORE = 0.5
 
+# A name that signs with more different mailboxes than this is taken to be shared, and to have no one login.
+MAX_MAILBOXES = 5
+
 _ANYWHERE = "anywhere"
 
 
 def _spellings(text: Column) -> Column:
     """The `(kind, spelling)` forms of a name, a login or the part of an address before the `@`."""
-    words = F.regexp_extract_all(F.translate(without_accents(F.lower(text)), "'’", ""), F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all(F.translate(plain_lower(text), "'’", ""), F.lit(r"\p{L}+"), 0)
     first, last = F.get(words, 0), F.when(F.size(words) > 1, F.try_element_at(words, F.lit(-1)))
     forms = {
         "whole_name": F.array_join(words, ""),
@@ -38,18 +41,28 @@ def _spellings(text: Column) -> Column:
     return F.array(*(F.struct(F.lit(kind).alias("kind"), form.alias("spelling")) for kind, form in forms.items()))
 
 
-def _blocks(people: DataFrame, text: Column) -> DataFrame:
+def _blocks(people: DataFrame, text: Column, *kept: str) -> DataFrame:
     """Each person's spellings with their `weight`, once per repository and once for anywhere."""
     weight = F.coalesce(*(F.when(F.col("kind") == kind, weight) for kind, weight in SPELLING_WEIGHTS.items()))
     scopes = F.array(F.concat(F.lit("in:"), "repo_name"), F.lit(_ANYWHERE))
     return (
-        people.select("author_name", "repo_name", F.inline(_spellings(text)))
+        people.select("author_name", "repo_name", *kept, F.inline(_spellings(text)))
         .where(F.length("spelling") >= MIN_SPELLING_LENGTH)
-        .select("author_name", F.explode(scopes).alias("scope"), "spelling", "kind", weight.alias("weight"))
+        .select("author_name", *kept, F.explode(scopes).alias("scope"), "spelling", "kind", weight.alias("weight"))
         .distinct()
     )
 
 
+def _clues(signatures: DataFrame) -> DataFrame:
+    """What each name's login may be derived from, as `text` and its `source`: the name, or a mailbox of it."""
+    mailbox = F.substring_index(personal_email(F.col("author_email")), "@", 1)
+    signatures = signatures.where(F.trim("author_name") != "").withColumn("mailbox", mailbox)
+    counts = signatures.groupBy("author_name").agg(F.count_distinct("mailbox").alias("mailboxes"))
+    personal = lookup(signatures, counts.where(F.col("mailboxes") > MAX_MAILBOXES), "author_name", how="left_anti")
+    named = personal.withColumn("name", F.col("author_name"))
+    return named.unpivot(["author_name", "repo_name"], ["name", "mailbox"], "source", "text")
+
+
 def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The likeliest login for each commit name, with a `score` from 0 to 1 and the evidence for it.
 
@@ -57,8 +70,7 @@ def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN
     Names are never paired with all logins of a spelling. Those are reduced to the one that fits it best, and
     its score falls with the weight of its rivals, so that a common spelling suggests nobody.
     """
-    mailbox = F.substring_index(personal_email(F.col("author_email")), "@", 1)
-    names = _blocks(signatures.withColumn("text", F.explode(F.array("author_name", mailbox))), F.col("text"))
+    names = _blocks(_clues(signatures), F.col("text"), "source")
     owners = (
         _blocks(logins, F.col("author_name"))
         .where(F.col("kind") != "first_word")
@@ -74,11 +86,12 @@ def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN
         "author_name",
         "best.login",
         (fit * F.when(is_shared, 1.0).otherwise(ELSEWHERE_WEIGHT)).alias("score"),
-        F.col("kind").alias("matched_on"),
+        "source",
+        F.col("kind").alias("form"),
         "spelling",
         is_shared.alias("shares_repository"),
     )
-    order = [F.desc("score"), F.asc("login"), F.asc("matched_on"), F.asc("spelling")]
+    order = [F.desc("score"), F.asc("login"), F.desc("source"), F.asc("form"), F.asc("spelling")]
     return top_per_key(matches.where(F.col("score") >= min_score), ["author_name"], order, 1).drop("position")
 
 
@@ -93,4 +106,4 @@ def suggest_aliases(latest_commits: DataFrame, pull_requests: DataFrame) -> Data
     with_login = identities.join(logins.select("author_name").distinct(), "author_name", "left_semi")
     unlinked = lookup(identities, with_login.select("identity_name").distinct(), "identity_name", how="left_anti")
     signatures = lookup(authored_commits(commits).where(is_person), unlinked, "author_name", how="left_semi")
-    return best_logins(signatures, logins)
+    return best_logins(materialize(signatures), logins)

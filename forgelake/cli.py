@@ -156,6 +156,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_bronze(open_lake(spark, args.data).read_bronze(), Warehouse(spark, args.warehouse))
 
 
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of old table versions that may be removed."""
+    for folder in Warehouse(spark, args.warehouse).obsolete_folders():
+        print(folder)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Show the overview as it stood at the start of earlier days."""
     _deliver(maintenance.replay_overview(open_lake(spark, args.data).read_bronze(), args.days), args)
@@ -232,6 +238,7 @@ _COMMANDS = {
     "check": (_check, "warehouse"),
     "serve": (_serve, "warehouse", "database"),
     "compact": (_compact, "data", "warehouse"),
+    "obsolete": (_obsolete, "warehouse"),
     "replay": (_replay, "data", "days", *_RESULT),
     "watch": (_watch, "landing", "warehouse", "--interval", "--max-bytes"),
     "follow": (_follow, "stream", "warehouse", "--interval", "--max-bytes"),

@@ -61,8 +61,9 @@ class Json:
         return self._cast("binary").cast("string")
 
     def text(self) -> Column:
-        """A scalar as text. Objects and arrays give null. Most values are strings, which need no further look."""
-        return F.coalesce(self.string(), F.when(~self.type_name().contains("<"), self.content()))
+        """A scalar as text. Objects and arrays give null, so content that looks like one needs a second look."""
+        content = self.content()
+        return F.when(content.startswith("{") | content.startswith("["), self.string()).otherwise(content)
 
     def integer(self) -> Column:
         """A 64-bit integer, quoted or not. A number written with a fraction, even `5.0`, is none."""

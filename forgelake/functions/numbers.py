@@ -21,5 +21,5 @@ def rounded_mean(integers: Column | str, digits: int) -> Column:
 
 
 def total(values: Column | str) -> Column:
-    """Aggregate: the sum, which is zero for no values."""
-    return F.coalesce(F.sum(values), F.lit(0))
+    """Aggregate: the sum, which is zero for no values. One that overflows is null instead of failing the job."""
+    return F.when(F.count(values) == 0, 0).otherwise(F.try_sum(values))

@@ -1,13 +1,17 @@
 """Previews, keys and defaults for text columns."""
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Latin letters beyond ASCII, and what is left of each without its marks.
-_LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
-_BASE_LETTERS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
+# Each small Latin letter with an accent or stroke, and the plain letter after which Unicode names it.
+_PLAIN_LETTERS = {
+    letter: named[1].lower()
+    for letter in map(chr, range(0xC0, 0x250))
+    if (named := re.match(r"LATIN SMALL LETTER (\w) WITH", unicodedata.name(letter)))
+}
 
 
 def text_length(text: Column | str) -> Column:
@@ -35,6 +39,7 @@ def is_bot(name: Column) -> Column:
     return name.endswith("[bot]")
 
 
-def without_accents(text: Column) -> Column:
-    """Latin letters without their marks, whether those are composed with them or follow them."""
-    return F.regexp_replace(F.translate(text, _LATIN_LETTERS, _BASE_LETTERS), r"\p{M}", "")
+def plain_lower(text: Column) -> Column:
+    """Lower case without accents, whether those are composed with their letters or follow them."""
+    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"\p{M}", "")

@@ -114,6 +114,11 @@ class Warehouse(Lake):
     def result(self, name: str, *key: str) -> Table:
         return Table(self.spark, f"{self.root}/results/{name}", *key)
 
+    def obsolete_folders(self) -> list[str]:
+        """The old versions of models and results that retention may remove."""
+        results = map(self.result, folders.children(self.spark, f"{self.root}/results"))
+        return [folder for table in (*self.tables.values(), *results) for folder in table.obsolete_folders()]
+
     def source(self, name: str) -> DataFrame:
         """Hand-kept tables, such as the list of tracked repositories, lie in the root as in an export."""
         if name in self.bronze_names():

@@ -14,7 +14,7 @@ from forgelake.functions.numbers import ratio
 from forgelake.learning.regression import ModelStore
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import with_position
-from forgelake.operators.rows import stack, top_per_key
+from forgelake.operators.rows import repeat_rows, stack, top_per_key
 from forgelake.scratch import materialize
 
 RECOMMENDATIONS = 5
@@ -40,8 +40,7 @@ def _candidates(members: DataFrame, count: int) -> DataFrame:
     stakes = materialize(in_circles.groupBy("account", "circle").agg(F.count("*").alias("stake")))
     popularity = in_circles.groupBy("circle", "repo_name").agg(F.count("*").alias("accounts"))
     charts = with_position(popularity, "circle", "accounts", "repo_name")
-    positions = F.sequence(F.lit(1), F.col("stake") + count)
-    wanted = stakes.select("account", "circle", F.explode(positions).alias("position"))
+    wanted = repeat_rows(stakes, F.col("stake") + count, "position")
     offers = lookup(wanted, charts, "circle", "position", how="inner").select("account", "repo_name", "accounts")
     fresh = offers.distinct().join(members, ["account", "repo_name"], "left_anti")
 

@@ -1,15 +1,18 @@
-"""The eight models of the data in a folder. Silver is returned as a view and gold is published first."""
+"""The eight models of the data in a folder.
+
+Silver is returned as a view. Gold is first published in the warehouse `target`, replacing its last version there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.lake import Warehouse, open_lake
 
 
-def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
     lake = open_lake(spark, data_dir)
-    if isinstance(lake, Warehouse):
+    if isinstance(lake, Warehouse) and target is None:
         return lake.read(name)
-    table = Warehouse.scratch(spark).tables[name]
+    table = Warehouse.at(spark, target).tables[name]
     table.replace(lake.read(name))
     return table.read()
 
@@ -29,26 +32,26 @@ def stg_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_lake(spark, data_dir).read("stg_pull_requests")
 
 
-def dim_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_repositories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The repository dimension."""
-    return _published(spark, data_dir, "dim_repositories")
+    return _published(spark, data_dir, "dim_repositories", target)
 
 
-def dim_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_authors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The contributor dimension, over commits and pull requests."""
-    return _published(spark, data_dir, "dim_authors")
+    return _published(spark, data_dir, "dim_authors", target)
 
 
-def fct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_commits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The commit fact table."""
-    return _published(spark, data_dir, "fct_commits")
+    return _published(spark, data_dir, "fct_commits", target)
 
 
-def fct_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_pull_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The pull-request fact table."""
-    return _published(spark, data_dir, "fct_pull_requests")
+    return _published(spark, data_dir, "fct_pull_requests", target)
 
 
-def mart_repository_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_repository_overview(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Popularity, commit and pull-request metrics of each repository."""
-    return _published(spark, data_dir, "mart_repository_overview")
+    return _published(spark, data_dir, "mart_repository_overview", target)

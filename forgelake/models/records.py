@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.documents import Json
-from forgelake.operators.payloads import payload, with_payload
+from forgelake.operators.payloads import computed_once, payload, with_payload
 from forgelake.operators.rows import stack
 
 BronzeTables = Mapping[str, DataFrame]
@@ -20,4 +20,4 @@ def record_key(record: Json, is_commit: Column) -> Column:
 def parsed_records(bronze: BronzeTables) -> DataFrame:
     """Every bronze row with its `table_name`, its parsed payload and its `record_key`, which may be null."""
     key = record_key(payload(), is_commit=F.col("table_name") == "raw_commits")
-    return with_payload(stack(bronze, "table_name")).withColumn("record_key", key)
+    return with_payload(stack(bronze, "table_name")).withColumn("record_key", computed_once(key))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.documents import Json
 from forgelake.functions.text import fallback_chain
-from forgelake.operators.payloads import payload, with_payload
+from forgelake.operators.payloads import computed_once, payload, with_payload
 from forgelake.operators.rows import drop_null_keys, latest_per_key
 
 # Placeholders for a commit without an author, and for a pull request or repository without an account.
@@ -28,7 +28,7 @@ RECENCY = ("ingested_at", "ingestion_date", "repo_name", "payload_md5")
 def _repository_fields() -> tuple[Column, ...]:
     record = payload()
     return (
-        record["id"].integer().alias("repo_id"),
+        computed_once(record["id"].integer()).alias("repo_id"),
         F.col("repo_name"),
         record["name"].text().alias("repository_name"),
         F.coalesce(record["full_name"].text(), "repo_name").alias("full_name"),
@@ -47,14 +47,14 @@ def _commit_fields() -> tuple[Column, ...]:
     record = payload()
     signature, login = record["commit.author"], record["author.login"].text()
     return (
-        record["sha"].text().alias("commit_sha"),
+        computed_once(record["sha"].text()).alias("commit_sha"),
         F.col("repo_name"),
         fallback_chain(signature["name"].text(), login, default=UNKNOWN_AUTHOR).alias("author_name"),
         signature["email"].text().alias("author_email"),
         signature["date"].time().alias("commit_date"),
         record["commit.message"].text().alias("commit_message"),
         login.alias("account"),
-        F.transform(record["parents"].items(), lambda parent: Json(parent)["sha"].text()).alias("parent_shas"),
+        record["parents"].items().alias("parents"),
     )
 
 
@@ -64,7 +64,7 @@ def _pull_request_fields() -> tuple[Column, ...]:
     record = payload()
     login = record["user.login"].text()
     return (
-        record["id"].integer().alias("pr_id"),
+        computed_once(record["id"].integer()).alias("pr_id"),
         F.col("repo_name"),
         record["number"].integer().alias("pr_number"),
         *(record[field].text().alias(field) for field in ("title", "state")),
@@ -110,9 +110,16 @@ def latest_repositories(bronze: DataFrame, *within: str) -> DataFrame:
     return repository_snapshots(newest(_fingerprinted(bronze), "repo_name", *within))
 
 
+def _parent_sha(parent: Column) -> Column:
+    sha = Json(parent)["sha"]
+    return F.coalesce(sha.string(), sha.text())
+
+
 def latest_commits(bronze: DataFrame) -> DataFrame:
     """The newest snapshot of each sha. A commit that forks share belongs to one repository only."""
-    return newest(commit_snapshots(bronze), "commit_sha")
+    latest = newest(commit_snapshots(bronze), "commit_sha")
+    # Spark interprets `transform` instead of compiling it, so it is kept out of the pass over all snapshots.
+    return latest.withColumn("parent_shas", F.transform("parents", _parent_sha)).drop("parents")
 
 
 def latest_pull_requests(bronze: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def stg_repositories(latest: DataFrame) -> DataFrame:
 
 
 def stg_commits(latest: DataFrame) -> DataFrame:
-    return _public(latest, "account", "parent_shas")
+    return _public(latest, "account", "parents", "parent_shas")
 
 
 def stg_pull_requests(latest: DataFrame) -> DataFrame:

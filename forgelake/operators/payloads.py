@@ -12,6 +12,11 @@ from forgelake.functions.documents import Json
 _MARKER = "end_5f0c1b7e"
 
 
+def computed_once(value: Column) -> Column:
+    """`value` out of a generator. A filter on a plain column is pushed down, and computes it a second time."""
+    return F.explode(F.array(value))
+
+
 def _parse(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":{{}}}}]')))
 
@@ -21,8 +26,7 @@ def _is_one_value(name: str) -> Column:
 
 
 def _checked(name: str) -> Column:
-    """A generator keeps filters on the document from being pushed down, where they would parse it again."""
-    return F.explode(F.array(F.when(_is_one_value(name), F.col(name))))
+    return computed_once(F.when(_is_one_value(name), F.col(name)))
 
 
 def document(name: str) -> Json:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forgelake.session import shuffle_partitions
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, position: str = "position"
@@ -47,6 +49,14 @@ def sample_rows(rows: DataFrame, count: int, order: Sequence[str] = ()) -> DataF
     return (rows.orderBy(*order) if order else rows).limit(count)
 
 
+def repeat_rows(rows: DataFrame, times: Column, number: str, block: int = 1024) -> DataFrame:
+    """Each row a positive number of `times`, numbered from 1. Many copies of one row are made by many tasks."""
+    first = F.col("_first")
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(block))))
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    return spread.withColumn(number, F.explode(F.sequence(first, F.least(first + block - 1, times)))).drop("_first")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null."""
     return reduce(lambda both, part: both.unionByName(part, allowMissingColumns=True), parts)

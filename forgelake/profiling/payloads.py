@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.documents import Json
-from forgelake.models.records import BronzeTables, parsed_records
+from forgelake.models.records import BronzeTables
 from forgelake.operators.payloads import is_wrapped, payload, with_payload
 from forgelake.operators.rows import stack
 
@@ -30,7 +30,7 @@ def shape_profile(bronze: BronzeTables) -> DataFrame:
     """Payloads by wrapping and root type, and arrays also by length and the type of their first item."""
     root = payload()
     return (
-        parsed_records(bronze)
+        with_payload(stack(bronze, "table_name"))
         .groupBy(
             "table_name",
             is_wrapped().alias("is_wrapped"),
@@ -49,7 +49,7 @@ def key_profile(bronze: BronzeTables) -> DataFrame:
     found = (F.struct(F.lit(name).alias("scope"), place.keys().alias("keys")) for name, place in scopes.items())
     # Most payloads have the same keys, so the lists are counted before they are taken apart.
     return (
-        parsed_records(bronze)
+        with_payload(stack(bronze, "table_name"))
         .select("table_name", F.inline(F.array(*found)))
         .groupBy("table_name", "scope", "keys")
         .agg(F.count("*").alias("row_count"))
@@ -89,8 +89,8 @@ def cast_profile(bronze: BronzeTables) -> DataFrame:
         for index, (path, cast) in enumerate(TYPED_FIELDS[name].items()):
             field, column = payload()[path], f"outcome_{index}"
             classified.append(
-                F.when(cast(field).isNotNull(), "valid")
-                .when(field.content().isNull(), "absent")
+                F.when(field.content().isNull(), "absent")
+                .when(cast(field).isNotNull(), "valid")
                 .when(field.text().isNull(), "non_scalar")
                 .otherwise("failed")
                 .alias(column)
@@ -120,7 +120,7 @@ def schema_drift(bronze: BronzeTables, levels: int = 3) -> DataFrame:
     The payloads of a load come in few layouts, so those are counted and only one payload of each is taken apart.
     """
     layouts = (
-        parsed_records(bronze)
+        with_payload(stack(bronze, "table_name"))
         .groupBy(F.md5(payload().type_name()).alias("layout"), "table_name", "ingested_at")
         .agg(F.count("*").alias("payloads"), F.any_value("raw_payload").alias("raw_payload"))
     )

@@ -19,6 +19,9 @@ _QUANTILE_ACCURACY = 1000
 # With this many counters for each value that can be frequent, counts are off by under a tenth of the threshold.
 _COUNTERS_PER_VALUE = 40
 
+# One task merges the sketches of a whole table, so no more tasks than this make one, however large the table is.
+_MAX_SKETCHING_TASKS = 8192
+
 _COMMITTER_LEVELS = {
     "repo_month": ("repo_name", "month_start"),
     "repo": ("repo_name",),
@@ -41,7 +44,8 @@ def bronze_estimates(bronze: BronzeTables) -> DataFrame:
         F.hll_sketch_estimate(_distinct_sketch("record_key")).alias("unique_keys"),
         F.percentile_approx(size, 0.5, _QUANTILE_ACCURACY).alias("median_payload_bytes"),
     )
-    return stack({name: parsed_records({name: rows}).agg(*measures) for name, rows in bronze.items()}, "table_name")
+    records = {name: parsed_records({name: rows.coalesce(_MAX_SKETCHING_TASKS)}) for name, rows in bronze.items()}
+    return stack({name: rows.agg(*measures) for name, rows in records.items()}, "table_name")
 
 
 def committer_sketches(commits: DataFrame) -> DataFrame:
@@ -97,7 +101,8 @@ def heavy_hitters(rows: DataFrame, dimensions: dict[str, str], share: float = 0.
         for name, column in dimensions.items()
     )
     return (
-        rows.agg(F.count("*").alias("all_rows"), F.array(*frequent).alias("dimensions"))
+        rows.coalesce(_MAX_SKETCHING_TASKS)
+        .agg(F.count("*").alias("all_rows"), F.array(*frequent).alias("dimensions"))
         .select("all_rows", F.inline("dimensions"))
         .select("all_rows", "dimension", F.inline("top"))
         .where(F.col("count") >= floor * F.col("all_rows"))

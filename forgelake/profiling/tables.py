@@ -83,7 +83,8 @@ def table_sample(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """Any `count` rows as JSON objects, numbered from 1."""
-    shown = sample_rows(rows, count).agg(F.collect_list(F.to_json(F.struct("*"), {"timeZone": "UTC"})).alias("all"))
+    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    shown = sample_rows(rows, count).agg(F.collect_list(as_json).alias("all"))
     numbered = shown.select(F.posexplode("all").alias("index", "preview"))
     return numbered.select((F.col("index") + 1).cast("long").alias("sample_no"), "preview")
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results depend on none of these settings; they only make the jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load writes to a few folders at once, and need not sort its rows for that.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM only interprets larger methods, and Spark's fallback for them is faster than that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run has hundreds of small plans. Keep their compiled code, and describe them briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -32,8 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with the library's settings; `settings` overrides them."""
     builder = SparkSession.builder.appName("forgelake").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
@@ -43,7 +46,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many tasks to split work: as the session says, or one per core on a single machine."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -103,9 +103,18 @@ class Table:
         return self._rows(live, self._changes(live[0], [version]).select(self.key))
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now. Retention may remove the others once readers are done."""
+        """The folders that make up the table now."""
         return [self._location(version) for version in self._live(self.versions())]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that retention may remove: those before the last full version but one.
+
+        That version is kept for queries that are still running, and for a stopped batch that is yet to resume.
+        """
+        versions = self.versions()
+        full = [index for index, version in enumerate(versions) if version.kind == _FULL]
+        return [self._location(version) for version in versions[: full[-2]]] if len(full) > 1 else []
+
     def _location(self, version: Version) -> str:
         return f"{self.path}/{version.folder}"
 

@@ -1,5 +1,7 @@
 """Running counts over the bronze streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from forgelake.operators.payloads import payload
 from forgelake.operators.rows import drop_null_keys
 from forgelake.scratch import materialize
 from forgelake.sources.tables import Table
-from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow_bronze, keep_state_on_disk
+from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, WriteBatch, follow_bronze
 
 # A day is flagged when more than this percentage of a table's rows is unusable.
 ALERT_PERCENT = 3
@@ -27,30 +29,43 @@ def daily_commits(warehouse: Warehouse) -> Table:
     return warehouse.result("daily_commits", "repo_name", "commit_day")
 
 
-def _unusable_rows(bronze: BronzeTables) -> DataFrame:
+def _add_to(table: Table, combine: Callable[[DataFrame], DataFrame]) -> WriteBatch:
+    """Add each micro-batch to stored totals. `combine` sums up rows of the table's columns by its key."""
+
+    def write(rows: DataFrame, batch_id: str) -> None:
+        # A replayed batch has to run even if it is stored already, or the stream's state would miss it.
+        totals = materialize(combine(rows))
+        if table.exists():
+            totals = combine(totals.unionByName(table.read(matching=totals.select(*table.key))))
+        table.merge(totals, batch_id)
+
+    return write
+
+
+def _verdicts(bronze: BronzeTables) -> DataFrame:
     is_valid = payload().is_valid()
+    return parsed_records(bronze).select(
+        "table_name",
+        date_of("ingested_at").alias("load_day"),
+        F.lit(1).alias("total_rows"),
+        (~is_valid).cast("int").alias("invalid_rows"),
+        (is_valid & F.col("record_key").isNull()).cast("int").alias("keyless_rows"),
+    )
+
+
+def _per_load_day(rows: DataFrame) -> DataFrame:
     unusable = F.col("invalid_rows") + F.col("keyless_rows")
     return (
-        parsed_records(bronze)
-        .groupBy("table_name", date_of("ingested_at").alias("load_day"))
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.count_if(~is_valid).alias("invalid_rows"),
-            F.count_if(is_valid & F.col("record_key").isNull()).alias("keyless_rows"),
-        )
+        rows.groupBy("table_name", "load_day")
+        .agg(*(F.sum(count).alias(count) for count in ("total_rows", "invalid_rows", "keyless_rows")))
         .withColumn("alert", 100 * unusable > ALERT_PERCENT * F.col("total_rows"))
     )
 
 
 def follow_load_quality(warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Count invalid and keyless payloads per table and day of load, and flag the days with too many."""
-    table = load_quality(warehouse)
-
-    def store(updated: DataFrame, batch_id: str) -> None:
-        # A replayed batch has to run even if it is stored already, or the state would miss it.
-        table.merge(materialize(updated), batch_id)
-
-    return follow_bronze(warehouse, BRONZE_TABLES, "load_quality", _unusable_rows, store, pace)
+    write = _add_to(load_quality(warehouse), _per_load_day)
+    return follow_bronze(warehouse, BRONZE_TABLES, "load_quality", _verdicts, write, pace)
 
 
 def _sightings(bronze: BronzeTables) -> DataFrame:
@@ -68,7 +83,7 @@ def _sightings(bronze: BronzeTables) -> DataFrame:
     )
 
 
-def _per_day(rows: DataFrame) -> DataFrame:
+def _per_commit_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("repo_name", "commit_day").agg(
         F.sum("commits").alias("commits"),
         F.min("first_commit_at").alias("first_commit_at"),
@@ -82,13 +97,5 @@ def follow_daily_commits(warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) ->
     The state has one small entry per repository, day and sha, so it is spread evenly, and copies are combined
     before the shuffle. The stored counts grow by the entries that are new.
     """
-    table = daily_commits(warehouse)
-
-    def store(updated: DataFrame, batch_id: str) -> None:
-        days = materialize(_per_day(updated))
-        if table.exists():
-            days = _per_day(days.unionByName(table.read(matching=days.select(*table.key))))
-        table.merge(days, batch_id)
-
-    keep_state_on_disk(warehouse.spark)
-    return follow_bronze(warehouse, ["raw_commits"], "daily_commits", _sightings, store, pace)
+    write = _add_to(daily_commits(warehouse), _per_commit_day)
+    return follow_bronze(warehouse, ["raw_commits"], "daily_commits", _sightings, write, pace)

@@ -9,11 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelake.lake import Warehouse
 from forgelake.models.records import BronzeTables
 from forgelake.scratch import scratch_scope
+from forgelake.session import SHUFFLE_PARTITIONS, shuffle_partitions
 
 WriteBatch = Callable[[DataFrame, str], object]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streams drop nothing as late, so their state grows with the data and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
+# Spark would start a task per file, up to 10,000, only to look up the sizes of a micro-batch's files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Pace(NamedTuple):
@@ -29,11 +38,12 @@ class Pace(NamedTuple):
 UNTIL_CAUGHT_UP = Pace()
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Let new streams hold more state than fits in memory, unless the session has chosen a state store."""
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
+def _apply_defaults(spark: SparkSession) -> None:
+    """Fill in the settings that these streams depend on, where the session has none of its own."""
+    sizes = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    for setting, value in (_STATE_ON_DISK | sizes).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def start(stream: DataFrame, warehouse: Warehouse, name: str, write: WriteBatch, pace: Pace) -> StreamingQuery:
@@ -45,6 +55,7 @@ def start(stream: DataFrame, warehouse: Warehouse, name: str, write: WriteBatch,
         with scratch_scope(warehouse.spark):
             write(rows, f"{query_id}-{number}")
 
+    _apply_defaults(warehouse.spark)
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")

@@ -12,9 +12,9 @@ from tests.support import write_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving and a half-hour offset, which no result may depend on."""
+    """A session that retries tasks, in a zone with daylight saving and a half-hour offset."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -21,7 +21,8 @@ def test_only_unlinked_names_with_a_clear_match_get_a_suggestion(spark):
         ("D. Linked", "Dana@work.example", None, "a/one"),
         ("Eve Smith", None, None, "a/one"),
         ("tidy[bot]", None, None, "a/one"),
-        ("", None, None, "a/one"),
+        ("", "cmarsh@other.example", None, "a/one"),
+        *(("shared", f"{mailbox}@ci.example", None, "a/one") for mailbox in ("cmarsh", *"abcde")),
     ]
     nearby = ("zoe-oquill", "cmarsh", "dl", "dlinked", "tidy-bot", "smith1", "smith2", "smith3", "Unknown")
     logins = [*((login, "a/one") for login in nearby), ("bstovel42", "a/other")]
@@ -29,10 +30,10 @@ def test_only_unlinked_names_with_a_clear_match_get_a_suggestion(spark):
         constant_rows(spark, signatures, "author_name string, author_email string, account string, repo_name string"),
         constant_rows(spark, logins, "author_username string, repo_name string"),
     )
-    assert sorted(rows_of(suggested, "author_name", "login", "shares_repository")) == [
-        ("Bram Stovel", "bstovel42", False),
-        ("Zoë O'Quill", "zoe-oquill", True),
-        ("laptop", "cmarsh", True),
+    assert sorted(rows_of(suggested, "author_name", "login", "source", "shares_repository")) == [
+        ("Bram Stovel", "bstovel42", "name", False),
+        ("Zoë O'Quill", "zoe-oquill", "name", True),
+        ("laptop", "cmarsh", "mailbox", True),
     ]
 
 

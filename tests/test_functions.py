@@ -92,6 +92,12 @@ def test_rounded_mean_rounds_exact_ties_away_from_zero(spark, values, mean):
     assert rows_of(frame.agg(numbers.rounded_mean("value", 2))) == [(mean,)]
 
 
+@pytest.mark.parametrize(("values", "total"), [([], 0), ([None], 0), ([1, None, 2], 3), ([2**63 - 1, 1], None)])
+def test_total_is_zero_for_nothing_and_null_on_overflow(spark, values, total):
+    frame = constant_rows(spark, [(value,) for value in values], "value long")
+    assert rows_of(frame.agg(numbers.total("value"))) == [(total,)]
+
+
 def test_lengths_and_previews_count_code_points(spark):
     assert_gives(spark, text.text_length, {None: None, "": 0, " é\U0001f680\n": 4})
     cases = {None: None, "ab": "ab", "\U0001f680" * 3: "\U0001f680" * 2 + "..."}
@@ -103,7 +109,7 @@ def test_an_empty_string_does_not_fall_through(spark):
 
 
 def test_accents_go_in_either_unicode_form(spark):
-    assert_gives(spark, text.without_accents, {"Zo\u00eb": "Zoe", "Zoe\u0308": "Zoe", "李": "李"})
+    assert_gives(spark, text.plain_lower, {"Zo\u00eb": "zoe", "Zoe\u0308": "zoe", "ØŁ": "ol", "李": "李"})
 
 
 def test_names_lose_information_in_file_names(spark):

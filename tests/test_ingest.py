@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from forgelake.definitions import definition
 from forgelake.operators.rows import constant_rows
@@ -81,6 +82,24 @@ def test_a_load_appends_every_record_and_quarantines_malformed_files(landing, la
     assert dict(rows_of(ingest.malformed_files(warehouse).read(), "file_path", "body")) == MALFORMED
 
 
+def losing_first_attempts(files):
+    """`files`, from tasks that die after passing on their rows, the first time that they run."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This task is lost on purpose.")
+
+    return files.mapInArrow(pass_on, files.schema)
+
+
+def test_lost_tasks_neither_drop_nor_repeat_records(spark, landing, landing_path, warehouse):
+    landing.write(losing_first_attempts(constant_rows(spark, FILES.items(), "file_path string, body string")))
+    assert files_in(landing_path).items() >= FILES.items()
+    ingest.load_files(losing_first_attempts(landing.read()), warehouse, STAMP)
+    assert_same_rows(ingest.loaded_records(warehouse), RECORDS)
+
+
 def test_a_strict_load_appends_nothing_until_the_files_are_mended(landing, landing_path, warehouse):
     write_files(landing_path, FILES | MALFORMED)
     with pytest.raises(ingest.MalformedFilesError):

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from forgelake.operators import graphs, joins, pairs, ranking, timelines
-from forgelake.operators.rows import constant_rows, latest_per_key
+from forgelake.operators.rows import constant_rows, latest_per_key, repeat_rows
 from tests.support import assert_same_rows, rows_of, utc
 
 START = utc("2024-01-01")
@@ -37,6 +37,12 @@ def test_latest_per_key_ranks_null_lowest_and_keeps_one_of_equal_rows(spark):
     assert_same_rows(latest, [("a", 2, 0), ("b", None, None), (None, 1, 1)])
 
 
+def test_rows_are_repeated_across_blocks(spark):
+    frame = constant_rows(spark, [(1,), (4,), (5,), (9,)], "times long")
+    expected = [(times, copy) for times in (1, 4, 5, 9) for copy in range(1, times + 1)]
+    assert_same_rows(repeat_rows(frame, frame["times"], "copy", block=4), expected)
+
+
 @pytest.mark.parametrize(("descending", "rank_nulls"), [(True, True), (False, False)])
 def test_rank_counts_the_rows_ahead(spark, draw, descending, rank_nulls):
     values = [draw.choice([0, None, draw.randint(-50, 50), draw.randint(1000, 1100)]) for _ in range(200)]

@@ -67,6 +67,16 @@ def test_change_sets_are_folded_when_they_have_grown(table, scores):
     assert content(table.written_by("batch8")) == {"latest": 8, "k8": 8}
 
 
+def test_only_versions_before_the_previous_full_one_are_obsolete(table, scores):
+    table.replace(scores(a=1), "oldest")
+    table.merge(scores(a=2), "merged")
+    first_generation = table.live_folders()
+    table.replace(scores(a=3), "previous")
+    assert table.obsolete_folders() == []
+    table.replace(scores(a=4), "current")
+    assert table.obsolete_folders() == first_generation
+
+
 def test_a_tag_cannot_leave_the_table_folder(table, scores):
     with pytest.raises(ValueError):
         table.replace(scores(a=1), "../elsewhere")
