@@ -21,12 +21,13 @@ from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
 from forgelake.plans.refresh import refresh
 from forgelake.quality.fetching import fetch_outcomes, fetch_plan
+from forgelake.quality.ingestion import load_audit
 from forgelake.quality.suite import run_checks
 from forgelake.registry import all_queries
 from forgelake.scratch import materialize, scratch_scope
 from forgelake.session import build_session
 from forgelake.sources import api, folders
-from forgelake.sources.landing import LandingFolder
+from forgelake.sources.landing import LandingFolder, describe_files
 from forgelake.sources.task_requests import Client
 from forgelake.streaming import counters
 from forgelake.streaming.ingest import follow_landing, quarantine_empty_files
@@ -105,6 +106,14 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     print(f"Landed {landed.count()} documents. Refused responses are in {ingest.refused_responses(warehouse).path}.")
 
 
+def _scan(spark: SparkSession, args: Namespace) -> None:
+    """Show what a load would make of each landing file, and the totals per entity."""
+    landing = _existing_landing(spark, args)
+    files = materialize(describe_files(landing.read(landing.list(args.day))).drop("body", "payloads"))
+    _deliver(files, args)
+    load_audit(files).show()
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the landing folder's records to bronze."""
     landing, warehouse, stamp = _existing_landing(spark, args), Warehouse(spark, args.warehouse), _stamp(args)
@@ -231,6 +240,7 @@ _COMMANDS = {
     "run": (_run, "landing", "warehouse", "--responses", "--stamp"),
     "fetch": (_fetch, "tracked", "api_url", "responses", "--only-due", "--connections"),
     "land": (_land, "responses", "landing", "warehouse"),
+    "scan": (_scan, "landing", "--day", *_RESULT),
     "load": (_load, "landing", "warehouse", "--stamp", "--day", "--strict"),
     "import": (_import, "data", "warehouse"),
     "build": (_build, "warehouse", "--model", "--upstream", "--run-id"),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelake.entities import BRONZE_TABLES
 from forgelake.models.catalog import MODELS
@@ -44,8 +45,8 @@ class Lake(ABC):
     def read_bronze(self, names: Iterable[str] = BRONZE_TABLES) -> dict[str, DataFrame]:
         return {name: self.source(name) for name in names}
 
-    def reuse(self, *names: str) -> Lake:
-        """Announce that these models will be read several times, so that they are computed only once."""
+    def reuse(self, names: Collection[str], columns: Collection[str]) -> Lake:
+        """Announce that these models will be read several times, but only for these of their columns."""
         return self
 
     def create_views(self, names: Iterable[str] = (*BRONZE_TABLES, *MODELS)) -> None:
@@ -73,9 +74,19 @@ class Derived(Lake):
             self._known[name] = super().read(name)
         return self._known[name]
 
-    def reuse(self, *names: str) -> Lake:
-        computed = concurrently(self.spark, lambda name: materialize(self.read(name)), names)
-        self._known.update(zip(names, computed))
+    def reuse(self, names: Collection[str], columns: Collection[str]) -> Lake:
+        """Compute the announced columns once. The others stay in the schema, but fail a query that needs them."""
+
+        def narrowed(name: str) -> DataFrame:
+            rows = self.read(name)
+            skipped = {
+                field.name: F.raise_error(f"{name}.{field.name} was not announced.").cast(field.dataType)
+                for field in rows.schema
+                if field.name not in columns
+            }
+            return materialize(rows.drop(*skipped)).withColumns(skipped).select(rows.columns)
+
+        self._known.update(zip(names, concurrently(self.spark, narrowed, names)))
         return self
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import midnight
-from forgelake.lake import Derived, Warehouse, open_lake
+from forgelake.lake import Derived, Lake, Warehouse, open_lake
 from forgelake.models import staging as models
 from forgelake.models.catalog import MODELS
 from forgelake.operators.rows import stack, union_all
@@ -20,11 +20,17 @@ from forgelake.sources.landing import describe_files
 FACTS_BUILT_AT = midnight(date(2024, 12, 1))
 
 _STAGING = ("stg_repositories", "stg_commits", "stg_pull_requests")
+_JOINED_ON = ("repo_id", "repo_name", "author_name", "author_username")
+
+
+def _checked_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """All models rest on staging, of which the checks need only what they test and what gold is joined on."""
+    return open_lake(spark, data_dir).reuse(_STAGING, {*_JOINED_ON, *(check.column for check in CHECKS)})
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the 23 declared checks."""
-    return evaluate(CHECKS, open_lake(spark, data_dir).reuse(*_STAGING).read)
+    return evaluate(CHECKS, _checked_lake(spark, data_dir).read)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a declared not-null check, such as facts whose repository is unknown."""
-    lake = open_lake(spark, data_dir).reuse(*_STAGING)
+    lake = _checked_lake(spark, data_dir)
     return union_all(
         check.violations(lake.read).withColumns(
             {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.paths import loaded_name, repo_key
-from forgelake.lake import Lake, Warehouse, open_lake
+from forgelake.lake import Derived, Lake, Warehouse, open_lake
 from forgelake.plans.ingest import import_bronze
 from forgelake.plans.queries import LOAD_STAMP
 from forgelake.plans.serve import serve_bronze, serve_models
@@ -64,10 +64,14 @@ def table_scan(spark: SparkSession, data_dir: str, name: str = "raw_repositories
     return open_lake(spark, data_dir).read(name)
 
 
-def materialize(spark: SparkSession, data_dir: str, name: str = "stg_repositories") -> DataFrame:
-    """Publish one model as a table with a view in Spark's catalog, and read it back by name."""
+def materialize(spark: SparkSession, data_dir: str, name: str = "stg_repositories", stored: bool = True) -> DataFrame:
+    """Publish one model in Spark's catalog, as a stored table or as a view on bronze, and read it back by name."""
+    lake = open_lake(spark, data_dir)
+    if not stored:
+        Derived(spark, lake.source).create_views([name])
+        return spark.table(name)
     warehouse, database = Warehouse.scratch(spark), _new_database_name()
-    warehouse.tables[name].replace(open_lake(spark, data_dir).detail(name))
+    warehouse.tables[name].replace(lake.detail(name))
     serve_models(warehouse, database, [name])
     return spark.table(f"{database}.{name}")
 

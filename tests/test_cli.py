@@ -24,8 +24,10 @@ def run(spark, capsys):
     return command
 
 
-def test_every_query_is_listed_with_a_summary(run):
+def test_every_query_is_listed_and_documented(run, pytestconfig):
     assert [line.split(maxsplit=1)[0] for line in run("list").splitlines()] == list(all_queries())
+    guide = (pytestconfig.rootpath / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())
 
 
 def test_a_first_run_and_a_daily_refresh(run, landing_path, warehouse, tmp_path):
@@ -72,4 +74,5 @@ def test_mistakes_end_with_a_message_and_a_failure(run, landing_path, warehouse,
 
     # This file is cut off on purpose.
     write_files(landing_path, {"commits/manual/a_b.json": "[{"})
+    assert re.search(r"commits/manual/a_b.json.*malformed", run("scan", landing_path))
     assert "malformed" in run("load", landing_path, warehouse.root, "--strict", code=1)

@@ -9,6 +9,7 @@ from forgelake.definitions import definition
 from forgelake.entities import bronze_table
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.catalog import MODELS
+from forgelake.models.queries import dim_repositories
 from forgelake.plans import queries
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
@@ -17,6 +18,7 @@ from forgelake.plans.maintenance import compact_bronze, without_copies
 from forgelake.plans.refresh import refresh
 from forgelake.plans.serve import serve_bronze, serve_models
 from forgelake.quality.suite import check_outcomes
+from forgelake.steps import loading
 from tests import golden, odd_rows
 from tests.support import (
     Stopped,
@@ -111,6 +113,13 @@ def test_the_catalog_shows_a_version_until_it_is_served_again(spark, warehouse,
     assert set(Path(warehouse.root).rglob("*.parquet")) == files
 
 
+def test_a_model_is_the_same_as_a_view_and_as_a_replaced_table(spark, warehouse, odd_export, golden_export):
+    for export in (odd_export, golden_export):
+        dim_repositories(spark, export, warehouse.root)
+    view = loading.materialize(spark, golden_export, "dim_repositories", stored=False)
+    assert_same_rows(warehouse.read("dim_repositories"), view)
+
+
 def test_compaction_changes_no_staged_row_and_leaves_nothing_to_compact(spark, warehouse, odd_export):
     original = open_lake(spark, odd_export).read_bronze()
     compact_bronze(original, warehouse)

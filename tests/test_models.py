@@ -82,6 +82,13 @@ def test_overview_keeps_idle_repositories_and_leaves_out_orphans(lake):
     assert len({row[-1] for row in overview}) == 1
 
 
+def test_a_column_that_was_not_announced_for_reuse_fails_instead_of_being_wrong(spark, golden_export):
+    facts = open_lake(spark, golden_export).reuse(["stg_commits"], ["commit_sha", "repo_name"]).read("fct_commits")
+    assert rows_of(facts.where("repo_id IS NULL"), "commit_sha") == [("a5",)]
+    with pytest.raises(Exception, match="stg_commits.commit_date was not announced"):
+        rows_of(facts, "commit_hour")
+
+
 def test_wrapping_repeating_and_reordering_rows_change_nothing(spark):
     tables = {
         name: [(repo_name, stamp, json.dumps(text), day) for repo_name, stamp, text, day in reversed(rows * 2)]
