@@ -19,6 +19,7 @@ from forgelake.models.catalog import MODELS, with_upstream
 from forgelake.plans import ingest, maintenance, serve
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
+from forgelake.plans.journal import UnfinishedRefreshError
 from forgelake.plans.refresh import refresh
 from forgelake.quality.fetching import fetch_outcomes, fetch_plan
 from forgelake.quality.ingestion import load_audit
@@ -47,6 +48,17 @@ class CommandError(Exception):
     """A command could not do what it was asked to."""
 
 
+# These are the user's to fix, and need no traceback.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    BuildError,
+    CommandError,
+    FileNotFoundError,
+    UnfinishedRefreshError,
+    ingest.MalformedFilesError,
+)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
@@ -286,7 +298,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.handler(spark, args)
-    except (CommandError, BuildError, ingest.MalformedFilesError, FileNotFoundError, AnalysisException) as error:
+    except _EXPECTED_ERRORS as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -9,33 +9,33 @@ from forgelake.operators.joins import lookup
 
 # Bands grow geometrically, by about 3% each. All 64-bit integers fall into fewer than 2,800 of them.
 _BANDS_PER_E = 32
+_LAST_BAND = 1 << 30
 
 # How many tasks may share the rows that tie on one value.
 _TIE_SLICES = 256
 
 
-def with_rank(
-    rows: DataFrame, value: str, rank: str, descending: bool = True, rank_nulls: bool = False
-) -> DataFrame:
+def with_rank(rows: DataFrame, value: str, rank: str, descending: bool = True, rank_nulls: bool = False) -> DataFrame:
     """Add `rank`: 1 plus the number of rows that are ahead by the number `value`, over the whole table.
 
     Ties share a rank and leave a gap. Nulls come last with `rank_nulls`, and otherwise have no rank.
     Rows are counted per value and the values ranked within bands; only the totals of the bands, whose number
-    is bounded, meet in one task. `rows` is read more than once, so pass a stored or materialized table.
+    is bounded, are gathered. `rows` is read more than once, so pass a stored or materialized table.
     """
-    order = F.desc_nulls_last if descending else F.asc_nulls_last
     band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E)
-    size = F.col("_rows")
+    band = F.coalesce(-band if descending else band, F.lit(_LAST_BAND))
+    values = rows.groupBy(value).count().withColumn("_band", band)
+    bands = values.groupBy("_band").agg(F.sum("count").alias("rows")).agg(F.collect_list(F.struct("*"))).scalar()
 
-    # Structs make null a key like any other in the joins.
-    values = rows.groupBy(value).agg(F.count("*").alias("_rows")).withColumn("_band", F.struct(band.alias("no")))
-    before_band = F.sum(size).over(Window.orderBy(order("_band.no"))) - size
-    bands = values.groupBy("_band").agg(F.sum(size).alias("_rows")).select("_band", before_band.alias("_ahead"))
-    in_band = F.sum(size).over(Window.partitionBy("_band").orderBy(order(value))) - size
+    earlier = F.filter("_bands", lambda other: other["_band"] < F.col("_band"))
+    before_band = F.aggregate(earlier, F.lit(0).cast("long"), lambda ahead, other: ahead + other["rows"])
+    values = values.withColumn("_bands", bands).select(*values.columns, before_band.alias("_ahead"))
+
+    in_order = Window.partitionBy("_band").orderBy(F.desc(value) if descending else F.asc(value))
+    position = F.col("_ahead") + F.sum("count").over(in_order) - F.col("count") + 1
     is_ranked = F.col(value).isNotNull() | F.lit(rank_nulls)
-    ranks = values.join(bands, "_band").select(
-        F.struct(value).alias("_value"), F.when(is_ranked, F.col("_ahead") + in_band + 1).alias(rank)
-    )
+    # A struct makes null a key like any other in the join.
+    ranks = values.select(F.struct(value).alias("_value"), F.when(is_ranked, position).alias(rank))
     return lookup(rows.withColumn("_value", F.struct(value)), ranks, "_value").drop("_value")
 
 
@@ -53,9 +53,7 @@ def with_position(rows: DataFrame, key: str, value: str, identity: str) -> DataF
     return sliced.join(offsets, list(cell)).select(*rows.columns, (F.col("_ahead") + in_cell).alias("position"))
 
 
-def cumulative_histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, *measures: Column
-) -> DataFrame:
+def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:
     """One row per key and distinct `value`, with any further `measures` of its rows.
 
     `occurrences` counts the rows with the value, `reached` those up to and including it, and `population`

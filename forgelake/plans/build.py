@@ -8,6 +8,7 @@ from uuid import uuid4
 from forgelake.lake import Warehouse
 from forgelake.models.catalog import MODELS, TIERS, Model
 from forgelake.models.records import BronzeTables
+from forgelake.plans.journal import Journal
 from forgelake.session import concurrently
 from forgelake.sources.folders import checked_name
 
@@ -63,4 +64,6 @@ def build(
 
     for tier in TIERS:
         concurrently(warehouse.spark, publish, [model for model in tier if model.name in models])
+    if set(report.built) == MODELS.keys():
+        Journal(warehouse).finish()
     return report

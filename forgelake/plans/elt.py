@@ -11,9 +11,7 @@ from forgelake.quality.suite import CheckReport, run_checks
 from forgelake.sources.landing import LandingFolder
 
 
-def run_elt(
-    responses: DataFrame | None, landing: LandingFolder, warehouse: Warehouse, stamp: datetime
-) -> CheckReport:
+def run_elt(responses: DataFrame | None, landing: LandingFolder, warehouse: Warehouse, stamp: datetime) -> CheckReport:
     """Land `responses`, append the whole landing folder to bronze, rebuild all models and check them.
 
     The stamp names the run: after a stop, the same call carries on where it was. Refused responses, malformed

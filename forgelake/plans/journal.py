@@ -1,0 +1,31 @@
+"""Which batches have been merged into all models, and which was stopped on the way."""
+
+from forgelake.lake import Warehouse
+from forgelake.sources import folders
+
+
+class UnfinishedRefreshError(RuntimeError):
+    """A stopped refresh has reached only some models, and would undo a later one if it were resumed after it."""
+
+
+class Journal:
+    """An empty folder per batch, which moves from `running` to `finished`."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self._running = f"{warehouse.root}/refreshes/running"
+        self._finished = f"{warehouse.root}/refreshes/finished"
+
+    def is_finished(self, batch_id: str) -> bool:
+        return folders.exists(self.spark, f"{self._finished}/{folders.checked_name(batch_id)}")
+
+    def begin(self, batch_id: str) -> None:
+        if others := set(folders.children(self.spark, self._running)) - {batch_id}:
+            raise UnfinishedRefreshError(f"Refresh batch {min(others)} again first, or build all models.")
+        folders.create(self.spark, f"{self._running}/{folders.checked_name(batch_id)}")
+
+    def finish(self) -> None:
+        """Record that the running batch, if there is one, has reached all models."""
+        for batch_id in folders.children(self.spark, self._running):
+            folders.create(self.spark, self._finished)
+            folders.move_into_place(self.spark, f"{self._running}/{batch_id}", self._finished, batch_id)

@@ -59,9 +59,7 @@ def replay_overview(bronze: BronzeTables, days: Collection[date]) -> DataFrame:
     repositories = staging.stg_repositories(
         _newest_as_of(staging.repository_snapshots(bronze["raw_repositories"]), "repo_name", days)
     )
-    commits = staging.stg_commits(
-        _newest_as_of(staging.commit_snapshots(bronze["raw_commits"]), "commit_sha", days)
-    )
+    commits = staging.stg_commits(_newest_as_of(staging.commit_snapshots(bronze["raw_commits"]), "commit_sha", days))
     pull_requests = staging.stg_pull_requests(
         _newest_as_of(staging.pull_request_snapshots(bronze["raw_pull_requests"]), "pr_id", days)
     )

@@ -17,6 +17,7 @@ from forgelake.models.catalog import MODELS, SILVER, TIERS, Model, with_upstream
 from forgelake.models.records import BronzeTables
 from forgelake.operators.joins import compare
 from forgelake.operators.rows import latest_per_key, union_all
+from forgelake.plans.journal import Journal
 from forgelake.scratch import materialize
 from forgelake.session import concurrently
 
@@ -29,10 +30,15 @@ def refresh(
     `batch` has the new rows of every bronze table that these models need. Batches may come in any order and
     more than once. All must name the same models, and one that was stopped must be run again before the next.
     """
+    journal = Journal(warehouse)
+    if journal.is_finished(batch_id):
+        return
+    journal.begin(batch_id)
     wanted = with_upstream(models)
     job = _Refresh(warehouse, batch, batch_id)
     for tier in TIERS:
         concurrently(warehouse.spark, job.apply, [model for model in tier if model.name in wanted])
+    journal.finish()
 
 
 @dataclass(frozen=True)
@@ -78,13 +84,13 @@ class _Refresh:
         return self._written(name).unionByName(self._displaced(name))
 
     def _matching(self, name: str, keys: DataFrame) -> DataFrame:
-        return MODELS[name].show(self.warehouse.tables[name].read(keys))
+        return MODELS[name].show(self.warehouse.tables[name].read(matching=keys))
 
     def _winners(self, model: Model) -> _Changes:
         """The batch's newest row per key, where it is newer than the stored one."""
         offered = materialize(model.compute(*(self.batch[name] for name in model.inputs)))
-        stored = self.warehouse.detail(model.name).select(*dict.fromkeys((model.key, *staging.RECENCY)))
-        rivals = stored.join(offered, model.key, "left_semi").withColumn("_is_stored", F.lit(True))
+        stored = self.warehouse.tables[model.name].read(matching=offered.select(model.key))
+        rivals = stored.select(*dict.fromkeys((model.key, *staging.RECENCY)), F.lit(True).alias("_is_stored"))
         winners = latest_per_key(union_all([offered, rivals]), [model.key], [*staging.RECENCY, "_is_stored"])
         return _Changes(winners.where(F.col("_is_stored").isNull()).drop("_is_stored"))
 

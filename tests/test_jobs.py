@@ -14,6 +14,7 @@ from forgelake.plans import queries
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
 from forgelake.plans.ingest import import_bronze
+from forgelake.plans.journal import Journal, UnfinishedRefreshError
 from forgelake.plans.maintenance import compact_bronze, without_copies
 from forgelake.plans.refresh import refresh
 from forgelake.plans.serve import serve_bronze, serve_models
@@ -58,7 +59,9 @@ def test_a_failed_model_keeps_its_version_and_the_build_resumes(spark, warehouse
     with pytest.raises(BuildError):
         report.raise_on_failure()
 
+    Journal(warehouse).begin("rest")
     build(warehouse, run_id="second").raise_on_failure()
+    assert Journal(warehouse).is_finished("rest")
     assert version_counts(warehouse) == dict.fromkeys(MODELS, 2)
     assert_models_match(warehouse.read, golden_export)
 
@@ -82,8 +85,11 @@ def test_stopped_late_and_repeated_batches_end_as_a_full_build(spark, warehouse,
     for table, afterwards in (("stg_commits", True), ("fct_commits", False)):
         with stop_when_publishing(table, afterwards), pytest.raises(Stopped):
             refresh(warehouse, newest, "newest")
+    late = loads(odd_rows.MIDDLE, "2024-08-01", odd_rows.LATE)
+    with pytest.raises(UnfinishedRefreshError, match="newest"):
+        refresh(warehouse, late, "late-and-repeated")
     refresh(warehouse, newest, "newest")
-    refresh(warehouse, loads(odd_rows.MIDDLE, "2024-08-01", odd_rows.LATE), "late-and-repeated")
+    refresh(warehouse, late, "late-and-repeated")
     assert_models_match(warehouse.read, odd_export)
 
     counts = version_counts(warehouse)
