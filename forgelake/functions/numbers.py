@@ -14,10 +14,9 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole).cast("double")
 
 
-def rounded_mean(integers: Column | str, digits: int) -> Column:
-    """Aggregate: the mean, rounded half away from zero in decimal arithmetic so that ties are exact."""
-    mean = F.try_divide(F.sum(integers).cast("decimal(19,0)"), F.count(integers))
-    return F.round(mean, digits).cast("double")
+def rounded_ratio(part: Column, whole: Column, digits: int) -> Column:
+    """`part / whole` of integers, rounded half away from zero in decimal arithmetic so that ties are exact."""
+    return F.round(F.try_divide(part.cast("decimal(19,0)"), whole), digits).cast("double")
 
 
 def total(values: Column | str) -> Column:

@@ -67,7 +67,8 @@ class Derived(Lake):
         return self._read_source(name)
 
     def detail(self, name: str) -> DataFrame:
-        return MODELS[name].compute(*self.read_all(*MODELS[name].inputs))
+        model = MODELS[name]
+        return model.compute(*self.read_all(*(model.direct_inputs or model.inputs)))
 
     def read(self, name: str) -> DataFrame:
         if name not in self._known:

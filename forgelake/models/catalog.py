@@ -15,6 +15,8 @@ GOLD = "gold"
 class Model:
     """`compute` turns the `inputs` into the rows that are stored; `view`, if any, is what readers see.
 
+    Where no model is stored, `direct_inputs` give the same rows for less work than computing the `inputs`.
+
     There is one row per `key`. The `identifier` should be unique too, and is tested: repositories are stored by
     name but identified by id, so a renamed one, which is counted under both names, fails a check.
     """
@@ -26,6 +28,7 @@ class Model:
     inputs: tuple[str, ...]
     compute: Callable[..., DataFrame]
     view: Callable[[DataFrame], DataFrame] | None = None
+    direct_inputs: tuple[str, ...] = ()
 
     def show(self, stored: DataFrame) -> DataFrame:
         return self.view(stored) if self.view else stored
@@ -104,6 +107,7 @@ TIERS = (
             identifier="repo_id",
             inputs=("dim_repositories", "fct_commits", "fct_pull_requests"),
             compute=marts.mart_repository_overview,
+            direct_inputs=("dim_repositories", "stg_commits", "stg_pull_requests"),
         ),
     ),
 )

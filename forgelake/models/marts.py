@@ -6,10 +6,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forgelake.functions.numbers import rounded_mean
+from forgelake.functions.numbers import rounded_ratio
 from forgelake.functions.text import surrogate_key, text_length
 from forgelake.functions.times import audit_stamp, date_of, day_of_week, hour_of, hours_between
 from forgelake.models.staging import UNKNOWN_ACCOUNT, UNKNOWN_AUTHOR
@@ -68,25 +68,46 @@ def pr_author_rollup(pull_requests: DataFrame) -> DataFrame:
     )
 
 
-def repo_commit_rollup(commit_facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def _by_repo_id(
+    rows: DataFrame, repositories: DataFrame, within: Sequence[str], measures: Sequence[Column], *kept: str
+) -> GroupedData:
+    """Group facts, or staged rows, by repository id. `measures` must be able to combine their own results.
+
+    Staged rows have yet to look up the id, and are combined per name and `kept` columns first. The narrow rows
+    of a hot repository would compress so well that Spark took the join for balanced.
+    """
+    if "repo_id" not in rows.columns:
+        rows = with_repo_id(rows.groupBy(*within, "repo_name", *kept).agg(*measures), repositories, within)
+    return rows.groupBy(*within, "repo_id")
+
+
+def repo_commit_rollup(commits: DataFrame, repositories: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Spark first groups by repository and author, so a hot repository is spread over its authors."""
-    return commit_facts.groupBy(*within, "repo_id").agg(
-        F.count("*").alias("total_commits"),
-        F.count_distinct("author_name").alias("distinct_committers"),
-        F.min("commit_date").alias("earliest_commit"),
-        F.max("commit_date").alias("latest_commit"),
+    date = F.col("commit_date")
+    amounts = commits.withColumns({"total_commits": F.lit(1), "earliest_commit": date, "latest_commit": date})
+    measures = (
+        F.sum("total_commits").alias("total_commits"),
+        F.min("earliest_commit").alias("earliest_commit"),
+        F.max("latest_commit").alias("latest_commit"),
     )
+    grouped = _by_repo_id(amounts, repositories, within, measures, "author_name")
+    return grouped.agg(measures[0], F.count_distinct("author_name").alias("distinct_committers"), *measures[1:])
 
 
-def repo_pr_rollup(pull_request_facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def repo_pr_rollup(pull_requests: DataFrame, repositories: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The mean is over whole hours and includes pull requests that were closed unmerged."""
-    return pull_request_facts.groupBy(*within, "repo_id").agg(
-        F.count("*").alias("total_prs"),
-        F.count_if("is_merged").alias("merged_prs_count"),
-        F.count_if(F.col("state") == "open").alias("open_prs_count"),
-        F.count("resolution_time_hours").alias("resolved_prs"),
-        rounded_mean("resolution_time_hours", 2).alias("avg_pr_resolution_hours"),
-    )
+    hours = resolution_hours()
+    amounts = {
+        "total_prs": F.lit(1),
+        "merged_prs_count": F.col("is_merged").cast("int"),
+        "open_prs_count": F.col("state").eqNullSafe("open").cast("int"),
+        "resolved_prs": hours.isNotNull().cast("int"),
+        "hours": hours,
+    }
+    sums = [F.sum(name).alias(name) for name in amounts]
+    totals = _by_repo_id(pull_requests.withColumns(amounts), repositories, within, sums).agg(*sums)
+    mean = rounded_ratio(F.col("hours"), F.col("resolved_prs"), 2)
+    return totals.withColumn("avg_pr_resolution_hours", mean).drop("hours")
 
 
 def dim_repositories(repositories: DataFrame) -> DataFrame:
@@ -112,10 +133,9 @@ def dim_authors(commits: DataFrame, pull_requests: DataFrame, as_of: datetime |
     )
 
 
-def fct_commits(commits: DataFrame, repositories: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def fct_commits(commits: DataFrame, repositories: DataFrame) -> DataFrame:
     """Commits with their repository's id, their UTC day, hour and weekday, and the message's length."""
-    return with_repo_id(commits, repositories, within).select(
-        *within,
+    return with_repo_id(commits, repositories).select(
         "commit_sha",
         "repo_id",
         "repo_name",
@@ -131,22 +151,25 @@ def fct_commits(commits: DataFrame, repositories: DataFrame, within: Sequence[st
     )
 
 
-def fct_pull_requests(pull_requests: DataFrame, repositories: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def fct_pull_requests(pull_requests: DataFrame, repositories: DataFrame) -> DataFrame:
     """Pull requests with their repository's id and the hours that they took."""
-    attributes = pull_requests.drop(*within, "pr_id", "staged_at").columns
-    return with_repo_id(pull_requests, repositories, within).select(
-        *within, "pr_id", "repo_id", *attributes, resolution_hours().alias("resolution_time_hours"), "staged_at"
+    attributes = pull_requests.drop("pr_id", "staged_at").columns
+    return with_repo_id(pull_requests, repositories).select(
+        "pr_id", "repo_id", *attributes, resolution_hours().alias("resolution_time_hours"), "staged_at"
     )
 
 
 def mart_repository_overview(
     repositories: DataFrame,
-    commit_facts: DataFrame,
-    pull_request_facts: DataFrame,
+    commits: DataFrame,
+    pull_requests: DataFrame,
     as_of: datetime | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Popularity and activity of each repository. Names of one id show the same facts, and orphans none."""
+    """Popularity and activity of each repository. Names of one id show the same facts, and orphans none.
+
+    `commits` and `pull_requests` are the fact tables, or the staged rows where no facts are stored.
+    """
     measures = (
         "total_commits",
         "distinct_committers",
@@ -155,7 +178,7 @@ def mart_repository_overview(
         "open_prs_count",
         "avg_pr_resolution_hours",
     )
-    rollups = [repo_commit_rollup(commit_facts, within), repo_pr_rollup(pull_request_facts, within)]
+    rollups = [repo_commit_rollup(commits, repositories, within), repo_pr_rollup(pull_requests, repositories, within)]
     return zero_fill(rollup_join(repositories, rollups, [*within, "repo_id"]), *measures).select(
         *within,
         "repo_id",

@@ -12,6 +12,7 @@ from forgelake.models import marts, staging
 from forgelake.models.records import BronzeTables
 from forgelake.operators.rows import latest_per_key
 from forgelake.plans.ingest import import_bronze
+from forgelake.scratch import materialize
 
 
 def without_copies(bronze: DataFrame) -> DataFrame:
@@ -55,17 +56,13 @@ def replay_overview(bronze: BronzeTables, days: Collection[date]) -> DataFrame:
     """
     if not days:
         raise ValueError("Name at least one day to replay.")
-    days, within = sorted(set(days)), ["as_of"]
-    repositories = staging.stg_repositories(
-        _newest_as_of(staging.repository_snapshots(bronze["raw_repositories"]), "repo_name", days)
-    )
-    commits = staging.stg_commits(_newest_as_of(staging.commit_snapshots(bronze["raw_commits"]), "commit_sha", days))
-    pull_requests = staging.stg_pull_requests(
-        _newest_as_of(staging.pull_request_snapshots(bronze["raw_pull_requests"]), "pr_id", days)
-    )
+    days = sorted(set(days))
+    repositories = _newest_as_of(staging.repository_snapshots(bronze["raw_repositories"]), "repo_name", days)
+    commits = _newest_as_of(staging.commit_snapshots(bronze["raw_commits"]), "commit_sha", days)
+    pull_requests = _newest_as_of(staging.pull_request_snapshots(bronze["raw_pull_requests"]), "pr_id", days)
     return marts.mart_repository_overview(
-        marts.dim_repositories(repositories),
-        marts.fct_commits(commits, repositories, within),
-        marts.fct_pull_requests(pull_requests, repositories, within),
-        within=within,
+        materialize(staging.stg_repositories(repositories)),
+        staging.stg_commits(commits),
+        staging.stg_pull_requests(pull_requests),
+        within=["as_of"],
     ).drop("mart_generated_at")

@@ -35,10 +35,10 @@ def popularity(repositories: DataFrame) -> DataFrame:
     return ranked.withColumn("forks_per_star", ratio("forks_count", "stars_count"))
 
 
-def lead_time(repositories: DataFrame, pull_request_facts: DataFrame) -> DataFrame:
+def lead_time(repositories: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """Each repository's mean resolution time, and its rank from the fastest if it has resolved any."""
     measures = ("total_prs", "merged_prs_count", "resolved_prs", "avg_pr_resolution_hours")
-    rows = lookup(repositories, repo_pr_rollup(pull_request_facts), "repo_id").select("repo_name", *measures)
+    rows = lookup(repositories, repo_pr_rollup(pull_requests, repositories), "repo_id").select("repo_name", *measures)
     ranked = with_rank(materialize(rows), "avg_pr_resolution_hours", "speed_rank", descending=False)
     return zero_fill(ranked, *measures)
 

@@ -18,7 +18,7 @@ def repo_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repositories compared by how fast they resolve pull requests."""
-    return dashboard.lead_time(*open_lake(spark, data_dir).read_all("dim_repositories", "fct_pull_requests"))
+    return dashboard.lead_time(*open_lake(spark, data_dir).read_all("dim_repositories", "stg_pull_requests"))
 
 
 def contributor_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,16 @@ def _pull_request_snapshots(lake: Lake) -> DataFrame:
     return staging.stg_pull_requests(staging.pull_request_snapshots(lake.read("raw_pull_requests")))
 
 
+def _commit_rollup(lake: Lake) -> DataFrame:
+    return marts.repo_commit_rollup(*lake.read_all("stg_commits", "dim_repositories"))
+
+
+def _pull_request_rollup(lake: Lake) -> DataFrame:
+    return marts.repo_pr_rollup(*lake.read_all("stg_pull_requests", "dim_repositories"))
+
+
 def _activity_by_repository(lake: Lake) -> DataFrame:
-    rollups = [marts.repo_commit_rollup(lake.read("fct_commits")), marts.repo_pr_rollup(lake.read("fct_pull_requests"))]
+    rollups = [_commit_rollup(lake), _pull_request_rollup(lake)]
     joined = joins.rollup_join(lake.read("dim_repositories"), rollups, ["repo_id"])
     return joined.select("repo_name", "total_commits", "total_prs", "avg_pr_resolution_hours")
 
@@ -64,18 +72,18 @@ def full_outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_commit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's commit measures per repository id; orphans are under the null id."""
-    return marts.repo_commit_rollup(open_lake(spark, data_dir).read("fct_commits"))
+    return _commit_rollup(open_lake(spark, data_dir))
 
 
 def repo_pr_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All, merged and open pull requests per repository id."""
-    rollup = marts.repo_pr_rollup(open_lake(spark, data_dir).read("fct_pull_requests"))
+    rollup = _pull_request_rollup(open_lake(spark, data_dir))
     return rollup.select("repo_id", "total_prs", "merged_prs_count", "open_prs_count")
 
 
 def repo_avg_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean resolution time per repository id, and how many pull requests it rests on."""
-    rollup = marts.repo_pr_rollup(open_lake(spark, data_dir).read("fct_pull_requests"))
+    rollup = _pull_request_rollup(open_lake(spark, data_dir))
     return rollup.select("repo_id", "resolved_prs", "avg_pr_resolution_hours")
 
 

@@ -83,13 +83,10 @@ def test_hours_are_elapsed_time_truncated_toward_zero(spark, minutes, hours):
     assert rows_of(frame.select(times.hours_between("start", "end"))) == [(hours,)]
 
 
-@pytest.mark.parametrize(
-    ("values", "mean"),
-    [([201] + [0] * 199, 1.01), ([-201] + [0] * 199, -1.01), ([0, 5, 2, None], 2.33), ([None], None)],
-)
-def test_rounded_mean_rounds_exact_ties_away_from_zero(spark, values, mean):
-    frame = constant_rows(spark, [(value,) for value in values], "value long")
-    assert rows_of(frame.agg(numbers.rounded_mean("value", 2))) == [(mean,)]
+def test_rounded_ratio_rounds_exact_ties_away_from_zero(spark):
+    frame = constant_rows(spark, [(201, 200), (-201, 200), (7, 3), (None, 0), (1, 0)], "part long, whole long")
+    rounded = frame.select(numbers.rounded_ratio(frame["part"], frame["whole"], 2))
+    assert rows_of(rounded) == [(1.01,), (-1.01,), (2.33,), (None,), (None,)]
 
 
 @pytest.mark.parametrize(("values", "total"), [([], 0), ([None], 0), ([1, None, 2], 3), ([2**63 - 1, 1], None)])

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def test_fields_that_a_query_does_not_use_are_not_extracted(spark, golden_export
     assert not re.search(r"commit\.message|\.parents|\.title|\.body", plan)
 
 
+def test_an_overview_from_bronze_joins_only_aggregated_commits_and_pull_requests(spark, golden_export):
+    plan = physical_plan(open_lake(spark, golden_export).read("mart_repository_overview"))
+    steps = re.findall(r"Join|Aggregate|Window \[row_number\(\) windowspecdefinition\((?:commit_sha|pr_id)", plan)
+    assert [parent for parent, step in pairwise(steps) if step.startswith("Window")] == ["Aggregate"] * 2
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_models_stay_in_the_jvm_and_gather_nothing_in_one_place(spark, golden_export, name):
     with configured(spark, NO_BROADCAST):
