@@ -9,7 +9,7 @@ from forgelake.functions.numbers import ratio
 from forgelake.functions.text import text_length
 from forgelake.functions.times import date_of
 from forgelake.models.marts import authored_commits
-from forgelake.operators.graphs import trace_roots
+from forgelake.operators.ancestry import trace_roots
 from forgelake.operators.ranking import cumulative_histogram, percentile
 from forgelake.operators.rows import drop_null_keys
 from forgelake.operators.timelines import sessions
@@ -79,5 +79,6 @@ def working_sessions(commits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 def first_parent_depth(latest_commits: DataFrame) -> DataFrame:
     """Each commit's oldest loaded ancestor along first parents, and its distance; nulls in a cycle."""
-    links = latest_commits.select("commit_sha", "repo_name", F.get("parent_shas", 0).alias("parent"))
-    return trace_roots(links, "commit_sha", "parent").drop("parent").withColumnRenamed("root", "root_sha")
+    links = latest_commits.select("commit_sha", "repo_name", "commit_date", F.get("parent_shas", 0).alias("parent"))
+    traced = trace_roots(links, "commit_sha", "parent", near=["repo_name", "commit_date"])
+    return traced.drop("parent", "commit_date").withColumnRenamed("root", "root_sha")

@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
-from forgelake.operators.rows import union_all
 from forgelake.scratch import materialize
 
-# Jumps along parents, and PageRank iterations, that run between two cuts of the lineage.
-_JUMPS_PER_PASS = 3
+# How many PageRank iterations run between two cuts of the lineage.
 _ITERATIONS_PER_PASS = 5
 
 
@@ -50,57 +48,6 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
     return labels.toDF(node, "component")
 
 
-def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each unfinished walk by the known walk that starts where it ends."""
-    is_done = F.col("is_done")
-    # A finished walk looks itself up and not its root, which keeps the join keys spread evenly.
-    at = F.when(is_done, F.col("_start")).otherwise(F.col("_end"))
-    onward = known.toDF("_at", "onward_end", "onward_depth", "onward_is_done")
-    return lookup(walks.withColumn("_at", at), onward, "_at").select(
-        "_start",
-        F.when(is_done, F.col("_end")).otherwise(F.col("onward_end")).alias("_end"),
-        (F.col("depth") + F.when(is_done, 0).otherwise(F.col("onward_depth"))).alias("depth"),
-        (is_done | F.col("onward_is_done")).alias("is_done"),
-    )
-
-
-def _finish(walks: DataFrame) -> DataFrame:
-    """Pointer jumping: each pass makes the open walks four times as long, and writes no finished one again."""
-    finished, previous = [], None
-    while True:
-        walks = materialize(walks)
-        finished.append(walks.where("is_done"))
-        walks = walks.where(~F.col("is_done"))
-        remaining = walks.count()
-        # Every pass finishes the shortest open walk, unless only cycles are left.
-        if remaining in (0, previous):
-            return union_all(finished).drop("is_done")
-        known, previous = union_all([*finished, walks]), remaining
-        for _ in range(_JUMPS_PER_PASS):
-            walks = _jump(walks, known)
-
-
-def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
-    """Follow each node's parents while they are nodes too, and add `root`, `depth` and `is_complete`.
-
-    `links` has one row per node. `is_complete` tells a root without a parent from one whose parent is missing.
-    A node that leads into a cycle gets nulls. The nodes are numbered first, so that the loop shuffles only numbers.
-    """
-    nodes = materialize(links.withColumn("_start", F.monotonically_increasing_id()))
-    steps = lookup(nodes, nodes.select(node, "_start").toDF(parent, "_parent"), parent).select(
-        "_start",
-        F.coalesce("_parent", "_start").alias("_end"),
-        F.col("_parent").isNotNull().cast("long").alias("depth"),
-        F.col("_parent").isNull().alias("is_done"),
-    )
-    walks = _finish(steps)
-    roots = nodes.join(walks.where(F.col("depth") == 0), "_start", "left_semi").select(
-        F.col("_start").alias("_end"), F.col(node).alias("root"), F.col(parent).isNull().alias("is_complete")
-    )
-    traced = lookup(nodes.join(walks, "_start", "left"), roots, "_end")
-    return traced.select(*links.columns, "root", "depth", "is_complete")
-
-
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank `(node, score)` of an undirected graph of distinct edges `(a, b, weight)`."""
     ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba"))

@@ -18,7 +18,7 @@ from forgelake.models.records import BronzeTables
 from forgelake.operators.joins import compare
 from forgelake.operators.rows import latest_per_key, union_all
 from forgelake.plans.journal import Journal
-from forgelake.scratch import materialize
+from forgelake.scratch import materialize, scratch_scope
 from forgelake.session import concurrently
 
 
@@ -36,8 +36,9 @@ def refresh(
     journal.begin(batch_id)
     wanted = with_upstream(models)
     job = _Refresh(warehouse, batch, batch_id)
-    for tier in TIERS:
-        concurrently(warehouse.spark, job.apply, [model for model in tier if model.name in wanted])
+    with scratch_scope(warehouse.spark):
+        for tier in TIERS:
+            concurrently(warehouse.spark, job.apply, [model for model in tier if model.name in wanted])
     journal.finish()
 
 

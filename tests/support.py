@@ -138,6 +138,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 class Stopped(RuntimeError):
     """A job was stopped by a test."""
 

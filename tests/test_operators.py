@@ -9,8 +9,9 @@ from itertools import combinations
 import pytest
 
 from forgelake.operators import graphs, joins, pairs, ranking, timelines
+from forgelake.operators.ancestry import trace_roots
 from forgelake.operators.rows import constant_rows, latest_per_key, repeat_rows
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import assert_same_rows, configured, rows_of, utc
 
 START = utc("2024-01-01")
 
@@ -168,7 +169,8 @@ def test_components_follow_long_chains_and_wide_stars(spark, draw):
     assert all(label in members for label, members in components.items())
 
 
-def test_roots_are_traced_through_deep_trees_and_not_through_cycles(spark, draw):
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_roots_are_traced_through_deep_trees_and_not_through_cycles(spark, draw, batch_rows):
     parents = {"n0": None, **{f"n{number}": f"n{number - 1}" for number in range(1, 150)}}
     parents |= {f"leaf{number}": f"n{draw.choice([5, draw.randrange(150)])}" for number in range(50)}
     parents |= {"cut": "missing", "after": "cut", "self": "self", "x": "y", "y": "z", "z": "x", "into": "x"}
@@ -180,7 +182,8 @@ def test_roots_are_traced_through_deep_trees_and_not_through_cycles(spark, draw)
             node = parents[node]
         return None, None, None
 
-    traced = graphs.trace_roots(constant_rows(spark, parents.items(), "name string, parent string"), "name", "parent")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        traced = trace_roots(constant_rows(spark, parents.items(), "name string, parent string"), "name", "parent")
     assert_same_rows(traced, [(node, parent, *trace(node)) for node, parent in parents.items()])
 
 

@@ -1,7 +1,6 @@
 """The shapes of plans that decide whether a job still works on a thousand times the data."""
 
 import re
-from contextlib import contextmanager
 from itertools import pairwise
 
 import pytest
@@ -12,19 +11,7 @@ from forgelake.models.catalog import MODELS
 from forgelake.operators.joins import lookup
 from forgelake.profiling.tables import bronze_profile
 from forgelake.steps.loading import payload_explode
-from tests.support import physical_plan
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
+from tests.support import configured, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
