@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.staging import commit_snapshots
 from forgelake.profiling import payloads, sketches, tables
-from forgelake.scratch import materialize
 from forgelake.sources.bronze import BRONZE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -26,10 +25,9 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = open_lake(spark, data_dir).read_bronze()
     for name, rows in bronze.items():
         log.info("%s has the columns %s.", name, ", ".join(map(" ".join, rows.dtypes)))
-    profile = materialize(tables.bronze_profile(bronze))
-    for table in profile.where(F.col("total_rows") == F.col("null_payload_rows")).collect():
-        log.warning("%s holds no payload.", table.table_name)
-    return profile
+        if rows.select(F.octet_length("raw_payload")).dropna().first() is None:
+            log.warning("%s holds no payload.", name)
+    return tables.bronze_profile(bronze)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -101,33 +101,39 @@ def _values(rows: DataFrame, wanted: Iterable[tuple[int, str, bool]]) -> DataFra
     return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (subject, value, is_parent)")
 
 
-def evaluate(checks: Sequence[Check], read: Read) -> DataFrame:
-    """`model`, `column_name`, `check_name`, `failures` and `status` of every check.
-
-    Every rule can be decided from the number of rows per value. So each model is scanned once, and one
-    aggregation, in which hot values shrink before the shuffle, serves all checks without any join.
-    """
-    subjects = [_subject(check) for check in checks]
-    numbered = [(subjects.index(_subject(check)), check) for check in checks]
+def _value_counts(numbered: Iterable[tuple[int, Check]], read: Read) -> DataFrame:
+    """`occurrences` and `has_parent` of each `value` of each numbered `subject`."""
     wanted = defaultdict(set)
-    for number, check in numbered:
-        wanted[check.model].add((number, check.column, False))
+    for subject, check in numbered:
+        wanted[check.model].add((subject, check.column, False))
         if isinstance(check, Relationships):
-            wanted[check.parent].add((number, check.parent_column, True))
-    counts = (
+            wanted[check.parent].add((subject, check.parent_column, True))
+    return (
         union_all(_values(read(model), columns) for model, columns in wanted.items())
         .groupBy("subject", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent"))
     )
-    subject, tally = F.col("subject"), [F.col(name) for name in ("value", "occurrences", "has_parent")]
-    failures = F.array(*(F.sum(F.when(subject == number, check.failures(*tally))) for number, check in numbered))
-    declared = constant_rows(
-        counts.sparkSession,
-        [(index, check.model, check.column, check.name) for index, check in enumerate(checks)],
-        "index int, model string, column_name string, check_name string",
-    )
+
+
+def evaluate(checks: Sequence[Check], read: Read) -> DataFrame:
+    """`model`, `column_name`, `check_name`, `failures` and `status` of every check.
+
+    Every rule can be decided from the number of rows per value. So each model is scanned once, and one
+    aggregation, in which hot values shrink before the shuffle, serves all checks.
+    """
+    subjects, rules, declared = {}, {}, []
+    for check in checks:
+        subject = subjects.setdefault(_subject(check), len(subjects))
+        rule = rules.setdefault(replace(check, model="", column=""), len(rules))
+        declared.append((subject, rule, check.model, check.column, check.name))
+
+    counts = _value_counts(((subjects[_subject(check)], check) for check in checks), read)
+    tally = [F.col(name) for name in ("value", "occurrences", "has_parent")]
+    by_rule = counts.groupBy("subject").agg(F.array(*(F.sum(rule.failures(*tally)) for rule in rules)).alias("by_rule"))
+    schema = "subject int, rule int, model string, column_name string, check_name string"
     return (
-        declared.withColumn("failures", F.zeroifnull(counts.agg(failures).scalar()[F.col("index")]))
-        .drop("index")
+        constant_rows(counts.sparkSession, declared, schema)
+        .join(by_rule, "subject", "left")
+        .select("model", "column_name", "check_name", F.zeroifnull(F.get("by_rule", "rule")).alias("failures"))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )

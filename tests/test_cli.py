@@ -10,7 +10,8 @@ import pytest
 from forgelake import cli
 from forgelake.registry import all_queries
 from forgelake.sources.task_requests import Answer, Client
-from tests.support import commit, pull_request, write_export, write_files
+from forgelake.streaming.counters import load_quality
+from tests.support import commit, pull_request, rows_of, write_export, write_files
 
 
 @pytest.fixture
@@ -63,6 +64,26 @@ def test_a_fetch_is_finished_without_asking_twice_and_then_landed(run, landing_p
     assert landed == {"repositories": ["first"], "commits": ["first"], "pull_requests": ["second"]}
 
 
+def test_streams_run_until_they_have_caught_up(run, landing_path, warehouse):
+    write_files(landing_path, {"commits/manual/a_b.json": json.dumps([commit("c"), {}])})
+    run("watch", landing_path, warehouse.root)
+    run("follow", "load-quality", warehouse.root, "--max-bytes", 1000)
+    assert rows_of(load_quality(warehouse).read(), "total_rows", "keyless_rows") == [(2, 1)]
+
+
+def test_maintenance(run, warehouse, golden_export):
+    replayed = run("replay", golden_export, "2024-02-02", "2024-02-03")
+    assert re.findall(r"(2024-02-\d\d).*acme/gone", replayed) == ["2024-02-02"]
+
+    run("compact", golden_export, warehouse.root)
+    for run_id in ("first", "second", "third"):
+        run("build", warehouse.root, "--model", "dim_repositories", "--upstream", "--run-id", run_id)
+    assert run("obsolete", warehouse.root).splitlines() == [
+        f"{warehouse.root}/silver/stg_repositories/00000001-full-first",
+        f"{warehouse.root}/gold/dim_repositories/00000001-full-first",
+    ]
+
+
 def test_mistakes_end_with_a_message_and_a_failure(run, landing_path, warehouse, golden_export):
     assert "no landing folder" in run("load", landing_path, warehouse.root, code=1)
     assert "No table has been published" in run("check", warehouse.root, code=1)
