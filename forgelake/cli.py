@@ -129,7 +129,7 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the landing folder's records to bronze."""
     landing, warehouse, stamp = _existing_landing(spark, args), Warehouse(spark, args.warehouse), _stamp(args)
-    grown = ingest.load_files(landing.read(landing.list(args.day)), warehouse, stamp, strict=args.strict)
+    grown = ingest.load_files(landing.documents(args.day), warehouse, stamp, strict=args.strict)
     added = {table: warehouse.bronze.read(table, ingest.batch_id_of(stamp)).count() for table in grown}
     print(f"Appended: {added or 'nothing'}")
 

@@ -22,6 +22,6 @@ def run_elt(responses: DataFrame | None, landing: LandingFolder, warehouse: Ware
     if responses is not None:
         with scratch_scope(warehouse.spark):
             land_responses(responses, landing, warehouse)
-    load_files(landing.read(), warehouse, stamp, run_id)
+    load_files(landing.documents(), warehouse, stamp, run_id)
     build(warehouse, run_id=run_id).raise_on_failure()
     return run_checks(warehouse, run_id)

@@ -74,7 +74,7 @@ def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
     """Load the landing files into empty bronze tables, and return the appended rows with their keys."""
     warehouse = Warehouse.scratch(spark)
-    load_files(_restored_landing(spark, data_dir).read(), warehouse, stamp)
+    load_files(_restored_landing(spark, data_dir).documents(), warehouse, stamp)
     return loaded_records(warehouse)
 
 

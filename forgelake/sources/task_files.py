@@ -18,19 +18,36 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Names come from data. What would leave the root, break a Hadoop path or hide a file from Spark's file stream
-# is stored percent-encoded.
-_UNSAFE = re.compile(r"[%:\x00]|(?<![^/])[._]")
-ESCAPES = {"%3A": ":", "%00": "\x00", "%2E": ".", "%5F": "_", "%25": "%"}
+# is stored percent-encoded, and a name that is too long for a file system is continued in a subfolder.
+_UNSAFE = re.compile(r"[%:\x00]|^[._]")
+_CONTINUED = "%+/"
+ESCAPES = {_CONTINUED: "", "%3A": ":", "%00": "\x00", "%2E": ".", "%5F": "_", "%25": "%"}
 
+_MAX_NAME_BYTES = 255
+_PIECE_CHARACTERS = 60
+
+_PENDING = ".pending-"
 _BATCH_BYTES = 32 << 20
 
 
+def _escape(name: str) -> str:
+    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name)
+
+
+def _encode_name(name: str) -> str:
+    if len(_escape(name).encode()) <= _MAX_NAME_BYTES:
+        return _escape(name)
+    # Cutting from the end keeps the suffix whole.
+    ends = reversed(range(len(name), 0, -_PIECE_CHARACTERS))
+    return _CONTINUED.join(_escape(name[max(end - _PIECE_CHARACTERS, 0) : end]) for end in ends)
+
+
 def _encode(path: str) -> str:
-    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path)
+    return "/".join(map(_encode_name, path.split("/")))
 
 
 def _decode(path: str) -> str:
-    return re.sub("|".join(ESCAPES), lambda match: ESCAPES[match[0]], path)
+    return re.sub("|".join(map(re.escape, ESCAPES)), lambda match: ESCAPES[match[0]], path)
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
@@ -41,31 +58,34 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def entries(root: str, folder: str, recursive: bool = False) -> list[tuple[str, bool, int | None]]:
-    """`(path from the root, is a file, size)` for everything in a folder."""
+    """`(stored path from the root, is a file, size)` for everything in a folder but unfinished writes."""
     file_system, base = _open(root)
-    selector = fs.FileSelector(f"{base}/{_encode(folder)}", allow_not_found=True, recursive=recursive)
-    found = file_system.get_file_info(selector)
-    return [(_decode(info.path[len(base) :].lstrip("/")), info.is_file, info.size) for info in found]
+    selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+    found = (info for info in file_system.get_file_info(selector) if not info.base_name.startswith(_PENDING))
+    return [(info.path[len(base) :].lstrip("/"), info.is_file, info.size) for info in found]
 
 
 def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`(folder, recursive)` to `(file_path, size_bytes)`."""
+    """`(folder, recursive)` to `(file_path, stored_path, size_bytes)`. Other tools store names unencoded."""
     for batch in batches:
         for row in batch.to_pylist():
-            found = entries(root, row["folder"], row["recursive"])
-            files = [{"file_path": path, "size_bytes": size} for path, is_file, size in found if is_file]
+            files = [
+                {"file_path": _decode(path), "stored_path": path, "size_bytes": size}
+                for path, is_file, size in entries(root, row["folder"], row["recursive"])
+                if is_file
+            ]
             if files:
                 yield pa.RecordBatch.from_pylist(files)
 
 
 def read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`file_path` to `(file_path, body)`, in batches of bounded size."""
+    """`stored_path` to `(file_path, body)`, in batches of bounded size."""
     file_system, base = _open(root)
     files, held_bytes = [], 0
     for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with file_system.open_input_stream(f"{base}/{_encode(path)}", compression=None) as stream:
-                files.append({"file_path": path, "body": stream.read()})
+        for path in batch["stored_path"].to_pylist():
+            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                files.append({"file_path": _decode(path), "body": stream.read()})
             held_bytes += len(files[-1]["body"])
             if held_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(files)
@@ -90,7 +110,7 @@ def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             if folder not in known_folders:
                 file_system.create_dir(folder)
                 known_folders.add(folder)
-            pending = f"{folder}/.pending-{uuid4().hex}"
+            pending = f"{folder}/{_PENDING}{uuid4().hex}"
             with file_system.open_output_stream(pending, compression=None) as stream:
                 stream.write(body.as_buffer())
             file_system.move(pending, target)

@@ -98,6 +98,7 @@ _FILES = {
     f"{_DAY}/_odd_hidden.json": '{"sha": "hidden"}',
     f"{_DAY}/.json": '{"sha": "nameless"}',
     f"{_DAY}/odd_a b:c%41[1]{{x}}é+.json.json": '{"sha": "é"}',
+    f"{_DAY}/{'long_' * 60}.json": '{"sha": "long"}',
     f"{_DAY}/odd_two.json": "{} {}",
     f"{_DAY}/odd_none.json": "[]",
     f"{_DAY}/odd_null.json": "null",

@@ -69,12 +69,19 @@ def test_landing_replaces_only_the_documents_fetched_again(spark, landing, landi
 
 
 def test_any_name_stays_inside_the_folder_and_reads_back(spark, landing, landing_path):
-    files = [(path, path) for path in ("../outside", "a/../../b", "_a/.b", "a b/c:d%2E[1]{x}*é", "%25", "a/b/c/d/e")]
+    paths = ["../outside", "a/../../b", "_a/.b", "a b/c:d%2E[1]{x}*é", "%25", "a/b/c/d/e", "é_" * 200, "%+/" + ":" * 99]
+    files = [(path, path) for path in paths]
     landing.write(constant_rows(spark, files, "file_path string, body string"))
     assert list(landing_path.parent.iterdir()) == [landing_path]
     assert_same_rows(landing.read().selectExpr("file_path", "string(body)"), files)
 
 
+def test_files_of_other_tools_are_read_but_not_those_of_a_lost_task(landing, landing_path):
+    foreign = dict.fromkeys(("_SUCCESS", ".cache/a:b/c", "commits/manual/_a_b.json", "commits/manual/100%.json"), "[]")
+    write_files(landing_path, foreign | {"commits/manual/.pending-0123": "[{"})
+    assert dict(rows_of(landing.read().selectExpr("file_path", "string(body)"))) == foreign
+
+
 def test_a_load_appends_every_record_and_quarantines_malformed_files(landing, landing_path, warehouse):
     write_files(landing_path, FILES | MALFORMED)
     ingest.load_files(landing.read(), warehouse, STAMP)
@@ -113,7 +120,7 @@ def test_a_strict_load_appends_nothing_until_the_files_are_mended(landing, landi
 
 def test_a_load_can_be_limited_to_days(landing, landing_path, warehouse):
     write_files(landing_path, FILES)
-    assert ingest.load_files(landing.read(landing.list([NEXT_DAY])), warehouse, STAMP) == ["raw_commits"]
+    assert ingest.load_files(landing.documents([NEXT_DAY]), warehouse, STAMP) == ["raw_commits"]
     assert rows_of(ingest.loaded_records(warehouse), "record_key") == [("later",)]
 
 
