@@ -1,12 +1,21 @@
-"""Joins. None forces a broadcast: Spark broadcasts a side only when it finds it below its size limit."""
+"""Joins that withstand a hot key. A side is broadcast only when its size is bounded or has been measured."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import period_of
+from forgelake.operators.rows import constant_rows
+from forgelake.session import shuffle_partitions
+
+# A session setting: up to how many narrow rows `sized_lookup` broadcasts.
+BROADCAST_ROWS = "spark.forgelake.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = "500000"
+
+# A key with fewer facts is not worth splitting.
+_HOT_ROWS = 256
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -21,6 +30,54 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     return joined.drop("_route")
 
 
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, spread: Column, how: str = "left", loads: DataFrame | None = None
+) -> DataFrame:
+    """Join `facts` to a `dimension` with few rows per key, splitting hot keys whatever the session's settings.
+
+    The facts of a hot key are dealt over tasks by the value of `spread`, and only that key's dimension rows are
+    repeated. As many keys are split as there are tasks, so no other key has more than a task's share.
+    `loads` has the rows `(key, number of facts)`, if the caller knows them; otherwise `facts` is read twice.
+    """
+    spark = facts.sparkSession
+    tasks = shuffle_partitions(spark)
+    loads = (facts.groupBy(key).count() if loads is None else loads).toDF("key", "load")
+    heaviest = loads.where(F.col("load") > _HOT_ROWS).select(F.xxhash64("key"), "load").orderBy(F.desc("load"))
+    slices = {route: min(tasks, load // _HOT_ROWS + 1) for route, load in heaviest.take(tasks)}
+    if not slices:
+        return lookup(facts, dimension, key, how=how)
+    hot = F.broadcast(constant_rows(spark, slices.items(), "_route long, _slices int"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        sliced = rows.withColumn("_route", F.xxhash64(key)).join(hot, "_route", "left").fillna({"_slices": 1})
+        return sliced.withColumn("_salt", salt).drop("_route", "_slices")
+
+    one_salt = F.pmod(F.hash(spread), F.col("_slices"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return salted(facts, one_salt).join(salted(dimension, every_salt), [key, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame, weight: Column | None = None) -> bool:
+    """Whether a stored table is small enough to broadcast. Its rows are narrow, or count as `weight` narrow ones."""
+    size = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, _DEFAULT_BROADCAST_ROWS))
+
+
+def sized_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread: Column,
+    how: str = "left",
+    loads: DataFrame | None = None,
+    weight: Column | None = None,
+) -> DataFrame:
+    """A broadcast join if the stored `dimension` is measured to fit, and a `salted_lookup` beyond that."""
+    if fits_broadcast(dimension, weight):
+        return facts.join(F.broadcast(dimension), key, how)
+    return salted_lookup(facts, dimension, key, spread, how, loads)
+
+
 def rollup_join(dimension: DataFrame, rollups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Attach facts that are already aggregated by `keys`: idle rows stay and nothing fans out."""
     for rollup in rollups:

@@ -1,7 +1,7 @@
 """Intermediate results. They lie in the folder that all executors share, and so outlive any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -54,6 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table can be read by column, and has a measured size by which Spark plans joins.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what `steps` returns as a scratch table, and remove the intermediate results that led to it."""
+    path = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored(steps(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -50,7 +50,7 @@ def _decode(path: str) -> str:
     return re.sub("|".join(map(re.escape, ESCAPES)), lambda match: ESCAPES[match[0]], path)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
@@ -59,7 +59,7 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 def entries(root: str, folder: str, recursive: bool = False) -> list[tuple[str, bool, int | None]]:
     """`(stored path from the root, is a file, size)` for everything in a folder but unfinished writes."""
-    file_system, base = _open(root)
+    file_system, base = open_root(root)
     selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
     found = (info for info in file_system.get_file_info(selector) if not info.base_name.startswith(_PENDING))
     return [(info.path[len(base) :].lstrip("/"), info.is_file, info.size) for info in found]
@@ -80,7 +80,7 @@ def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`stored_path` to `(file_path, body)`, in batches of bounded size."""
-    file_system, base = _open(root)
+    file_system, base = open_root(root)
     files, held_bytes = [], 0
     for batch in batches:
         for path in batch["stored_path"].to_pylist():
@@ -99,7 +99,7 @@ def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
     A file is renamed into place when complete, so a task that is lost or runs twice does no harm.
     """
-    file_system, base = _open(root)
+    file_system, base = open_root(root)
     known_folders = set()
     for batch in batches:
         for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
