@@ -11,6 +11,11 @@ from forgelake.functions.documents import Json
 # `[TEXT, {"marker": {}}]`: it is exactly one value when the marker comes out in the second element.
 _MARKER = "end_5f0c1b7e"
 
+# The fast parser gives up on long strings and numbers and on deep nesting, none of which fits in a shorter text.
+# `from_json` takes options that lift those limits, the depth as far as the JVM's stack safely allows.
+_SHORTEST_BEYOND_LIMITS = 1000
+_WIDE_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": "2500"}
+
 
 def computed_once(value: Column) -> Column:
     """`value` out of a generator. A filter on a plain column is pushed down, and computes it a second time."""
@@ -18,7 +23,10 @@ def computed_once(value: Column) -> Column:
 
 
 def _parse(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":{{}}}}]')))
+    ending = f',{{"{_MARKER}":{{}}}}]'
+    retried = F.from_json(F.concat(F.lit('{"v":['), text, F.lit(ending + "}")), "v variant", _WIDE_LIMITS)["v"]
+    is_long = F.octet_length(text) >= _SHORTEST_BEYOND_LIMITS
+    return F.coalesce(F.try_parse_json(F.concat(F.lit("["), text, F.lit(ending))), F.when(is_long, retried))
 
 
 def _is_one_value(name: str) -> Column:

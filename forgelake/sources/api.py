@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.entities import ENTITIES
-from forgelake.operators.payloads import document, with_document
+from forgelake.sources.task_records import is_json
 from forgelake.sources.task_requests import Client, send_requests
 
 RESPONSE_SCHEMA = (
@@ -55,6 +55,6 @@ def with_refusal(responses: DataFrame) -> DataFrame:
     refusal = (
         F.when(~F.col("entity").isin(*ENTITIES), "unknown_entity")
         .when(F.col("status_code") >= 400, "http_error")
-        .when(~document("_body").is_valid(), "invalid_json")
+        .when(~is_json(F.col("body")), "invalid_json")
     )
-    return with_document(responses, "_body", F.col("body")).select(*responses.columns, refusal.alias("refusal"))
+    return responses.withColumn("refusal", refusal)

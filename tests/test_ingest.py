@@ -5,12 +5,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from forgelake.definitions import definition
+from forgelake.models.staging import latest_commits
 from forgelake.operators.rows import constant_rows
 from forgelake.plans import ingest, queries
 from forgelake.sources.api import RESPONSE_SCHEMA
+from forgelake.sources.task_records import split_document
 from forgelake.steps import loading
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_when_publishing, utc, write_files
 
@@ -26,11 +30,11 @@ FILES = {
     "pull_requests/manual/acme_api.json": '[{"id": 1}]',
 }
 RECORDS = [
-    ("repositories", "acme/idle_lib", STAMP, DAY, "7", '{"id":"7"}'),
-    *[("commits", "acme/api", STAMP, DAY, "é", '{"sha":"é"}')] * 2,
+    ("repositories", "acme/idle_lib", STAMP, DAY, "7", '{\n  "id": "7"\n}'),
+    *[("commits", "acme/api", STAMP, DAY, "é", '{"sha": "é"}')] * 2,
     ("commits", "acme/api", STAMP, DAY, None, "null"),
-    ("commits", "acme/api", STAMP, NEXT_DAY, "later", '{"sha":"later"}'),
-    ("pull_requests", "acme/api", STAMP, None, "1", '{"id":1}'),
+    ("commits", "acme/api", STAMP, NEXT_DAY, "later", '{"sha": "later"}'),
+    ("pull_requests", "acme/api", STAMP, None, "1", '{"id": 1}'),
 ]
 MALFORMED = {
     "commits/manual/acme_cut.json": b'[{"sha": "cut"}, {"sh',
@@ -89,6 +93,37 @@ def test_a_load_appends_every_record_and_quarantines_malformed_files(landing, la
     assert dict(rows_of(ingest.malformed_files(warehouse).read(), "file_path", "body")) == MALFORMED
 
 
+def test_every_valid_record_is_landed_and_reaches_bronze_as_it_was_written(spark, landing, warehouse):
+    records = [
+        '{"sha": "plain"}',
+        '{"sha": "numbers", "id": 5.0, "huge": 1e400, "wide": %s, "endless": %s}' % ("1" * 42, "7" * 5000),
+        r'{"sha": "surrogate", "text": "a\ud83d b"}',
+        '{"sha": "long", "text": "%s"}' % ("x" * 20_000_001),
+        '{"sha": "deep", "in": %s}' % ("[" * 1100 + "]" * 1100),
+        '{"k": 1, "k": 2}',
+        "[" * 50_000 + '"]"' + "]" * 50_000,
+    ]
+    ingest.land_responses(responses(spark, ("a/b", "2025-01-01", 200, f"[ {' ,'.join(records)} ]")), landing, warehouse)
+    ingest.load_files(landing.documents(), warehouse, STAMP, strict=True)
+    bronze = warehouse.read("raw_commits")
+    assert sorted(hash(payload) for (payload,) in rows_of(bronze, "raw_payload")) == sorted(map(hash, records))
+    staged = {sha for (sha,) in rows_of(latest_commits(bronze), "commit_sha")}
+    assert staged == {"plain", "numbers", "surrogate", "long", "deep"}
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from(["[", "]", "[1]", '{"a":', "}", ",", " ", "1", '"],["', '"', "NaN"])).map("".join))
+def test_a_document_is_split_exactly_if_it_is_json_at_any_depth(inner):
+    try:
+        expected = json.loads(f"[{inner}]", parse_constant=int)
+    except ValueError:
+        expected = None
+    records = split_document(f"[{inner}]".encode())
+    assert (records and list(map(json.loads, records))) == expected
+    deep = '{"a":' * 11_000 + f"[{inner}]" + "}" * 11_000
+    assert (split_document(deep.encode()) is None) == (split_document(f'{{"a":[{inner}]}}'.encode()) is None)
+
+
 def losing_first_attempts(files):
     """`files`, from tasks that die after passing on their rows, the first time that they run."""
 

@@ -46,7 +46,7 @@ def test_models_stay_in_the_jvm_and_gather_nothing_in_one_place(spark, golden_ex
 
 def test_landing_files_are_split_without_a_shuffle(spark, golden_export):
     plan = physical_plan(payload_explode(spark, golden_export))
-    assert plan.count("parseJson(") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_the_bronze_profile_reads_payloads_only_behind_a_pushed_filter(spark, golden_export):
