@@ -1,13 +1,10 @@
-"""The code-hosting API as a source: what to ask it, asking, and which answers are worth keeping."""
-
-from functools import partial
+"""The code-hosting API as a source: what to ask it, and which answers are worth keeping."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.entities import ENTITIES
 from forgelake.sources.task_records import is_json
-from forgelake.sources.task_requests import Client, send_requests
 
 RESPONSE_SCHEMA = (
     "response_id long, entity string, repo_name string, fetched_at timestamp, status_code int, body string"
@@ -33,23 +30,6 @@ def requests_for(tracked: DataFrame) -> DataFrame:
     )
 
 
-def fetch(requests: DataFrame, client: Client, connections: int = 8) -> DataFrame:
-    """The responses to `requests`, asked over as many `connections` as the API tolerates.
-
-    Every action on the result asks again, so write it once and work on what was written.
-    """
-    asked = requests.select("entity", "repo_name", "request_path").repartition(connections, "request_path")
-    schema = "entity string, repo_name string, request_path string, fetched_at timestamp, status_code long, body string"
-    return asked.mapInArrow(partial(send_requests, client), schema).select(
-        F.xxhash64("request_path", "fetched_at").alias("response_id"),
-        "entity",
-        "repo_name",
-        "fetched_at",
-        F.col("status_code").cast("int"),
-        "body",
-    )
-
-
 def with_refusal(responses: DataFrame) -> DataFrame:
     """Add `refusal`: why a response cannot be landed, or null if it can."""
     refusal = (

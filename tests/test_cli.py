@@ -2,16 +2,13 @@
 
 import json
 import re
-from functools import partial
-from unittest import mock
 
 import pytest
 
 from forgelake import cli
 from forgelake.registry import all_queries
-from forgelake.sources.task_requests import Answer, Client
 from forgelake.streaming.counters import load_quality
-from tests.support import commit, pull_request, rows_of, write_export, write_files
+from tests.support import commit, pull_request, rows_of, utc, write_export, write_files
 
 
 @pytest.fixture
@@ -49,19 +46,11 @@ def test_a_first_run_and_a_daily_refresh(run, landing_path, warehouse, tmp_path)
     assert (audit["repo_name"], audit["total_commits"], audit["total_prs"]) == ("a/b", 1, 1)
 
 
-def test_a_fetch_is_finished_without_asking_twice_and_then_landed(run, landing_path, warehouse, tmp_path):
-    export = write_export(tmp_path / "export", {"tracked_repositories": [("a/b",)]})
-    responses = tmp_path / "responses"
-
-    def fetch(get, *options):
-        with mock.patch.object(cli, "Client", partial(Client, get=get)):
-            run("fetch", f"{export}/tracked_repositories.parquet", "https://api.example", responses, *options)
-
-    fetch(lambda url, token: Answer(404 if "pulls" in url else 200, {}, '["first"]'))
-    fetch(lambda url, token: Answer(200, {}, '["second"]'), "--only-due")
-    assert "Landed 3 documents" in run("land", responses, landing_path, warehouse.root)
-    landed = {path.parts[-3]: json.loads(path.read_text()) for path in landing_path.glob("*/*/a_b.json")}
-    assert landed == {"repositories": ["first"], "commits": ["first"], "pull_requests": ["second"]}
+def test_responses_are_landed(run, landing_path, warehouse, tmp_path):
+    answers = [(1, "commits", "a/b", utc("2025-01-01"), 200, "[1]"), (2, "commits", "a/c", utc("2025-01-01"), 404, "{}")]
+    export = write_export(tmp_path / "export", {"api_responses": answers})
+    assert "Landed 1 documents" in run("land", f"{export}/api_responses.parquet", landing_path, warehouse.root)
+    assert {path.name: path.read_text() for path in landing_path.glob("*/*/*")} == {"a_b.json": "[1]"}
 
 
 def test_streams_run_until_they_have_caught_up(run, landing_path, warehouse):
