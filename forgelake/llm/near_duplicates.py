@@ -1,33 +1,41 @@
 """Groups of near-duplicate documents, by fast similarity sketches, banding and exact verification.
 
 Documents with equal shingle sets become one node first. Nodes that agree in a band of their sketches share a
-bucket, and each is compared with the bucket's most central node only. That settles a family of copies with a
-linear number of comparisons. Whatever is then still apart within a bucket is compared too, so the groups are
-those that comparing all pairs in all buckets would give.
+bucket, and all buckets with the same most central node, their hub, form its neighbourhood. Tasks verify blocks of a
+neighbourhood, hub first, which settles a family of copies of any size in linear time. What then stays apart from
+its hub also meets the other blocks, so no link within any bucket is lost, and no pair ever becomes a row.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgelake.llm.kernels.arrays import mix, run_sums, text_blocks
+from forgelake.llm.kernels.linking import is_similar, link_texts
 from forgelake.llm.kernels.sketches import band_keys, similarity_sketches
-from forgelake.llm.kernels.words import exact_shingles, shingle_sets
+from forgelake.llm.kernels.words import shingle_sets
 from forgelake.llm.rows import attach, document_key, row_hash, text_bytes, unwrap, wrap
 from forgelake.operators.graphs import connected_components
 from forgelake.operators.joins import lookup, salted_lookup
 from forgelake.operators.rows import top_per_key
 from forgelake.scratch import materialize, materialize_result
+from forgelake.session import shuffle_partitions
 
-# In a larger bucket, shared shingles are counted to rule out pairs before they are formed.
-_CROWDED = 32
+# A block has about this many nodes and shingles at most. A task holds two blocks at a time.
+_BLOCK_NODES = 512
+_BLOCK_SHINGLES = 1 << 19
 
-# How many nodes of a bucket one task compares with the others.
-_TILE = 256
+_LONG = pa.int64()
+_KEY = pa.struct(dict(id=_LONG, digest=_LONG))
+_VERIFIED = pa.schema(dict(hub=_LONG, node=_LONG, key=_KEY, n_shingles=_LONG, root=_LONG))
 
 
 @dataclass(frozen=True)
@@ -43,10 +51,6 @@ class Similarity:
     bands: int = 42
     band_rows: int = 6
 
-    def allows(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes are linked if they have `overlap` shingles in common."""
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
-
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id`, the least id that links lead to, and whether it is `kept`.
@@ -115,81 +119,75 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`(node, component)` for the nodes that have a link."""
-    members = _bucket_members(nodes)
-    wanted = materialize(nodes.select("node", "key").join(members.select("node").distinct(), "node"))
-    candidates = materialize(attach(texts, wanted, "key", "inner").select("node", "text").distinct())
-
-    hubs = members.groupBy("band").agg(F.max(F.struct("centrality", "node", "n_shingles")).alias("hub"))
-    spokes = materialize(lookup(members, hubs, "band").where(F.col("node") != F.col("hub.node")))
-    sizes = F.col("n_shingles"), F.col("hub.n_shingles")
-    stars = spokes.where(similarity.allows(F.least(*sizes), *sizes)).select("node", F.col("hub.node").alias("other"))
-    first = _connected(_verified(stars, candidates, similarity))
-
-    placed = _with_component(spokes.select("band", "node", "n_shingles"), first)
-    late = _verified(_open_pairs(placed, candidates, similarity), candidates, similarity)
-    if late.isEmpty():
-        return first
-    merged = _connected(late.select(F.col("component").alias("node"), F.col("other_component").alias("other")))
-    everyone = _with_component(wanted.select("node"), first)
-    relabelled = attach(everyone, merged.toDF("component", "merged"), "component")
-    return materialize(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
-
-
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The rows `(band, node)` of the buckets with several nodes. `centrality` adds up the sizes of a node's buckets."""
-    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    neighbours = materialize(_neighbourhoods(nodes))
+    split = materialize(_block_counts(neighbours, "blocks").where(F.col("blocks") > 1))
+    members = attach(_with_texts(neighbours, texts), split, "hub").fillna({"blocks": 1})
+    is_hub = F.col("node") == F.col("hub")
+    block = F.explode(F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks"))))
+    verified = materialize(_verify(members.withColumn("cell", block).withColumn("leads", is_hub), similarity))
+
+    links = verified.select("node", "root")
+    if not split.isEmpty():
+        links = links.union(_across_blocks(attach(verified, split, "hub", "inner").where(~is_hub), texts, similarity))
+    ends = links.where(F.col("node") != F.col("root")).withColumn("node", F.explode(F.array("node", "root")))
+    return materialize(connected_components(ends, "node", "root"))
+
+
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each `hub` with the nodes of its buckets, itself included. The sizes of a node's buckets make it central."""
+    banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = materialize(banded.groupBy("band").count().where(F.col("count") > 1))
     members = salted_lookup(banded, buckets, "band", F.col("node"), "inner", loads=buckets)
-    return materialize(members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))).drop("count"))
+    members = materialize(members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
+    hubs = members.groupBy("band").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
+    around = salted_lookup(members, hubs, "band", F.col("node"), "inner", loads=buckets)
+    # A node has one hub per band at most.
+    listed = around.groupBy("node").agg(F.collect_set("hub").alias("hubs")).join(nodes, "node")
+    return listed.select(F.explode("hubs").alias("hub"), "node", "key", "n_shingles")
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return attach(texts, members, "key", "inner").distinct()
+
 
+def _block_counts(members: DataFrame, name: str) -> DataFrame:
+    fill = F.greatest(F.count("*") / _BLOCK_NODES, F.sum("n_shingles") / _BLOCK_SHINGLES)
+    return members.groupBy("hub").agg(F.ceil(fill).alias(name))
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return attach(rows, components, "node").withColumn("component", F.coalesce("component", "node"))
 
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
-def _connected(links: DataFrame) -> DataFrame:
-    ends = links.select(F.explode(F.array("node", "other")).alias("node"), "other")
-    return materialize(connected_components(ends, "node", "other"))
 
+def _every_block(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-def _open_pairs(placed: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and could be linked.
 
-    One end of such a pair is outside the bucket's largest component, so that one is never paired with itself.
+def _across_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links `(node, root)` that the blocks of large neighbourhoods could not see.
+
+    Members that reach their hub need not meet each other. The others, the strays, are put into blocks of their own,
+    and each of those meets each block of all members.
     """
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("nodes"), F.min("n_shingles").alias("least"))
-    mixed = parts.groupBy("band").agg(
-        F.count("*").alias("parts"),
-        F.sum("nodes").alias("nodes"),
-        F.min("least").alias("least"),
-        F.max(F.struct("nodes", "component"))["component"].alias("largest"),
-    )
-    unsettled = materialize(lookup(placed, mixed.where(F.col("parts") > 1), "band", how="inner"))
-
-    crowd = unsettled.where(F.col("nodes") > _CROWDED).select("node", "component")
-    bounded = unsettled.withColumn("shared", F.col("n_shingles"))
-    if not crowd.isEmpty():
-        own = F.when(F.col("nodes") > _CROWDED, F.coalesce("own", F.lit(0))).otherwise(0)
-        bounded = attach(unsettled, _own_shingles(crowd.distinct().join(candidates, "node"), similarity), "node")
-        bounded = bounded.withColumn("shared", F.col("n_shingles") - own)
-    bounded = bounded.where(similarity.allows(F.col("shared"), F.col("n_shingles"), F.col("least")))
-
-    tiles, is_major = F.ceil(F.col("nodes") / _TILE), F.col("component") == F.col("largest")
-    end = F.struct("node", "component", "n_shingles", "shared", is_major.alias("is_major"))
-    minor = bounded.where(~is_major).select("band", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), end.alias("a"))
-    anyone = bounded.select("band", F.pmod(F.xxhash64("node"), tiles).alias("tile"), end.alias("b"))
-    pairs = minor.join(anyone, ["band", "tile"]).where(
-        (F.col("b.is_major") | (F.col("a.component") < F.col("b.component")))
-        & similarity.allows(F.least("a.shared", "b.shared"), F.col("a.n_shingles"), F.col("b.n_shingles"))
-    )
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    return pairs.select(low["node"], high["node"], low["component"], high["component"]).toDF(
-        "node", "other", "component", "other_component"
-    )
+    members = members.withColumn("is_stray", F.col("root") != F.col("hub"))
+    counts = materialize(_block_counts(members.where("is_stray"), "stray_blocks"))
+    members = _with_texts(members, texts)
+    if not counts.where(F.col("stray_blocks") > 1).isEmpty():
+        members = _without_loners(materialize(members), similarity)
+        counts = materialize(_block_counts(members.where("is_stray"), "stray_blocks"))
+
+    def place(stray_block: Column, block: Column, leads: bool) -> Column:
+        return F.struct((stray_block * F.col("blocks") + block).alias("cell"), F.lit(leads).alias("leads"))
+
+    asked = F.transform(_every_block("stray_blocks"), lambda block: place(block, _own_block("blocks"), False))
+    asking = F.transform(_every_block("blocks"), lambda block: place(_own_block("stray_blocks"), block, True))
+    places = F.inline(F.when(F.col("is_stray"), F.concat(asked, asking)).otherwise(asked))
+    cells = attach(members, counts, "hub", "inner").select("*", places)
+    return materialize(_verify(cells, similarity, only_leaders_ask=True).select("node", "root"))
 
 
-def _own_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """`own`, how many of a node's shingles no other component in the crowd has. They can be in no overlap.
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the strays that have too many shingles which no other group in their neighbourhood has.
 
     Pages made from one template share buckets without being near duplicates. This count shows so in linear time.
     """
@@ -199,29 +197,40 @@ def _own_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
         sets = (shingle_sets(block, similarity.shingle_words) for block in text_blocks(texts))
         return pa.concat_arrays([pa.ListArray.from_arrays(offsets, hashes.view(np.int64)) for hashes, offsets in sets])
 
-    shingles = materialize(crowd.select("node", "component", F.explode_outer(hashed("text")).alias("shingle")))
-    holders = shingles.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("is_own"))
-    owned = lookup(shingles, holders.where("is_own"), "shingle", how="left_semi")
-    return materialize(owned.groupBy("node").agg(F.count("*").alias("own")))
-
-
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct rows of `pairs` whose `node` and `other` are linked, judged on the words themselves."""
-
-    @F.arrow_udf("boolean")
-    def is_link(texts: pa.Array, others: pa.Array) -> pa.Array:
-        shingles = lru_cache(4)(partial(exact_shingles, width=similarity.shingle_words))
-        sets = ((shingles(text.as_py()), shingles(other.as_py())) for text, other in zip(texts, others))
-        return pa.array([similarity.allows(len(a & b), len(a), len(b)) for a, b in sets], pa.bool_())
-
-    pairs = materialize(pairs.distinct())
-    if pairs.isEmpty():
-        return pairs
-    one_text = salted_lookup(pairs, candidates, "node", F.col("other"), "inner")
-    others, loads = candidates.toDF("other", "other_text"), pairs.groupBy("other").count()
-    both_texts = salted_lookup(one_text, others, "other", F.col("node"), "inner", loads)
-    judged = both_texts.select(*pairs.columns, is_link("text", "other_text").alias("is_link"))
-    return materialize(judged).where("is_link")
+    shingles = members.select("hub", "node", "root", "n_shingles", F.explode_outer(hashed("text")).alias("shingle"))
+    holders = shingles.groupBy("hub", "shingle").agg((F.min("root") == F.max("root")).alias("is_own"))
+    of_strays = shingles.where(F.col("root") != F.col("hub"))
+    owned = lookup(of_strays, holders.where("is_own"), "hub", "shingle", how="inner")
+    shared = F.col("n_shingles") - F.col("count")
+    could_link = is_similar(shared, F.col("n_shingles"), shared, similarity.percent)
+    loners = materialize(owned.groupBy("hub", "node", "n_shingles").count().where(~could_link))
+    return members.join(loners, ["hub", "node"], "left_anti")
+
+
+def _verify(members: DataFrame, similarity: Similarity, only_leaders_ask: bool = False) -> DataFrame:
+    """Give each member the `root` of its exact group within its `cell` of a neighbourhood, where some `leads`."""
+    return (
+        members.select("hub", "node", "key", "n_shingles", "cell", "leads", "text")
+        .repartition(shuffle_partitions(members.sparkSession), "hub", "cell")
+        .sortWithinPartitions("hub", "cell", F.desc("leads"))
+        .mapInArrow(partial(_link_cells, similarity, only_leaders_ask), from_arrow_schema(_VERIFIED))
+    )
+
+
+def _link_cells(
+    similarity: Similarity, only_leaders_ask: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    results = []
+    for _, cell in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("hub", "cell")):
+        members = list(cell)
+        asking = sum(member["leads"] for member in members) if only_leaders_ask else None
+        texts = [member.pop("text") for member in members]
+        roots = link_texts(texts, similarity.shingle_words, similarity.percent, asking)
+        results += (member | {"root": members[root]["node"]} for member, root in zip(members, roots))
+        if len(results) >= _BLOCK_NODES:
+            yield pa.RecordBatch.from_pylist(results, _VERIFIED)
+            results = []
+    yield pa.RecordBatch.from_pylist(results, _VERIFIED)
 
 
 def _sketch(similarity: Similarity):

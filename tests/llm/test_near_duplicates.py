@@ -2,11 +2,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgelake.llm import near_duplicates
 from forgelake.llm.kernels.arrays import GOLDEN, flat_texts, mix, offsets_of
+from forgelake.llm.kernels.linking import link_texts
 from forgelake.llm.kernels.sketches import similarity_sketches
 from forgelake.llm.kernels.words import shingle_sets
 from forgelake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -63,6 +65,13 @@ def test_agreement_is_concentrated_around_the_similarity():
     assert np.std(shares) < 1.1 * (0.8 * 0.2 / 252) ** 0.5
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from("abcdefg"), min_size=1, max_size=12).map(" ".join), min_size=1, max_size=12))
+def test_a_block_is_grouped_like_all_its_pairs(texts):
+    expected = [row[2] for row in brute_force(list(enumerate(texts)), 1)]
+    assert link_texts([text.encode() for text in texts], 1, 80).tolist() == expected
+
+
 def corpus() -> list[tuple]:
     base, long, line = prose(1, 200), prose(2, 40_000), [f"w{number}" for number in range(300)]
     texts = [
@@ -80,7 +89,9 @@ def corpus() -> list[tuple]:
     return [*enumerate(texts), (None, base), (None, prose(3, 40)), (5, prose(4, 40)), *[(999, prose(5, 40))] * 2]
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block_nodes", [512, 8])
+def test_groups_equal_brute_force_however_small_the_blocks(spark, monkeypatch, block_nodes):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", block_nodes)
     rows = corpus()
     groups = near_duplicate_groups(with_clashes(frame(spark, rows), "kept", "node"), Similarity(shingle_words=2))
     assert bag(groups) == bag(brute_force(rows, 2))
@@ -95,13 +106,14 @@ def test_one_row_of_each_group_stays(spark, without_broadcasts):
 
 
 def test_pages_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch):
-    compared, verified = [], near_duplicates._verified
+    compared, verify = [], near_duplicates._verify
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return verified(pairs, *rest)
+    def counting(members, *rest, **options):
+        compared.append(members.count())
+        return verify(members, *rest, **options)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", 16)
     rows = [(number, f"{prose(0, 160)} {prose(number + 1, 30)}") for number in range(400)]
     assert near_duplicate_groups(frame(spark, rows)).where("kept").count() == len(rows)
     assert sum(compared) < 20 * len(rows)
