@@ -41,6 +41,9 @@ class Signal(NamedTuple):
     margin: float
     has_floor: bool = False
 
+    def value(self, counts: Column) -> Column:
+        return F.try_divide(counts[self.numerator], counts[self.denominator])
+
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 2.0, has_floor=True),
@@ -63,7 +66,8 @@ def measure(documents: DataFrame) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def counts(texts: pa.Array) -> pa.Array:
         blocks = [word_counts(block, REPEAT_WORDS) for block in text_blocks(texts)]
-        return pa.StructArray.from_arrays([np.concatenate([block[name] for block in blocks]) for name in COUNTS], COUNTS)
+        columns = [np.concatenate([block[name] for block in blocks]) for name in COUNTS]
+        return pa.StructArray.from_arrays(columns, COUNTS)
 
     count = F.col("counts")
     failed = (count.n_words < MIN_WORDS) | (100 * count.n_repeat_words > MAX_REPEAT_PERCENT * count.n_words)
@@ -74,7 +78,7 @@ def measure(documents: DataFrame) -> DataFrame:
 def sketch(measured: DataFrame) -> DataFrame:
     """The rows `(lang, source, signal, bucket, count)` for the measured documents that pass the base rules."""
     buckets = (
-        F.struct(F.lit(name).alias("signal"), _bucket(F.try_divide(signal.numerator, signal.denominator)).alias("bucket"))
+        F.struct(F.lit(name).alias("signal"), _bucket(signal.value(F.struct(*COUNTS))).alias("bucket"))
         for name, signal in SIGNALS.items()
     )
     values = measured.where(~F.col("base_failed")).select("lang", "source", F.inline(F.array(*buckets)))
@@ -108,14 +112,20 @@ def thresholds(sketches: DataFrame, tail: float = 0.1, reach: float = 2.0, min_d
 
     The bulk is what remains without a `tail` at either end. A fence, unlike a plain percentile, rejects nothing
     in a group that has no outliers. A group with fewer than `min_documents` takes the merged sketch of its
-    language, and failing that the one of the corpus. If even that is too small, the fences are null.
+    language, and failing that the one of the corpus. If even that is too small, it gets no fences.
     """
-    chosen = sketches.select("lang", "source", "signal").distinct().withColumn("bulk", F.lit(None))
-    for by in (("lang", "source"), ("lang",), ()):
-        scope = F.struct(*by, "signal").alias("scope")
-        known = quantiles(sketches, by, tail).where(F.col("documents") >= min_documents)
-        joined = lookup(chosen.select("*", scope), known.select(scope, F.struct("low", "high").alias("wider")), "scope")
-        chosen = joined.select("lang", "source", "signal", F.coalesce("bulk", "wider").alias("bulk"))
+    lang, source, anything = F.col("lang"), F.col("source"), F.lit(None)
+    scopes = F.array(
+        *(
+            F.struct(F.lit(breadth).alias("breadth"), of_lang.alias("lang"), of_source.alias("source"))
+            for breadth, (of_lang, of_source) in enumerate([(lang, source), (lang, anything), (anything, anything)])
+        )
+    )
+    scoped = sketches.withColumn("scope", F.explode(scopes))
+    known = quantiles(scoped, ("scope",), tail).where(F.col("documents") >= min_documents)
+    offered = lookup(scoped.drop("bucket", "count").distinct(), known, "scope", "signal", how="inner")
+    narrowest = F.min_by(F.struct("low", "high"), "scope.breadth").alias("bulk")
+    chosen = offered.groupBy("lang", "source", "signal").agg(narrowest)
 
     margins = F.create_map(*(F.lit(value) for name, signal in SIGNALS.items() for value in (name, signal.margin)))
     low, high = F.col("bulk.low"), F.col("bulk.high")
@@ -135,7 +145,7 @@ def apply_thresholds(measured: DataFrame, fences: DataFrame) -> DataFrame:
     joined = attach(wrap(measured, group=group), materialize(fences.groupBy(group.alias("group")).agg(limits)), "group")
 
     def failure(name: str, signal: Signal) -> Column:
-        value, limit = F.try_divide(f"row.{signal.numerator}", f"row.{signal.denominator}"), F.col("limits")[name]
+        value, limit = signal.value(F.col("row")), F.col("limits")[name]
         return F.when((value < limit["lower"]) | (value > limit["upper"]), F.lit(name))
 
     failed = F.array_compact(F.array(*(failure(name, signal) for name, signal in SIGNALS.items())))

@@ -22,6 +22,7 @@ from forgelake.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, WORKING_NAMES, bag, frame, prose, with_clashes, words_of
 
 GROUPED = "doc_id long, text string, lang string, source string"
+FRAGMENTS = ["a ", "a\n", "B ", "é#", "\r", "\n", "eightbyt", "\x00"]
 
 
 def brute_force(text: str | None) -> tuple[int, ...]:
@@ -38,7 +39,7 @@ def tagged(seed: int) -> str:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "B ", "é#", "\r", "\n", "eightbyt", "\x00"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_counts_equal_brute_force(texts):
     counts = word_counts(flat_texts(pa.array(texts, pa.string())), 5)
     assert list(zip(*(counts[name] for name in COUNTS))) == list(map(brute_force, texts))
@@ -82,14 +83,16 @@ def test_odd_rows_are_judged_by_the_base_rules(spark):
 
 def test_a_value_on_the_fence_passes_and_other_columns_stay(spark):
     rows = [(count, "#" * count + prose(1, 10), "en", "web") for count in (5, 6)]
-    fences = frame(spark, [("en", "web", "symbols", None, 0.5)], "lang string, source string, signal string, lower double, upper double")
+    schema = "lang string, source string, signal string, lower double, upper double"
+    fences = frame(spark, [("en", "web", "symbols", None, 0.5)], schema)
     judged = apply_thresholds(measure(with_clashes(frame(spark, rows, GROUPED), "limits")), fences).collect()
     assert {row.doc_id: row.kept for row in judged} == {5: True, 6: False}
     assert all(row[name] == "mine" for row in judged for name in WORKING_NAMES)
 
 
 def test_verdicts_agree_with_the_labels(spark, data_root):
-    labelled = quality_verdicts(spark, f"{data_root}/sf0.1").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    labelled = quality_verdicts(spark, f"{data_root}/sf0.1").join(labels, "doc_id")
     rows = labelled.collect()
     assert np.mean([row.kept for row in rows if row.quality and not row.base_failed]) > 0.97
     assert np.mean([row.kept for row in rows if not row.quality]) < 0.05
