@@ -80,7 +80,8 @@ def escape_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     survives = template.parse(template.render(F.col("role"), F.col("text"))).eqNullSafe(F.array("source"))
     for level in range(1, _LEVELS):
         escaped = {name: template.escape(F.col("source")[name], level) for name in ("role", "text")}
-        retried = {name: F.when(F.col("ok"), F.col(name)).otherwise(new) for name, new in {**escaped, "level": level}.items()}
+        escaped["level"] = F.lit(level)
+        retried = {name: F.when(F.col("ok"), F.col(name)).otherwise(new) for name, new in escaped.items()}
         rows = rows.withColumn("ok", survives).withColumns(retried)
     return rows.drop("ok")
 
@@ -102,7 +103,8 @@ def format_conversations(
     part = F.floor(F.col("turn").cast("decimal(20)") / turns_per_part).cast("long").alias("part")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "source", "role", "text", "level")))
     parts = escape_turns(turns, template).groupBy("conv_id", part).agg(ordered.alias("turns"))
-    rendered = parts.withColumn("whole", F.array_join(F.transform("turns", lambda t: template.render(t.role, t.text)), ""))
+    pieces = F.transform("turns", lambda turn: template.render(turn.role, turn.text))
+    rendered = parts.withColumn("whole", F.array_join(pieces, ""))
 
     def advance(state: Column, turn: Column) -> Column:
         start = state.position + len(template.start) + F.length(turn.role) + len(template.middle)
@@ -110,7 +112,8 @@ def format_conversations(
         spans = F.when(turn.source.role == trained_role, F.array_append(state.spans, span)).otherwise(state.spans)
         return F.struct((start + F.length(turn.text) + len(template.end)).alias("position"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("position"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
+    no_spans = F.array().cast("array<struct<start: int, length: int>>")
+    nothing = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
     is_faithful = template.parse(F.col("whole")).eqNullSafe(F.col("turns.source"))
     failure = F.raise_error(F.concat_ws(" ", F.lit("This conversation does not parse back:"), "conv_id"))
     return rendered.select(
@@ -141,7 +144,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         F.array_join(masked, "").alias("trained"),
     )
     sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped"))
-    whole = parts.groupBy("conv_id").agg(*sums, F.sort_array(F.collect_list(F.struct("part", "spoken", "trained"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "spoken", "trained")))
+    whole = parts.groupBy("conv_id").agg(*sums, in_order.alias("parts"))
     trained = F.array_join("parts.trained", "")
     return whole.select(
         "conv_id",

@@ -133,7 +133,8 @@ def _candidates(texts: DataFrame, items: DataFrame, partitions: list[Partition],
     """The distinct `(key, item)` for which a window of the document shares a MinHash with the item."""
     lengths = F.create_map(*(F.lit(value) for partition in partitions for value in partition))
     size, minhash = F.col("size"), F.col("minhash")
-    index = materialize(items.select("item", size, F.explode(_signature(F.col("hashes"), lengths[size])).alias("minhash")))
+    signature = _signature(F.col("hashes"), lengths[size])
+    index = materialize(items.select("item", size, F.explode(signature).alias("minhash")))
     word, bit = F.shiftright(minhash, 6).bitwiseAND(_BITMAP_WORDS - 1), F.expr("shiftleft(1L, int(minhash & 63))")
     bitmap = index.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
 

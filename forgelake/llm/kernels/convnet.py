@@ -138,7 +138,9 @@ def gradients(network: Network, texts: Texts, labels: np.ndarray) -> Network:
     )
 
 
-def train(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: int, batch: int = 16, rate: float = 0.02) -> Network:
+def train(
+    texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: int, batch: int = 16, rate: float = 0.02
+) -> Network:
     """Fit a network with Adam, on batches that hold both labels equally, and then restore the labels' true odds.
 
     Unless both labels occur there is nothing to learn, and every text gets the smoothed share of label 1.
@@ -151,7 +153,8 @@ def train(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: int, bat
         chosen = np.concatenate([random.choice(members, batch // 2) for members in classes])
         examples = flat_texts(pa.array([texts[index] for index in chosen], pa.large_binary()))
         pace = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weights, gradient, mean, square in zip(network, gradients(network, examples, labels[chosen]), means, squares):
+        slopes = gradients(network, examples, labels[chosen])
+        for weights, gradient, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-6)

@@ -60,7 +60,7 @@ def page_member(page: dict, copy: int, date: str, level: int) -> bytes:
         "WARC-Payload-Digest": _labelled(page["digest"]),
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}".encode() + _END
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % page["size"] + _END
     if (original := page["original"]) is None:
         return _member("response", headers, http + page["payload"], level)
     headers |= {
@@ -78,8 +78,10 @@ def read_pages(stream: BinaryIO) -> Iterator[dict]:
         if not version.startswith(b"WARC/"):
             raise ValueError(f"Expected a WARC record, but found {version[:40]!r}.")
         lines = iter(lambda: stream.readline().strip(), b"")
-        headers = {name.decode().lower(): value.strip().decode() for name, _, value in (line.partition(b":") for line in lines)}
-        block, kind, record_id = stream.read(int(headers["content-length"])), headers["warc-type"], headers["warc-record-id"]
+        fields = (line.partition(b":") for line in lines)
+        headers = {name.decode().lower(): value.strip().decode() for name, _, value in fields}
+        kind, record_id = headers["warc-type"], headers["warc-record-id"]
+        block = stream.read(int(headers["content-length"]))
         if stream.read(len(_END)) != _END or _digest(block) != headers["warc-block-digest"]:
             raise ValueError(f"The record {record_id} is damaged.")
         if kind not in ("response", "revisit"):

@@ -41,7 +41,8 @@ def count_tokens(documents: DataFrame, tokenizers: Sequence[TokenizerFile]) -> D
             sizes = np.hstack([[np.diff(encoder.encode(block)[1]) for encoder in encoders] for block in blocks])
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(encoders), sizes.T.ravel())
 
-    sized = documents.select("doc_id", "source", "lang", F.octet_length(text_bytes()).cast("long"), counts(text_bytes()))
+    size = F.octet_length(text_bytes()).cast("long")
+    sized = documents.select("doc_id", "source", "lang", size, counts(text_bytes()))
     by_version = F.explode_outer(F.map_from_arrays(F.lit(list(definitions)), "counts"))
     counted = sized.toDF("doc_id", "source", "lang", "n_bytes", "counts")
     return counted.select("*", by_version.alias("tokenizer_version", "n_tokens")).drop("counts")
@@ -97,5 +98,6 @@ class TokenLedger:
         left = sums.where(F.greatest(*map(F.abs, MEASURES)) > 0)
         is_sound = (F.least(*MEASURES) >= 0) & (F.col("n_documents") > 0)
         failure = F.raise_error(F.concat_ws(" ", F.lit("The batch takes back what was never counted for"), *GROUP))
-        self._table.replace(left.withColumn("n_documents", F.when(is_sound, F.col("n_documents")).otherwise(failure)), batch_id)
+        checked = left.withColumn("n_documents", F.when(is_sound, F.col("n_documents")).otherwise(failure))
+        self._table.replace(checked, batch_id)
         return True

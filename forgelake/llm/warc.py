@@ -77,7 +77,8 @@ def write_archive(pages: DataFrame, path: str, layout: Layout = Layout()) -> Dat
         raise FileExistsError(f"{path} holds a finished archive.")
     folders.create(spark, path)
     payload, digest = text_bytes("html"), F.unhex(F.sha1(text_bytes("html")))
-    records = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url"), payload, F.octet_length(payload), digest)
+    page_id, url = F.col("page_id").cast("long"), F.make_valid_utf8("url")
+    records = pages.select(page_id, url, payload, F.octet_length(payload), digest)
     records = records.toDF("page_id", "url", "payload", "size", "digest")
     # The hash spreads a hot URL over ranges.
     lot = F.unhex(F.lpad(F.hex(F.xxhash64("page_id", "url", "digest")), 16, "0"))
@@ -86,7 +87,8 @@ def write_archive(pages: DataFrame, path: str, layout: Layout = Layout()) -> Dat
     with scratch_scope(spark):
         headers = materialize(records.drop("payload"))
         ranges = _sorted_ranges(_with_originals(records, headers, layout), _boundaries(headers, layout))
-        files = ranges.mapInArrow(partial(_write_ranges, folders.qualified(spark, path), layout, _arrow(_FILES)), _FILES)
+        writer = partial(_write_ranges, folders.qualified(spark, path), layout, _arrow(_FILES))
+        files = ranges.mapInArrow(writer, _FILES)
         folders.publish(files, path, _MANIFEST)
     return read_manifest(spark, path)
 
@@ -123,10 +125,13 @@ def _arrow(schema: str) -> pa.Schema:
 def _with_originals(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
     """Give revisits their `original`, and take away their payloads before those are shuffled."""
     large = headers.where(F.col("size") >= layout.revisit_bytes)
-    groups = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("rows"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    groups = large.groupBy("digest").agg(original, F.count("*").alias("rows"))
     joined = attach(records, materialize(groups.where(F.col("rows") > 1).drop("rows")), "digest", weight=F.lit(4))
     is_revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return joined.withColumns({"original": F.when(is_revisit, F.col("original")), "payload": F.when(~is_revisit, F.col("payload"))})
+    return joined.withColumns(
+        {"original": F.when(is_revisit, F.col("original")), "payload": F.when(~is_revisit, F.col("payload"))}
+    )
 
 
 def _boundaries(headers: DataFrame, layout: Layout) -> list[bytes]:
@@ -173,12 +178,15 @@ def _write_files(root: str, layout: Layout, number: int, members: Iterator[tuple
                 records, size, last_url = records + 1, size + len(member), url
                 url, member = next(members, (None, None))
         file_system.move(pending, f"{base}/{name}")
-        yield dict(file=name, n_records=records, n_bytes=size, sha256=digest.hexdigest(), first_url=first_url, last_url=last_url)
+        urls = dict(first_url=first_url, last_url=last_url)
+        yield dict(file=name, n_records=records, n_bytes=size, sha256=digest.hexdigest(), **urls)
         if not member:
             return
 
 
-def _write_ranges(root: str, layout: Layout, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_ranges(
+    root: str, layout: Layout, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for number, pages in groupby(rows, itemgetter("range")):
         yield pa.RecordBatch.from_pylist(list(_write_files(root, layout, number, _members(pages, layout))), schema)

@@ -47,11 +47,12 @@ def test_a_turn_is_escaped_no_further_than_it_needs(spark):
 
 @pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|sep|>", "<|end|>")])
 def test_hostile_and_odd_turns_come_back_exactly(spark, template):
-    pieces = [template.start, template.middle, template.end, template.end[:2], template.end[2:], "&", "#60;", "&#38;", "\n"]
+    pieces = [template.start, template.middle, template.end, template.end[:2], template.end[2:]]
+    pieces += "&", "#60;", "&#38;", "\n"
     texts = [*map("".join, product(pieces, repeat=3)), *ODD_TEXTS, prose(0, 50_000)]
     roles = ["user", "assistant", "system", None, f"assistant{template.middle}"]
     rows = [(number // 7, number % 7, roles[number % 5], text) for number, text in enumerate(texts)]
-    rows += [(None, 0, "user", "no id"), (-5, None, "user", "z"), (-5, -3, "assistant", "b"), *[(-5, -3, "assistant", "a")] * 2]
+    rows += [(None, 0, "user", "no id"), (-5, None, "user", "z"), *((-5, -3, "assistant", text) for text in "baa")]
     formatted = format_conversations(with_clashes(frame(spark, rows, TURNS), "part", "source"), template)
     assert bag(row[:5] for row in read_back(formatted, template).collect()) == bag(expected_audit(rows))
 
@@ -64,15 +65,17 @@ def test_a_long_conversation_is_split_into_parts(spark):
 
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
-    broken = ["[INST]user[/INST]open", "user[/INST]x</s>", "[INST]user</s>", "[INST]a[/INST]b[/INST]c</s>", "[INST]a[/INST][INST]</s>"]
-    parsed = frame(spark, [(text,) for text in [*broken, ""]], "text string").select("text", Template().parse(F.col("text")))
+    broken = ["[INST]user[/INST]open", "user[/INST]x</s>", "[INST]user</s>"]
+    broken += "[INST]a[/INST]b[/INST]c</s>", "[INST]a[/INST][INST]</s>"
+    texts = frame(spark, [(text,) for text in [*broken, ""]], "text string")
+    parsed = texts.select("text", Template().parse(F.col("text")))
     assert dict(parsed.collect()) == {**dict.fromkeys(broken, [None]), "": []}
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>b", "<c>"), ("<<a>", "[b]", "{c}"), ("", "[b]", "{c}"), ("#a", "[b]", "{c}")])
-def test_an_ambiguous_template_is_refused(markers):
+@pytest.mark.parametrize("start", ["[/INST]x", "<<a>", "", "#a"])
+def test_an_ambiguous_template_is_refused(start):
     with pytest.raises(ValueError):
-        Template(*markers)
+        Template(start)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -1,7 +1,6 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from forgelake.llm.classifier import drop_rejected, fit_classifier, score_documents
 from forgelake.llm.kernels import convnet
@@ -44,7 +43,7 @@ def test_gradients_equal_finite_differences():
 @pytest.mark.parametrize("size", [5, 63, 64, 65, 127, 128, 129, 249])
 def test_chunks_cover_every_window_of_the_text(size):
     chunks, _ = convnet.chunks_of(flat_texts(pa.array([bytes(range(size))])))
-    windows = {tuple(window) for chunk in chunks for window in np.lib.stride_tricks.sliding_window_view(chunk, convnet.WIDTH)}
+    windows = {tuple(chunk[start : start + convnet.WIDTH]) for chunk in chunks for start in range(convnet.CHUNK)}
     assert windows >= {tuple(range(start, start + convnet.WIDTH)) for start in range(size - convnet.WIDTH + 1)}
 
 
@@ -79,7 +78,8 @@ def test_the_fit_ignores_partitioning_repeats_and_unusable_labels(spark, example
     documents, labels = examples
     extra = frame(spark, [(200, "disputed"), (201, "unlabelled"), (None, "no id")])
     unusable = frame(spark, [(200, 0), (200, 1), (201, None), (None, 1), (999, 0)], LABELS)
-    again = fit_classifier(documents.union(documents).union(extra).repartition(5), labels.union(labels).union(unusable), steps=120)
+    documents, labels = documents.union(documents).union(extra), labels.union(labels).union(unusable)
+    again = fit_classifier(documents.repartition(5), labels, steps=120)
     assert all(np.array_equal(one, other) for one, other in zip(network, again))
 
 

@@ -37,7 +37,8 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
             " ".join(words[: len(words) // 4]),
             " ".join([*words[: len(words) // 2], prose(2, 900), *words[len(words) // 2 :]]),
         ]
-        texts += [f"{prose(2000 + number, 17 * place)} {quote} {prose(3000 + number, 90)}" for place, quote in enumerate(quotes)]
+        for place, quote in enumerate(quotes):
+            texts.append(f"{prose(2000 + number, 17 * place)} {quote} {prose(3000 + number, 90)}")
     documents = [*enumerate(texts), (None, passages[5]), *[(500, passages[6])] * 2, (500, prose(4, 40))]
     return documents, [*enumerate([*passages, *ODD_TEXTS]), (None, passages[7]), (4, passages[4]), (77, passages[4])]
 

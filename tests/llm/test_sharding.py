@@ -55,7 +55,8 @@ def test_one_more_shard_moves_few_rows(spark):
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), 2), f"{tmp_path}/shards", rows_per_file=30)
-    assert [row.slot for row in spark.read.parquet(f"{tmp_path}/shards/shard=1/part=1").collect()] == list(range(30, 50))
+    last_part = spark.read.parquet(f"{tmp_path}/shards/shard=1/part=1")
+    assert [row.slot for row in last_part.collect()] == list(range(30, 50))
 
 
 def test_the_report_covers_every_document(spark, data_root):

@@ -2,7 +2,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forgelake.llm.token_counts import TokenLedger, count_tokens, deleted, inserted, revised
@@ -36,7 +35,8 @@ def test_totals_after_changes_equal_a_recount(spark, ledger, word_tokenizer, byt
 
     texts = [*ODD_TEXTS, prose(0, 30_000)]
     staying = [*((number, text, "web", None) for number, text in enumerate(texts)), *[(None, "twice", None, "en")] * 2]
-    leaving, draft, final = [(20, prose(1, 40), "gone", "en")], [(21, "draft", "web", "en")], [(21, prose(2, 9), "web", "de")]
+    leaving = [(20, prose(1, 40), "gone", "en")]
+    draft, final = [(21, "draft", "web", "en")], [(21, prose(2, 9), "web", "de")]
     ledger.commit("first", inserted(counted(staying + leaving + draft)))
     ledger.commit("second", deleted(counted(leaving)), revised(counted(draft), counted(final)))
     assert bag(ledger.totals()) == bag(recount(staying + final, tokenizers))

@@ -26,13 +26,15 @@ def contents(folder: Path) -> dict[str, bytes]:
 def test_odd_pages_come_back_exactly(spark, tmp_path, without_broadcasts):
     texts = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(0, 100_000), *[prose(1, 300)] * 3]
     rows = [(number, f"http://é.example/{number}", text) for number, text in enumerate(texts)]
-    rows += [(None, None, prose(1, 300)), (50, "http://a.example/\r\nWARC-Type: revisit", "x"), *[(51, "", "twice")] * 2]
+    rows += [(None, None, prose(1, 300)), (50, "http://a.example/\r\nWARC-Type: revisit", "x")]
+    rows += [(51, "", "twice")] * 2
     write_archive(with_clashes(frame(spark, rows, PAGES), "digest", "range"), str(tmp_path), SMALL)
     records = resolve_revisits(read_archive(spark, str(tmp_path)), "payload").collect()
     urls = {None: "about:blank", 50: "http://a.example/%0D%0AWARC-Type:%20revisit", 51: "about:blank"}
     expected = ((page_id, urls.get(page_id, url), (html or "").encode()) for page_id, url, html in rows)
     assert bag((record.page_id, record.url, record.payload) for record in records) == bag(expected)
-    assert {record.page_id: record.refers_to for record in records if record.record_type == "revisit"} == {9: 11, 10: 11, None: 11}
+    revisits = {record.page_id: record.refers_to for record in records if record.record_type == "revisit"}
+    assert revisits == {9: 11, 10: 11, None: 11}
     assert len({record.record_id for record in records}) == len(rows)
 
 
@@ -80,7 +82,8 @@ def test_damage_is_noticed(spark, tmp_path):
 
 def test_only_payloads_of_a_thousand_bytes_are_revisited(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
-    frame(spark, [(1, "b", large), (2, "a", large), (3, "c", small), (4, "d", small)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = [(1, "b", large), (2, "a", large), (3, "c", small), (4, "d", small)]
+    frame(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     one, other = (hashlib.sha1(text.encode()).hexdigest() for text in (large, small))
     assert bag(archived_pages(spark, str(tmp_path))) == [
         (1, 1000, one, "revisit", 2),
