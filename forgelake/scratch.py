@@ -14,10 +14,25 @@ from forgelake.sources import folders
 # A property of the thread, which the jobs that it runs `concurrently` inherit.
 _SCOPE = "forgelake.scratch"
 
+# Nothing reads a scratch table before its job has succeeded, so each task may move its own files into place.
+_QUICK_COMMIT = {
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
+
+@cache
+def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="forgelake-", ignore_cleanup_errors=True)
+
 
 @cache
-def _folder_on_this_machine() -> str:
-    return tempfile.mkdtemp(prefix="forgelake-")
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    """Holds what is made outside any scope, which a returned DataFrame may need until the application ends."""
+    path = f"{parent}/forgelake-{uuid4().hex}"
+    folders.create(spark, path)
+    folders.remove_at_exit(spark, path)
+    return path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +42,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return _folder_on_this_machine()
+    return _folder_on_this_machine().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder."""
-    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _application_folder(spark, shared_folder(spark))
     return f"{parent}/{label}-{uuid4().hex}"
 
 
@@ -49,6 +64,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """A new name for a database, which is dropped after the block. DataFrames of its views stay readable."""
+    name = f"scratch_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, to read them several times or to cut a loop's lineage.
 
@@ -65,5 +90,5 @@ def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> D
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**_QUICK_COMMIT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,7 @@ Results are written to a hidden folder and then renamed into place, so the file
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +41,38 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if there is no such folder."""
+    """The sorted names in a folder, without those that Spark hides; none if there is no such folder."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new, small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
 
 
 def stream_options(max_bytes_per_batch: int | None = None) -> dict[str, object]:
@@ -64,12 +85,11 @@ def stream_options(max_bytes_per_batch: int | None = None) -> dict[str, object]:
 def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder in `parent`, which is removed afterwards with whatever is still in it."""
     path = f"{parent}/_pending-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    create(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove(spark, path)
 
 
 def move_into_place(spark: SparkSession, written: str, parent: str, name: str) -> None:

@@ -1,7 +1,6 @@
 """The steps that bring data into the warehouse and out of it."""
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from forgelake.plans.ingest import import_bronze
 from forgelake.plans.queries import LOAD_STAMP
 from forgelake.plans.serve import serve_bronze, serve_models
 from forgelake.profiling import tables
+from forgelake.scratch import scratch_database
 from forgelake.sources.archive import from_landing_root
 from forgelake.sources.bronze import envelope
 from forgelake.sources.landing import describe_files, explode_records
@@ -21,10 +21,6 @@ def _landed_records(lake: Lake) -> DataFrame:
     return explode_records(describe_files(from_landing_root(lake.read("landing_files"))))
 
 
-def _new_database_name() -> str:
-    return f"scratch_{uuid4().hex}"
-
-
 def repo_path_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file name under which each response is landed, and the repository name that a load makes of it."""
     responses = open_lake(spark, data_dir).read("api_responses").withColumn("repo_key", repo_key("repo_name"))
@@ -43,11 +39,12 @@ def bronze_envelope(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_S
 
 def bronze_ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the bronze tables in Spark's catalog, fill them, create them again, and count what they hold."""
-    warehouse, database = Warehouse.scratch(spark), _new_database_name()
-    serve_bronze(warehouse, database)
-    import_bronze(warehouse, open_lake(spark, data_dir).read_bronze())
-    serve_bronze(warehouse, database)
-    return tables.row_counts({name: spark.table(f"{database}.{name}") for name in warehouse.bronze_names()})
+    warehouse = Warehouse.scratch(spark)
+    with scratch_database(spark) as database:
+        serve_bronze(warehouse, database)
+        import_bronze(warehouse, open_lake(spark, data_dir).read_bronze())
+        serve_bronze(warehouse, database)
+        return tables.row_counts({name: spark.table(f"{database}.{name}") for name in warehouse.bronze_names()})
 
 
 def bronze_append(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
@@ -70,10 +67,11 @@ def materialize(spark: SparkSession, data_dir: str, name: str = "stg_repositorie
     if not stored:
         Derived(spark, lake.source).create_views([name])
         return spark.table(name)
-    warehouse, database = Warehouse.scratch(spark), _new_database_name()
+    warehouse = Warehouse.scratch(spark)
     warehouse.tables[name].replace(lake.detail(name))
-    serve_models(warehouse, database, [name])
-    return spark.table(f"{database}.{name}")
+    with scratch_database(spark) as database:
+        serve_models(warehouse, database, [name])
+        return spark.table(f"{database}.{name}")
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
