@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.entities import BRONZE_TABLES
-from forgelake.models.catalog import MODELS
+from forgelake.models.catalog import MODELS, SILVER, TALLIES, Model
 from forgelake.scratch import materialize, scratch_folder
 from forgelake.session import concurrently
 from forgelake.sources import exports, folders
@@ -45,8 +45,8 @@ class Lake(ABC):
     def read_bronze(self, names: Iterable[str] = BRONZE_TABLES) -> dict[str, DataFrame]:
         return {name: self.source(name) for name in names}
 
-    def reuse(self, names: Collection[str], columns: Collection[str]) -> Lake:
-        """Announce that these models will be read several times, but only for these of their columns."""
+    def reuse(self, names: Collection[str], columns: Collection[str] | None = None) -> Lake:
+        """Announce that these models will be read several times, and perhaps only for some of their columns."""
         return self
 
     def create_views(self, names: Iterable[str] = (*BRONZE_TABLES, *MODELS)) -> None:
@@ -75,7 +75,7 @@ class Derived(Lake):
             self._known[name] = super().read(name)
         return self._known[name]
 
-    def reuse(self, names: Collection[str], columns: Collection[str]) -> Lake:
+    def reuse(self, names: Collection[str], columns: Collection[str] | None = None) -> Lake:
         """Compute the announced columns once. The others stay in the schema, but fail a query that needs them."""
 
         def narrowed(name: str) -> DataFrame:
@@ -83,7 +83,7 @@ class Derived(Lake):
             skipped = {
                 field.name: F.raise_error(f"{name}.{field.name} was not announced.").cast(field.dataType)
                 for field in rows.schema
-                if field.name not in columns
+                if columns is not None and field.name not in columns
             }
             return materialize(rows.drop(*skipped)).withColumns(skipped).select(rows.columns)
 
@@ -110,7 +110,8 @@ class Warehouse(Lake):
         self.root = root.rstrip("/")
         self.bronze = Bronze(spark, f"{self.root}/bronze")
         self.tables = {
-            name: Table(spark, f"{self.root}/{model.layer}/{name}", model.key) for name, model in MODELS.items()
+            model.name: Table(spark, f"{self.root}/{model.layer}/{model.name}", model.key)
+            for model in (*MODELS.values(), TALLIES)
         }
 
     @classmethod
@@ -123,6 +124,23 @@ class Warehouse(Lake):
         """The warehouse in `root`, or a scratch one for a caller that does not want to keep it."""
         return cls(spark, root) if root else cls.scratch(spark)
 
+    def basis(self, model: Model) -> list | None:
+        """The versions of silver that `model` would reflect if it were computed now. Silver itself has no basis."""
+        if model.layer == SILVER:
+            return None
+        inputs = ((MODELS[name].layer, self.tables[name]) for name in model.inputs)
+        return [table.versions()[-1] if layer == SILVER else table.manifest().basis for layer, table in inputs]
+
+    def is_current(self, model: Model) -> bool:
+        """Whether `model` is published, and none of the models that it reads has changed since."""
+        table = self.tables[model.name]
+        return table.exists() and table.manifest().basis == self.basis(model)
+
+    def publish(self, model: Model, rows: DataFrame, tag: str) -> None:
+        """Make `rows`, computed from the current inputs, the whole of `model`, even if `tag` was used before."""
+        table = self.tables[model.name]
+        table.replace(rows, None if table.has(tag) else tag, self.basis(model), bucketed=True)
+
     def result(self, name: str, *key: str) -> Table:
         return Table(self.spark, f"{self.root}/results/{name}", *key)
 

@@ -1,11 +1,11 @@
 """The eight models: what each reads, how it is computed and what identifies its rows."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from forgelake.models import marts, staging
+from forgelake.models import marts, staging, tallies
 
 SILVER = "silver"
 GOLD = "gold"
@@ -74,14 +74,6 @@ TIERS = (
             inputs=("stg_repositories",),
             compute=marts.dim_repositories,
         ),
-        Model(
-            "dim_authors",
-            GOLD,
-            key="author_name",
-            identifier="author_id",
-            inputs=("stg_commits", "stg_pull_requests"),
-            compute=marts.dim_authors,
-        ),
         Model(
             "fct_commits",
             GOLD,
@@ -100,6 +92,14 @@ TIERS = (
         ),
     ),
     (
+        Model(
+            "dim_authors",
+            GOLD,
+            key="author_name",
+            identifier="author_id",
+            inputs=("stg_commits", "stg_pull_requests"),
+            compute=marts.dim_authors,
+        ),
         Model(
             "mart_repository_overview",
             GOLD,
@@ -114,6 +114,17 @@ TIERS = (
 
 MODELS = {model.name: model for tier in TIERS for model in tier}
 
+# Not for readers: the counts from which the last tier is refreshed. It has a row per author of each `key`.
+TALLIES = Model(
+    "tallies", "state", "repo_name", "repo_name", inputs=("stg_commits", "stg_pull_requests"), compute=tallies.tally
+)
+
+
+def tiers_for(names: Collection[str]) -> list[list[Model]]:
+    """The named models in the order in which to write them, with the tallies if any of them needs those."""
+    silver, middle, last = ([model for model in tier if model.name in names] for tier in TIERS)
+    return [silver, [*middle, TALLIES] if last else middle, last]
+
 
 def with_upstream(names: Iterable[str]) -> set[str]:
     """The named models and all models that they read, directly or not."""

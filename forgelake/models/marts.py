@@ -94,22 +94,30 @@ def repo_commit_rollup(commits: DataFrame, repositories: DataFrame, within: Sequ
     return grouped.agg(measures[0], F.count_distinct("author_name").alias("distinct_committers"), *measures[1:])
 
 
-def repo_pr_rollup(pull_requests: DataFrame, repositories: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The mean is over whole hours and includes pull requests that were closed unmerged."""
+def pull_request_amounts() -> dict[str, Column]:
+    """What a pull request adds to the sums of its repository."""
     hours = resolution_hours()
-    amounts = {
+    return {
         "total_prs": F.lit(1),
         "merged_prs_count": F.col("is_merged").cast("int"),
         "open_prs_count": F.col("state").eqNullSafe("open").cast("int"),
         "resolved_prs": hours.isNotNull().cast("int"),
         "hours": hours,
     }
-    sums = [F.sum(name).alias(name) for name in amounts]
-    totals = _by_repo_id(pull_requests.withColumns(amounts), repositories, within, sums).agg(*sums)
+
+
+def with_mean_hours(totals: DataFrame) -> DataFrame:
+    """The mean is over whole hours and includes pull requests that were closed unmerged."""
     mean = rounded_ratio(F.col("hours"), F.col("resolved_prs"), 2)
     return totals.withColumn("avg_pr_resolution_hours", mean).drop("hours")
 
 
+def repo_pr_rollup(pull_requests: DataFrame, repositories: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    amounts = pull_request_amounts()
+    sums = [F.sum(name).alias(name) for name in amounts]
+    return with_mean_hours(_by_repo_id(pull_requests.withColumns(amounts), repositories, within, sums).agg(*sums))
+
+
 def dim_repositories(repositories: DataFrame) -> DataFrame:
     """The current state of each repository. A renamed one appears under each name, with the same id."""
     return repositories.drop("repository_name")
@@ -118,6 +126,11 @@ def dim_repositories(repositories: DataFrame) -> DataFrame:
 def dim_authors(commits: DataFrame, pull_requests: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row per contributor. A commit's name and a pull request's login match only if spelled alike."""
     authors = full_outer_merge(commit_author_rollup(commits), pr_author_rollup(pull_requests), "author_name")
+    return author_rows(authors, as_of)
+
+
+def author_rows(authors: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The contributor dimension from each author's measures."""
     return zero_fill(authors, "total_commits", "total_prs").select(
         surrogate_key("author_name").alias("author_id"),
         "author_name",
@@ -170,6 +183,14 @@ def mart_repository_overview(
 
     `commits` and `pull_requests` are the fact tables, or the staged rows where no facts are stored.
     """
+    rollups = [repo_commit_rollup(commits, repositories, within), repo_pr_rollup(pull_requests, repositories, within)]
+    return overview_rows(repositories, rollups, as_of, within)
+
+
+def overview_rows(
+    repositories: DataFrame, rollups: Sequence[DataFrame], as_of: datetime | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """The overview from the measures of each repository id."""
     measures = (
         "total_commits",
         "distinct_committers",
@@ -178,7 +199,6 @@ def mart_repository_overview(
         "open_prs_count",
         "avg_pr_resolution_hours",
     )
-    rollups = [repo_commit_rollup(commits, repositories, within), repo_pr_rollup(pull_requests, repositories, within)]
     return zero_fill(rollup_join(repositories, rollups, [*within, "repo_id"]), *measures).select(
         *within,
         "repo_id",

@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from forgelake.lake import Warehouse
-from forgelake.models.catalog import MODELS, TIERS, Model
+from forgelake.models.catalog import MODELS, Model, tiers_for
 from forgelake.models.records import BronzeTables
-from forgelake.plans.journal import Journal
+from forgelake.plans.serve import keeping_served
 from forgelake.session import concurrently
 from forgelake.sources.folders import checked_name
 
@@ -40,8 +40,9 @@ def build(
 ) -> BuildReport:
     """Replace each of `models` whole; any other model that they read is used as it was last published.
 
-    A failure stops only the models that depend on it. Giving the `run_id` of a stopped build resumes it.
-    `bronze` stands in for the warehouse's own bronze tables.
+    A failure stops only the models that depend on it. Giving the `run_id` of a stopped build resumes it: a model
+    that this run has written is kept, unless its inputs have changed since. `bronze` stands in for the warehouse's
+    own bronze tables.
     """
     if unknown := set(models) - MODELS.keys():
         raise ValueError(f"Unknown models: {sorted(unknown)}.")
@@ -54,16 +55,16 @@ def build(
             report.skipped.append(model.name)
             return
         try:
-            inputs = [given[name] if name in given else warehouse.read(name) for name in model.inputs]
-            warehouse.tables[model.name].replace(model.compute(*inputs), run_id)
+            if not (warehouse.tables[model.name].has(run_id) and warehouse.is_current(model)):
+                inputs = [given[name] if name in given else warehouse.read(name) for name in model.inputs]
+                warehouse.publish(model, model.compute(*inputs), run_id)
         except Exception as error:
             log.exception("Building %s failed.", model.name)
             report.failed[model.name] = error
         else:
-            report.built.append(model.name)
+            report.built += MODELS.keys() & {model.name}
 
-    for tier in TIERS:
-        concurrently(warehouse.spark, publish, [model for model in tier if model.name in models])
-    if set(report.built) == MODELS.keys():
-        Journal(warehouse).finish()
+    with keeping_served(warehouse):
+        for tier in tiers_for(models):
+            concurrently(warehouse.spark, publish, tier)
     return report

@@ -1,25 +1,30 @@
 """Merging one batch of bronze rows into the published models, without reading older bronze.
 
-Silver takes the batch's rows that beat the stored ones. Each gold model then looks up what the batch changed
-in its inputs, recomputes the rows that depend on that with its ordinary definition, and merges only those.
-What a batch changed is read back from the tables, so a refresh can resume between any two of them.
+Silver takes the batch's rows that beat the stored ones. The rows that came and went are computed once, and each
+later table applies them to those of its buckets that they concern; no other bucket is read or written.
+
+Every table records the versions of the inputs that it reflects. One that is behind for any other reason than this
+batch, such as a stopped job, is computed anew from silver. So no order of stops, builds and refreshes loses a change.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.lake import Warehouse
-from forgelake.models import marts, staging
-from forgelake.models.catalog import MODELS, SILVER, TIERS, Model, with_upstream
+from forgelake.models import marts, staging, tallies
+from forgelake.models.catalog import MODELS, SILVER, TALLIES, Model, tiers_for, with_upstream
 from forgelake.models.records import BronzeTables
-from forgelake.operators.joins import compare
-from forgelake.operators.rows import latest_per_key, union_all
-from forgelake.plans.journal import Journal
+from forgelake.operators.joins import lookup, sized_lookup
+from forgelake.operators.rollups import Measures, apply_changes, roll_up
+from forgelake.operators.rows import union_all
+from forgelake.plans.serve import keeping_served
 from forgelake.scratch import materialize, scratch_scope
 from forgelake.session import concurrently
+from forgelake.sources.folders import checked_name
+
+_REPOSITORIES = "stg_repositories"
 
 
 def refresh(
@@ -27,102 +32,133 @@ def refresh(
 ) -> None:
     """Bring `models`, and the models that they read, to what a full build including `batch` would give.
 
-    `batch` has the new rows of every bronze table that these models need. Batches may come in any order and
-    more than once. All must name the same models, and one that was stopped must be run again before the next.
+    `batch` has the new rows of the bronze tables that have any. Batches may come in any order and more than once.
+    One that was stopped must be run again at some time, but need not be the next.
     """
-    journal = Journal(warehouse)
-    if journal.is_finished(batch_id):
-        return
-    journal.begin(batch_id)
-    wanted = with_upstream(models)
-    job = _Refresh(warehouse, batch, batch_id)
-    with scratch_scope(warehouse.spark):
-        for tier in TIERS:
-            concurrently(warehouse.spark, job.apply, [model for model in tier if model.name in wanted])
-    journal.finish()
-
-
-@dataclass(frozen=True)
-class _Changes:
-    """New rows for a table, and the keys that they answer for if some of those may be gone."""
-
-    rows: DataFrame
-    scope: DataFrame | None = None
+    tiers = tiers_for(with_upstream(models))
+    current = {model.name for tier in tiers for model in tier if warehouse.is_current(model)}
+    job = _Refresh(warehouse, batch, checked_name(batch_id), current)
+    with keeping_served(warehouse), scratch_scope(warehouse.spark):
+        for tier in tiers:
+            concurrently(warehouse.spark, job.apply, tier)
 
 
-@dataclass(frozen=True)
 class _Refresh:
-    warehouse: Warehouse
-    batch: BronzeTables
-    batch_id: str
+    def __init__(self, warehouse: Warehouse, batch: BronzeTables, batch_id: str, in_step: set[str]):
+        self.warehouse = warehouse
+        self.tables = warehouse.tables
+        self.batch = batch
+        self.batch_id = batch_id
+        # The tables that lack, or have gained, nothing but the changes below.
+        self.in_step = in_step
+        # Per silver table, the rows that came, with `sign` 1, and those that they displaced, with -1.
+        self.changes: dict[str, DataFrame] = {}
 
     def apply(self, model: Model) -> None:
-        table = self.warehouse.tables[model.name]
-        if table.has(self.batch_id):
+        if not self.in_step.issuperset({model.name, *MODELS.keys() & model.inputs}):
+            self.in_step.discard(model.name)
+            inputs = [self.batch[name] if name in self.batch else self.warehouse.read(name) for name in model.inputs]
+            self.warehouse.publish(model, model.compute(*inputs), self.batch_id)
+        elif model.layer == SILVER:
+            self._stage(model)
+        elif not self.warehouse.is_current(model):
+            update = {
+                "dim_repositories": self._repositories,
+                "fct_commits": self._facts,
+                "fct_pull_requests": self._facts,
+                TALLIES.name: self._tallies,
+                "dim_authors": self._authors,
+                "mart_repository_overview": self._overview,
+            }
+            update[model.name](model, self.warehouse.basis(model))
+
+    def _changed(self, name: str) -> DataFrame:
+        return MODELS[name].show(self._stored_changes(name))
+
+    def _stored_changes(self, name: str) -> DataFrame:
+        return self.changes[name] if name in self.changes else self.tables[name].read(()).withColumn("sign", F.lit(1))
+
+    def _arrived(self, name: str) -> DataFrame:
+        return self._changed(name).where(F.col("sign") > 0).drop("sign")
+
+    def _near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The buckets of a table that hold the keys of `rows`."""
+        return self.tables[name].read(self.tables[name].buckets_of(rows))
+
+    def _stage(self, model: Model) -> None:
+        """Store the batch's newest row per key, where it is newer than the stored one."""
+        table, rows = self.tables[model.name], self.batch.get(*model.inputs)
+        if rows is None or table.has(self.batch_id) or rows.isEmpty():
             return
-        if not table.exists():
-            inputs = [self.warehouse.read(name) if name in MODELS else self.batch[name] for name in model.inputs]
-            table.replace(model.compute(*inputs), self.batch_id)
+        offered = materialize(model.compute(rows))
+        buckets = table.buckets_of(offered)
+        stored = table.read(buckets)
+        rivals = stored.join(offered, model.key, "left_semi")
+        both = offered.withColumn("sign", F.lit(1)).unionByName(rivals.withColumn("sign", F.lit(-1)))
+        by_recency = Window.partitionBy(model.key).orderBy(*map(F.desc_nulls_last, staging.RECENCY), "sign")
+        changes = materialize(both.withColumn("won", F.first("sign").over(by_recency) > 0).where("won").drop("won"))
+        if changes.isEmpty():
             return
-        find_changes = {
-            "dim_repositories": self._repositories,
-            "dim_authors": self._authors,
-            "fct_commits": self._facts,
-            "fct_pull_requests": self._facts,
-            "mart_repository_overview": self._overview,
-        }
-        changes = self._winners(model) if model.layer == SILVER else find_changes[model.name](model)
-        table.merge(changes.rows, self.batch_id, changes.scope)
-
-    def _written(self, name: str) -> DataFrame:
-        return MODELS[name].show(self.warehouse.tables[name].written_by(self.batch_id))
-
-    def _displaced(self, name: str) -> DataFrame:
-        return MODELS[name].show(self.warehouse.tables[name].displaced_by(self.batch_id))
-
-    def _touched(self, name: str) -> DataFrame:
-        """The rows of a model that the batch changed, in both their old and their new form."""
-        return self._written(name).unionByName(self._displaced(name))
-
-    def _matching(self, name: str, keys: DataFrame) -> DataFrame:
-        return MODELS[name].show(self.warehouse.tables[name].read(matching=keys))
-
-    def _winners(self, model: Model) -> _Changes:
-        """The batch's newest row per key, where it is newer than the stored one."""
-        offered = materialize(model.compute(*(self.batch[name] for name in model.inputs)))
-        stored = self.warehouse.tables[model.name].read(matching=offered.select(model.key))
-        rivals = stored.select(*dict.fromkeys((model.key, *staging.RECENCY)), F.lit(True).alias("_is_stored"))
-        winners = latest_per_key(union_all([offered, rivals]), [model.key], [*staging.RECENCY, "_is_stored"])
-        return _Changes(winners.where(F.col("_is_stored").isNull()).drop("_is_stored"))
-
-    def _repositories(self, model: Model) -> _Changes:
-        names = self.warehouse.tables["stg_repositories"].written_by(self.batch_id).select("repo_name")
-        return _Changes(model.compute(self._written("stg_repositories")), names)
-
-    def _facts(self, model: Model) -> _Changes:
-        """The batch's own facts, and stored ones whose repository came, went or got another id."""
-        staged, repositories = model.inputs
-        ids = (rows(repositories).select("repo_name", "repo_id") for rows in (self._displaced, self._written))
-        moved = materialize(compare(*ids, "repo_name").where(F.col("action") != "unchanged").select("repo_name"))
-        facts = self._written(staged)
-        if not moved.isEmpty():
-            facts = facts.unionByName(self._matching(staged, moved).join(facts, model.key, "left_anti"))
-        return _Changes(model.compute(facts, self.warehouse.read(repositories)))
-
-    def _authors(self, model: Model) -> _Changes:
-        """The authors who gained or lost a record."""
-        gained_or_lost = (
-            marts.authored_commits(self._touched("stg_commits")),
-            marts.authored_pull_requests(self._touched("stg_pull_requests")),
-        )
-        names = materialize(union_all(rows.select("author_name") for rows in gained_or_lost).distinct())
-        commits = self._matching("stg_commits", names)
-        pull_requests = self._matching("stg_pull_requests", names.toDF("author_username"))
-        return _Changes(model.compute(commits, pull_requests), names)
-
-    def _overview(self, model: Model) -> _Changes:
+        winners = changes.where(F.col("sign") > 0).drop("sign")
+        table.rewrite(buckets, winners.unionByName(stored.join(winners, model.key, "left_anti")), self.batch_id)
+        self.changes[model.name] = changes
+
+    def _repositories(self, model: Model, basis: list) -> None:
+        rows = model.compute(self._arrived(_REPOSITORIES))
+        self.tables[model.name].merge(rows, scope=self.changes[_REPOSITORIES], basis=basis)
+
+    def _facts(self, model: Model, basis: list) -> None:
+        """The batch's own facts, and stored ones whose repository came, went or got another id.
+
+        Facts are bucketed by their own key, so that no repository makes a bucket hot. Finding the latter takes a scan.
+        """
+        staged = model.inputs[0]
+        facts = self._arrived(staged)
+        if _REPOSITORIES in self.changes:
+            ids = self._changed(_REPOSITORIES).groupBy("repo_name", "repo_id").agg(F.sum("sign").alias("net"))
+            moved = materialize(ids.where(F.col("net") != 0).select("repo_name").distinct())
+            if not moved.isEmpty():
+                adopted = sized_lookup(self.warehouse.read(staged), moved, "repo_name", F.col(model.key), "left_semi")
+                facts = materialize(facts.unionByName(adopted.join(facts, model.key, "left_anti")))
+        repositories = MODELS[_REPOSITORIES].show(self._near(_REPOSITORIES, facts))
+        self.tables[model.name].merge(model.compute(facts, repositories), basis=basis)
+
+    def _changed_amounts(self) -> DataFrame:
+        return tallies.amounts(*map(self._changed, TALLIES.inputs))
+
+    def _roll_forward(
+        self, model: Model, changes: DataFrame, keys: Sequence[str], measures: Measures, source: Callable[[], DataFrame]
+    ) -> tuple[set[int], DataFrame]:
+        """The touched buckets of a rollup and their new rows. `source` is read only for keys that lost an extreme."""
+        buckets = self.tables[model.name].buckets_of(changes)
+        stored = self.tables[model.name].read(buckets)
+        rows = materialize(tallies.active(apply_changes(stored, changes, keys, measures)))
+        stale, sound = rows.where("is_stale").select(*keys), rows.where("NOT is_stale").drop("is_stale")
+        if not stale.isEmpty():
+            sound = sound.unionByName(roll_up(lookup(source(), stale, *keys, how="left_semi"), keys, measures))
+        return buckets, sound
+
+    def _tallies(self, model: Model, basis: list) -> None:
+        def silver() -> DataFrame:
+            return tallies.amounts(*self.warehouse.read_all(*model.inputs))
+
+        buckets, rows = self._roll_forward(model, self._changed_amounts(), tallies.KEY, tallies.MEASURES, silver)
+        self.tables[model.name].rewrite(buckets, rows, basis=basis)
+
+    def _authors(self, model: Model, basis: list) -> None:
+        def all_tallies() -> DataFrame:
+            return tallies.credited(self.tables[TALLIES.name].read())
+
+        changes = tallies.credited(self._changed_amounts())
+        buckets, rows = self._roll_forward(model, changes, [model.key], tallies.AUTHOR_MEASURES, all_tallies)
+        self.tables[model.name].rewrite(buckets, marts.author_rows(rows), basis=basis)
+
+    def _overview(self, model: Model, basis: list) -> None:
         """All names of the repository ids that gained or lost a name or a fact."""
-        ids = materialize(union_all(self._touched(name).select("repo_id") for name in model.inputs).distinct())
-        repositories, *facts = (self._matching(name, ids) for name in model.inputs)
-        names = union_all(rows.select("repo_name") for rows in (repositories, self._displaced("dim_repositories")))
-        return _Changes(model.compute(repositories, *facts), names.distinct())
+        names = union_all(changes.select("repo_name") for changes in self.changes.values())
+        named = self._near("dim_repositories", names).join(names.distinct(), "repo_name", "left_semi")
+        ids = union_all(rows.select("repo_id") for rows in (named, self._changed(_REPOSITORIES)))
+        repositories = materialize(self.warehouse.read("dim_repositories").join(ids, "repo_id", "left_semi"))
+        rows = tallies.overview(repositories, self._near(TALLIES.name, repositories))
+        scope = union_all(rows.select("repo_name") for rows in (repositories, self._stored_changes(_REPOSITORIES)))
+        self.tables[model.name].merge(rows, scope=scope, basis=basis)

@@ -1,46 +1,87 @@
 """Registering a warehouse in Spark's catalog, where SQL users and dashboards find it by name.
 
-Nothing is copied. The catalog only points into the warehouse, so dropping a database there loses no data.
+Nothing is copied. The catalog only points into the warehouse, so dropping a database there loses no data. The
+warehouse notes each served name as an empty folder `served/DATABASE/NAME`, and every build and refresh keeps the
+noted names current.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from forgelake.entities import BRONZE_TABLES
 from forgelake.lake import Warehouse
 from forgelake.models.catalog import MODELS, SILVER
+from forgelake.session import concurrently
 from forgelake.sources import folders
 from forgelake.sources.bronze import BRONZE_SCHEMA
 
 
+def serve_bronze(warehouse: Warehouse, database: str) -> None:
+    """Create the database and its three bronze tables where they are absent, and let them see new batches."""
+    warehouse.bronze.ensure_tables()
+    _serve(warehouse, database, BRONZE_TABLES)
+
+
+def serve_models(warehouse: Warehouse, database: str, models: Collection[str] = tuple(MODELS)) -> None:
+    """Give each model a view that shows its latest complete version, from now on."""
+    _serve(warehouse, database, models)
+
+
+def update_served(warehouse: Warehouse) -> None:
+    """Point all served names at the current versions."""
+    served = f"{warehouse.root}/served"
+    for database in folders.children(warehouse.spark, served):
+        _serve(warehouse, database, folders.children(warehouse.spark, f"{served}/{database}"))
+
+
+@contextmanager
+def keeping_served(warehouse: Warehouse) -> Iterator[None]:
+    """Update the names after a job, even a failed one, and before it, in case the last was killed.
+
+    A name is thus never more than one version behind, and retention spares that version.
+    """
+    update_served(warehouse)
+    try:
+        yield
+    finally:
+        update_served(warehouse)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _ensure_database(warehouse: Warehouse, database: str) -> None:
-    location = folders.qualified(warehouse.spark, f"{warehouse.root}/catalog/{folders.checked_name(database)}")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{location}}", location=location)
+def _serve(warehouse: Warehouse, database: str, names: Collection[str]) -> None:
+    spark = warehouse.spark
+    location = folders.qualified(spark, f"{warehouse.root}/catalog/{folders.checked_name(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{location}}", location=location)
+    concurrently(spark, partial(_point, warehouse, database), names)
 
 
-def serve_bronze(warehouse: Warehouse, database: str) -> None:
-    """Create the database and its three bronze tables where they are absent, and let them see new batches."""
-    catalog = warehouse.spark.catalog
-    warehouse.bronze.ensure_tables()
-    _ensure_database(warehouse, database)
-    for table in BRONZE_TABLES:
-        name = f"{_quoted(database)}.{table}"
-        if not catalog.tableExists(name):
-            path = folders.qualified(warehouse.spark, warehouse.bronze.path(table))
-            catalog.createTable(name, path, "parquet", BRONZE_SCHEMA, recursiveFileLookup="true")
-        catalog.refreshTable(name)
+def _point(warehouse: Warehouse, database: str, name: str) -> None:
+    spark, relation = warehouse.spark, f"{_quoted(database)}.{name}"
+    is_new = not spark.catalog.tableExists(relation)
+    if name in BRONZE_TABLES:
+        if is_new:
+            path = folders.qualified(spark, warehouse.bronze.path(name))
+            spark.catalog.createTable(relation, path, "parquet", BRONZE_SCHEMA, recursiveFileLookup="true")
+        spark.catalog.refreshTable(relation)
+    else:
+        query = _view_query(warehouse, name)
+        # Replacing a view would drop it first, and a reader could find it missing.
+        if is_new or query not in spark.sql(f"SHOW CREATE TABLE {relation}").first()[0]:
+            spark.sql(f"{'CREATE' if is_new else 'ALTER'} VIEW {relation} AS {query}")
+    folders.create(spark, f"{warehouse.root}/served/{database}/{name}")
 
 
-def serve_models(warehouse: Warehouse, database: str, models: Collection[str] = tuple(MODELS)) -> None:
-    """Point a view per model at its current version, which readers keep seeing until this is called again."""
-    _ensure_database(warehouse, database)
-    for name in models:
-        model, table = MODELS[name], warehouse.tables[name]
-        rows = f"parquet.{_quoted(folders.qualified(warehouse.spark, table.fold()))}"
-        if model.layer == SILVER:
-            rows = f"(SELECT *, ingested_at AS staged_at FROM {rows} WHERE {model.identifier} IS NOT NULL)"
-        columns = ", ".join(warehouse.read(name).columns)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT {columns} FROM {rows}")
+def _view_query(warehouse: Warehouse, name: str) -> str:
+    model, table = MODELS[name], warehouse.tables[name]
+    schema, live = model.show(table.read(())).schema, table.manifest().folders
+    if not live:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    rows = "parquet." + _quoted(f"{folders.qualified(warehouse.spark, table.path)}/{{{','.join(live)}}}")
+    if model.layer == SILVER:
+        rows = f"(SELECT *, ingested_at AS staged_at FROM {rows} WHERE {model.identifier} IS NOT NULL)"
+    return f"SELECT {', '.join(schema.names)} FROM {rows}"

@@ -1,42 +1,40 @@
-"""Keyed Parquet tables that are replaced or merged into without readers ever seeing half a write."""
+"""Parquet tables that are replaced, whole or by partition, without readers ever seeing half a write."""
 
+import json
+from collections.abc import Collection
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from forgelake.operators.joins import lookup
-from forgelake.operators.rows import latest_per_key
+from forgelake.session import shuffle_partitions
 from forgelake.sources import folders
 
-_FULL = "full"
-_CHANGES = "changes"
-_CHANGE_FIELDS = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
+_BUCKET = "_bucket"
+_FEWEST_BUCKETS = 16
+_MANIFEST = "_manifest.json"
 
-# Every few merges the change sets are measured, and folded into a new full version once they reach a share of
-# the old one or are very many. A table is thus rewritten in proportion to how much of it has changed.
-_MEASURE_EVERY = 8
-_FOLD_AT_SHARE = 0.2
-_FOLD_AT_COUNT = 256
 
+class Manifest(NamedTuple):
+    """A version's `folders`, each `VERSION/_bucket=N`, and its `basis`: what its writer says it was made from."""
 
-class Version(NamedTuple):
-    number: int
-    kind: str
-    tag: str
+    schema: dict
+    buckets: int
+    folders: list[str]
+    basis: list | None
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.tag}"
+
+def _bucket_in(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class Table:
-    """A folder of numbered Parquet folders. Each is the full table, or the rows that one merge changed.
+    """A folder of numbered versions, partitioned by a hash of the key. Each holds only the buckets that it rewrote.
 
-    Nothing is overwritten or removed: a failed write leaves the last version in place, and a running query
-    keeps the version that it started with. A write carries a tag, such as a batch id, and is skipped if that
+    A read is a plain scan. Nothing is overwritten: a failed write leaves the last version in place, and a running
+    query keeps the version that it started with. A write carries a tag, such as a batch id, and is skipped if that
     tag was written before, which makes jobs safe to restart. A table has one writer at a time.
     """
 
@@ -44,132 +42,86 @@ class Table:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._schemas: dict[Version, StructType] = {}
+        self._published: dict[str, Manifest] = {}
 
-    def versions(self) -> list[Version]:
-        names = (name.split("-", 2) for name in folders.children(self.spark, self.path))
-        return [Version(int(number), kind, tag) for number, kind, tag in names]
+    def versions(self) -> list[str]:
+        return folders.children(self.spark, self.path)
 
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def has(self, tag: str) -> bool:
-        return any(version.tag == tag for version in self.versions())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that agree with a row of `matching` in all of its columns."""
-        return self._rows(self._live(self.versions()), matching)
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, _FULL, tag)
-
-    def merge(self, rows: DataFrame, tag: str | None = None, scope: DataFrame | None = None) -> None:
-        """Insert or update `rows` by key, and delete the keys in `scope` that have no row among them.
+    def has(self, tag: str | None) -> bool:
+        return any(version.partition("-")[2] == tag for version in self.versions())
 
-        Only these changes are written. `scope`, if given, holds the keys of `rows` too.
-        """
+    def manifest(self, age: int = 0) -> Manifest:
+        """That of the current version, or of the one `age` before it."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"No table has been published at {self.path}.")
+        if (version := versions[-1 - age]) in self._published:
+            return self._published[version]
+        return Manifest(**json.loads(folders.read_text(self.spark, f"{self.path}/{version}/{_MANIFEST}")))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets in which the keys of `rows` belong."""
+        return {bucket for (bucket,) in rows.select(self._bucket(self.manifest().buckets)).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets without even listing the others."""
+        manifest = self.manifest()
+        paths = (f"{self.path}/{name}" for name in manifest.folders if buckets is None or _bucket_in(name) in buckets)
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
+    def replace(self, rows: DataFrame, tag: str | None = None, basis: list | None = None, bucketed: bool = False):
+        """Make `rows` the whole table. One that will be merged into is `bucketed`, as finely as a shuffle."""
+        count = max(shuffle_partitions(self.spark), _FEWEST_BUCKETS) if bucketed else 1
+        self._publish(rows.repartition(count, *self.key) if bucketed else rows, count, [], tag, basis)
+
+    def rewrite(self, buckets: Collection[int], rows: DataFrame, tag: str | None = None, basis: list | None = None):
+        """Make `rows`, whose keys all belong in `buckets`, the whole content of those."""
+        manifest = self.manifest()
+        kept = [folder for folder in manifest.folders if _bucket_in(folder) not in buckets]
+        self._publish(rows.repartition(self._bucket(manifest.buckets)), manifest.buckets, kept, tag, basis)
+
+    def merge(self, rows: DataFrame, tag: str | None = None, scope: DataFrame | None = None, basis: list | None = None):
+        """Insert or update `rows` by key, and delete the other keys in `scope`, which holds those of `rows` too."""
         if not self.exists():
-            self.replace(rows, tag)
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if scope is not None:
-            changes = scope.join(changes, self.key, "left").fillna({"_deleted": True})
-        self._write(changes, _CHANGES, tag)
-        if self._is_worth_folding():
-            self.fold()
-
-    def fold(self) -> str:
-        """Rewrite the table as one full version if it has change sets, and return that plain Parquet folder."""
-        if len(self.live_folders()) > 1:
-            self.replace(self.read())
-        return self.live_folders()[0]
-
-    def written_by(self, tag: str) -> DataFrame:
-        """The rows that the write `tag` inserted or updated."""
-        base, *changes = self._live(self._through(tag))
-        if not changes:
-            return self._rows([base])
-        return self._changes(base, changes[-1:]).where(~F.col("_deleted")).drop("_deleted", "_version")
-
-    def displaced_by(self, tag: str) -> DataFrame:
-        """The rows that the write `tag` updated or deleted, as they were before."""
-        *earlier, version = self._through(tag)
-        if not earlier:
-            return self._rows([version]).limit(0)
-        live = self._live(earlier)
-        if version.kind == _FULL:
-            return self._rows(live)
-        return self._rows(live, self._changes(live[0], [version]).select(self.key))
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now."""
-        return [self._location(version) for version in self._live(self.versions())]
+            return self.replace(rows, tag, basis, bucketed=True)
+        keys = (rows if scope is None else scope).select(self.key)
+        buckets = self.buckets_of(keys)
+        self.rewrite(buckets, rows.unionByName(self.read(buckets).join(keys, self.key, "left_anti")), tag, basis)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that retention may remove: those before the last full version but one.
-
-        That version is kept for queries that are still running, and for a stopped batch that is yet to resume.
-        """
-        versions = self.versions()
-        full = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        return [self._location(version) for version in versions[: full[-2]]] if len(full) > 1 else []
-
-    def _location(self, version: Version) -> str:
-        return f"{self.path}/{version.folder}"
-
-    def _through(self, tag: str) -> list[Version]:
-        versions = self.versions()
-        return versions[: [version.tag for version in versions].index(tag) + 1]
-
-    def _live(self, versions: list[Version]) -> list[Version]:
-        """The last full version and the change sets after it."""
-        full = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        if not full:
-            raise FileNotFoundError(f"No table has been published at {self.path}.")
-        return versions[full[-1] :]
-
-    def _schema(self, base: Version) -> StructType:
-        if base not in self._schemas:
-            self._schemas[base] = self.spark.read.parquet(self._location(base)).schema
-        return self._schemas[base]
-
-    def _changes(self, base: Version, versions: list[Version]) -> DataFrame:
-        schema = StructType([*self._schema(base), *_CHANGE_FIELDS])
-        return self.spark.read.schema(schema).parquet(*map(self._location, versions))
-
-    def _rows(self, live: list[Version], matching: DataFrame | None = None) -> DataFrame:
-        """The full version is narrowed to `matching` first, so that only those rows meet the change sets."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else lookup(rows, matching, *matching.columns, how="left_semi")
-
-        base, *later = live
-        schema = self._schema(base)
-        rows = wanted(self.spark.read.schema(schema).parquet(self._location(base)))
-        if not later:
-            return rows.select(schema.names)
-        changes = self._changes(base, later)
-        final = latest_per_key(changes, self.key, ["_version"]) if len(later) > 1 else changes
-        untouched = rows.join(changes, self.key, "left_anti")
-        return untouched.select(schema.names).union(wanted(final.where(~F.col("_deleted"))).select(schema.names))
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
-        versions = self.versions()
-        if any(version.tag == tag for version in versions):
+        """What retention may remove: all that neither the current version needs nor, for running queries, the last."""
+        versions, obsolete = self.versions(), []
+        needed = {folder for age in range(len(versions[-2:])) for folder in self.manifest(age).folders}
+        for version in versions[:-2]:
+            own = {f"{version}/{name}" for name in folders.children(self.spark, f"{self.path}/{version}")}
+            obsolete += sorted(own - needed) if own & needed else [version]
+        return [f"{self.path}/{folder}" for folder in obsolete]
+
+    def remove_own_obsolete(self) -> None:
+        """Remove those obsolete folders that this very object wrote."""
+        for folder in self.obsolete_folders():
+            if folder.removeprefix(f"{self.path}/").partition("/")[0] in self._published:
+                folders.remove(self.spark, folder)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(count))
+
+    def _publish(self, rows: DataFrame, count: int, kept: list[str], tag: str | None, basis: list | None) -> None:
+        if self.has(tag):
             return
-        number = versions[-1].number + 1 if versions else 1
-        version = Version(number, kind, folders.checked_name(tag or uuid4().hex))
-        if kind == _CHANGES:
-            rows = rows.withColumn("_version", F.lit(number).cast("long"))
-        folders.publish(rows, self.path, version.folder)
-        if kind == _FULL:
-            self._schemas[version] = rows.schema
-
-    def _is_worth_folding(self) -> bool:
-        base, *changes = self.live_folders()
-        if not changes or len(changes) % _MEASURE_EVERY:
-            return False
-        changed_bytes = sum(folders.size_in_bytes(self.spark, folder) for folder in changes)
-        is_large = changed_bytes >= _FOLD_AT_SHARE * folders.size_in_bytes(self.spark, base)
-        return is_large or len(changes) >= _FOLD_AT_COUNT
+        number = max((int(version.partition("-")[0]) for version in self.versions()), default=0) + 1
+        version = f"{number:08d}-{folders.checked_name(tag or uuid4().hex)}"
+        with folders.temporary(self.spark, self.path) as pending:
+            if count == 1:
+                rows.write.parquet(f"{pending}/{_BUCKET}=0")
+            else:
+                ordered = rows.withColumn(_BUCKET, self._bucket(count)).sortWithinPartitions(_BUCKET, *self.key)
+                ordered.write.partitionBy(_BUCKET).mode("append").parquet(pending)
+            written = [f"{version}/{name}" for name in folders.children(self.spark, pending)]
+            manifest = Manifest(rows.schema.jsonValue(), count, kept + written, basis)
+            folders.write_text(self.spark, f"{pending}/{_MANIFEST}", json.dumps(manifest._asdict()))
+            folders.move_into_place(self.spark, pending, self.path, version)
+        self._published[version] = manifest

@@ -36,8 +36,10 @@ def _add_to(table: Table, combine: Callable[[DataFrame], DataFrame]) -> WriteBat
         # A replayed batch has to run even if it is stored already, or the stream's state would miss it.
         totals = materialize(combine(rows))
         if table.exists():
-            totals = combine(totals.unionByName(table.read(matching=totals.select(*table.key))))
-        table.merge(totals, batch_id)
+            buckets = table.buckets_of(totals)
+            table.rewrite(buckets, combine(totals.unionByName(table.read(buckets))), batch_id)
+        else:
+            table.replace(totals, batch_id, bucketed=True)
 
     return write
 

@@ -10,7 +10,7 @@ from forgelake import scratch
 from forgelake.operators.rows import constant_rows
 from forgelake.session import concurrently
 from forgelake.sources.tables import Table
-from tests.support import Stopped, assert_same_rows, bronze_frame, raw, rows_of, stop_when_publishing
+from tests.support import Stopped, assert_same_rows, bronze_frame, physical_plan, raw, rows_of, stop_when_publishing
 
 ROW = raw("a/b", "2024-01-01", "{}")
 
@@ -54,27 +54,32 @@ def test_a_merge_inserts_updates_and_deletes_once(table, scores):
     table.merge(scores(kept=99), "second")
 
     assert content(table.read()) == {"kept": 1, "updated": None, "inserted": 4, "deleted": 5}
-    assert content(table.written_by("second")) == {"updated": None, "inserted": 4}
-    assert content(table.displaced_by("second")) == {"updated": 2, "deleted": 3}
-    assert content(table.displaced_by("first")) == content(table.displaced_by("third")) == {}
 
 
-def test_change_sets_are_folded_when_they_have_grown(table, scores):
-    for number in range(9):
-        table.merge(scores(latest=number, **{f"k{number}": number}), f"batch{number}")
-    assert len(table.live_folders()) == 1
-    assert content(table.read()) == {"latest": 8, **{f"k{number}": number for number in range(9)}}
-    assert content(table.written_by("batch8")) == {"latest": 8, "k8": 8}
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(table, scores):
+    table.merge(scores(**{f"k{number}": number for number in range(200)}))
+    before = set(table.read().inputFiles())
+    table.merge(scores(k7=-1))
+    reopened = Table(table.spark, table.path, "key")
+    assert len(before) == 16 and len(set(reopened.read().inputFiles()) - before) == 1
+    assert content(reopened.read()) == {f"k{number}": number for number in range(200)} | {"k7": -1}
+    assert "Exchange" not in physical_plan(reopened.read())
+    narrowed = reopened.read(reopened.buckets_of(scores(k7=0)))
+    assert len(narrowed.inputFiles()) == 1 and content(narrowed)["k7"] == -1
 
 
-def test_only_versions_before_the_previous_full_one_are_obsolete(table, scores):
-    table.replace(scores(a=1), "oldest")
-    table.merge(scores(a=2), "merged")
-    first_generation = table.live_folders()
-    table.replace(scores(a=3), "previous")
+def test_only_what_the_last_two_versions_do_not_need_is_obsolete(table, scores):
+    table.merge(scores(a=1, b=1), "oldest")
+    table.merge(scores(a=2), "previous")
     assert table.obsolete_folders() == []
-    table.replace(scores(a=4), "current")
-    assert table.obsolete_folders() == first_generation
+    table.merge(scores(a=3), "current")
+    [bucket] = table.buckets_of(scores(a=0))
+    assert table.obsolete_folders() == [f"{table.path}/00000001-oldest/_bucket={bucket}"]
+
+    Table(table.spark, table.path, "key").remove_own_obsolete()
+    assert table.obsolete_folders()
+    table.remove_own_obsolete()
+    assert (table.obsolete_folders(), content(table.read())) == ([], {"a": 3, "b": 1})
 
 
 def test_a_tag_cannot_leave_the_table_folder(table, scores):
