@@ -8,6 +8,7 @@ import posixpath
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,17 +18,20 @@ from pyspark import cloudpickle
 # The functions travel with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Names come from data. What would leave the root, break a Hadoop path or hide a file from Spark's file stream
+# Names come from data. What would leave the root, break a Hadoop path or hide a file from Spark's own readers
 # is stored percent-encoded, and a name that is too long for a file system is continued in a subfolder.
 _UNSAFE = re.compile(r"[%:\x00]|^[._]")
 _CONTINUED = "%+/"
-ESCAPES = {_CONTINUED: "", "%3A": ":", "%00": "\x00", "%2E": ".", "%5F": "_", "%25": "%"}
+_ESCAPES = {_CONTINUED: "", "%3A": ":", "%00": "\x00", "%2E": ".", "%5F": "_", "%25": "%"}
 
 _MAX_NAME_BYTES = 255
 _PIECE_CHARACTERS = 60
 
 _PENDING = ".pending-"
 _BATCH_BYTES = 32 << 20
+_BATCH_FILES = 10_000
+
+LISTING = "file_path string, stored_path string, size_bytes long, modified_ns long"
 
 
 def _escape(name: str) -> str:
@@ -47,7 +51,7 @@ def _encode(path: str) -> str:
 
 
 def _decode(path: str) -> str:
-    return re.sub("|".join(map(re.escape, ESCAPES)), lambda match: ESCAPES[match[0]], path)
+    return re.sub("|".join(map(re.escape, _ESCAPES)), lambda match: _ESCAPES[match[0]], path)
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -57,39 +61,57 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
 
 
-def entries(root: str, folder: str, recursive: bool = False) -> list[tuple[str, bool, int | None]]:
-    """`(stored path from the root, is a file, size)` for everything in a folder but unfinished writes."""
+def entries(root: str, folder: str, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The stored path from the root and the details of everything in a folder but unfinished writes."""
     file_system, base = open_root(root)
     selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
-    found = (info for info in file_system.get_file_info(selector) if not info.base_name.startswith(_PENDING))
-    return [(info.path[len(base) :].lstrip("/"), info.is_file, info.size) for info in found]
+    for info in file_system.get_file_info(selector):
+        if not info.base_name.startswith(_PENDING):
+            yield info.path[len(base) :].lstrip("/"), info
 
 
 def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`(folder, recursive)` to `(file_path, stored_path, size_bytes)`. Other tools store names unencoded."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            files = [
-                {"file_path": _decode(path), "stored_path": path, "size_bytes": size}
-                for path, is_file, size in entries(root, row["folder"], row["recursive"])
-                if is_file
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-
-def read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`stored_path` to `(file_path, body)`, in batches of bounded size."""
+    """`(folder, recursive)` to the rows of `LISTING`. Other tools store names unencoded."""
+    files = (
+        {"file_path": _decode(path), "stored_path": path, "size_bytes": info.size, "modified_ns": info.mtime_ns}
+        for batch in batches
+        for row in batch.to_pylist()
+        for path, info in entries(root, row["folder"], row["recursive"])
+        if info.is_file
+    )
+    while some := list(islice(files, _BATCH_FILES)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _content(file_system: fs.FileSystem, path: str, listed: dict, as_listed: bool) -> bytes | None:
+    try:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            body = stream.read()
+    except FileNotFoundError:
+        if as_listed:
+            return None
+        raise
+    if as_listed:
+        now = file_system.get_file_info(path)
+        return body if (now.size, now.mtime_ns) == (listed["size_bytes"], listed["modified_ns"]) else None
+    return body
+
+
+def read_files(root: str, as_listed: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of `LISTING` to `(file_path, body)`, in batches of bounded size.
+
+    With `as_listed`, a file that has been replaced or removed since it was listed is passed over.
+    """
     file_system, base = open_root(root)
     files, held_bytes = [], 0
-    for batch in batches:
-        for path in batch["stored_path"].to_pylist():
-            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                files.append({"file_path": _decode(path), "body": stream.read()})
-            held_bytes += len(files[-1]["body"])
-            if held_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files)
-                files, held_bytes = [], 0
+    for listed in (row for batch in batches for row in batch.to_pylist()):
+        body = _content(file_system, f"{base}/{listed['stored_path']}", listed, as_listed)
+        if body is not None:
+            files.append({"file_path": listed["file_path"], "body": body})
+            held_bytes += len(body)
+        if held_bytes >= _BATCH_BYTES or len(files) >= _BATCH_FILES:
+            yield pa.RecordBatch.from_pylist(files)
+            files, held_bytes = [], 0
     if files:
         yield pa.RecordBatch.from_pylist(files)
 

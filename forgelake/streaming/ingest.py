@@ -1,4 +1,9 @@
-"""Loading each landing file once, as it arrives, instead of rereading all days with every load."""
+"""Loading each version of each landing file once, as it arrives, instead of rereading all days with every load.
+
+Spark's file source would list the whole folder in one process, remember every name, and still overlook files that
+are empty, replaced or named with a leading `_`. So tasks list the folder, and what is new by path, size and time is
+appended to a table of arrivals. The stream follows that table, and tasks read the files that it names.
+"""
 
 from datetime import datetime, timezone
 
@@ -6,23 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forgelake.functions.paths import is_document
 from forgelake.lake import Warehouse
-from forgelake.plans.ingest import load_files
+from forgelake.plans.ingest import batch_id_of, load_files
+from forgelake.scratch import materialize, scratch_scope
+from forgelake.sources import folders
 from forgelake.sources.landing import LandingFolder
+from forgelake.sources.task_files import LISTING
 from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
 def follow_landing(landing: LandingFolder, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append the records of new files to bronze, stamped per micro-batch, and quarantine malformed files."""
+    """Append the records of new and replaced files to bronze, stamped per micro-batch; quarantine malformed files.
 
-    def load(files: DataFrame, batch_id: str) -> None:
-        load_files(files, warehouse, datetime.now(timezone.utc), batch_id)
+    A version that is replaced before it is read gives way to its successor, as it would in a batch load.
+    """
 
-    warehouse.bronze.ensure_tables()
-    return start(landing.read_stream(pace.max_bytes), warehouse, "landing", load, pace)
+    def catch_up(tick: DataFrame, batch_id: str) -> None:
+        follow_landing(landing, warehouse, pace._replace(interval=None)).awaitTermination()
 
+    def load(arrivals: DataFrame, batch_id: str) -> None:
+        load_files(landing.read(arrivals, as_listed=True), warehouse, datetime.now(timezone.utc), batch_id)
 
-def quarantine_empty_files(landing: LandingFolder, warehouse: Warehouse) -> None:
-    """Add the files of zero bytes, which the stream never sees, to the malformed ones."""
-    empty = landing.list().where(F.col("size_bytes") == 0).select("file_path", F.lit("").alias("body"))
-    load_files(empty, warehouse, datetime.now(timezone.utc))
+    reader, path = warehouse.spark.readStream, f"{warehouse.root}/arrivals"
+    if pace.interval:
+        clock = reader.load(format="rate-micro-batch", rowsPerBatch=1)
+        return start(clock, warehouse, "landing_clock", catch_up, pace)
+    warehouse.bronze.ensure_tables()
+    _record_arrivals(landing, path, pace.max_bytes)
+    options = folders.stream_options() | ({"maxFilesPerTrigger": 1} if pace.max_bytes else {})
+    return start(reader.load(path, "parquet", LISTING, **options), warehouse, "landing", load, pace)
+
+
+def _record_arrivals(landing: LandingFolder, path: str, max_bytes: int | None) -> None:
+    """Append the documents that the table lacks. With `max_bytes`, each of its files names about that much."""
+    spark = landing.spark
+    folders.create(spark, path)
+    known = spark.read.load(path, "parquet", LISTING, recursiveFileLookup=True)
+    new = landing.list().where(is_document(F.col("file_path"))).join(known, known.columns, "left_anti")
+    with scratch_scope(spark):
+        if max_bytes:
+            new = materialize(new)
+            files, size = new.agg(F.count("*"), F.sum("size_bytes")).first()
+            new = new.repartition(min(files, (size or 0) // max_bytes) + 1)
+        else:
+            new = new.hint("rebalance")
+        folders.publish(new, path, batch_id_of(datetime.now(timezone.utc)), unless_empty=True)

@@ -18,7 +18,7 @@ from forgelake.plans.ingest import loaded_records
 from forgelake.scratch import scratch_folder
 from forgelake.sources import archive
 from forgelake.streaming import counters
-from forgelake.streaming.ingest import follow_landing, quarantine_empty_files
+from forgelake.streaming.ingest import follow_landing
 from forgelake.streaming.models import follow_models
 
 DELIVERIES = 3
@@ -46,7 +46,6 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in open_lake(spark, data_dir).read("landing_files").randomSplit([1.0] * DELIVERIES, seed=0):
         landing = archive.restore(files, root)
         follow_landing(landing, warehouse).awaitTermination()
-    quarantine_empty_files(landing, warehouse)
     return (
         loaded_records(warehouse)
         .groupBy("entity", "repo_name", "ingestion_date")

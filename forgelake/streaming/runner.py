@@ -1,6 +1,8 @@
 """Starting a stream whose micro-batches are written exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ _STATE_ON_DISK = {
 # Spark would start a task per file, up to 10,000, only to look up the sizes of a micro-batch's files.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_STARTING = Lock()
+
 
 class Pace(NamedTuple):
     """With an `interval` such as `"5 minutes"` a stream keeps running; without one it ends when it has caught up.
@@ -38,12 +42,19 @@ class Pace(NamedTuple):
 UNTIL_CAUGHT_UP = Pace()
 
 
-def _apply_defaults(spark: SparkSession) -> None:
-    """Fill in the settings that these streams depend on, where the session has none of its own."""
-    sizes = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
-    for setting, value in (_STATE_ON_DISK | sizes).items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that it lacks, just while a starting stream takes its own copy of them."""
+    with _STARTING:
+        sizes = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+        lent = {name: value for name, value in (_STATE_ON_DISK | sizes).items() if spark.conf.get(name, None) is None}
+        try:
+            for name, value in lent.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def start(stream: DataFrame, warehouse: Warehouse, name: str, write: WriteBatch, pace: Pace) -> StreamingQuery:
@@ -55,10 +66,10 @@ def start(stream: DataFrame, warehouse: Warehouse, name: str, write: WriteBatch,
         with scratch_scope(warehouse.spark):
             write(rows, f"{query_id}-{number}")
 
-    _apply_defaults(warehouse.spark)
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
+    with _stream_defaults(warehouse.spark):
+        return writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
 
 
 def follow_bronze(

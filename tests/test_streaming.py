@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from forgelake.plans.ingest import loaded_records, malformed_files
 from forgelake.streaming import counters
-from forgelake.streaming.ingest import follow_landing, quarantine_empty_files
+from forgelake.streaming.ingest import follow_landing
 from forgelake.streaming.models import follow_models
 from forgelake.streaming.runner import Pace
 from tests.support import (
@@ -52,13 +53,43 @@ def test_each_file_is_loaded_once_however_old(landing, landing_path, warehouse):
     os.utime(landing_path / "commits/manual/a_c d.json", (0, utc("2001-01-01").timestamp()))
     crash_and_restart(lambda: follow_landing(landing, warehouse), "raw_commits", afterwards=True)
     follow_landing(landing, warehouse).awaitTermination()
-    quarantine_empty_files(landing, warehouse)
 
     loaded = loaded_records(warehouse).select("repo_name", "record_key")
     assert_same_rows(loaded, [("a/b", "first"), ("a/c d", "old"), ("a/b", "1")])
     assert sorted(rows_of(malformed_files(warehouse).read(), "repo_name")) == [("a/cut",), ("a/empty",)]
 
 
+def test_replaced_mended_and_hidden_files_arrive_once(spark, landing, landing_path, warehouse):
+    settings = spark.conf.getAll
+    # One file is cut off on purpose.
+    write_files(landing_path, {"commits/manual/a_b.json": '{"sha": "old"}', "commits/manual/a_cut.json": '{"sha": "me'})
+    follow_landing(landing, warehouse).awaitTermination()
+    later = {"a_b": "new", "a_cut": "mended", "_x_y": "hidden"}
+    write_files(landing_path, {f"commits/manual/{name}.json": json.dumps({"sha": sha}) for name, sha in later.items()})
+    crash_and_restart(lambda: follow_landing(landing, warehouse, Pace(max_bytes=20)), "raw_commits", afterwards=False)
+    follow_landing(landing, warehouse).awaitTermination()
+
+    keys, stamps = zip(*rows_of(loaded_records(warehouse), "record_key", "ingested_at"))
+    assert sorted(keys) == ["hidden", "mended", "new", "old"]
+    assert len(set(stamps)) > 2
+    assert spark.conf.getAll == settings
+
+
+def test_a_running_stream_notices_later_files(landing, landing_path, warehouse):
+    stream = follow_landing(landing, warehouse, Pace("1 second"))
+
+    def wait_for_ticks(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(stream.recentProgress) < count:
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+
+    wait_for_ticks(1)
+    write_files(landing_path, {"commits/manual/a_b.json": '{"sha": "later"}'})
+    wait_for_ticks(len(stream.recentProgress) + 2)
+    stream.stop()
+    assert rows_of(loaded_records(warehouse), "record_key") == [("later",)]
+
+
 def test_a_late_snapshot_never_replaces_a_newer_one(warehouse):
     def follow():
         return follow_models(warehouse, ["stg_pull_requests"])
