@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup
@@ -95,45 +97,73 @@ def _subject(check: Check) -> tuple[str, ...]:
     return check.model, check.column, *link
 
 
-def _values(rows: DataFrame, wanted: Iterable[tuple[int, str, bool]]) -> DataFrame:
-    """One scan of `rows` as `(subject, value, is_parent)`, for each `(subject, column, is_parent)` wanted."""
-    entries = [f"{subject}, CAST(`{column}` AS STRING), {is_parent}" for subject, column, is_parent in sorted(wanted)]
-    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (subject, value, is_parent)")
+def _kind(read: Read, model: str, column: str) -> str | None:
+    """A column's type, or `None` if there is no such table or column."""
+    try:
+        return dict(read(model).dtypes).get(column)
+    except (AnalysisException, FileNotFoundError):
+        return None
 
 
-def _value_counts(numbered: Iterable[tuple[int, Check]], read: Read) -> DataFrame:
-    """`occurrences` and `has_parent` of each `value` of each numbered `subject`."""
-    wanted = defaultdict(set)
-    for subject, check in numbered:
-        wanted[check.model].add((subject, check.column, False))
-        if isinstance(check, Relationships):
-            wanted[check.parent].add((subject, check.parent_column, True))
-    return (
-        union_all(_values(read(model), columns) for model, columns in wanted.items())
-        .groupBy("subject", "value")
-        .agg(F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent"))
+def _columns(check: Check) -> list[tuple[str, str]]:
+    """The tested column and, if there is one, the parent's."""
+    subject = _subject(check)
+    return list(zip(subject[::2], subject[1::2]))
+
+
+def _value_counts(subjects: Iterable[list[Check]], read: Read) -> DataFrame:
+    """`occurrences` and `has_parent` of each `value` of each numbered `subject`, from one scan per model.
+
+    Integers are grouped as such. Where only nulls are asked for, all other values count as one.
+    """
+    entries = defaultdict(list)
+    for subject, checks in enumerate(subjects):
+        columns = _columns(checks[0])
+        if all(isinstance(check, NotNull) for check in checks):
+            value = "IF({} IS NULL, NULL, 0L), STRING(NULL)"
+        elif all(_kind(read, *column) in ("int", "bigint") for column in columns):
+            value = "BIGINT({}), STRING(NULL)"
+        else:
+            value = "BIGINT(NULL), STRING({})"
+        for is_parent, (model, column) in zip((False, True), columns):
+            entries[model].append(f"{subject}, {value.format(f'`{column}`')}, {is_parent}")
+    values = union_all(
+        read(model).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (subject, number, text, is_parent)")
+        for model, own in entries.items()
+    )
+    return values.groupBy("subject", "number", "text").agg(
+        F.coalesce("text", F.col("number").cast("string")).alias("value"),
+        F.count_if(~F.col("is_parent")).alias("occurrences"),
+        F.bool_or("is_parent").alias("has_parent"),
     )
 
 
 def evaluate(checks: Sequence[Check], read: Read) -> DataFrame:
-    """`model`, `column_name`, `check_name`, `failures` and `status` of every check.
+    """`model`, `column_name`, `check_name`, `failures`, the `failing_rows` behind those, and `status` of every check.
 
     Every rule can be decided from the number of rows per value. So each model is scanned once, and one
-    aggregation, in which hot values shrink before the shuffle, serves all checks.
+    aggregation, in which hot values shrink before the shuffle, serves all checks. A check that names a missing
+    table or column has the status `error` and no counts, and stops no other.
     """
-    subjects, rules, declared = {}, {}, []
+    read, subjects, rules, declared = cache(read), defaultdict(list), {}, []
     for check in checks:
-        subject = subjects.setdefault(_subject(check), len(subjects))
-        rule = rules.setdefault(replace(check, model="", column=""), len(rules))
+        subject = rule = None
+        if all(_kind(read, *column) for column in _columns(check)):
+            subjects[_subject(check)].append(check)
+            subject = list(subjects).index(_subject(check))
+            rule = rules.setdefault(replace(check, model="", column=""), len(rules))
         declared.append((subject, rule, check.model, check.column, check.name))
-
-    counts = _value_counts(((subjects[_subject(check)], check) for check in checks), read)
-    tally = [F.col(name) for name in ("value", "occurrences", "has_parent")]
-    by_rule = counts.groupBy("subject").agg(F.array(*(F.sum(rule.failures(*tally)) for rule in rules)).alias("by_rule"))
     schema = "subject int, rule int, model string, column_name string, check_name string"
-    return (
-        constant_rows(counts.sparkSession, declared, schema)
-        .join(by_rule, "subject", "left")
-        .select("model", "column_name", "check_name", F.zeroifnull(F.get("by_rule", "rule")).alias("failures"))
-        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-    )
+    outcomes = constant_rows(SparkSession.active(), declared, schema)
+
+    counts = dict.fromkeys(("failures", "failing_rows"), F.lit(None).cast("long"))
+    if subjects:
+        failures = [rule.failures(*map(F.col, ("value", "occurrences", "has_parent"))) for rule in rules]
+        by_rule = _value_counts(subjects.values(), read).groupBy("subject").agg(
+            F.array(*map(F.sum, failures)).alias("failures"),
+            F.array(*(F.sum(F.when(found > 0, F.col("occurrences"))) for found in failures)).alias("failing_rows"),
+        )
+        outcomes = outcomes.join(by_rule, "subject", "left")
+        counts = {name: F.when(F.col("rule").isNotNull(), F.zeroifnull(F.get(name, "rule"))) for name in counts}
+    status = F.when(counts["failures"] == 0, "pass").when(counts["failures"] > 0, "fail").otherwise("error")
+    return outcomes.withColumns({**counts, "status": status}).drop("subject", "rule")

@@ -1,6 +1,8 @@
 """The checks and audits, run on the data in a folder."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from forgelake.models.catalog import MODELS
 from forgelake.operators.rows import stack, union_all
 from forgelake.quality import fetching, ingestion, staging
 from forgelake.quality.checks import NotNull, Relationships, Unique, evaluate
+from forgelake.quality.declarations import EXTRA_CHECKS, read_declarations
 from forgelake.quality.suite import CHECKS, PULL_REQUEST_STATES
 from forgelake.sources.archive import from_landing_root
 from forgelake.sources.landing import describe_files
@@ -29,8 +32,13 @@ def _checked_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each of the 23 declared checks."""
-    return evaluate(CHECKS, _checked_lake(spark, data_dir).read)
+    """The outcome of each of the 23 built-in checks."""
+    return evaluate(CHECKS, _checked_lake(spark, data_dir).read).drop("failing_rows")
+
+
+def declared_checks(spark: SparkSession, data_dir: str, declared: Sequence[str | Path] = (EXTRA_CHECKS,)) -> DataFrame:
+    """The outcome of each check that some YAML files declare on models or bronze tables."""
+    return evaluate(read_declarations(declared), open_lake(spark, data_dir).reuse(_STAGING).read)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +89,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str, facts_built_at: datetime = FACTS_BUILT_AT) -> DataFrame:
     """The facts of an earlier build whose repository id is gone from the current dimension."""
-    current = open_lake(spark, data_dir)
+    current = open_lake(spark, data_dir).reuse(["stg_repositories"], _JOINED_ON)
     earlier = Derived(spark, lambda name: current.read(name).where(F.col("ingested_at") < facts_built_at))
+    earlier.reuse(["stg_repositories"], _JOINED_ON)
 
     def read(name: str) -> DataFrame:
         return current.read(name) if name == "dim_repositories" else earlier.read(name)

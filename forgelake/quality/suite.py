@@ -1,13 +1,14 @@
-"""The 23 checks that are declared on the models."""
+"""The 23 built-in checks on the models, and running those or any others on a warehouse."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Row
 
 from forgelake.lake import Warehouse
 from forgelake.models.catalog import MODELS
-from forgelake.quality.checks import AcceptedValues, NotNull, Relationships, Unique, evaluate
+from forgelake.quality.checks import AcceptedValues, Check, NotNull, Relationships, Unique, evaluate
 from forgelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -36,12 +37,22 @@ class CheckReport:
     def failed(self) -> list[Row]:
         return [outcome for outcome in self.outcomes if outcome.status == "fail"]
 
+    @property
+    def errors(self) -> list[Row]:
+        return [outcome for outcome in self.outcomes if outcome.status == "error"]
+
     @property
     def totals(self) -> str:
-        return f"{len(self.outcomes) - len(self.failed)} checks passed, {len(self.failed)} failed."
+        passed = len(self.outcomes) - len(self.failed) - len(self.errors)
+        errors = f", {len(self.errors)} in error" if self.errors else ""
+        return f"{passed} checks passed, {len(self.failed)} failed{errors}."
 
     def __str__(self) -> str:
-        lines = [f"{row.model}.{row.column_name} {row.check_name}: {row.failures} failures" for row in self.failed]
+        lines = (
+            f"{row.model}.{row.column_name} {row.check_name}: "
+            + (f"{row.failures} failures in {row.failing_rows} rows" if row.failures else "no such table or column")
+            for row in self.failed + self.errors
+        )
         return "\n".join([self.totals, *sorted(lines)])
 
 
@@ -50,10 +61,11 @@ def check_outcomes(warehouse: Warehouse) -> Table:
     return warehouse.result("check_outcomes", "model", "column_name", "check_name")
 
 
-def run_checks(warehouse: Warehouse, run_id: str | None = None) -> CheckReport:
-    """Evaluate all checks on the published models and store the outcomes."""
+def run_checks(warehouse: Warehouse, run_id: str | None = None, checks: Sequence[Check] = CHECKS) -> CheckReport:
+    """Evaluate `checks` on the published models and on bronze, and store the outcomes."""
     table = check_outcomes(warehouse)
-    table.replace(evaluate(CHECKS, warehouse.read), run_id)
+    table.replace(evaluate(checks, warehouse.read), run_id)
     report = CheckReport(table.read().collect())
-    log.log(logging.WARNING if report.failed else logging.INFO, "%s See %s.", report.totals, table.path)
+    level = logging.WARNING if report.failed or report.errors else logging.INFO
+    log.log(level, "%s See %s.", report.totals, table.path)
     return report

@@ -4,7 +4,8 @@ import pytest
 
 from forgelake.operators.rows import constant_rows
 from forgelake.quality.checks import AcceptedValues, NotNull, Relationships, Unique, evaluate
-from forgelake.quality.queries import check_suite
+from forgelake.quality.declarations import DeclarationError, read_declarations
+from forgelake.quality.queries import check_suite, declared_checks
 from tests.support import assert_same_rows, rows_of
 
 UNIQUE = Unique("child", "id")
@@ -40,15 +41,56 @@ def test_failures_count_values_or_rows_by_the_kind_of_check(read):
     assert_same_rows(
         outcomes,
         [
-            ("child", "id", "unique", 2, "fail"),
-            ("child", "id", "not_null", 2, "fail"),
-            ("child", "state", "accepted_values", 2, "fail"),
-            ("child", "id", "relationships", 5, "fail"),
-            ("parent", "key", "relationships", 0, "pass"),
+            ("child", "id", "unique", 2, 5, "fail"),
+            ("child", "id", "not_null", 2, 2, "fail"),
+            ("child", "state", "accepted_values", 2, 3, "fail"),
+            ("child", "id", "relationships", 5, 5, "fail"),
+            ("parent", "key", "relationships", 0, 0, "pass"),
         ],
     )
 
 
+def test_declared_checks_run_beside_those_in_error(spark, golden_export, tmp_path):
+    (tmp_path / "checks.yml").write_text(
+        """
+        models:
+          - name: fct_commits
+            columns:
+              - {name: commit_date, tests: [not_null, not_null]}
+              - {name: typo, tests: [unique]}
+              - {name: commit_day_of_week, data_tests: [accepted_values: {arguments: {values: [2, 3, 4, 5, 6]}}]}
+              - {name: author_name, tests: [relationships: {to: "ref('dim_authors')", field: author_name}]}
+              - {name: repo_id, tests: [relationships: {to: dim_typo, field: repo_id}]}
+          - {name: fct_pull_requests, columns: [{name: is_merged, tests: [accepted_values: {values: [true, false]}]}]}
+        sources:
+          - tables: [{name: raw_commits, columns: [{name: repo_name, tests: [unique]}]}]
+        """
+    )
+    assert_same_rows(
+        declared_checks(spark, golden_export, [tmp_path / "checks.yml"]),
+        [
+            ("fct_commits", "commit_date", "not_null", 1, 1, "fail"),
+            ("fct_commits", "typo", "unique", None, None, "error"),
+            ("fct_commits", "commit_day_of_week", "accepted_values", 2, 2, "fail"),
+            ("fct_commits", "author_name", "relationships", 1, 1, "fail"),
+            ("fct_commits", "repo_id", "relationships", None, None, "error"),
+            ("fct_pull_requests", "is_merged", "accepted_values", 0, 0, "pass"),
+            ("raw_commits", "repo_name", "unique", 1, 6, "fail"),
+        ],
+    )
+
+
+def test_checks_that_are_all_in_error_are_still_reported(read):
+    assert rows_of(evaluate([NotNull("child", "typo")], read)) == [("child", "typo", "not_null", None, None, "error")]
+
+
+@pytest.mark.parametrize("tests", ["[uniqe]", "[accepted_values]", "[{"])
+def test_a_declaration_that_cannot_be_read_is_refused(tmp_path, tests):
+    (tmp_path / "checks.yml").write_text(f"models: [{{name: a, columns: [{{name: b, tests: {tests}}}]}}]")
+    with pytest.raises(DeclarationError, match="checks.yml"):
+        read_declarations([tmp_path / "checks.yml"])
+
+
 def test_the_suite_finds_the_orphan_and_the_draft(spark, golden_export):
     outcomes = rows_of(check_suite(spark, golden_export))
     assert len(outcomes) == 23
