@@ -14,23 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.entities import BRONZE_TABLES
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.catalog import MODELS, with_upstream
-from forgelake.plans import ingest, maintenance, serve
+from forgelake.plans import ingest, maintenance, rollback, serve
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
-from forgelake.plans.journal import UnfinishedRefreshError
 from forgelake.plans.refresh import refresh
+from forgelake.quality.declarations import DeclarationError, read_declarations
 from forgelake.quality.ingestion import load_audit
-from forgelake.quality.suite import run_checks
+from forgelake.quality.suite import CHECKS, run_checks
 from forgelake.registry import all_queries
 from forgelake.scratch import materialize, scratch_scope
 from forgelake.session import build_session
 from forgelake.sources import api, folders
 from forgelake.sources.landing import LandingFolder, describe_files
 from forgelake.streaming import counters
-from forgelake.streaming.ingest import follow_landing, quarantine_empty_files
+from forgelake.streaming.ingest import follow_landing
 from forgelake.streaming.models import follow_models
 from forgelake.streaming.runner import Pace
 
+_QUERY_OPTIONS = ("cutoff", "target", "declared", "topics", "min_score")
+
 _BRONZE_STREAMS = {
     "models": follow_models,
     "load-quality": counters.follow_load_quality,
@@ -47,8 +49,8 @@ _EXPECTED_ERRORS = (
     AnalysisException,
     BuildError,
     CommandError,
+    DeclarationError,
     FileNotFoundError,
-    UnfinishedRefreshError,
     ingest.MalformedFilesError,
 )
 
@@ -132,23 +134,32 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge one loaded batch into the models."""
     warehouse = Warehouse(spark, args.warehouse)
-    if not any(warehouse.bronze.has_batch(table, args.batch_id) for table in BRONZE_TABLES):
+    grown = [table for table in BRONZE_TABLES if warehouse.bronze.has_batch(table, args.batch_id)]
+    if not grown:
         raise CommandError(f"Bronze has no batch {args.batch_id}.")
-    if not all(table.exists() for table in warehouse.tables.values()):
+    if not all(warehouse.tables[name].exists() for name in MODELS):
         raise CommandError("Build the models before the first refresh.")
-    refresh(warehouse, {table: warehouse.bronze.read(table, args.batch_id) for table in BRONZE_TABLES}, args.batch_id)
+    refresh(warehouse, {table: warehouse.bronze.read(table, args.batch_id) for table in grown}, args.batch_id)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the loads of some UTC days out of bronze, and repair the models."""
+    rollback.withdraw_loads(Warehouse(spark, args.warehouse), args.days)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Run the declared checks on the published models."""
-    report = run_checks(Warehouse(spark, args.warehouse))
+    """Run the built-in checks on the published models, or those declared in files."""
+    if not folders.exists(spark, args.warehouse):
+        raise CommandError(f"No table has been published at {args.warehouse}.")
+    checks = read_declarations(args.declared) if args.declared else CHECKS
+    report = run_checks(Warehouse(spark, args.warehouse), checks=checks)
     print(report)
-    if report.failed:
-        raise CommandError("Some checks failed.")
+    if report.failed or report.errors:
+        raise CommandError("Some checks did not pass.")
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
-    """Register bronze and the current models in a database of Spark's catalog."""
+    """Register bronze and the models in a database of Spark's catalog, which later jobs keep current."""
     warehouse = Warehouse(spark, args.warehouse)
     serve.serve_models(warehouse, args.database)
     serve.serve_bronze(warehouse, args.database)
@@ -161,7 +172,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the folders of old table versions that may be removed."""
-    for folder in Warehouse(spark, args.warehouse).obsolete_folders():
+    warehouse = Warehouse(spark, args.warehouse)
+    for folder in (*warehouse.obsolete_folders(), *rollback.replaced_batches(warehouse)):
         print(folder)
 
 
@@ -171,9 +183,8 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Stream new landing files into bronze."""
+    """Stream new and replaced landing files into bronze."""
     landing, warehouse = LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse)
-    quarantine_empty_files(landing, warehouse)
     follow_landing(landing, warehouse, pace=_pace(args)).awaitTermination()
 
 
@@ -185,7 +196,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
-    options = {name: value for name in ("cutoff", "target") if (value := getattr(args, name))}
+    options = {name: value for name, value in vars(args).items() if name in _QUERY_OPTIONS and value is not None}
     if unused := options.keys() - inspect.signature(query).parameters.keys():
         raise CommandError(f"{args.name} takes no {' or '.join(sorted(unused))}.")
     _deliver(query(spark, args.data, **options), args)
@@ -219,6 +230,9 @@ _ARGUMENTS = {
     "--max-bytes": dict(type=int, help="the most that one micro-batch takes from each source"),
     "--cutoff": dict(type=_instant, help="where a predictor's training data ends"),
     "--target": dict(help="a warehouse in which to keep what the query stores"),
+    "--declared": dict(action="append", metavar="FILE", help="a YAML file that declares checks"),
+    "--topics": dict(type=int, help="into how many topics to cluster"),
+    "--min-score": dict(type=float, help="the least score of a suggestion"),
     "--output": dict(help="write the result to this new folder instead of showing it"),
     "--format": dict(default="parquet", choices=("parquet", "json", "csv")),
     "--rows": dict(type=int, default=20, help="how many rows to show"),
@@ -234,14 +248,15 @@ _COMMANDS = {
     "import": (_import, "data", "warehouse"),
     "build": (_build, "warehouse", "--model", "--upstream", "--run-id"),
     "refresh": (_refresh, "warehouse", "batch_id"),
-    "check": (_check, "warehouse"),
+    "withdraw": (_withdraw, "warehouse", "days"),
+    "check": (_check, "warehouse", "--declared"),
     "serve": (_serve, "warehouse", "database"),
     "compact": (_compact, "data", "warehouse"),
     "obsolete": (_obsolete, "warehouse"),
     "replay": (_replay, "data", "days", *_RESULT),
     "watch": (_watch, "landing", "warehouse", "--interval", "--max-bytes"),
     "follow": (_follow, "stream", "warehouse", "--interval", "--max-bytes"),
-    "query": (_query, "name", "data", "--cutoff", "--target", *_RESULT),
+    "query": (_query, "name", "data", "--cutoff", "--target", "--declared", "--topics", "--min-score", *_RESULT),
     "sql": (_sql, "statement", "data", *_RESULT),
 }
 

@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelake.functions.numbers import total
 from forgelake.functions.paths import document_place
 from forgelake.functions.times import midnight
 from forgelake.lake import Warehouse, open_lake
-from forgelake.models.catalog import MODELS, with_upstream
+from forgelake.models.catalog import GOLD, MODELS, with_upstream
 from forgelake.operators.joins import compare, full_outer_merge
 from forgelake.operators.rows import stack, union_all, zero_fill
 from forgelake.plans.build import build
@@ -16,13 +17,18 @@ from forgelake.plans.elt import run_elt
 from forgelake.plans.ingest import import_bronze, land_responses, load_files, loaded_records
 from forgelake.plans.maintenance import compact_bronze, replay_overview
 from forgelake.plans.refresh import refresh
-from forgelake.scratch import materialize, scratch_folder
+from forgelake.plans.rollback import withdraw_loads
+from forgelake.plans.serve import serve_models
+from forgelake.scratch import materialize, scratch_database, scratch_folder
 from forgelake.sources import archive
 from forgelake.sources.landing import LandingFolder, describe_files
 
-# The defaults suit an export of the year 2024: the next load, the start of its last month, its quarters.
+# The defaults suit an export of the year 2024: the next load, the starts of its last months, its quarters,
+# and the days of its bad loads.
 LOAD_STAMP = midnight(date(2025, 1, 3))
 BATCH_START = midnight(date(2024, 12, 1))
+FIRST_BUILD_END = midnight(date(2024, 11, 1))
+BAD_LOAD_DAYS = (date(2024, 3, 25), date(2024, 11, 11), date(2024, 12, 30))
 QUARTER_ENDS = (date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
 
 _PLACE = ["entity", "ingestion_date", "repo_key"]
@@ -101,6 +107,66 @@ def elt_end_to_end(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_ST
     return warehouse.read("mart_repository_overview")
 
 
+def _read_by_name(spark: SparkSession, database: str) -> DataFrame:
+    """What a reader finds under each model's name at this moment."""
+
+    def summary(name: str) -> DataFrame:
+        rows, missing = spark.table(f"{database}.{name}"), F.lit(None)
+        contributions = total(F.col("total_commits") + F.col("total_prs")) if "total_prs" in rows.columns else missing
+        return rows.agg(
+            F.count("*").alias("total_rows"),
+            F.count_distinct(MODELS[name].identifier).alias("distinct_keys"),
+            contributions.cast("long").alias("contributions"),
+            (F.max("staged_at") if "staged_at" in rows.columns else missing).cast("timestamp").alias("last_staged_at"),
+        )
+
+    return materialize(stack({name: summary(name) for name in MODELS}, "model"))
+
+
+def warehouse_serve(
+    spark: SparkSession, data_dir: str, built_until: datetime = FIRST_BUILD_END, merged_until: datetime = BATCH_START
+) -> DataFrame:
+    """Serve the models once, and read them by name after a build, a refresh, and a rebuild with retention."""
+    bronze, warehouse, phases = open_lake(spark, data_dir).read_bronze(), Warehouse.scratch(spark), {}
+    stamp = F.col("ingested_at")
+
+    def load(batch_id: str, condition: Column) -> dict[str, DataFrame]:
+        import_bronze(warehouse, {name: rows.where(condition) for name, rows in bronze.items()}, batch_id)
+        return {name: warehouse.bronze.read(name, batch_id) for name in bronze}
+
+    with scratch_database(spark) as database:
+        load("history", stamp < built_until)
+        build(warehouse).raise_on_failure()
+        serve_models(warehouse, database)
+        phases["build"] = _read_by_name(spark, database)
+
+        refresh(warehouse, load(_BATCH_ID, (stamp >= built_until) & (stamp < merged_until)), _BATCH_ID)
+        phases["refresh"] = _read_by_name(spark, database)
+
+        load("rest", stamp >= merged_until)
+        build(warehouse).raise_on_failure()
+        for table in warehouse.tables.values():
+            table.remove_own_obsolete()
+        phases["rebuild"] = _read_by_name(spark, database)
+    return stack(phases, "phase")
+
+
+def bronze_load_rollback(spark: SparkSession, data_dir: str, days: tuple[date, ...] = BAD_LOAD_DAYS) -> DataFrame:
+    """Withdraw the loads of some days from a built warehouse, and list the gold rows that this changed."""
+    warehouse = Warehouse.scratch(spark)
+    import_bronze(warehouse, open_lake(spark, data_dir).read_bronze())
+    build(warehouse).raise_on_failure()
+    before = {name: warehouse.read(name) for name, model in MODELS.items() if model.layer == GOLD}
+    withdraw_loads(warehouse, days)
+
+    def changed(name: str) -> DataFrame:
+        key, stamps = MODELS[name].key, ["staged_at", "mart_created_at", "mart_generated_at"]
+        changes = compare(before[name], warehouse.read(name), key, ignore=stamps).where(F.col("action") != "unchanged")
+        return changes.select(F.col(key).cast("string").alias("row_key"), "action")
+
+    return stack({name: changed(name) for name in before}, "model")
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact bronze, and count each load's rows before and after."""
     original, compacted = open_lake(spark, data_dir).read_bronze(), Warehouse.scratch(spark)

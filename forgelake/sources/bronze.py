@@ -54,6 +54,9 @@ class Bronze:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def batch_path(self, table: str, batch_id: str) -> str:
+        return f"{self.path(table)}/{_batch_folder(batch_id)}"
+
     def ensure_tables(self) -> None:
         """Create the namespace and its three tables where they are absent."""
         for table in BRONZE_TABLES:
@@ -66,7 +69,12 @@ class Bronze:
         return not folders.children(self.spark, self.path(table))
 
     def has_batch(self, table: str, batch_id: str) -> bool:
-        return folders.exists(self.spark, f"{self.path(table)}/{_batch_folder(batch_id)}")
+        return folders.exists(self.spark, self.batch_path(table, batch_id))
+
+    def batches_with(self, table: str, condition: Column) -> list[str]:
+        """The ids of the batches in which some row meets `condition`."""
+        batch_id = F.regexp_extract("_metadata.file_path", r"/batch_id=([^/]+)/[^/]+$", 1)
+        return sorted(found for (found,) in self.read(table).where(condition).select(batch_id).distinct().collect())
 
     def append(self, table: str, rows: DataFrame, batch_id: str) -> bool:
         """Append `rows`, repeats included, unless there are none or the batch is there already.
@@ -90,7 +98,7 @@ class Bronze:
         reader = self.spark.read.schema(BRONZE_SCHEMA).option("recursiveFileLookup", True)
         if batch_id is None:
             return reader.parquet(self.path(table))
-        found = [f"{self.path(table)}/{_batch_folder(batch_id)}"] if self.has_batch(table, batch_id) else []
+        found = [self.batch_path(table, batch_id)] if self.has_batch(table, batch_id) else []
         return reader.parquet(*found)
 
     def read_stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:

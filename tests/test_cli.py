@@ -6,6 +6,7 @@ import re
 import pytest
 
 from forgelake import cli
+from forgelake.quality.declarations import EXTRA_CHECKS
 from forgelake.registry import all_queries
 from forgelake.streaming.counters import load_quality
 from tests.support import commit, pull_request, rows_of, utc, write_export, write_files
@@ -40,14 +41,19 @@ def test_a_first_run_and_a_daily_refresh(run, landing_path, warehouse, tmp_path)
     run("refresh", warehouse.root, re.search(r"Batch (\S+)\.", loaded)[1])
 
     assert "stg_pull_requests.state accepted_values: 1 failures" in run("check", warehouse.root, code=1)
+    assert "1 in error" in run("check", warehouse.root, "--declared", EXTRA_CHECKS, code=1)
     assert "draft" in run("sql", "SELECT state FROM fct_pull_requests", warehouse.root)
     run("query", "gold_audit", warehouse.root, "--output", tmp_path / "audit", "--format", "json")
     (audit,) = (json.loads(line) for part in tmp_path.glob("audit/*.json") for line in part.read_text().splitlines())
     assert (audit["repo_name"], audit["total_commits"], audit["total_prs"]) == ("a/b", 1, 1)
 
+    run("withdraw", warehouse.root, "2025-01-01")
+    assert warehouse.read("fct_commits").isEmpty()
+
 
 def test_responses_are_landed(run, landing_path, warehouse, tmp_path):
-    answers = [(1, "commits", "a/b", utc("2025-01-01"), 200, "[1]"), (2, "commits", "a/c", utc("2025-01-01"), 404, "{}")]
+    fetched = utc("2025-01-01")
+    answers = [(1, "commits", "a/b", fetched, 200, "[1]"), (2, "commits", "a/c", fetched, 404, "{}")]
     export = write_export(tmp_path / "export", {"api_responses": answers})
     assert "Landed 1 documents" in run("land", f"{export}/api_responses.parquet", landing_path, warehouse.root)
     assert {path.name: path.read_text() for path in landing_path.glob("*/*/*")} == {"a_b.json": "[1]"}
@@ -68,8 +74,8 @@ def test_maintenance(run, warehouse, golden_export):
     for run_id in ("first", "second", "third"):
         run("build", warehouse.root, "--model", "dim_repositories", "--upstream", "--run-id", run_id)
     assert run("obsolete", warehouse.root).splitlines() == [
-        f"{warehouse.root}/silver/stg_repositories/00000001-full-first",
-        f"{warehouse.root}/gold/dim_repositories/00000001-full-first",
+        f"{warehouse.root}/silver/stg_repositories/00000001-first",
+        f"{warehouse.root}/gold/dim_repositories/00000001-first",
     ]
 
 

@@ -1,11 +1,12 @@
 """Building, refreshing, serving and the whole flow, with stops at awkward moments."""
 
 import json
+import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from forgelake.definitions import definition
 from forgelake.entities import bronze_table
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.catalog import MODELS
@@ -14,18 +15,22 @@ from forgelake.plans import queries
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
 from forgelake.plans.ingest import import_bronze
-from forgelake.plans.journal import Journal, UnfinishedRefreshError
 from forgelake.plans.maintenance import compact_bronze, without_copies
 from forgelake.plans.refresh import refresh
+from forgelake.plans.rollback import replaced_batches, withdraw_loads, withdrawn_rows
 from forgelake.plans.serve import serve_bronze, serve_models
 from forgelake.quality.suite import check_outcomes
+from forgelake.sources.tables import Table
 from forgelake.steps import loading
 from tests import golden, odd_rows
+from tests.definitions import definition
 from tests.support import (
     Stopped,
     assert_same_rows,
     bronze_frames,
     commit,
+    pull_request,
+    raw,
     rows_of,
     run_sql,
     stop_when_publishing,
@@ -44,7 +49,7 @@ def assert_models_match(read, export: str, names=tuple(MODELS)) -> None:
 
 
 def version_counts(warehouse: Warehouse) -> dict[str, int]:
-    return {name: len(table.versions()) for name, table in warehouse.tables.items()}
+    return {name: len(warehouse.tables[name].versions()) for name in MODELS}
 
 
 def test_a_failed_model_keeps_its_version_and_the_build_resumes(spark, warehouse, golden_export):
@@ -59,9 +64,7 @@ def test_a_failed_model_keeps_its_version_and_the_build_resumes(spark, warehouse
     with pytest.raises(BuildError):
         report.raise_on_failure()
 
-    Journal(warehouse).begin("rest")
     build(warehouse, run_id="second").raise_on_failure()
-    assert Journal(warehouse).is_finished("rest")
     assert version_counts(warehouse) == dict.fromkeys(MODELS, 2)
     assert_models_match(warehouse.read, golden_export)
 
@@ -86,8 +89,8 @@ def test_stopped_late_and_repeated_batches_end_as_a_full_build(spark, warehouse,
         with stop_when_publishing(table, afterwards), pytest.raises(Stopped):
             refresh(warehouse, newest, "newest")
     late = loads(odd_rows.MIDDLE, "2024-08-01", odd_rows.LATE)
-    with pytest.raises(UnfinishedRefreshError, match="newest"):
-        refresh(warehouse, late, "late-and-repeated")
+    refresh(warehouse, late, "late-and-repeated")
+    assert_models_match(warehouse.read, odd_export)
     refresh(warehouse, newest, "newest")
     refresh(warehouse, late, "late-and-repeated")
     assert_models_match(warehouse.read, odd_export)
@@ -97,7 +100,92 @@ def test_stopped_late_and_repeated_batches_end_as_a_full_build(spark, warehouse,
     assert version_counts(warehouse) == counts
 
 
-def test_the_catalog_shows_a_version_until_it_is_served_again(spark, warehouse, golden_export):
+def test_a_repeated_build_cannot_lose_a_stopped_refresh(spark, warehouse, golden_export):
+    commits = golden.TABLES["raw_commits"]
+    import_bronze(warehouse, bronze_frames(spark, golden.TABLES | {"raw_commits": commits[:1]}))
+    build(warehouse, run_id="r1").raise_on_failure()
+    batch = bronze_frames(spark, {"raw_commits": commits[1:]})
+    import_bronze(warehouse, batch, "b2")
+    for table in ("stg_commits", "fct_commits"):
+        with stop_when_publishing(table), pytest.raises(Stopped):
+            refresh(warehouse, batch, "b2")
+        build(warehouse, run_id="r1").raise_on_failure()
+    refresh(warehouse, batch, "b2")
+    assert_models_match(warehouse.read, golden_export)
+
+
+def test_records_that_change_hands_are_merged_as_a_full_build_would_count_them(spark, warehouse, tmp_path, monkeypatch):
+    draw, tables = random.Random(3), {}
+    names, people = [f"o/r{number}" for number in range(6)], ["ann", "bob", "cy", "Unknown", "Unknown Author", None]
+
+    def person():
+        return draw.choice(people)
+
+    def day():
+        return draw.choice([None, *(f"2024-01-{number}" for number in range(10, 30))])
+
+    def load(stamp: str, count: int):
+        payloads = {
+            "raw_repositories": [{"id": draw.choice([1, 2, 3, None])} for _ in range(count // 6)],
+            "raw_commits": [commit(f"c{draw.randrange(30)}", person(), day(), email=day()) for _ in range(count)],
+            "raw_pull_requests": [
+                pull_request(draw.randrange(30), draw.choice(["open", "closed"]), person(), day(), merged_at=day())
+                for _ in range(count)
+            ],
+        }
+        batch = {table: [raw(draw.choice(names), stamp, one) for one in own] for table, own in payloads.items()}
+        tables.update({table: tables.get(table, []) + rows for table, rows in batch.items()})
+        return bronze_frames(spark, batch)
+
+    build(warehouse, bronze=load("2024-02-01", 40)).raise_on_failure()
+    monkeypatch.delattr(Warehouse, "publish")
+    for stamp, count in (("2024-02-03", 20), ("2024-02-02", 5)):
+        refresh(warehouse, load(stamp, count), stamp)
+        assert_models_match(warehouse.read, write_export(tmp_path / stamp, tables))
+
+
+def test_merging_one_commit_reads_one_bucket_of_each_large_table(spark, warehouse, data_root, monkeypatch):
+    build(warehouse, bronze=open_lake(spark, data_root / "sf0.01").read_bronze()).raise_on_failure()
+    busiest = warehouse.read("mart_repository_overview").orderBy("total_commits").tail(1)[0]
+    read, opened = Table.read, {}
+
+    def recording(table, *arguments):
+        rows = read(table, *arguments)
+        opened.setdefault(Path(table.path).name, set()).update(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "read", recording)
+        one = raw(busiest.repo_name, "2025-01-01", commit("new", "Newcomer", "2025-01-01"))
+        refresh(warehouse, bronze_frames(spark, {"raw_commits": [one]}), "one")
+    files = {name: len(paths) for name, paths in opened.items() if paths and name != "dim_repositories"}
+    names = warehouse.read("dim_repositories").where(f"repo_id = {busiest.repo_id}").count()
+    assert max(files.pop("tallies"), files.pop("mart_repository_overview")) <= names
+    assert files == dict.fromkeys(("stg_repositories", "stg_commits", "fct_commits", "dim_authors"), 1)
+    after = warehouse.read("mart_repository_overview").where(f"repo_name = '{busiest.repo_name}'").first()
+    assert after.total_commits - busiest.total_commits == after.distinct_committers - busiest.distinct_committers == 1
+
+
+def test_a_withdrawal_is_finished_after_a_stop_at_each_step(spark, warehouse, tmp_path):
+    import_bronze(warehouse, bronze_frames(spark, golden.TABLES))
+    whole_batch = [raw("acme/api", golden.SECOND, commit("bad"))] * 2
+    import_bronze(warehouse, bronze_frames(spark, {"raw_commits": whole_batch}), "whole")
+    build(warehouse).raise_on_failure()
+    days = [date.fromisoformat(golden.SECOND), date(2030, 1, 1)]
+    for place, afterwards in (("running/raw_commits", True), ("bronze/raw_commits", False), ("fct_commits", False)):
+        with stop_when_publishing(place, afterwards), pytest.raises((Stopped, BuildError)):
+            withdraw_loads(warehouse, days)
+    withdraw_loads(warehouse, days)
+
+    kept = {name: [row for row in rows if row[1] != utc(golden.SECOND)] for name, rows in golden.TABLES.items()}
+    for name, rows in (golden.TABLES | {"raw_commits": golden.TABLES["raw_commits"] + whole_batch}).items():
+        assert_same_rows(warehouse.read(name), kept[name])
+        assert_same_rows(withdrawn_rows(warehouse, name), [row for row in rows if row not in kept[name]])
+    assert_models_match(warehouse.read, write_export(tmp_path / "kept", kept))
+    assert len(replaced_batches(warehouse)) == 4
+
+
+def test_served_names_follow_a_refresh_and_stay_readable_when_it_stops(spark, warehouse, golden_export):
     tables = golden.TABLES | {"raw_commits": golden.TABLES["raw_commits"][:1]}
     import_bronze(warehouse, bronze_frames(spark, tables))
     build(warehouse).raise_on_failure()
@@ -106,11 +194,11 @@ def test_the_catalog_shows_a_version_until_it_is_served_again(spark, warehouse,
 
     rest = bronze_frames(spark, {"raw_commits": golden.TABLES["raw_commits"][1:]})
     import_bronze(warehouse, rest, "rest")
-    refresh(warehouse, rest, "rest")
+    with stop_when_publishing("fct_commits"), pytest.raises(Stopped):
+        refresh(warehouse, rest, "rest")
     assert spark.table("served.fct_commits").count() == 1
 
-    serve_bronze(warehouse, "served")
-    serve_models(warehouse, "served")
+    refresh(Warehouse(spark, warehouse.root), rest, "rest")
     assert_same_rows(spark.table("served.raw_commits"), golden.TABLES["raw_commits"])
     assert_models_match(lambda name: spark.table(f"served.{name}"), golden_export)
 
@@ -119,6 +207,30 @@ def test_the_catalog_shows_a_version_until_it_is_served_again(spark, warehouse,
     assert set(Path(warehouse.root).rglob("*.parquet")) == files
 
 
+def test_the_rollback_report_lists_the_gold_rows_that_changed(spark, golden_export):
+    assert_same_rows(
+        queries.bronze_load_rollback(spark, golden_export, (date.fromisoformat(golden.SECOND),)),
+        [
+            *((model, "acme/api", "updated") for model in ("dim_repositories", "mart_repository_overview")),
+            *((model, "acme/gone", "inserted") for model in ("dim_repositories", "mart_repository_overview")),
+            ("fct_commits", "a1", "updated"),
+            ("fct_commits", "a5", "updated"),
+            ("fct_pull_requests", "10", "updated"),
+        ],
+    )
+
+
+def test_the_same_names_show_each_phase_even_from_an_empty_start(spark, golden_export):
+    first, second, databases = utc(golden.FIRST), utc(golden.SECOND), spark.catalog.listDatabases()
+    seen = {row[:2]: row[2:] for row in rows_of(queries.warehouse_serve(spark, golden_export, first, second))}
+    phases = ("build", "refresh", "rebuild")
+    assert len(seen) == 24
+    staged = [seen[phase, "stg_repositories"] for phase in phases]
+    assert staged == [(0, 0, None, None), (3, 3, None, first), (2, 2, None, second)]
+    assert [seen[phase, "mart_repository_overview"][:3] for phase in phases] == [(0, 0, 0), (3, 3, 10), (2, 2, 9)]
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_a_model_is_the_same_as_a_view_and_as_a_replaced_table(spark, warehouse, odd_export, golden_export):
     for export in (odd_export, golden_export):
         dim_repositories(spark, export, warehouse.root)
