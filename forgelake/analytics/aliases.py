@@ -19,12 +19,8 @@ from forgelake.scratch import materialize
 SPELLING_WEIGHTS = {"whole_name": 1.0, "initial_and_surname": 0.85, "surname": 0.75, "first_word": 0.55}
 ELSEWHERE_WEIGHT = 0.7
 
-MIN_SPELLING_LENGTH = 4
 MIN_SCORE = 0.5
 
-# A name that signs with more different mailboxes than this is taken to be shared, and to have no one login.
-MAX_MAILBOXES = 5
-
 _ANYWHERE = "anywhere"
 
 
@@ -47,20 +43,25 @@ def _blocks(people: DataFrame, text: Column, *kept: str) -> DataFrame:
     scopes = F.array(F.concat(F.lit("in:"), "repo_name"), F.lit(_ANYWHERE))
     return (
         people.select("author_name", "repo_name", *kept, F.inline(_spellings(text)))
-        .where(F.length("spelling") >= MIN_SPELLING_LENGTH)
+        .where(F.col("spelling") != "")
         .select("author_name", *kept, F.explode(scopes).alias("scope"), "spelling", "kind", weight.alias("weight"))
         .distinct()
     )
 
 
 def _clues(signatures: DataFrame) -> DataFrame:
-    """What each name's login may be derived from, as `text` and its `source`: the name, or a mailbox of it."""
+    """What each name's login may be derived from, as `text` and its `source`: the name, or a mailbox of it.
+
+    The more mailboxes a name signs with, the likelier several people share it. So the `trust` in each mailbox falls
+    quickly with their number, and that in the name itself slowly.
+    """
     mailbox = F.substring_index(personal_email(F.col("author_email")), "@", 1)
     signatures = signatures.where(F.trim("author_name") != "").withColumn("mailbox", mailbox)
     counts = signatures.groupBy("author_name").agg(F.count_distinct("mailbox").alias("mailboxes"))
-    personal = lookup(signatures, counts.where(F.col("mailboxes") > MAX_MAILBOXES), "author_name", how="left_anti")
-    named = personal.withColumn("name", F.col("author_name"))
-    return named.unpivot(["author_name", "repo_name"], ["name", "mailbox"], "source", "text")
+    named = lookup(signatures, counts, "author_name").withColumn("name", F.col("author_name"))
+    clues = named.unpivot(["author_name", "repo_name", "mailboxes"], ["name", "mailbox"], "source", "text")
+    focus = 1 / F.sqrt(F.greatest("mailboxes", F.lit(1)))
+    return clues.withColumn("trust", F.when(F.col("source") == "name", (1 + focus) / 2).otherwise(focus))
 
 
 def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -70,7 +71,7 @@ def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN
     Names are never paired with all logins of a spelling. Those are reduced to the one that fits it best, and
     its score falls with the weight of its rivals, so that a common spelling suggests nobody.
     """
-    names = _blocks(_clues(signatures), F.col("text"), "source")
+    names = _blocks(_clues(signatures), F.col("text"), "source", "trust")
     owners = (
         _blocks(logins, F.col("author_name"))
         .where(F.col("kind") != "first_word")
@@ -81,7 +82,7 @@ def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN
         )
     )
     is_shared = F.col("scope") != _ANYWHERE
-    fit = F.least("weight", "best.weight") * F.col("best.weight") / F.col("all_weights")
+    fit = F.col("trust") * F.least("weight", "best.weight") * F.col("best.weight") / F.col("all_weights")
     matches = lookup(names, owners, "scope", "spelling", how="inner").select(
         "author_name",
         "best.login",
@@ -95,7 +96,7 @@ def best_logins(signatures: DataFrame, logins: DataFrame, min_score: float = MIN
     return top_per_key(matches.where(F.col("score") >= min_score), ["author_name"], order, 1).drop("position")
 
 
-def suggest_aliases(latest_commits: DataFrame, pull_requests: DataFrame) -> DataFrame:
+def suggest_aliases(latest_commits: DataFrame, pull_requests: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """A likely pull-request login for each commit name whose identity includes no such login yet."""
     commits = materialize(latest_commits.select("author_name", "author_email", "account", "repo_name").distinct())
     opened = materialize(pull_requests.select("author_username", "repo_name").distinct())
@@ -106,4 +107,4 @@ def suggest_aliases(latest_commits: DataFrame, pull_requests: DataFrame) -> Data
     with_login = identities.join(logins.select("author_name").distinct(), "author_name", "left_semi")
     unlinked = lookup(identities, with_login.select("identity_name").distinct(), "identity_name", how="left_anti")
     signatures = lookup(authored_commits(commits).where(is_person), unlinked, "author_name", how="left_semi")
-    return best_logins(materialize(signatures), logins)
+    return best_logins(materialize(signatures), logins, min_score)

@@ -131,7 +131,7 @@ def author_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.identity_clusters(lake.detail("stg_commits"), lake.read("stg_pull_requests"))
 
 
-def author_alias_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_alias_matching(spark: SparkSession, data_dir: str, min_score: float = aliases.MIN_SCORE) -> DataFrame:
     """Likely logins for the commit names that no address or account links to one."""
     lake = open_lake(spark, data_dir)
-    return aliases.suggest_aliases(lake.detail("stg_commits"), lake.read("stg_pull_requests"))
+    return aliases.suggest_aliases(lake.detail("stg_commits"), lake.read("stg_pull_requests"), min_score)

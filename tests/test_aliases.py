@@ -37,6 +37,18 @@ def test_only_unlinked_names_with_a_clear_match_get_a_suggestion(spark):
     ]
 
 
+def test_short_names_and_those_with_many_mailboxes_are_matched_too(spark):
+    mailboxes = {"Kim": 1, "Ada Quill": 6, "Bram Stovel": 200}
+    signatures = [(name, f"{box}@home.example", "a/one") for name, count in mailboxes.items() for box in range(count)]
+    logins = [(login, "a/one") for login in ("kim", "ada-quill", "bram-stovel")]
+    matches = best_logins(
+        constant_rows(spark, signatures, "author_name string, author_email string, repo_name string"),
+        constant_rows(spark, logins, "author_name string, repo_name string"),
+    )
+    ranked = rows_of(matches.orderBy(F.desc("score")), "author_name", "login")
+    assert ranked == [("Kim", "kim"), ("Ada Quill", "ada-quill"), ("Bram Stovel", "bram-stovel")]
+
+
 def test_hidden_links_are_found_again_from_names_alone(spark, data_root):
     lake = open_lake(spark, data_root / "sf0.1")
     commits = lake.detail("stg_commits").where(F.col("author_name") != F.col("account"))
