@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import ratio
 from forgelake.learning.regression import ModelStore
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import lookup, salted_lookup
 from forgelake.operators.ranking import with_position
 from forgelake.operators.rows import repeat_rows, stack, top_per_key
 from forgelake.scratch import materialize
@@ -41,7 +41,9 @@ def _candidates(members: DataFrame, count: int) -> DataFrame:
     popularity = in_circles.groupBy("circle", "repo_name").agg(F.count("*").alias("accounts"))
     charts = with_position(popularity, "circle", "accounts", "repo_name")
     wanted = repeat_rows(stakes, F.col("stake") + count, "position")
-    offers = lookup(wanted, charts, "circle", "position", how="inner").select("account", "repo_name", "accounts")
+    wanted, charts = (rows.withColumn("place", F.struct("circle", "position")) for rows in (wanted, charts))
+    offers = salted_lookup(wanted.select("account", "place"), charts, "place", F.col("account"), "inner")
+    offers = offers.select("account", "repo_name", "accounts")
     fresh = offers.distinct().join(members, ["account", "repo_name"], "left_anti")
 
     accounts = stakes.where(F.col("circle") == _EVERYONE).select("account", F.col("stake").alias("repositories"))

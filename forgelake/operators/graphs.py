@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import Salting, fits_broadcast, lookup
 from forgelake.scratch import materialize
 
 # How many PageRank iterations run between two cuts of the lineage.
@@ -22,6 +22,19 @@ def _priority(node: str, attempt: int) -> Column:
     return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
 
+def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    """The edges between the new names. Few names need no shuffle, and among many the edges of a hub are salted."""
+    others = renaming.toDF("neighbour", "other")
+    if fits_broadcast(renaming):
+        halfway = edges.join(F.broadcast(renaming), "node")
+        moved = halfway.join(F.broadcast(others), "neighbour").select("renamed", "other")
+    else:
+        hubs = Salting(edges.groupBy("node").count())
+        halfway = hubs.lookup(edges, renaming, "node", F.col("neighbour"))
+        moved = hubs.lookup(halfway, others, "neighbour", F.col("node")).select("renamed", "other").distinct()
+    return moved.where(F.col("renamed") != F.col("other")).toDF("node", "neighbour")
+
+
 def connected_components(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Label the nodes that are connected through shared values of `link`, as `(node, component)`.
 
@@ -39,8 +52,7 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
         first = F.least(_priority("node", len(renamings)), _priority("neighbour", len(renamings)))
         renaming = materialize(edges.groupBy("node").agg(F.min(first)["node"].alias("renamed")))
         renamings.append(renaming)
-        moved = lookup(lookup(edges, renaming, "node"), renaming.toDF("neighbour", "other"), "neighbour")
-        edges = materialize(_both_ways(moved, "renamed", "other"))
+        edges = materialize(_renamed(edges, renaming))
 
     for renaming in reversed(renamings):
         later = lookup(renaming, labels.toDF("renamed", "component"), "renamed")
@@ -53,14 +65,13 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba"))
     arcs = materialize(edges).select(F.inline(F.array(*ends)), "weight")
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    shares = materialize(
-        lookup(arcs, nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
-    )
+    hubs, share = Salting(arcs.groupBy("node").count()), (F.col("weight") / F.col("strength")).alias("share")
+    shares = materialize(hubs.lookup(arcs, nodes, "node", F.col("neighbour")).select("node", "neighbour", share))
 
     # Scores are kept multiplied by the number of nodes, which then matters only at the end.
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     for iteration in range(1, iterations + 1):
-        sent = lookup(shares, scores, "node", how="inner")
+        sent = hubs.lookup(shares, scores, "node", F.col("neighbour"), "inner")
         received = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
         scores = sent.groupBy("neighbour").agg(received).toDF("node", "score")
         if iteration % _ITERATIONS_PER_PASS == 0 and iteration < iterations:

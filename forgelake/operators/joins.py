@@ -30,31 +30,42 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     return joined.drop("_route")
 
 
+class Salting:
+    """How to split the hot keys of some facts, given their `loads`, the rows `(key, number of facts)`.
+
+    As many keys are split as there are tasks, so no other key has more than a task's share.
+    """
+
+    def __init__(self, loads: DataFrame):
+        tasks = shuffle_partitions(loads.sparkSession)
+        hot = loads.toDF("key", "load").where(F.col("load") > _HOT_ROWS).select(F.xxhash64("key"), "load")
+        heaviest = hot.orderBy(F.desc("load")).take(tasks)
+        self._slices = {route: min(tasks, load // _HOT_ROWS + 1) for route, load in heaviest}
+
+    def lookup(self, facts: DataFrame, dimension: DataFrame, key: str, spread: Column, how: str = "left") -> DataFrame:
+        """Deal the facts of a hot key over tasks by `spread`, and repeat only that key's rows of `dimension`."""
+        if not self._slices:
+            return lookup(facts, dimension, key, how=how)
+        hot = F.broadcast(constant_rows(facts.sparkSession, self._slices.items(), "_route long, _slices int"))
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            sliced = rows.withColumn("_route", F.xxhash64(key)).join(hot, "_route", "left")
+            sliced = sliced.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+            return sliced.withColumn("_salt", salt).drop("_route", "_slices")
+
+        one_salt = F.pmod(F.hash(spread), F.col("_slices"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return salted(facts, one_salt).join(salted(dimension, every_salt), [key, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, key: str, spread: Column, how: str = "left", loads: DataFrame | None = None
 ) -> DataFrame:
     """Join `facts` to a `dimension` with few rows per key, splitting hot keys whatever the session's settings.
 
-    The facts of a hot key are dealt over tasks by the value of `spread`, and only that key's dimension rows are
-    repeated. As many keys are split as there are tasks, so no other key has more than a task's share.
-    `loads` has the rows `(key, number of facts)`, if the caller knows them; otherwise `facts` is read twice.
+    Unless the caller knows the `loads` for the `Salting`, `facts` is read twice.
     """
-    spark = facts.sparkSession
-    tasks = shuffle_partitions(spark)
-    loads = (facts.groupBy(key).count() if loads is None else loads).toDF("key", "load")
-    heaviest = loads.where(F.col("load") > _HOT_ROWS).select(F.xxhash64("key"), "load").orderBy(F.desc("load"))
-    slices = {route: min(tasks, load // _HOT_ROWS + 1) for route, load in heaviest.take(tasks)}
-    if not slices:
-        return lookup(facts, dimension, key, how=how)
-    hot = F.broadcast(constant_rows(spark, slices.items(), "_route long, _slices int"))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        sliced = rows.withColumn("_route", F.xxhash64(key)).join(hot, "_route", "left").fillna({"_slices": 1})
-        return sliced.withColumn("_salt", salt).drop("_route", "_slices")
-
-    one_salt = F.pmod(F.hash(spread), F.col("_slices"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return salted(facts, one_salt).join(salted(dimension, every_salt), [key, "_salt"], how).drop("_salt")
+    return Salting(facts.groupBy(key).count() if loads is None else loads).lookup(facts, dimension, key, spread, how)
 
 
 def fits_broadcast(rows: DataFrame, weight: Column | None = None) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import lookup, salted_lookup
 from forgelake.scratch import materialize
 from forgelake.session import shuffle_partitions
 
@@ -57,29 +57,43 @@ def shared_items(holdings: DataFrame, holder: str, item: str, flag: str, tile: i
     )
 
 
+def _witnesses(holdings: DataFrame, tile: int) -> DataFrame:
+    """Pairs `a`, `b` of rows `(holder, item, size)` of one item, among them all whose holders share another item.
+
+    Two such items close a four-cycle, which is sought from the cheaper end of each holding (Chiba and Nishizeki,
+    1985). A holder with more items than the item has holders is paired with all of those. Any other lists its
+    further items, and is paired only with those that list the same one, unless the item's holders overlap so much
+    that pairing them all is less work. So neither an item that is everywhere nor a holder of everything is squared.
+    """
+    sizes = holdings.groupBy("holder").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sized = materialize(salted_lookup(holdings, sizes, "holder", F.col("item"), "inner", sizes))
+    spreads = sized.groupBy("item").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
+    held = materialize(salted_lookup(sized, spreads, "item", F.col("holder"), "inner", spreads))
+    member, is_small = F.struct("holder", "item", "size"), F.col("size") < F.col("spread")
+
+    large = held.where(~is_small).select("item", member.alias("b"))
+    with_large = salted_lookup(held.select("item", member.alias("a")), large, "item", F.col("a"), "inner", spreads)
+
+    listed = lookup(held.where(is_small), held.select("holder", F.col("item").alias("partner")), "holder", how="inner")
+    listed = materialize(listed)
+    groups = listed.groupBy("item", "partner").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
+    # The group in which an item is its own partner holds all its small holders.
+    is_whole, work = F.col("item") == F.col("partner"), F.pow("group_size", 2)
+    choices = groups.groupBy("item").agg((F.sum(F.when(is_whole, -work).otherwise(work)) > 0).alias("take_whole"))
+    chosen = lookup(groups, choices, "item").where(is_whole == F.col("take_whole"))
+    members = lookup(listed, chosen, "item", "partner", how="inner").select(
+        "holder", "item", "size", F.struct("item", "partner").alias("group"), "group_size"
+    )
+    with_small = _tiled_pairs(materialize(members), ["group"], "holder", tile)
+    return with_small.union(with_large.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")))
+
+
 def overlaps_of_two(holdings: DataFrame, holder: str, item: str, tile: int = TILE) -> DataFrame:
     """For each two holders `a < b` with at least two items in common: `shared`, `size_a` and `size_b`.
 
-    `holdings` has one row per holder and item and is read several times. By prefix filtering (Chaudhuri et
-    al., 2006), each holder sets its most widespread item aside: of two shared items, the rarer is then still
-    on both sides. An item that is everywhere thus makes no pairs, and is added to the counts afterwards.
+    `holdings` has one row per holder and item and is read several times.
     """
-    spread = holdings.groupBy(item).agg(F.count("*").alias("group_size"))
-    held = materialize(lookup(holdings, spread, item))
-    holders = materialize(
-        held.groupBy(holder).agg(F.count("*").alias("size"), F.max(F.struct("group_size", item))[item].alias("aside"))
-    )
-    prefixes = lookup(held, holders, holder).where(F.col(item) != F.col("aside")).select(holder, item, "group_size")
-    pairs = (
-        _tiled_pairs(prefixes, [item], holder, tile)
-        .select(F.col("a")[holder].alias("a"), F.col("b")[holder].alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("in_prefixes"))
-    )
-    for side, other in ("ab", "ba"):
-        pairs = lookup(pairs, holders.toDF(side, f"size_{side}", f"aside_{side}"), side)
-        found = holdings.select(holder, item, F.lit(1)).toDF(other, f"aside_{side}", f"also_{side}")
-        pairs = lookup(pairs, found, other, f"aside_{side}")
-    also_b = F.when(F.col("aside_a") != F.col("aside_b"), F.col("also_b"))
-    shared = F.col("in_prefixes") + F.zeroifnull("also_a") + F.zeroifnull(also_b)
-    return pairs.select("a", "b", shared.alias("shared"), "size_a", "size_b").where(F.col("shared") >= 2)
+    witnesses = _witnesses(holdings.select(holder, item).toDF("holder", "item"), tile)
+    flat = witnesses.selectExpr("a.holder AS a", "b.holder AS b", "a.size AS size_a", "b.size AS size_b", "a.item")
+    pairs = flat.groupBy("a", "b", "size_a", "size_b").agg(F.count_distinct("item").alias("shared"))
+    return pairs.select("a", "b", "shared", "size_a", "size_b").where(F.col("shared") >= 2)

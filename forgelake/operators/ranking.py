@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import salted_lookup
 
 # Bands grow geometrically, by about 3% each. All 64-bit integers fall into fewer than 2,800 of them.
 _BANDS_PER_E = 32
@@ -36,7 +36,8 @@ def with_rank(rows: DataFrame, value: str, rank: str, descending: bool = True, r
     is_ranked = F.col(value).isNotNull() | F.lit(rank_nulls)
     # A struct makes null a key like any other in the join.
     ranks = values.select(F.struct(value).alias("_value"), F.when(is_ranked, position).alias(rank))
-    return lookup(rows.withColumn("_value", F.struct(value)), ranks, "_value").drop("_value")
+    valued = rows.withColumn("_value", F.struct(value))
+    return salted_lookup(valued, ranks, "_value", F.struct(*rows.columns)).drop("_value")
 
 
 def with_position(rows: DataFrame, key: str, value: str, identity: str) -> DataFrame:

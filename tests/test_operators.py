@@ -147,7 +147,7 @@ def test_shared_items_counts_every_pair_across_tiles(spark, draw, holdings):
     assert_same_rows(pairs.shared_items(frame, "holder", "item", "flag", tile=4), expected)
 
 
-def test_prefix_filter_loses_no_overlap(spark, holdings):
+def test_pruning_loses_no_overlap(spark, holdings):
     rows = [(holder, item) for holder, items in holdings.items() for item in items]
     expected = [
         (a, b, shared, len(holdings[a]), len(holdings[b]))
@@ -158,12 +158,24 @@ def test_prefix_filter_loses_no_overlap(spark, holdings):
     assert_same_rows(pairs.overlaps_of_two(frame, "holder", "item", tile=4), expected)
 
 
-def test_components_follow_long_chains_and_wide_stars(spark, draw):
+def test_a_huge_item_and_a_huge_holder_make_few_needless_pairs(spark):
+    rows = [(f"small{number}", item) for number in range(600) for item in ("everywhere", f"wide{number % 30}")]
+    rows += [(f"pad{number}", item) for number in range(21_000) for item in (f"wide{number % 30}", f"own{number}")]
+    rows += [("huge", item) for item in ("everywhere", *(f"own{number}" for number in range(21_000)))]
+    frame = constant_rows(spark, rows, "holder string, item string")
+    found = pairs.overlaps_of_two(frame, "holder", "item").count()
+    assert found == 30 * math.comb(20, 2)
+    assert pairs._witnesses(frame, pairs.TILE).count() <= 2 * (len(rows) + found)
+
+
+@pytest.mark.parametrize("broadcast_rows", ["100", "100000"])
+def test_components_follow_long_chains_and_wide_stars(spark, draw, broadcast_rows):
     chain = [f"c{number}" for number in draw.sample(range(1000), 120)]
-    star = [f"s{number}" for number in range(200)]
+    star = [f"s{number}" for number in range(600)]
     rows = [(node, f"link{index + step}") for index, node in enumerate(chain) for step in (0, 1)]
     rows += [(node, "hub") for node in star] + [("p", "twice"), ("p", "twice"), ("q", "twice"), ("alone", "own")]
-    labels = graphs.connected_components(constant_rows(spark, rows, "name string, link string"), "name", "link")
+    with configured(spark, {joins.BROADCAST_ROWS: broadcast_rows}):
+        labels = graphs.connected_components(constant_rows(spark, rows, "name string, link string"), "name", "link")
     components = grouped(rows_of(labels, "component", "name"))
     assert sorted(map(sorted, components.values())) == [sorted(chain), ["p", "q"], sorted(star)]
     assert all(label in members for label, members in components.items())

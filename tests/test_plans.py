@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from forgelake.lake import open_lake
 from forgelake.models.catalog import MODELS
-from forgelake.operators.joins import lookup
+from forgelake.operators.joins import lookup, salted_lookup
+from forgelake.profiling.queries import payload_schema_drift
 from forgelake.profiling.tables import bronze_profile
+from forgelake.session import SETTINGS
 from forgelake.steps.loading import payload_explode
 from tests.support import configured, physical_plan
 
@@ -55,7 +57,33 @@ def test_the_bronze_profile_reads_payloads_only_behind_a_pushed_filter(spark, go
     assert scans and all("PushedFilters: [IsNull(raw_payload)]" in scan for scan in scans)
 
 
-def test_a_lookup_spreads_a_hot_key_over_several_tasks(spark):
+def test_schema_drift_sorts_nothing_and_shuffles_only_counts(spark, golden_export):
+    plan = physical_plan(payload_schema_drift(spark, golden_export))
+    assert "Sort" not in plan and "raw_payload" not in plan.rpartition("Exchange")[0]
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    facts = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            joined = salted_lookup(facts, spark.range(60_000).toDF("key"), "key", F.col("id"), "inner")
+            loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 60_000 and max(loads) < 60_000 / 4
+
+
+@pytest.fixture
+def plain_spark(spark):
+    """A session with Spark's own defaults for adaptive execution instead of the library's."""
+    session = spark.newSession()
+    for name in SETTINGS:
+        if name.startswith("spark.sql.adaptive."):
+            session.conf.unset(name)
+    return session
+
+
+@pytest.mark.parametrize("session", ["spark", "plain_spark"])
+def test_a_lookup_spreads_a_hot_key_over_several_tasks(request, session):
+    spark = request.getfixturevalue(session)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     facts = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.sha2(F.col("id").cast("string"), 512))
     dimension = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
