@@ -50,7 +50,7 @@ def describe(commits: DataFrame, key: str, cutoff: datetime, horizon: int, looks
             *(total(F.when(within(*span), F.col("commits"))).alias(name) for name, span in _SPANS.items()),
             F.count_if(within(0, 4)).alias("active_days"),
             F.min(F.when(age > 0, age)).alias("idle_days"),
-            F.least(F.max(age), F.lit(4 * horizon)).alias("known_days"),
+            F.max(age).alias("known_days"),
         )
     )
     logarithms = {name: F.log1p(name.removeprefix("log_")) for name in _NUMBERS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import is_bot
-from forgelake.functions.times import is_weekend
+from forgelake.functions.times import hours_between, is_weekend
 from forgelake.learning import regression
 from forgelake.learning.regression import ModelStore
 from forgelake.models.marts import resolution_hours
@@ -26,8 +27,9 @@ _SHRINKAGE = 10
 _NUMBERS = ("by_bot", "on_weekend", "title_size", "has_body", "body_size", *(f"{key}_record" for key in _TRACKED))
 _CATEGORIES = ("kind_of_work", "author_association")
 
-# Predictions are kept below a century, so that an extreme input cannot overflow.
-_MAX_HOURS = 100 * 365 * 24
+# One pull request in this many is held out of the waiting-time model, which is then judged at these ages in hours.
+_HELD_OUT = 5
+_JUDGED_AGES = (0, 24, 7 * 24)
 
 
 def describe(latest_pull_requests: DataFrame, *kept: Column | str) -> DataFrame:
@@ -73,8 +75,15 @@ class OutcomeModel:
         examples = examples.withColumn("excess", F.col("label") - mean)
         totals = (F.sum("excess").alias("total_excess"), F.count("*").alias("rows"))
         records = {key: examples.groupBy(key).agg(*totals) for key in _TRACKED}
-        inputs = materialize(_with_records(examples, records, is_training=True))
-        return cls(regression.fit(inputs, family, _NUMBERS, _CATEGORIES), records)
+        if family != "weibull":
+            inputs = materialize(_with_records(examples, records, is_training=True))
+            return cls(regression.fit(inputs, family, _NUMBERS, _CATEGORIES), records)
+        # The survival regression has no penalty. It would read a row's label from a record that lacks just that
+        # row, and give a rare category an endless weight. So it learns from one half, with the other's records.
+        is_source = F.hash("pr_id") % 2 == 0
+        halved = {key: examples.where(is_source).groupBy(key).agg(*totals) for key in _TRACKED}
+        inputs = materialize(_with_records(examples.where(~is_source), halved, is_training=False))
+        return cls(regression.fit(inputs, family, _NUMBERS), records)
 
     @classmethod
     def load(cls, store: ModelStore) -> OutcomeModel:
@@ -102,8 +111,7 @@ def resolution_examples(latest_pull_requests: DataFrame) -> DataFrame:
 
 
 def _predicted_hours() -> Column:
-    hours = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return F.least(hours, F.lit(float(_MAX_HOURS))).alias("predicted_hours")
+    return F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_hours")
 
 
 def _split(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -140,19 +148,73 @@ def predict_resolution_times(latest_pull_requests: DataFrame, cutoff: datetime,
     return scored
 
 
-def outlook(latest_pull_requests: DataFrame, merges: ModelStore, durations: ModelStore) -> DataFrame:
-    """Each open pull request's chance of merging and expected hours from its creation, by the saved models.
+def _age_hours() -> Column:
+    """How long a pull request had been open at the load that staged it."""
+    return hours_between("created_at", F.col("ingested_at"))
 
-    A store without a model gets one that is fitted on all finished pull requests.
+
+def _median_given_age(model: OutcomeModel, age: Column) -> Column:
+    """The median hours in all of the scored pull requests that are still open at `age`.
+
+    For a Weibull duration that is `t`, where `t ** shape = age ** shape + scale ** shape * ln 2`.
+    """
+    shape = 1 / getattr(model.regressor.stages[-1], "scale", 1.0)
+    waited, fresh = age + 1.0, F.col("prediction") * math.log(2) ** (1 / shape)
+    longer, shorter = F.greatest(waited, fresh), F.least(waited, fresh)
+    return longer * F.pow(1 + F.pow(shorter / longer, shape), 1 / shape) - 1
+
+
+def fit_waiting_times(latest_pull_requests: DataFrame, store: ModelStore) -> None:
+    """Learn how long pull requests stay open, from the finished ones and from how long the open ones have lasted.
+
+    The quality is the error in the remaining hours of held-out, finished pull requests at a few ages, beside
+    that of the same model when it ignores the age.
+    """
+    is_open = F.col("state").eqNullSafe("open")
+    hours = F.when(is_open, _age_hours()).otherwise(resolution_hours())
+    has_ended = (~is_open).cast("double").alias("has_ended")
+    outcome = (hours + 1.0).alias("duration"), F.log1p(hours).alias("label"), has_ended
+    examples = materialize(describe(latest_pull_requests.where(hours >= 0), *outcome))
+    is_held_out = F.pmod(F.xxhash64("pr_id"), F.lit(_HELD_OUT)) == 0
+    model = OutcomeModel.fit(examples.where(~is_held_out), "weibull")
+    model.save(store)
+
+    age, truth = F.col("age"), F.col("duration") - 1
+    judged = model.score(examples.where(is_held_out & (F.col("has_ended") == 1)))
+    judged = judged.withColumn("age", F.explode(F.lit(list(_JUDGED_AGES)))).where(truth >= age)
+
+    def error(hours_in_all: Column) -> Column:
+        return F.avg(F.abs(F.log1p(F.greatest(hours_in_all - age, F.lit(0))) - F.log1p(truth - age)))
+
+    errors = judged.agg(
+        error(_median_given_age(model, age)).alias("mean_absolute_log_error"),
+        error(_median_given_age(model, F.lit(0))).alias("error_when_ignoring_age"),
+    )
+    store.report(errors.first().asDict())
+
+
+def outlook(latest_pull_requests: DataFrame, merges: ModelStore, waits: ModelStore) -> DataFrame:
+    """Each open pull request's chance of merging, its age, and its median hours in all and from now, given that age.
+
+    An unknown or negative age counts as zero. A store without a model gets one that is fitted now.
     """
     latest = materialize(latest_pull_requests)
-    trainings = ((merges, merge_examples, "binomial"), (durations, resolution_examples, "gaussian"))
-    for store, examples, family in trainings:
-        if not store.has_model():
-            OutcomeModel.fit(examples(latest), family).save(store)
+    if not merges.has_model():
+        OutcomeModel.fit(merge_examples(latest), "binomial").save(merges)
+    if not waits.has_model():
+        fit_waiting_times(latest, waits)
 
-    waiting = describe(latest.where(F.col("state") == "open"))
+    waiting = describe(latest.where(F.col("state") == "open"), F.greatest(_age_hours(), F.lit(0)).alias("age_hours"))
     probability = F.col("prediction").alias("merge_probability")
     rated = OutcomeModel.load(merges).score(waiting).select(*waiting.columns, probability)
-    timed = OutcomeModel.load(durations).score(rated)
-    return timed.select("pr_id", "repo_name", "created_at", "merge_probability", _predicted_hours())
+    model, age = OutcomeModel.load(waits), F.col("age_hours")
+    hours = _median_given_age(model, age)
+    return model.score(rated).select(
+        "pr_id",
+        "repo_name",
+        "created_at",
+        "merge_probability",
+        age,
+        hours.alias("predicted_hours"),
+        (hours - age).alias("remaining_hours"),
+    )

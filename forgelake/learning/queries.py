@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.analytics.contributors import account_activity
 from forgelake.functions.times import midnight
 from forgelake.lake import Warehouse, open_lake
-from forgelake.learning import activity, pull_requests, recommendations, topics, work_patterns
+from forgelake.learning import activity, pull_requests, recommendations, work_patterns
 from forgelake.learning.regression import ModelStore
+from forgelake.learning.topics import TOPICS, monthly_mix
 
 # The default suits an export of the year 2024, of which it holds out the last four months.
 CUTOFF = midnight(date(2024, 9, 1))
@@ -32,9 +33,9 @@ def pr_resolution_time_model(
 
 
 def open_pr_outlook(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """How likely each open pull request is to be merged and how long it should take, by the models in `target`."""
+    """How likely each open pull request is to be merged and how much longer it will take, by the models in `target`."""
     warehouse = Warehouse.at(spark, target)
-    stores = (ModelStore(warehouse, name) for name in ("pr_merge", "pr_resolution_time"))
+    stores = (ModelStore(warehouse, name) for name in ("pr_merge", "pr_waiting_time"))
     return pull_requests.outlook(open_lake(spark, data_dir).detail("stg_pull_requests"), *stores)
 
 
@@ -70,6 +71,6 @@ def contributor_work_pattern_clusters(spark: SparkSession, data_dir: str, target
     return segmented.select("author_name", "commits", "weekend_share", "cluster")
 
 
-def commit_message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_message_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
     """The kinds of work in commit messages, and each repository's mix of them by month."""
-    return topics.monthly_mix(open_lake(spark, data_dir).read("stg_commits"))
+    return monthly_mix(open_lake(spark, data_dir).read("stg_commits"), topics)

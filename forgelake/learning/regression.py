@@ -1,4 +1,4 @@
-"""Fitting, keeping and judging the generalized linear models that the predictors share."""
+"""Fitting, keeping and judging the linear models that the predictors share."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +20,16 @@ _CATEGORY_SLOTS = 128
 _REGULARIZATION = 0.02
 
 # What a model predicts when it had nothing to learn from.
-_UNINFORMED = {"binomial": 0.5, "gaussian": 0.0}
+_UNINFORMED = {"binomial": 0.5, "gaussian": 0.0, "weibull": 1.0}
 
 
 def fit(examples: DataFrame, family: str, numbers: Sequence[str], categories: Sequence[str] = ()) -> PipelineModel:
     """Learn `label`, as a probability (`binomial`) or a number (`gaussian`). The model adds `prediction`.
 
-    The solver sums normal equations in a few passes over `examples`, which should be stored or materialized.
+    With `weibull` it learns a `duration` instead, which is only a lower bound where `has_ended` is 0, and predicts
+    the scale of its distribution. The solvers pass over `examples` several times, so those should be stored.
     """
-    if examples.isEmpty():
+    if _has_nothing_to_teach(examples, family):
         constant = f"SELECT *, {_UNINFORMED[family]}D AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
     stages, inputs = [], list(numbers)
@@ -36,10 +37,19 @@ def fit(examples: DataFrame, family: str, numbers: Sequence[str], categories: Se
         stages.append(FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=_CATEGORY_SLOTS))
         inputs.append("categories")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(GeneralizedLinearRegression(family=family, regParam=_REGULARIZATION, tol=1e-3))
+    if family == "weibull":
+        stages.append(AFTSurvivalRegression(labelCol="duration", censorCol="has_ended", maxIter=30, tol=1e-4))
+    else:
+        stages.append(GeneralizedLinearRegression(family=family, regParam=_REGULARIZATION, tol=1e-3))
     return Pipeline(stages=stages).fit(examples)
 
 
+def _has_nothing_to_teach(examples: DataFrame, family: str) -> bool:
+    if family == "weibull":
+        return len(examples.where(F.col("has_ended") == 1).select("duration").distinct().take(2)) < 2
+    return examples.isEmpty()
+
+
 def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
     """How often a positive row scores above a negative one; `None` unless there are both."""
     rows = scored.select(F.col(label).cast("double").alias("label"), F.col(score).alias("rawPrediction"))

@@ -1,68 +1,78 @@
-"""Discovering the kinds of work in commit messages.
+"""Discovering the kinds of work in commit messages, by clustering whole messages on their words.
 
-Authors name the kind of work first: `fix: ...`, `[docs] ...`, `Merge ...`. The most common first words are
-therefore taken as the topics. Naive Bayes learns each topic's vocabulary from the whole messages that begin
-with it, and places the remaining messages where it is confident.
+Stop words are dropped and endings cut, so that `fix`, `fixed` and `fixes` are one word. All other words are hashed
+into the features, however rare. A topic is named after the words that set it apart from the rest.
 """
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import ratio
 from forgelake.functions.times import month_of
-from forgelake.operators.rows import drop_null_keys
+from forgelake.operators.rows import top_per_key
 from forgelake.scratch import materialize
 
 TOPICS = 12
 OTHER = "other"
 
-# A first word becomes a topic only if it begins this share of the messages.
-MIN_TOPIC_SHARE = 0.01
-MIN_CONFIDENCE = 0.6
-
-_VOCABULARY_SIZE = 1 << 15
+_SLOTS = 1 << 15
 _TERMS_SHOWN = 5
 
 
-def _leading_words(messages: DataFrame, topics: int) -> list[str]:
-    counts = drop_null_keys(messages, "lead").where(F.col("lead") != OTHER).groupBy("lead").count()
-    common = counts.where(F.col("count") >= MIN_TOPIC_SHARE * messages.agg(F.count("lead")).scalar())
-    return [row.lead for row in common.orderBy(F.desc("count"), "lead").take(topics)]
+def _words(message: Column) -> Column:
+    """The distinct words that carry meaning, in the order in which they first occur."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(message, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.filter(F.array_distinct(words), lambda word: ~word.isin(stop_words))
+
+
+def _stem(word: Column) -> Column:
+    return F.regexp_replace(word, r"(?<=\p{L}{3})(?:ing|ed|es|e|s)$", "")
 
 
-def _telling_terms(log_likelihoods: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Per topic, the words that add most to its divergence from the average topic."""
-    likelihoods = np.exp(log_likelihoods)
-    divergence = likelihoods * (log_likelihoods - np.log(likelihoods.mean(axis=0)))
-    return [" ".join(vocabulary[index] for index in np.argsort(-row)[:_TERMS_SHOWN]) for row in divergence]
+def _topic_terms(clustered: DataFrame) -> dict[int, list[str]]:
+    """Per cluster, largest first, the words that add most to its divergence from all messages."""
+    sizes = dict(clustered.groupBy("cluster").count().collect())
+    size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("cluster")]
+    forms = clustered.select("cluster", F.explode("words").alias("word")).groupBy("cluster", "word").count()
+    stems = forms.groupBy("cluster", _stem(F.col("word")).alias("stem")).agg(
+        F.sum("count").alias("uses"), F.max(F.struct("count", "word"))["word"].alias("word")
+    )
+    share, overall = F.col("uses") / size, F.sum("uses").over(Window.partitionBy("stem")) / sum(sizes.values())
+    scored = stems.withColumn("divergence", share * F.log(share / overall))
+    best = top_per_key(scored, ["cluster"], [F.desc("divergence"), F.desc("uses"), F.asc("word")], _TERMS_SHOWN)
+    terms = sorted(best.select("position", "cluster", "word").collect())
+    return {own: [word for _, cluster, word in terms if cluster == own] for own in sorted(sizes, key=sizes.get)[::-1]}
 
 
 def label_messages(commits: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """`commits` with the `topic` of each, and that topic's `top_terms`, in place of `commit_message`."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("commit_message", F.lit(""))), F.lit(r"\p{L}{2,}"), 0)
+    """`commits` with the `topic` of each, and that topic's `top_terms`, in place of `commit_message`.
+
+    There are at most `topics`, two or more. Only a message without any word is left as `other`.
+    """
     kept = commits.drop("commit_message").columns
-    messages = materialize(commits.select(*kept, words.alias("words"))).withColumn("lead", F.get("words", 0))
-    names = _leading_words(messages, topics)
-    if not names:
-        return messages.select(*kept, F.lit(OTHER).alias("topic"), F.lit(None).cast("string").alias("top_terms"))
-
-    messages = messages.withColumn("label", F.nullif(F.array_position(F.lit(names), F.col("lead")) - 1, F.lit(-1)))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
-    model = Pipeline(stages=[vectorizer, NaiveBayes()]).fit(drop_null_keys(messages, "label"))
-    terms = _telling_terms(model.stages[1].theta.toArray(), model.stages[0].vocabulary)
-
-    is_confident = F.col("lead").isNotNull() & (F.array_max(vector_to_array("probability")) >= MIN_CONFIDENCE)
-    index = F.coalesce("label", F.when(is_confident & F.lit(len(names) > 1), F.col("prediction"))).cast("int")
-    return model.transform(messages).select(
-        *kept,
-        F.coalesce(F.get(F.lit(names), index), F.lit(OTHER)).alias("topic"),
-        F.get(F.lit(terms), index).alias("top_terms"),
-    )
+    messages = materialize(commits.select(*kept, _words(F.col("commit_message")).alias("words")))
+    has_words = F.size("words") > 0
+    other = F.lit(OTHER).alias("topic"), F.lit(None).cast("string").alias("top_terms")
+    wordless, worded = messages.where(~has_words).select(*kept, *other), messages.where(has_words)
+    if worded.isEmpty():
+        return wordless
+
+    # The first word counts twice, since authors tend to lead with the kind of work.
+    stemmed = worded.withColumn("stems", F.transform(F.array_append("words", F.col("words")[0]), _stem))
+    features = materialize(HashingTF(numFeatures=_SLOTS, inputCol="stems", outputCol="features").transform(stemmed))
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=0, predictionCol="cluster").fit(features)
+    clustered = materialize(model.transform(features).select(*kept, "words", "cluster"))
+
+    names = {}
+    for cluster, terms in _topic_terms(clustered).items():
+        choices = [*(" ".join(terms[:count]) for count in range(1, len(terms) + 1)), f"{terms[0]} {cluster}"]
+        names[next(name for name in choices if name not in names)] = cluster, " ".join(terms)
+    entries = ((cluster, F.struct(F.lit(name), F.lit(terms))) for name, (cluster, terms) in names.items())
+    label = F.create_map(*(F.lit(value) for entry in entries for value in entry))[F.col("cluster")]
+    return wordless.union(clustered.withColumn("label", label).select(*kept, "label.*"))
 
 
 def monthly_mix(commits: DataFrame, topics: int = TOPICS) -> DataFrame:

@@ -9,13 +9,13 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
-from forgelake.definitions import complete
 from forgelake.lake import Warehouse
 from forgelake.learning import activity, pull_requests, queries, topics
 from forgelake.learning.queries import CUTOFF
 from forgelake.learning.regression import ModelStore
 from forgelake.models.staging import latest_pull_requests
 from forgelake.operators.rows import constant_rows
+from tests.definitions import complete
 from tests.support import assert_same_rows, bronze_frame, pull_request, raw, rows_of, run_sql
 
 PREDICTORS = (
@@ -175,12 +175,27 @@ def test_saved_models_score_open_pull_requests_by_track_record(spark, warehouse)
     assert ignored.predicted_hours > stranger.predicted_hours > trusted.predicted_hours
 
 
-def test_topics_are_found_and_whole_messages_are_placed_in_them(spark):
-    unlabelled = {"Untangle it.\n\n" + "so " * 5000 + "crash in parser": "fix", "Reword the guide typo": "docs"}
-    expected = {"fix: crash in parser": "fix", "[docs] guide typo": "docs", **unlabelled, "42": "other", None: "other"}
-    messages = [*expected, *["fix: crash in parser", "[docs] guide typo"] * 100]
+def test_no_open_pull_request_is_expected_to_have_ended_already(spark, export, warehouse):
+    rows = queries.open_pr_outlook(spark, export, warehouse.root).collect()
+    assert max(row.age_hours for row in rows) > 1000
+    assert all(0 < row.remaining_hours == row.predicted_hours - row.age_hours < math.inf for row in rows)
+    quality = ModelStore(warehouse, "pr_waiting_time").quality()
+    assert quality["mean_absolute_log_error"] < quality["error_when_ignoring_age"]
+
+
+def test_prose_without_prefixes_is_separated_by_all_its_words(spark):
+    kinds = [
+        ["The parser crashed on input", "This crash in the parser came from input", "so " * 5000 + "parser crashes"],
+        ["The guide had a typo", "This corrects typos in the guide", "It was a typo in our guides"],
+        ["The lockfile pins newer dependencies", "This pinned the dependencies in the lockfile"],
+    ]
+    messages = [message for kind in kinds for message in kind] * 20 + ["42", "It is so.", None]
     frame = constant_rows(spark, [(message, message) for message in messages], "kept string, commit_message string")
-    assert dict(rows_of(topics.label_messages(frame), "kept", "topic")) == expected
+    labels = {message: label for message, *label in rows_of(topics.label_messages(frame, topics=3))}
+    found = [{tuple(labels[message]) for message in kind} for kind in kinds]
+    assert [len(own) for own in found] == [1, 1, 1] and len(set.union(*found)) == 3
+    assert not {"the", "this", "in"} & {term for _, terms in set.union(*found) for term in terms.split()}
+    assert [labels[message] for message in messages[-3:]] == [["other", None]] * 3
 
 
 def test_the_topic_mix_accounts_for_every_commit(spark, dirty_export):
