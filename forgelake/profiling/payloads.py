@@ -117,23 +117,21 @@ def _member_types(parent: Json, prefix: Column, levels: int) -> Column:
 def schema_drift(bronze: BronzeTables, levels: int = 3) -> DataFrame:
     """When each field was first and last seen with each JSON type, which reveals changes in the API.
 
-    The payloads of a load come in few layouts, so those are counted and only one payload of each is taken apart.
+    Fields are counted where the payloads are read, so that only counts per path, type and load are shuffled.
     """
-    layouts = (
-        with_payload(stack(bronze, "table_name"))
-        .groupBy(F.md5(payload().type_name()).alias("layout"), "table_name", "ingested_at")
-        .agg(F.count("*").alias("payloads"), F.any_value("raw_payload").alias("raw_payload"))
-    )
     fields = F.array_distinct(_member_types(payload(), F.lit(""), levels))
+    field = ("table_name", "json_path", "json_type")
     return (
-        with_payload(layouts)
-        .select("table_name", "ingested_at", "payloads", F.inline_outer(fields))
+        with_payload(stack(bronze, "table_name"))
+        .select("table_name", "ingested_at", F.inline_outer(fields))
         .where(F.col("json_path").isNotNull())
-        .groupBy("table_name", "json_path", "json_type")
+        .groupBy(*field, "ingested_at")
+        .count()
+        .groupBy(*field)
         .agg(
-            F.sum("payloads").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.min("ingested_at").alias("first_seen"),
             F.max("ingested_at").alias("last_seen"),
-            F.count_distinct("ingested_at").alias("loads"),
+            F.count("*").alias("loads"),
         )
     )

@@ -1,6 +1,6 @@
 """Estimates from fixed-size, mergeable sketches, for tables on which exact answers cost too much."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import total
@@ -13,14 +13,14 @@ from forgelake.operators.rows import constant_rows, drop_null_keys, stack, union
 # 2^14 registers give a standard error of 0.8%; small sets are kept almost exactly, in a few bytes.
 _HLL_LOG_REGISTERS = 14
 
-# Quantiles are off by at most 1/1000 of the rows.
+# Quantiles are off by a few thousandths of the rows at most.
 _QUANTILE_ACCURACY = 1000
 
 # With this many counters for each value that can be frequent, counts are off by under a tenth of the threshold.
 _COUNTERS_PER_VALUE = 40
 
-# One task merges the sketches of a whole table, so no more tasks than this make one, however large the table is.
-_MAX_SKETCHING_TASKS = 8192
+# The tasks' sketches of a whole table are first merged into this many, so that no task merges them all.
+_MERGING_GROUPS = 1024
 
 _COMMITTER_LEVELS = {
     "repo_month": ("repo_name", "month_start"),
@@ -35,17 +35,28 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _HLL_LOG_REGISTERS)
 
 
+def _by_merging_group(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGING_GROUPS).groupBy("_group")
+
+
 def bronze_estimates(bronze: BronzeTables) -> DataFrame:
     """Each table's exact row count, and estimates of its repositories, records and median payload size."""
     size = F.octet_length("raw_payload").cast("long")
+    partial = (
+        F.count("*").alias("rows"),
+        _distinct_sketch("repo_name").alias("repositories"),
+        _distinct_sketch("record_key").alias("keys"),
+        F.kll_sketch_agg_bigint(size, _QUANTILE_ACCURACY).alias("sizes"),
+    )
+    median = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sizes", _QUANTILE_ACCURACY), F.lit(0.5))
     measures = (
-        F.count("*").alias("total_rows"),
-        F.hll_sketch_estimate(_distinct_sketch("repo_name")).alias("unique_repos"),
-        F.hll_sketch_estimate(_distinct_sketch("record_key")).alias("unique_keys"),
-        F.percentile_approx(size, 0.5, _QUANTILE_ACCURACY).alias("median_payload_bytes"),
+        total("rows").alias("total_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("repositories")).alias("unique_repos"),
+        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("unique_keys"),
+        F.when(total("rows") > 0, median).alias("median_payload_bytes"),
     )
-    records = {name: parsed_records({name: rows.coalesce(_MAX_SKETCHING_TASKS)}) for name, rows in bronze.items()}
-    return stack({name: rows.agg(*measures) for name, rows in records.items()}, "table_name")
+    sketches = {name: _by_merging_group(parsed_records({name: rows})).agg(*partial) for name, rows in bronze.items()}
+    return stack({name: rows.agg(*measures) for name, rows in sketches.items()}, "table_name")
 
 
 def committer_sketches(commits: DataFrame) -> DataFrame:
@@ -93,16 +104,19 @@ def heavy_hitters(rows: DataFrame, dimensions: dict[str, str], share: float = 0.
     """
     floor = 0.75 * share
     limit, counters = int(1 / floor) + 1, int(_COUNTERS_PER_VALUE / share)
-    frequent = (
-        F.struct(
-            F.lit(name).alias("dimension"),
-            F.call_function("approx_top_k", F.col(column), F.lit(limit), F.lit(counters)).alias("top"),
-        )
-        for name, column in dimensions.items()
-    )
+
+    def sketch(step: str, *arguments: Column | int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", *map(F.lit, arguments))
+
+    partial = (sketch("accumulate", F.col(column), counters).alias(name) for name, column in dimensions.items())
+    tops = {name: sketch("estimate", sketch("combine", F.col(name), counters), limit) for name in dimensions}
+    frequent = (F.struct(F.lit(name).alias("dimension"), top.alias("top")) for name, top in tops.items())
+    # Grouping by a constant gives no row for an empty table, whose sketch would have no type.
     return (
-        rows.coalesce(_MAX_SKETCHING_TASKS)
-        .agg(F.count("*").alias("all_rows"), F.array(*frequent).alias("dimensions"))
+        _by_merging_group(rows)
+        .agg(F.count("*").alias("rows"), *partial)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("all_rows"), F.array(*frequent).alias("dimensions"))
         .select("all_rows", F.inline("dimensions"))
         .select("all_rows", "dimension", F.inline("top"))
         .where(F.col("count") >= floor * F.col("all_rows"))

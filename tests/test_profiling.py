@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from forgelake.definitions import complete, definition
 from forgelake.entities import BRONZE_TABLES
-from forgelake.profiling import queries, tables
+from forgelake.profiling import queries, sketches, tables
 from forgelake.steps import loading, values
+from tests.definitions import complete, definition
 from tests.support import assert_same_rows, bronze_frame, raw, rows_of, run_sql, utc
 
 
@@ -137,3 +138,17 @@ def test_heavy_hitters(spark, export):
     for value, estimate in estimates.items():
         assert counts[value] >= 0.005 * len(rows)
         assert estimate == pytest.approx(counts[value], abs=0.0025 * len(rows))
+
+
+def test_sketches_hold_their_errors_when_they_are_full(spark):
+    number = F.col("id")
+    name = F.when(number % 10 == 0, "tenth").when(number % 100 == 1, "hundredth").when(number % 250 == 2, "rare")
+    bronze = spark.range(100_000, numPartitions=12).select(
+        F.coalesce(name, number.cast("string")).alias("repo_name"),
+        F.expr("to_json(struct(id % 60000 AS sha, repeat('x', id % 500)))").alias("raw_payload"),
+    )
+    hitters = dict(rows_of(sketches.heavy_hitters(bronze, {"repository": "repo_name"}), "value", "estimated_rows"))
+    assert hitters == pytest.approx({"tenth": 10_000, "hundredth": 1000}, abs=250)
+    [(_, rows, repositories, keys, median)] = rows_of(sketches.bronze_estimates({"raw_commits": bronze}))
+    assert (rows, repositories, keys) == (100_000, pytest.approx(88_603, rel=0.03), pytest.approx(60_000, rel=0.03))
+    assert is_near_quantile(median, [size for (size,) in rows_of(bronze.select(F.length("raw_payload")))], 0.5)
