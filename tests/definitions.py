@@ -1,4 +1,4 @@
-"""What the exact queries return, stated a second time in plain DuckDB SQL.
+"""Putting together the DuckDB SQL that states a second time what the exact queries return.
 
 Each statement lies in the `sql` folder beside the code that it describes. They are written for clarity, not for
 scale, and the tests compare every query with its statement. A statement may select from the source tables and
@@ -8,6 +8,8 @@ from other statements by name, and may read a column `payload` with `{text a.b}`
 import re
 from pathlib import Path
 
+import forgelake
+
 _TEXT = "(json_value(payload, '$.PATH') ->> '$')"
 _DAY = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
@@ -25,7 +27,7 @@ _FIELDS = {
 
 
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path for path in Path(forgelake.__file__).parent.glob("*/sql/*.sql")}
 
 
 def defined_names() -> set[str]:

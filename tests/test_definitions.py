@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from forgelake.definitions import defined_names, definition
 from forgelake.registry import all_queries
+from tests.definitions import defined_names, definition
 from tests.support import assert_same_rows, rows_of, run_sql, without_run_time
 
 QUERIES = all_queries()
