@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.entities import BRONZE_TABLES
-from forgelake.models.catalog import MODELS, SILVER, TALLIES, Model
+from forgelake.models.catalog import MODELS, RECORD_KEYS, SILVER, TALLIES, Model
 from forgelake.scratch import materialize, scratch_folder
 from forgelake.session import concurrently
 from forgelake.sources import exports, folders
 from forgelake.sources.bronze import Bronze
-from forgelake.sources.tables import Table
+from forgelake.sources.tables import Table, bucket_count
 
 
 class Lake(ABC):
@@ -138,8 +138,8 @@ class Warehouse(Lake):
 
     def publish(self, model: Model, rows: DataFrame, tag: str) -> None:
         """Make `rows`, computed from the current inputs, the whole of `model`, even if `tag` was used before."""
-        table = self.tables[model.name]
-        table.replace(rows, None if table.has(tag) else tag, self.basis(model), bucketed=True)
+        table, buckets = self.tables[model.name], bucket_count(self.spark, model.key in RECORD_KEYS)
+        table.replace(rows, None if table.has(tag) else tag, self.basis(model), buckets)
 
     def result(self, name: str, *key: str) -> Table:
         return Table(self.spark, f"{self.root}/results/{name}", *key)

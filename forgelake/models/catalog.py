@@ -10,6 +10,9 @@ from forgelake.models import marts, staging, tallies
 SILVER = "silver"
 GOLD = "gold"
 
+# The keys of the large models, which have a row per commit or pull request.
+RECORD_KEYS = ("commit_sha", "pr_id")
+
 
 @dataclass(frozen=True)
 class Model:

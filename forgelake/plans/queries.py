@@ -1,6 +1,8 @@
 """Each job run on the tables of a folder, into a scratch warehouse, with its outcome read back from there."""
 
 from datetime import date, datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from forgelake.plans.refresh import refresh
 from forgelake.plans.rollback import withdraw_loads
 from forgelake.plans.serve import serve_models
 from forgelake.scratch import materialize, scratch_database, scratch_folder
+from forgelake.session import concurrently
 from forgelake.sources import archive
 from forgelake.sources.landing import LandingFolder, describe_files
 
@@ -102,8 +105,9 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_end_to_end(spark: SparkSession, data_dir: str, stamp: datetime = LOAD_STAMP) -> DataFrame:
     """Run the whole flow on top of the existing landing files and bronze, and return the overview."""
     lake, warehouse = open_lake(spark, data_dir), Warehouse.scratch(spark)
-    import_bronze(warehouse, lake.read_bronze())
-    run_elt(lake.read("api_responses"), _restored_landing(spark, data_dir), warehouse, stamp)
+    preparations = partial(_restored_landing, spark, data_dir), partial(import_bronze, warehouse, lake.read_bronze())
+    landing, _ = concurrently(spark, call, preparations)
+    run_elt(lake.read("api_responses"), landing, warehouse, stamp)
     return warehouse.read("mart_repository_overview")
 
 

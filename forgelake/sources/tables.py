@@ -13,7 +13,6 @@ from forgelake.session import shuffle_partitions
 from forgelake.sources import folders
 
 _BUCKET = "_bucket"
-_FEWEST_BUCKETS = 16
 _MANIFEST = "_manifest.json"
 
 
@@ -26,6 +25,11 @@ class Manifest(NamedTuple):
     basis: list | None
 
 
+def bucket_count(spark: SparkSession, is_large: bool = False) -> int:
+    """A table of single records is cut as finely as a shuffle. Dimensions and counts are several times smaller."""
+    return max(shuffle_partitions(spark), 16) // (1 if is_large else 4)
+
+
 def _bucket_in(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -72,10 +76,9 @@ class Table:
         paths = (f"{self.path}/{name}" for name in manifest.folders if buckets is None or _bucket_in(name) in buckets)
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def replace(self, rows: DataFrame, tag: str | None = None, basis: list | None = None, bucketed: bool = False):
-        """Make `rows` the whole table. One that will be merged into is `bucketed`, as finely as a shuffle."""
-        count = max(shuffle_partitions(self.spark), _FEWEST_BUCKETS) if bucketed else 1
-        self._publish(rows.repartition(count, *self.key) if bucketed else rows, count, [], tag, basis)
+    def replace(self, rows: DataFrame, tag: str | None = None, basis: list | None = None, buckets: int = 1):
+        """Make `rows` the whole table. One that will be merged into should have a `bucket_count` of `buckets`."""
+        self._publish(rows.repartition(buckets, *self.key) if buckets > 1 else rows, buckets, [], tag, basis)
 
     def rewrite(self, buckets: Collection[int], rows: DataFrame, tag: str | None = None, basis: list | None = None):
         """Make `rows`, whose keys all belong in `buckets`, the whole content of those."""
@@ -86,7 +89,7 @@ class Table:
     def merge(self, rows: DataFrame, tag: str | None = None, scope: DataFrame | None = None, basis: list | None = None):
         """Insert or update `rows` by key, and delete the other keys in `scope`, which holds those of `rows` too."""
         if not self.exists():
-            return self.replace(rows, tag, basis, bucketed=True)
+            return self.replace(rows, tag, basis, bucket_count(self.spark))
         keys = (rows if scope is None else scope).select(self.key)
         buckets = self.buckets_of(keys)
         self.rewrite(buckets, rows.unionByName(self.read(buckets).join(keys, self.key, "left_anti")), tag, basis)

@@ -14,7 +14,7 @@ from forgelake.models.staging import commit_snapshots
 from forgelake.operators.payloads import payload
 from forgelake.operators.rows import drop_null_keys
 from forgelake.scratch import materialize
-from forgelake.sources.tables import Table
+from forgelake.sources.tables import Table, bucket_count
 from forgelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, WriteBatch, follow_bronze
 
 # A day is flagged when more than this percentage of a table's rows is unusable.
@@ -39,7 +39,7 @@ def _add_to(table: Table, combine: Callable[[DataFrame], DataFrame]) -> WriteBat
             buckets = table.buckets_of(totals)
             table.rewrite(buckets, combine(totals.unionByName(table.read(buckets))), batch_id)
         else:
-            table.replace(totals, batch_id, bucketed=True)
+            table.replace(totals, batch_id, buckets=bucket_count(table.spark))
 
     return write
 

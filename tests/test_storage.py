@@ -57,7 +57,7 @@ def test_a_merge_inserts_updates_and_deletes_once(table, scores):
 
 
 def test_a_merge_rewrites_only_the_buckets_of_its_keys(table, scores):
-    table.merge(scores(**{f"k{number}": number for number in range(200)}))
+    table.replace(scores(**{f"k{number}": number for number in range(200)}), buckets=16)
     before = set(table.read().inputFiles())
     table.merge(scores(k7=-1))
     reopened = Table(table.spark, table.path, "key")
@@ -69,7 +69,7 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(table, scores):
 
 
 def test_only_what_the_last_two_versions_do_not_need_is_obsolete(table, scores):
-    table.merge(scores(a=1, b=1), "oldest")
+    table.replace(scores(a=1, b=1), "oldest", buckets=16)
     table.merge(scores(a=2), "previous")
     assert table.obsolete_folders() == []
     table.merge(scores(a=3), "current")
