@@ -128,7 +128,7 @@ class Warehouse(Lake):
         """The versions of silver that `model` would reflect if it were computed now. Silver itself has no basis."""
         if model.layer == SILVER:
             return None
-        inputs = ((MODELS[name].layer, self.tables[name]) for name in model.inputs)
+        inputs = ((MODELS[name].layer, self.tables[name]) for name in model.inputs if self.tables[name].exists())
         return [table.versions()[-1] if layer == SILVER else table.manifest().basis for layer, table in inputs]
 
     def is_current(self, model: Model) -> bool:

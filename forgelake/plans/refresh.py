@@ -121,7 +121,7 @@ class _Refresh:
                 adopted = sized_lookup(self.warehouse.read(staged), moved, "repo_name", F.col(model.key), "left_semi")
                 facts = materialize(facts.unionByName(adopted.join(facts, model.key, "left_anti")))
         repositories = MODELS[_REPOSITORIES].show(self._near(_REPOSITORIES, facts))
-        self.tables[model.name].merge(model.compute(facts, repositories), basis=basis)
+        self.tables[model.name].merge(model.compute(facts, repositories), scope=facts, basis=basis)
 
     def _changed_amounts(self) -> DataFrame:
         return tallies.amounts(*map(self._changed, TALLIES.inputs))

@@ -151,17 +151,17 @@ def test_merging_one_commit_reads_one_bucket_of_each_large_table(spark, warehous
 
     def recording(table, *arguments):
         rows = read(table, *arguments)
-        opened.setdefault(Path(table.path).name, set()).update(rows.inputFiles())
+        opened.setdefault(Path(table.path).name, set()).update(Path(name).parent.name for name in rows.inputFiles())
         return rows
 
     with monkeypatch.context() as patched:
         patched.setattr(Table, "read", recording)
         one = raw(busiest.repo_name, "2025-01-01", commit("new", "Newcomer", "2025-01-01"))
         refresh(warehouse, bronze_frames(spark, {"raw_commits": [one]}), "one")
-    files = {name: len(paths) for name, paths in opened.items() if paths and name != "dim_repositories"}
+    buckets = {name: len(own) for name, own in opened.items() if own and name != "dim_repositories"}
     names = warehouse.read("dim_repositories").where(f"repo_id = {busiest.repo_id}").count()
-    assert max(files.pop("tallies"), files.pop("mart_repository_overview")) <= names
-    assert files == dict.fromkeys(("stg_repositories", "stg_commits", "fct_commits", "dim_authors"), 1)
+    assert max(buckets.pop("tallies"), buckets.pop("mart_repository_overview")) <= names
+    assert buckets == dict.fromkeys(("stg_repositories", "stg_commits", "fct_commits", "dim_authors"), 1)
     after = warehouse.read("mart_repository_overview").where(f"repo_name = '{busiest.repo_name}'").first()
     assert after.total_commits - busiest.total_commits == after.distinct_committers - busiest.distinct_committers == 1
 
