@@ -104,19 +104,24 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, percent: in
         bounds = sorted(items.groupBy("size").agg(F.min(F.size("shingles"))).collect())
         partitions = [Partition(size, signature_length(fewest, size, percent, miss)) for size, fewest in bounds]
         texts = documents.select(document_key().alias("key"), "text")
-        candidates = materialize(_candidates(texts, items, partitions or [Partition(1, 0)], width))
-
-        suspects = attach(texts, candidates, "key", "inner")
-        paired = attach(suspects, items.select("item", "shingles"), "item", "inner", weight=F.size("shingles"))
-        shared = F.array_intersect(_shingles(width, _phrase), "shingles")
-        counted = paired.withColumn("words", _words()).select("key", "item", F.size("shingles"), F.size(shared))
-        return counted.toDF("key", "item", "n_shingles", "n_shared").distinct()
+        return _verified(texts, items, _candidates(texts, items, partitions or [Partition(1, 0)], width), width)
 
     counted = materialize_result(documents.sparkSession, steps)
-    counted = counted.withColumns({name: F.col(name).cast("long") for name in ("n_shingles", "n_shared")})
     return counted.where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
 
 
+def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """How many of the item's shingles each candidate has. A document is shingled once, however many items it quotes."""
+    candidates = materialize(candidates)
+    wanted = attach(candidates, items.select("item", "shingles"), "item", weight=F.size("shingles")).select(
+        "key", "item", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("shingle")
+    )
+    suspects = attach(texts, candidates.select("key"), "key", "left_semi").distinct().withColumn("words", _words())
+    present = suspects.select("key", F.explode_outer(F.array_distinct(_shingles(width, _phrase))).alias("shingle"))
+    shared = wanted.join(present, ["key", "shingle"])
+    return shared.groupBy("key", "item", "n_shingles").agg(F.count("*").alias("n_shared"))
+
+
 def _described(benchmark: DataFrame, width: int) -> DataFrame:
     """Each distinct `item` with its `shingles`, their `hashes`, and the `size` of its partition, a power of two."""
     worded = benchmark.select("text").distinct().select(_item().alias("item"), _words().alias("words"))
