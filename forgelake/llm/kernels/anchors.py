@@ -8,16 +8,22 @@ from forgelake.llm.kernels.arrays import GOLDEN, Texts, leading_bytes, mix, rang
 
 _SLICE = 1 << 15
 _LONGEST_RUN = 1024
+_SIGN = -(1 << 63)
 
 
 class Runs(NamedTuple):
-    """Runs of consecutive windows with one anchor. `start` and `stop` count windows from the start of `text`."""
+    """Runs of consecutive windows with one anchor. `start` and `stop` count windows from the start of `text`.
+
+    A run `recurs` if its anchor stands at several places in it; only then can two of its own windows be equal.
+    Runs with different `checksum` have different bytes.
+    """
 
     text: np.ndarray
     start: np.ndarray
     stop: np.ndarray
     anchor: np.ndarray
     recurs: np.ndarray
+    checksum: np.ndarray
 
 
 def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -41,11 +47,14 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_changes(data: np.ndarray, window: int, length: int) -> tuple[np.ndarray, ...]:
+def _anchor_changes(data: np.ndarray, window: int, length: int, model: bytes | None) -> tuple[np.ndarray, ...]:
     """The windows at which the anchor changes, the new anchors, and the windows that take in their anchor again."""
     changes, anchors, recurrences = [], [], []
+    avoided = model and _gram_hashes(np.frombuffer(model, np.uint8), length)
     for start in range(0, len(data) - window + 1, _SLICE):
         hashes = _gram_hashes(data[start : start + _SLICE + window], length)
+        if model:
+            hashes = np.where(np.isin(hashes, avoided), hashes & ~_SIGN, hashes | _SIGN)
         minima = _sliding_minima(hashes, window - length + 1)
         changed = np.flatnonzero(np.concatenate([[start == 0], minima[1:] != minima[:-1]]))
         changes.append(start + changed)
@@ -54,15 +63,15 @@ def _anchor_changes(data: np.ndarray, window: int, length: int) -> tuple[np.ndar
     return tuple(map(np.concatenate, (changes, anchors, recurrences)))
 
 
-def anchor_runs(texts: Texts, window: int, length: int) -> Runs:
+def anchor_runs(texts: Texts, window: int, length: int, model: bytes | None = None) -> Runs:
     """Divide all `window`-byte windows of all texts into runs by their least-hashing `length` bytes.
 
-    A run `recurs` if its anchor stands at several places in it; only then can two of its own windows be equal.
+    Bytes that `model` has too anchor a window only if it has no others.
     """
     data, offsets = texts
     if len(data) < window:
-        return Runs(*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool))
-    changes, anchors, recurrences = _anchor_changes(data, window, length)
+        return Runs(*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool), np.zeros(0, np.int8))
+    changes, anchors, recurrences = _anchor_changes(data, window, length, model)
     starts = np.union1d(changes, offsets[offsets < len(data)])
     text = np.searchsorted(offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(data)), offsets[text + 1] - window + 1)
@@ -73,4 +82,6 @@ def anchor_runs(texts: Texts, window: int, length: int) -> Runs:
     stops = np.minimum(np.repeat(stops, pieces), starts + _LONGEST_RUN)
     recurs = np.searchsorted(recurrences, starts, "right") < np.searchsorted(recurrences, stops)
     anchor = anchors[np.searchsorted(changes, starts, "right") - 1]
-    return Runs(text, starts - offsets[text], stops - offsets[text], anchor, recurs)
+    sums = np.cumsum(data, dtype=np.uint8)
+    checksum = (sums[stops + window - 2] - sums[starts] + data[starts]).view(np.int8)
+    return Runs(text, starts - offsets[text], stops - offsets[text], anchor, recurs, checksum)

@@ -20,10 +20,15 @@ from forgelake.llm.kernels.arrays import flat_texts, offsets_of
 from forgelake.llm.kernels.burrows_wheeler import repeated_windows
 from forgelake.llm.rows import attach, document_key, text_bytes, unwrap, wrap
 from forgelake.operators.joins import salted_lookup
+from forgelake.operators.rows import union_all
 from forgelake.scratch import materialize, materialize_result
 from forgelake.session import shuffle_partitions
 
-_RUNS = "key struct<id: long, digest: long>, start long, stop long"
+_ANCHORED = (
+    "piece struct<key: struct<id: long, digest: long>, offset: long>, "
+    "start long, stop long, anchor long, recurs boolean, checksum byte"
+)
+_FOUND = "region struct<bucket: long, digest: long>, start long, stop long"
 
 # An anchor with more occurrences gets a bucket of its own, in which equal regions collapse.
 _FREQUENT = 32
@@ -33,15 +38,14 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
     """`key` and `spans`, the maximal runs `(start, stop)` of repeated bytes, for the documents that have any.
 
     A byte is repeated if it lies in `min_bytes` bytes that also start anywhere else, in the same document or
-    another. A bucket of more than `bucket_bytes` is split by longer anchors, which changes no result.
+    another. A bucket of more than about `bucket_bytes` is split, which changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
-    texts = documents.select(document_key().alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies"))
-    lengths = sorted({max(1, min_bytes * 8 // 25), max(1, min_bytes * 23 // 25), min_bytes})
+    texts = documents.select(document_key().alias("key"), text_bytes().alias("data"))
 
     def steps() -> DataFrame:
-        runs = _merged(_repeated_runs(texts, min_bytes, lengths, bucket_bytes), ["key"], min_bytes - 1)
+        runs = _merged(_repeated_runs(texts, min_bytes, bucket_bytes), ["key"], min_bytes - 1)
         return runs.select("key", F.arrays_zip("start", "stop").alias("spans"))
 
     return materialize_result(documents.sparkSession, steps)
@@ -108,73 +112,95 @@ def _merged(runs: DataFrame, keys: list[str], reach: int = 0) -> DataFrame:
     )
 
 
-def _repeated_runs(texts: DataFrame, window: int, lengths: list[int], bucket_bytes: int) -> DataFrame:
-    """The runs of repeated windows in `(key, data, copies)`, routed by anchors of the first of `lengths`.
+def _repeated_runs(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """The runs `(key, start, stop)` of repeated windows in `(key, data)`. Equal regions are indexed only once."""
+    regions = _bucketed_regions(texts, window, bucket_bytes)
+    found = materialize(
+        regions.groupBy("region", "data")
+        .count()
+        .repartition(shuffle_partitions(texts.sparkSession), "region.bucket")
+        .sortWithinPartitions("region.bucket")
+        .mapInArrow(partial(_search_buckets, window, bucket_bytes), _FOUND)
+    )
+    placed = attach(regions.select("piece", "region"), found, "region", "inner")
+    return placed.select("piece.key", *((F.col("piece.offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+
 
-    A bucket holds all occurrences of its windows. So the regions of the oversized ones, as around a passage that
-    very many documents quote, are a corpus of their own, which is searched with the next longer anchors. The last
-    anchor is the whole window, whose occurrences all collapse.
+def _bucketed_regions(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """All windows that may repeat, each in one region, in buckets that hold all occurrences of their windows.
+
+    A bucket is crowded at the edge of a passage that very many documents quote, each with other text beside it. Its
+    regions are anchored again, on what sets them apart from one of them, their model: windows within the passage
+    then collapse, and the others scatter. Should that not do, anchors grow until they are whole windows.
     """
-    regions = materialize(_regions(texts, window, lengths[0]))
-    fitting, deeper = regions, None
-    if len(lengths) > 1:
-        sizes = regions.select("bucket", "region", "size").distinct().groupBy("bucket").agg(F.sum("size").alias("size"))
-        oversized = materialize(sizes.where(F.col("size") > bucket_bytes).select("bucket"))
-        if not oversized.isEmpty():
-            crowded = materialize(_collapsed(attach(regions, oversized, "bucket", "left_semi")))
-            deeper = _repeated_runs(crowded, window, lengths[1:], bucket_bytes)
-            fitting = attach(regions, oversized, "bucket", "left_anti")
-
-    found = (
-        _collapsed(fitting)
-        .repartition(shuffle_partitions(texts.sparkSession), "key.id")
-        .sortWithinPartitions("key.id")
-        .mapInArrow(partial(_search_buckets, window, bucket_bytes), _RUNS)
-    )
-    found = materialize((found if deeper is None else found.union(deeper)).withColumnRenamed("key", "region"))
-    placed = attach(regions.select("key", "offset", "region"), found, "region", "inner")
-    return placed.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+    pieces = guided = texts.select(_piece(F.col("key"), F.lit(0)), "data")
+    settled = []
+    for percent in (32, 32, 92, 100):
+        most_regions = bucket_bytes // window if percent < 100 else None
+        regions = materialize(_regions(pieces, guided, window, max(1, window * percent // 100), most_regions))
+        settled.append(regions.where(~F.col("is_crowded")))
+        crowded = regions.where("is_crowded").select("piece", "data", "region.*")
+        if crowded.isEmpty():
+            break
+        models = materialize(crowded.groupBy("bucket").agg(F.min_by("data", "digest").alias("model")))
+        pieces, guided = crowded.select("piece", "data"), attach(crowded, models, "bucket", weight=F.lit(32))
+    return union_all(settled)
 
 
-def _regions(texts: DataFrame, window: int, length: int) -> DataFrame:
-    """The stretches of text whose anchors recur, each with its `bucket`, its `offset` and its identity `region`.
+def _piece(key: Column, offset: Column) -> Column:
+    return F.struct(key.alias("key"), offset.cast("long").alias("offset")).alias("piece")
+
+
+def _regions(pieces: DataFrame, guided: DataFrame, window: int, length: int, most_regions: int | None) -> DataFrame:
+    """The stretches of `pieces` whose anchors recur. `guided` is the same pieces, perhaps with a `model`.
 
     A rare anchor goes to the bucket of the place where it first occurs. The anchors of a copied passage mostly
-    agree on that place, so their overlapping windows travel as one region.
+    agree on that place, so their overlapping windows travel as one region. A frequent one `is_crowded` with over
+    `most_regions` occurrences, unless a bitmap of their checksums shows that they are mostly copies.
     """
-    runs = materialize(texts.mapInArrow(partial(_find_anchors, window, length), f"{_RUNS}, anchor long, recurs boolean"))
-    home = F.shiftleft(F.xxhash64("key"), 20).bitwiseXOR(F.floor(F.col("start") / (16 * (window - length + 1))))
-    anchors = materialize(
-        runs.groupBy("anchor")
-        .agg(F.count("*").alias("load"), F.max("recurs").alias("recurs"), F.min(home).alias("home"))
-        .where((F.col("load") > 1) | F.col("recurs"))
+    runs = materialize(guided.mapInArrow(partial(_find_anchors, window, length), _ANCHORED))
+    home = F.shiftleft(F.xxhash64("piece"), 20).bitwiseXOR(F.floor(F.col("start") / (16 * (window - length + 1))))
+    anchors = runs.groupBy("anchor").agg(
+        F.count("*").alias("load"),
+        F.max("recurs").alias("recurs"),
+        F.min(home).alias("home"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, checksum & 63)"))).alias("variety"),
     )
-    bucket = F.when(F.col("load") > _FREQUENT, F.col("anchor")).otherwise(F.col("home"))
-    routes, loads = anchors.select("anchor", bucket.alias("bucket")), anchors.select("anchor", "load")
-    routed = salted_lookup(runs, routes, "anchor", F.xxhash64("key", "start"), "inner", loads)
-    cuts = materialize(_merged(routed, ["key", "bucket"]).select("key", "bucket", F.inline(F.arrays_zip("start", "stop"))))
-
-    size = F.col("stop") - F.col("start") + window - 1
-    regions = attach(texts, cuts, "key", "inner").select(
-        "key",
-        "bucket",
-        "copies",
-        F.col("start").alias("offset"),
-        size.alias("size"),
-        F.substring("data", (F.col("start") + 1).cast("int"), size.cast("int")).alias("data"),
+    load = F.col("load")
+    anchors = materialize(anchors.where((load > 1) | F.col("recurs")))
+    is_crowded = F.lit(False)
+    if most_regions is not None:
+        is_crowded = (load > max(most_regions, _FREQUENT)) & (F.col("variety") > min(most_regions, 60))
+    bucket = F.when(load > _FREQUENT, F.col("anchor")).otherwise(F.col("home"))
+    routes = anchors.select("anchor", bucket.alias("bucket"), is_crowded.alias("is_crowded"))
+    loads = anchors.select("anchor", load)
+    routed = salted_lookup(runs, routes, "anchor", F.xxhash64("piece", "start"), "inner", loads)
+
+    route = ["piece", "bucket", "is_crowded"]
+    cuts = materialize(_merged(routed, route).select(*route, F.inline(F.arrays_zip("start", "stop"))))
+    start, size = F.col("start"), F.col("stop") - F.col("start") + window - 1
+    data = F.substring("data", (start + 1).cast("int"), size.cast("int"))
+    return attach(pieces, cuts, "piece", "inner").select(
+        _piece(F.col("piece.key"), F.col("piece.offset") + start),
+        F.struct("bucket", F.xxhash64(data).alias("digest")).alias("region"),
+        "is_crowded",
+        data.alias("data"),
     )
-    return regions.withColumn("region", F.struct(F.col("bucket").alias("id"), F.xxhash64("data").alias("digest")))
 
 
-def _collapsed(regions: DataFrame) -> DataFrame:
-    return regions.groupBy(F.col("region").alias("key"), "data").agg(F.sum("copies").alias("copies"))
+def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, bytes | None]]:
+    if "model" not in batch.schema.names:
+        yield batch, None
+        return
+    batch = batch.sort_by("bucket")
+    for first, count in zip(*np.unique(batch["bucket"], return_index=True, return_counts=True)[1:]):
+        yield batch.slice(first, count), batch["model"][first].as_py()
 
 
 def _find_anchors(window: int, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text, start, stop, anchor, recurs = anchor_runs(flat_texts(batch["data"]), window, length)
-        recurs |= batch["copies"].to_numpy()[text] > 1
-        yield pa.record_batch(dict(key=batch["key"].take(text), start=start, stop=stop, anchor=anchor, recurs=recurs))
+    for pieces, model in (part for batch in batches for part in _by_model(batch)):
+        runs = anchor_runs(flat_texts(pieces["data"]), window, length, model)._asdict()
+        yield pa.record_batch({"piece": pieces["piece"].take(runs.pop("text")), **runs})
 
 
 def _whole_buckets(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +208,7 @@ def _whole_buckets(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     rest = None
     for batch in batches:
         rest = batch if rest is None else pa.concat_batches([rest, batch])
-        firsts = np.flatnonzero(np.diff(rest["key"].field("id").to_numpy())) + 1
+        firsts = np.flatnonzero(np.diff(rest["region"].field("bucket").to_numpy())) + 1
         offsets = offsets_of(pc.binary_length(rest["data"]).to_numpy())
         bytes_before, done = offsets[firsts], 0
         while (bucket := np.searchsorted(bytes_before, offsets[done] + size)) < len(firsts):
@@ -195,5 +221,5 @@ def _whole_buckets(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 def _search_buckets(window: int, bucket_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _whole_buckets(bucket_bytes, batches):
-        region, start, stop = repeated_windows(flat_texts(block["data"]), block["copies"].to_numpy(), window)
-        yield pa.record_batch(dict(key=block["key"].take(region), start=start, stop=stop))
+        region, start, stop = repeated_windows(flat_texts(block["data"]), block["count"].to_numpy(), window)
+        yield pa.record_batch(dict(region=block["region"].take(region), start=start, stop=stop))

@@ -54,10 +54,10 @@ def test_repeated_windows_never_cross_texts(texts, window):
 
 
 @settings(deadline=None)
-@given(small_texts, st.integers(1, 12), st.integers(0, 11))
-def test_equal_windows_have_one_anchor_and_are_noticed(texts, length, extra):
+@given(small_texts, st.integers(1, 12), st.integers(0, 11), st.none() | st.text("ab", min_size=12).map(str.encode))
+def test_equal_windows_have_one_anchor_and_are_noticed(texts, length, extra, model):
     window, anchors, seen = length + extra, {}, []
-    for number, first, stop, anchor, recurs in zip(*anchor_runs(flat_texts(pa.array(texts)), window, length)):
+    for number, first, stop, anchor, recurs, _ in zip(*anchor_runs(flat_texts(pa.array(texts)), window, length, model)):
         windows = [texts[number][start : start + window] for start in range(first, stop)]
         assert all(anchors.setdefault(content, anchor) == anchor for content in windows)
         assert recurs or len(set(windows)) == len(windows)
