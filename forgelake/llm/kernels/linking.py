@@ -5,8 +5,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from forgelake.llm.kernels.arrays import flat_texts, owners
-from forgelake.llm.kernels.words import exact_shingles, shingle_sets
+from forgelake.llm.kernels.arrays import owners
+from forgelake.llm.kernels.words import exact_shingles, shingle_lists
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -51,7 +51,8 @@ def link_texts(texts: list[bytes], width: int, percent: int, asking: int | None
         link(0, range(1, len(texts)))
     askers = np.flatnonzero(labels) if asking is None else np.arange(asking)
     if len(askers):
-        hashes, offsets = shingle_sets(flat_texts(pa.array(texts, pa.large_binary())), width)
+        sets = shingle_lists(pa.array(texts, pa.large_binary()), width)
+        hashes, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
         sizes = np.diff(offsets)
         for one, overlaps in zip(askers.tolist(), _overlaps(hashes, offsets, askers)):
             is_candidate = is_similar(overlaps, sizes[one], sizes, percent) & (labels != labels[one])

@@ -3,8 +3,9 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from forgelake.llm.kernels.arrays import GOLDEN, Texts, hash_spans, mix, owners, run_counts, run_sums
+from forgelake.llm.kernels.arrays import GOLDEN, Texts, hash_spans, mix, owners, run_counts, run_sums, text_blocks
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -64,6 +65,12 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept], np.searchsorted(kept, offsets)
 
 
+def shingle_lists(texts: pa.Array, width: int) -> pa.ListArray:
+    """The `shingle_sets` of any amount of text, as signed numbers."""
+    sets = (shingle_sets(block, width) for block in text_blocks(texts))
+    return pa.concat_arrays([pa.ListArray.from_arrays(offsets, hashes.view(np.int64)) for hashes, offsets in sets])
+
+
 def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The set that `shingle_sets` hashes, as words."""
     words = text.lower().split()

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forgelake.llm.kernels.arrays import mix, run_sums, text_blocks
 from forgelake.llm.kernels.linking import is_similar, link_texts
 from forgelake.llm.kernels.sketches import band_keys, similarity_sketches
-from forgelake.llm.kernels.words import shingle_sets
+from forgelake.llm.kernels.words import shingle_lists, shingle_sets
 from forgelake.llm.rows import attach, document_key, row_hash, text_bytes, unwrap, wrap
 from forgelake.operators.graphs import connected_components
 from forgelake.operators.joins import lookup, salted_lookup
@@ -194,16 +194,17 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
-        sets = (shingle_sets(block, similarity.shingle_words) for block in text_blocks(texts))
-        return pa.concat_arrays([pa.ListArray.from_arrays(offsets, hashes.view(np.int64)) for hashes, offsets in sets])
+        return shingle_lists(texts, similarity.shingle_words)
 
     shingles = members.select("hub", "node", "root", "n_shingles", F.explode_outer(hashed("text")).alias("shingle"))
     holders = shingles.groupBy("hub", "shingle").agg((F.min("root") == F.max("root")).alias("is_own"))
     of_strays = shingles.where(F.col("root") != F.col("hub"))
     owned = lookup(of_strays, holders.where("is_own"), "hub", "shingle", how="inner")
+    smallest = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
     shared = F.col("n_shingles") - F.col("count")
-    could_link = is_similar(shared, F.col("n_shingles"), shared, similarity.percent)
-    loners = materialize(owned.groupBy("hub", "node", "n_shingles").count().where(~could_link))
+    could_link = is_similar(shared, F.col("n_shingles"), F.greatest(shared, "smallest"), similarity.percent)
+    counted = lookup(owned.groupBy("hub", "node", "n_shingles").count(), smallest, "hub")
+    loners = materialize(counted.where(~could_link))
     return members.join(loners, ["hub", "node"], "left_anti")
 
 
