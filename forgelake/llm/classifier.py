@@ -18,19 +18,20 @@ ACCEPT_SCORE = 0.3
 def fit_classifier(
     documents: DataFrame,
     labels: DataFrame,
+    label: str = "quality",
     max_examples: int = 8192,
     max_bytes: int = 32 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> convnet.Network:
-    """Learn `labels`, the rows `(doc_id, label)` with label 0 or 1, from the texts of `documents` alone.
+    """Learn the column `label` of `labels`, which is 0 or 1 per `doc_id`, from the texts of `documents` alone.
 
     The fit takes whole texts in the order of a hash, up to `max_examples` and `max_bytes`; one that no longer fits
     is passed over. The result depends on neither row order nor partitioning. Labels that are null, have a null or
-    unknown id or contradict each other are ignored, and repeated rows count once. Without examples of both labels,
-    the network gives every text their smoothed share, which is one half for none at all.
+    unknown id or contradict each other are ignored, as are other columns, and repeated rows count once. Without
+    examples of both labels, the network gives every text their smoothed share, which is one half for none at all.
     """
-    known = labels.toDF("doc_id", "label").where(F.col("label").isin(0, 1))
+    known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
     agreed = known.groupBy("doc_id").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
     texts = documents.select(document_key()["id"].alias("doc_id"), text_bytes().alias("text"))
     texts = texts.withColumn("lot", F.xxhash64("doc_id", "text", F.lit(seed)))

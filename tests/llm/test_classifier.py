@@ -79,7 +79,7 @@ def test_the_fit_ignores_partitioning_repeats_and_unusable_labels(spark, example
     extra = frame(spark, [(200, "disputed"), (201, "unlabelled"), (None, "no id")])
     unusable = frame(spark, [(200, 0), (200, 1), (201, None), (None, 1), (999, 0)], LABELS)
     documents, labels = documents.union(documents).union(extra), labels.union(labels).union(unusable)
-    again = fit_classifier(documents.repartition(5), labels, steps=120)
+    again = fit_classifier(with_clashes(documents.repartition(5), "quality"), with_clashes(labels, "label"), steps=120)
     assert all(np.array_equal(one, other) for one, other in zip(network, again))
 
 
