@@ -84,4 +84,7 @@ def anchor_runs(texts: Texts, window: int, length: int, model: bytes | None = No
     anchor = anchors[np.searchsorted(changes, starts, "right") - 1]
     sums = np.cumsum(data, dtype=np.uint8)
     checksum = (sums[stops + window - 2] - sums[starts] + data[starts]).view(np.int8)
+    if model:
+        # Runs that only repeat a period of the model differ in length alone, and no anchor could tell them apart.
+        checksum[recurs & (anchor >= 0)] = 0
     return Runs(text, starts - offsets[text], stops - offsets[text], anchor, recurs, checksum)

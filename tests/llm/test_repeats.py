@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forgelake.llm import repeats
 from forgelake.llm.kernels.anchors import anchor_runs
 from forgelake.llm.kernels.arrays import flat_texts
 from forgelake.llm.kernels.burrows_wheeler import Transform, common_prefixes, repeated_windows, suffix_array
 from forgelake.llm.queries import repeat_removals
 from forgelake.llm.repeats import cut_repeats, remove_repeats
+from forgelake.llm.rows import document_key, text_bytes
 from tests.llm.support import ODD_TEXTS, WORKING_NAMES, bag, edited, frame, prose, with_clashes
 
 small_texts = st.lists(st.text("ab", max_size=60).map(str.encode), min_size=1, max_size=5).filter(any)
@@ -93,6 +95,17 @@ def test_cuts_equal_brute_force_however_buckets_are_split(spark, bucket_bytes):
     assert all(row[name] == "mine" for row in cut for name in WORKING_NAMES)
 
 
+def test_a_much_quoted_passage_is_split_but_a_common_stutter_is_not_shredded(spark):
+    quoting = [f"{prose(seed, 70)} {prose(0, 90)} {prose(-seed * 7919, 70)}" for seed in range(1, 601)]
+    stuttering = [f"{prose(seed, 9)} {'to be ' * (100 + seed % 120)}{prose(seed + 1, 9)}" for seed in range(700, 1300)]
+    documents = frame(spark, enumerate(quoting + stuttering))
+    texts = documents.select(document_key().alias("key"), text_bytes().alias("data"))
+    regions = repeats._bucketed_regions(texts, 400, bucket_bytes=20_000)
+    assert regions.count() < 30 * documents.count()
+    quoted = regions.where(f"piece.key.id < {len(quoting)}").select("region").distinct()
+    assert max(count for _, count in quoted.groupBy("region.bucket").count().collect()) < len(quoting) / 4
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark, without_broadcasts):
     shared = prose(1, 20)
     # The two endings begin with the same byte.
