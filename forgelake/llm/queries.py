@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm import classifier, decontamination, near_duplicates, packing, quality_rules, repeats, sharding, warc
-from forgelake.llm.rows import text_bytes
+from forgelake.llm.rows import text_bytes, use_small_batches
 from forgelake.llm.tokenization import load_tokenizer
 from forgelake.scratch import materialize_result, scratch_folder
 from forgelake.sources.exports import read_table
@@ -80,12 +80,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.8 between sets of word pairs."""
+    use_small_batches(spark)
     similarity = near_duplicates.Similarity(shingle_words=2)
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), similarity)
 
 
 def repeat_removals(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    use_small_batches(spark)
     size = F.octet_length(text_bytes()).cast("long")
     return repeats.cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import sized_lookup
@@ -10,10 +10,21 @@ from forgelake.operators.rows import constant_rows
 from forgelake.scratch import materialize
 from forgelake.session import shuffle_partitions
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def text_bytes(column: str = "text") -> Column:
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python 4 MB at a time, unless the session has its own limit. Results do not depend on it.
+
+    A batch is held several times outside the JVM's heap, and Spark's 64 MB cost some 200 MB more per core.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+
+
+def text_bytes(column: Column | str = "text") -> Column:
     """A text in UTF-8. Null becomes empty."""
-    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+    return F.coalesce(column, F.lit("")).cast("binary")
 
 
 def document_key() -> Column:
