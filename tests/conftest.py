@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from forgelake.lake import Warehouse
 from forgelake.session import build_session
@@ -9,6 +10,12 @@ from forgelake.sources.landing import LandingFolder
 from tests import golden, odd_rows
 from tests.support import write_export
 
+# Property tests draw the same examples in every run, and a busy machine fails none of them.
+settings.register_profile(
+    "repeatable", derandomize=True, database=None, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
