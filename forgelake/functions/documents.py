@@ -61,16 +61,16 @@ class Json:
         return self._cast("binary").cast("string")
 
     def text(self) -> Column:
-        """A scalar as text. Objects and arrays give null, so content that looks like one needs a second look."""
-        content = self.content()
-        return F.when(content.startswith("{") | content.startswith("["), self.string()).otherwise(content)
+        """A scalar as text. Objects and arrays give null unseen, since spelling out a deep one overflows the stack."""
+        return F.coalesce(self.string(), F.when(self._cast("boolean").isNotNull(), self.content()))
 
     def integer(self) -> Column:
         """A 64-bit integer, quoted or not. A number written with a fraction, even `5.0`, is none."""
-        return F.when(self.type_name().isin("BIGINT", "STRING"), safe_int(self.content()))
+        is_whole = self._cast("long").isNotNull() & self.type_name().isin("BIGINT", "STRING")
+        return F.when(is_whole, safe_int(self.content()))
 
     def time(self) -> Column:
-        return safe_timestamp(self.content())
+        return safe_timestamp(self.string())
 
     def serialized(self) -> Column:
         """The value as compact JSON text."""

@@ -111,8 +111,7 @@ def latest_repositories(bronze: DataFrame, *within: str) -> DataFrame:
 
 
 def _parent_sha(parent: Column) -> Column:
-    sha = Json(parent)["sha"]
-    return F.coalesce(sha.string(), sha.text())
+    return Json(parent)["sha"].text()
 
 
 def latest_commits(bronze: DataFrame) -> DataFrame:

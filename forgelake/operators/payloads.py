@@ -14,7 +14,7 @@ _MARKER = "end_5f0c1b7e"
 # The fast parser gives up on long strings and numbers and on deep nesting, none of which fits in a shorter text.
 # `from_json` takes options that lift those limits, the depth as far as the JVM's stack safely allows.
 _SHORTEST_BEYOND_LIMITS = 1000
-_WIDE_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": "2500"}
+_WIDE_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": "1200"}
 
 
 def computed_once(value: Column) -> Column:

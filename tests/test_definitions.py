@@ -20,6 +20,7 @@ ALSO_WHEN_EMPTY = (
     "check_suite",
     "commit_first_parent_depth",
     "contribution_influence_rank",
+    "declared_checks",
     "field_cast_profile",
     "landing_refetch_merge",
     "language_owner_rollup",

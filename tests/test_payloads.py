@@ -71,3 +71,12 @@ def test_paths_lead_through_objects_only_and_mind_case(spark):
     account = {"login": "ann"}
     texts = [{"user": account}, {"user": [account]}, {"user": "ann"}, {"User": account}]
     assert read(spark, texts, payload()["user.login"].text()) == [("ann",), (None,), (None,), (None,)]
+
+
+def test_a_field_nested_as_deep_as_is_allowed_is_just_no_scalar(spark):
+    texts = ['{"id": %s}' % (opening * 1190 + "1" + closing * 1190) for opening, closing in ("[]", ('{"a":', "}"))]
+    field = payload()["id"]
+    # Without the shuffle, Spark would evaluate the constant rows while planning, on another thread's stack.
+    bronze = bronze_frame(spark, [raw("a/b", "2024-01-01", text) for text in texts]).repartition(1)
+    found = rows_of(with_payload(bronze).select(field.kind(), field.integer(), field.text(), field.time()))
+    assert sorted(found) == [("array", None, None, None), ("object", None, None, None)]
