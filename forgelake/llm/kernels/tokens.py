@@ -1,11 +1,14 @@
 """Tokenizing many texts with a Hugging Face `tokenizers` file, encoding each distinct word only once."""
 
+from collections.abc import Callable
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from forgelake.llm.kernels.arrays import Texts, flat_texts, offsets_of, ranges
+from forgelake.llm.kernels.arrays import Texts, flat_texts, offsets_of, ranges, run_counts
 
 # The bytes with which no white-space character begins in UTF-8.
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -14,20 +17,26 @@ _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0
 _PROBE = "It's one of the  12 345 words.\nNext line:\n\n\tin  the ́café 中文 (a) , b \n c "
 
 _CACHED_FRAGMENTS = 1 << 20
-_FRAGMENTS_AT_ONCE = 4096
+_FRAGMENTS_AT_ONCE = 1024
 
 
 def _as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def _spaces_before_words(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (data[at] == 0x20) & _BEGINS_WORD[data[np.minimum(at + 1, len(data) - 1)]]
+
+
 def _fragment_offsets(texts: Texts) -> np.ndarray:
-    """Cut before each space that leads a word, and around each line break that stands alone between words."""
+    """Cut before a space that leads a word, before a comma or stop that ends one, and around a lone line break."""
     data = texts.data
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[texts.offsets] = True
     spaces, breaks = np.flatnonzero(data[:-1] == 0x20), np.flatnonzero(data[1:-1] == 0x0A) + 1
-    is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = True
+    is_cut[spaces[_spaces_before_words(data, spaces)]] = True
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
     breaks = breaks[_BEGINS_WORD[data[breaks + 1]] & (data[breaks - 1] > 0x20) & (data[breaks - 1] < 0x7F)]
     is_cut[breaks] = is_cut[breaks + 1] = True
     return np.flatnonzero(is_cut)
@@ -46,7 +55,7 @@ class Encoder:
         self._by_fragment = self.encode(flat_texts(pa.array([_PROBE])))[0].tolist() == whole
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets. Invalid UTF-8 is read as replacement characters."""
+        """The ids of all texts, which are valid UTF-8, end to end, and their offsets."""
         cuts = _fragment_offsets(texts) if self._by_fragment else np.unique(texts.offsets)
         fragments = _as_strings(texts.data, cuts).dictionary_encode()
         entries = self._entries(fragments.dictionary)[fragments.indices.to_numpy()]
@@ -65,15 +74,33 @@ class Encoder:
         entries = np.full(len(fragments), -1)
         found = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = fragments.filter(entries < 0)
-        entries[entries < 0] = len(self._fragments) + np.arange(len(new))
+        data, offsets = flat_texts(fragments)
+        leads_word = _spaces_before_words(data, offsets[:-1]) & (np.diff(offsets) > 1) & self._by_fragment
+        for is_kind, encode in ((leads_word, self._encode_joined), (~leads_word, self._encode_apart)):
+            new = np.flatnonzero(is_kind & (entries < 0))
+            entries[new] = len(self._fragments) + np.arange(len(new))
+            self._learn(fragments.take(new), encode)
+        return entries
 
+    def _learn(self, fragments: pa.Array, encode: Callable[[pa.Array], tuple]) -> None:
         ids, counts = [self._ids], [self._counts]
-        for start in range(0, len(new), _FRAGMENTS_AT_ONCE):
-            words = [word.decode(errors="replace") for word in new[start : start + _FRAGMENTS_AT_ONCE].to_numpy(False)]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._fragments = pa.concat_arrays([self._fragments, new])
+        for start in range(0, len(fragments), _FRAGMENTS_AT_ONCE):
+            some = fragments[start : start + _FRAGMENTS_AT_ONCE]
+            tokens, owners = encode(some)
+            ids.append(np.array(tokens, np.uint32))
+            counts.append(np.bincount(np.asarray(owners, np.int64), minlength=len(some)))
+        self._fragments = pa.concat_arrays([self._fragments, fragments])
         self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
-        return entries
+
+    def _encode_apart(self, fragments: pa.Array) -> tuple:
+        """The ids of all fragments, and for each id the number of its fragment."""
+        words = fragments.cast(pa.large_string()).to_pylist()
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, encoding.word_ids
+
+    def _encode_joined(self, fragments: pa.Array) -> tuple:
+        """The same, but faster, for fragments that would be cut apart again if they were one text."""
+        data, offsets = flat_texts(fragments)
+        encoding = self._tokenizer.encode(data.tobytes().decode(), add_special_tokens=False)
+        fragment_ends = np.cumsum(run_counts((data & 0xC0) != 0x80, offsets))
+        return encoding.ids, np.searchsorted(fragment_ends, np.fromiter(map(itemgetter(1), encoding.offsets), np.int64))

@@ -95,7 +95,7 @@ def cut_pieces(documents: DataFrame, tokenizer: TokenizerFile, capacity: int = 2
     as little-endian unsigned 32-bit numbers. A null or empty text is just `end_id`. Repeated rows and null ids give
     their pieces like any other. Other columns are ignored, and an empty table gives an empty one.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_bytes(F.make_valid_utf8("text")).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts.mapInArrow(partial(_cut, tokenizer.definition, capacity, end_id), schema)
 

@@ -42,7 +42,7 @@ def count_tokens(documents: DataFrame, tokenizers: Sequence[TokenizerFile]) -> D
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(encoders), sizes.T.ravel())
 
     size = F.octet_length(text_bytes()).cast("long")
-    sized = documents.select("doc_id", "source", "lang", size, counts(text_bytes()))
+    sized = documents.select("doc_id", "source", "lang", size, counts(text_bytes(F.make_valid_utf8("text"))))
     by_version = F.explode_outer(F.map_from_arrays(F.lit(list(definitions)), "counts"))
     counted = sized.toDF("doc_id", "source", "lang", "n_bytes", "counts")
     return counted.select("*", by_version.alias("tokenizer_version", "n_tokens")).drop("counts")

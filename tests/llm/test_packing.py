@@ -12,7 +12,7 @@ from forgelake.llm.kernels.arrays import flat_texts
 from forgelake.llm.packing import assemble_sequences, best_fit_decreasing, cut_pieces, pack_pieces
 from tests.llm.support import ODD_TEXTS, WORKING_NAMES, bag, frame, prose, with_clashes
 
-FRAGMENTS = ["a", "The", "'s", "'", "12", ".", "é", "é", "́", "Σ", "中", "🙂", "<|endoftext|>"]
+FRAGMENTS = ["a", "The", "'s", "'", "12", ".", ",", "é", "é", "́", "Σ", "中", "🙂", "<|endoftext|>"]
 SPACES = [" ", "\n", "\t", "\r", "\x1c", "\x85", " ", " ", "　"]
 
 
