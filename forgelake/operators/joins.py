@@ -43,7 +43,11 @@ class Salting:
         self._slices = {route: min(tasks, load // _HOT_ROWS + 1) for route, load in heaviest}
 
     def lookup(self, facts: DataFrame, dimension: DataFrame, key: str, spread: Column, how: str = "left") -> DataFrame:
-        """Deal the facts of a hot key over tasks by `spread`, and repeat only that key's rows of `dimension`."""
+        """Deal the facts of a hot key over tasks, and repeat only that key's rows of `dimension`.
+
+        A fact goes by `spread` and by the partition that it comes from, which parts even rows that are equal in
+        every column. Unlike a random number, both are the same when a lost task runs again.
+        """
         if not self._slices:
             return lookup(facts, dimension, key, how=how)
         hot = F.broadcast(constant_rows(facts.sparkSession, self._slices.items(), "_route long, _slices int"))
@@ -53,7 +57,8 @@ class Salting:
             sliced = sliced.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
             return sliced.withColumn("_salt", salt).drop("_route", "_slices")
 
-        one_salt = F.pmod(F.hash(spread), F.col("_slices"))
+        lot = F.hash(spread).cast("long") + F.spark_partition_id()
+        one_salt = F.when(F.col("_slices") > 1, F.pmod(lot, F.col("_slices")).cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
         return salted(facts, one_salt).join(salted(dimension, every_salt), [key, "_salt"], how).drop("_salt")
 
