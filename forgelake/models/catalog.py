@@ -19,6 +19,7 @@ class Model:
     """`compute` turns the `inputs` into the rows that are stored; `view`, if any, is what readers see.
 
     Where no model is stored, `direct_inputs` give the same rows for less work than computing the `inputs`.
+    One that `measures_inputs` plans its joins by counting them, if it is told that they are stored.
 
     There is one row per `key`. The `identifier` should be unique too, and is tested: repositories are stored by
     name but identified by id, so a renamed one, which is counted under both names, fails a check.
@@ -32,6 +33,10 @@ class Model:
     compute: Callable[..., DataFrame]
     view: Callable[[DataFrame], DataFrame] | None = None
     direct_inputs: tuple[str, ...] = ()
+    measures_inputs: bool = False
+
+    def from_stored(self, *inputs: DataFrame) -> DataFrame:
+        return self.compute(*inputs, is_stored=True) if self.measures_inputs else self.compute(*inputs)
 
     def show(self, stored: DataFrame) -> DataFrame:
         return self.view(stored) if self.view else stored
@@ -84,6 +89,7 @@ TIERS = (
             identifier="commit_sha",
             inputs=("stg_commits", "stg_repositories"),
             compute=marts.fct_commits,
+            measures_inputs=True,
         ),
         Model(
             "fct_pull_requests",
@@ -92,6 +98,7 @@ TIERS = (
             identifier="pr_id",
             inputs=("stg_pull_requests", "stg_repositories"),
             compute=marts.fct_pull_requests,
+            measures_inputs=True,
         ),
     ),
     (

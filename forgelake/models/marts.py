@@ -13,7 +13,7 @@ from forgelake.functions.numbers import rounded_ratio
 from forgelake.functions.text import surrogate_key, text_length
 from forgelake.functions.times import audit_stamp, date_of, day_of_week, hour_of, hours_between
 from forgelake.models.staging import UNKNOWN_ACCOUNT, UNKNOWN_AUTHOR
-from forgelake.operators.joins import full_outer_merge, lookup, rollup_join
+from forgelake.operators.joins import full_outer_merge, lookup, rollup_join, sized_lookup
 from forgelake.operators.rows import exclude_sentinel, zero_fill
 
 
@@ -43,6 +43,16 @@ def with_repo_id(facts: DataFrame, repositories: DataFrame, within: Sequence[str
     return lookup(facts, repositories.select(*within, "repo_name", "repo_id"), *within, "repo_name")
 
 
+def _facts_with_repo_id(facts: DataFrame, key: str, repositories: DataFrame, is_stored: bool) -> DataFrame:
+    """Stored inputs are cheap to count, so the ids are broadcast if few, and hot repositories salted otherwise.
+
+    Counting a view would parse its payloads a second time, so there adaptive execution splits a hot repository.
+    """
+    if is_stored:
+        return sized_lookup(facts, repositories.select("repo_name", "repo_id"), "repo_name", F.col(key))
+    return with_repo_id(facts, repositories)
+
+
 def commit_author_rollup(commits: DataFrame) -> DataFrame:
     return (
         authored_commits(commits)
@@ -146,9 +156,9 @@ def author_rows(authors: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-def fct_commits(commits: DataFrame, repositories: DataFrame) -> DataFrame:
+def fct_commits(commits: DataFrame, repositories: DataFrame, is_stored: bool = False) -> DataFrame:
     """Commits with their repository's id, their UTC day, hour and weekday, and the message's length."""
-    return with_repo_id(commits, repositories).select(
+    return _facts_with_repo_id(commits, "commit_sha", repositories, is_stored).select(
         "commit_sha",
         "repo_id",
         "repo_name",
@@ -164,10 +174,10 @@ def fct_commits(commits: DataFrame, repositories: DataFrame) -> DataFrame:
     )
 
 
-def fct_pull_requests(pull_requests: DataFrame, repositories: DataFrame) -> DataFrame:
+def fct_pull_requests(pull_requests: DataFrame, repositories: DataFrame, is_stored: bool = False) -> DataFrame:
     """Pull requests with their repository's id and the hours that they took."""
     attributes = pull_requests.drop("pr_id", "staged_at").columns
-    return with_repo_id(pull_requests, repositories).select(
+    return _facts_with_repo_id(pull_requests, "pr_id", repositories, is_stored).select(
         "pr_id", "repo_id", *attributes, resolution_hours().alias("resolution_time_hours"), "staged_at"
     )
 

@@ -57,7 +57,7 @@ def build(
         try:
             if not (warehouse.tables[model.name].has(run_id) and warehouse.is_current(model)):
                 inputs = [given[name] if name in given else warehouse.read(name) for name in model.inputs]
-                warehouse.publish(model, model.compute(*inputs), run_id)
+                warehouse.publish(model, model.from_stored(*inputs), run_id)
         except Exception as error:
             log.exception("Building %s failed.", model.name)
             report.failed[model.name] = error

@@ -58,7 +58,7 @@ class _Refresh:
         if not self.in_step.issuperset({model.name, *MODELS.keys() & model.inputs}):
             self.in_step.discard(model.name)
             inputs = [self.batch[name] if name in self.batch else self.warehouse.read(name) for name in model.inputs]
-            self.warehouse.publish(model, model.compute(*inputs), self.batch_id)
+            self.warehouse.publish(model, model.from_stored(*inputs), self.batch_id)
         elif model.layer == SILVER:
             self._stage(model)
         elif not self.warehouse.is_current(model):
@@ -113,15 +113,17 @@ class _Refresh:
         Facts are bucketed by their own key, so that no repository makes a bucket hot. Finding the latter takes a scan.
         """
         staged = model.inputs[0]
-        facts = self._arrived(staged)
+        facts, compute = self._arrived(staged), model.compute
         if _REPOSITORIES in self.changes:
             ids = self._changed(_REPOSITORIES).groupBy("repo_name", "repo_id").agg(F.sum("sign").alias("net"))
             moved = materialize(ids.where(F.col("net") != 0).select("repo_name").distinct())
             if not moved.isEmpty():
                 adopted = sized_lookup(self.warehouse.read(staged), moved, "repo_name", F.col(model.key), "left_semi")
                 facts = materialize(facts.unionByName(adopted.join(facts, model.key, "left_anti")))
+                # These may be the whole history of one repository.
+                compute = model.from_stored
         repositories = MODELS[_REPOSITORIES].show(self._near(_REPOSITORIES, facts))
-        self.tables[model.name].merge(model.compute(facts, repositories), scope=facts, basis=basis)
+        self.tables[model.name].merge(compute(facts, repositories), scope=facts, basis=basis)
 
     def _changed_amounts(self) -> DataFrame:
         return tallies.amounts(*map(self._changed, TALLIES.inputs))

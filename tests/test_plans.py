@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from forgelake.lake import open_lake
 from forgelake.models.catalog import MODELS
-from forgelake.operators.joins import lookup, salted_lookup
+from forgelake.operators.joins import BROADCAST_ROWS, lookup, salted_lookup
 from forgelake.profiling.queries import payload_schema_drift
 from forgelake.profiling.tables import bronze_profile
+from forgelake.scratch import materialize
 from forgelake.session import SETTINGS
 from forgelake.steps.loading import payload_explode
 from tests.support import configured, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.mark.parametrize("name", ["stg_repositories", "stg_commits", "stg_pull_requests"])
@@ -71,6 +74,30 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
     assert sum(loads) == 60_000 and max(loads) < 60_000 / 4
 
 
+def test_a_salted_lookup_also_spreads_rows_that_are_equal_in_every_column(spark):
+    facts = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    with configured(spark, NO_BROADCAST | NOT_ADAPTIVE):
+        joined = salted_lookup(facts.toDF("key"), spark.range(60_000).toDF("key"), "key", F.col("key"), "inner")
+        loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 60_000 and max(loads) < 60_000 / 4
+
+
+@pytest.mark.parametrize("name", ["fct_commits", "fct_pull_requests"])
+def test_stored_facts_of_a_hot_repository_are_spread_without_adaptive_execution(spark, golden_export, name):
+    model = MODELS[name]
+    staged, repositories = map(materialize, open_lake(spark, golden_export).read_all(*model.inputs))
+    number, hot = F.col("number"), repositories.first()
+    copies = staged.limit(1).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(12_000))))
+    names = F.when(number % 3 == 0, hot.repo_name).otherwise(number.cast("string"))
+    facts = materialize(copies.withColumns({model.key: number, "repo_name": names}).drop("number"))
+    with configured(spark, NO_BROADCAST | NOT_ADAPTIVE):
+        assert "hashpartitioning" not in physical_plan(model.from_stored(facts, repositories))
+        with configured(spark, {BROADCAST_ROWS: "0"}):
+            joined = model.from_stored(facts, repositories).select("repo_id", F.spark_partition_id()).collect()
+    assert Counter(repo_id for repo_id, _ in joined) == {hot.repo_id: 4_000, None: 8_000}
+    assert max(Counter(task for _, task in joined).values()) < 12_000 / 4
+
+
 @pytest.fixture
 def plain_spark(spark):
     """A session with Spark's own defaults for adaptive execution instead of the library's."""
