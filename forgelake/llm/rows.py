@@ -12,6 +12,9 @@ from forgelake.session import shuffle_partitions
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A slice with no more rows is not worth splitting.
+_SMALL_SLICE = 1024
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Pass texts to Python 4 MB at a time, unless the session has its own limit. Results do not depend on it.
@@ -50,12 +53,38 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*columns.values())
 
 
-def attach(rows: DataFrame, results: DataFrame, key: str, how: str = "left", weight: Column | None = None) -> DataFrame:
+def attach(
+    rows: DataFrame,
+    results: DataFrame,
+    key: str,
+    how: str = "left",
+    weight: Column | None = None,
+    loads: DataFrame | None = None,
+) -> DataFrame:
     """Join stored `results` to `rows`: broadcast if measured to be few, and otherwise with hot keys salted.
 
-    `weight` says for how many narrow rows a row of `results` counts.
+    `weight` says for how many narrow rows a row of `results` counts. `loads`, the number of `rows` per key, saves
+    reading them once more to find the hot keys.
     """
-    return sized_lookup(rows, results, key, row_hash(rows), how, weight=weight)
+    return sized_lookup(rows, results, key, row_hash(rows), how, loads, weight)
+
+
+def rank_in_ranges(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Add each row's `rank` by `order` within its non-null `key`, from 0. All tasks share a key, and even a tie.
+
+    The rows are first stored in ranges, among which ties are parted by the partition that they come from.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranges = rows.withColumn("slice", F.spark_partition_id()).repartitionByRange(tasks, key, *order, "slice")
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    return _ranked(sliced, sliced.groupBy(key, "slice").count(), key, *order)
+
+
+def _ranked(sliced: DataFrame, counts: DataFrame, key: str, *order: str) -> DataFrame:
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("slice")) - F.col("count")
+    numbered = sliced.withColumn("rank", F.row_number().over(Window.partitionBy(key, "slice").orderBy(*order)))
+    joined = numbered.join(counts.select(key, "slice", before.alias("before")), [key, "slice"])
+    return joined.withColumn("rank", F.col("before") + F.col("rank") - 1).drop("before")
 
 
 def deal_out(rows: DataFrame, plan: Callable[[dict[int, int]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -65,19 +94,20 @@ def deal_out(rows: DataFrame, plan: Callable[[dict[int, int]], Iterable[tuple]],
     sees only how many rows each kind has. It answers with runs `(kind, first, count, ...)`, whose number must
     depend on the kinds alone; `schema` names their further values. Each row gets those of the run in which its
     rank lies, and its `place` in that run. Ranks are counted in slices of `lot`, so a hot kind is shared by all
-    tasks, and do not depend on how the input is partitioned.
+    tasks, and do not depend on how the input is partitioned. Repeated rows have one `lot`; if they give a slice more
+    than a task's share, the same ranks are counted in ranges instead.
     """
     spark = rows.sparkSession
-    sliced = rows.withColumn("slice", F.shiftright("lot", 62 - shuffle_partitions(spark).bit_length()))
+    tasks = shuffle_partitions(spark)
+    sliced = rows.withColumn("slice", F.shiftright("lot", 62 - tasks.bit_length()))
     counts = materialize(sliced.groupBy("kind", "slice").count())
-    runs = plan(dict(counts.groupBy("kind").sum("count").collect()))
-    runs = constant_rows(spark, runs, f"run_kind long, first long, count long, {schema}")
-
-    before = F.sum("count").over(Window.partitionBy("kind").orderBy("slice")) - F.col("count")
-    ranked = (
-        sliced.withColumn("number", F.row_number().over(Window.partitionBy("kind", "slice").orderBy("lot")))
-        .join(counts.select("kind", "slice", before.alias("before")), ["kind", "slice"])
-    )
-    place = F.col("before") + F.col("number") - 1 - F.col("first")
+    kinds = counts.groupBy("kind").agg(F.sum("count").alias("total"), F.max("count").alias("largest")).collect()
+    totals = {row.kind: row.total for row in kinds}
+    runs = constant_rows(spark, plan(totals), f"run_kind long, first long, count long, {schema}")
+
+    share = max(_SMALL_SLICE, sum(totals.values()) / tasks)
+    is_even = all(row.largest <= share for row in kinds)
+    ranked = _ranked(sliced, counts, "kind", "lot") if is_even else rank_in_ranges(rows, "kind", "lot")
+    place = F.col("rank") - F.col("first")
     in_run = (F.col("kind") == F.col("run_kind")) & (place >= 0) & (place < F.col("count"))
     return ranked.join(F.broadcast(runs), in_run).withColumn("place", place)
