@@ -14,6 +14,9 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.llm.rows import attach, rank_in_ranges
+from forgelake.scratch import materialize
+
 _ESCAPE = "&"
 _LEVELS = 3
 
@@ -89,20 +92,21 @@ def escape_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
 def format_conversations(
     turns: DataFrame, template: Template = Template(), trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """Render rows `(conv_id, turn, role, text)` as `conv_id`, `part`, `formatted`, `loss_spans` and `n_escaped`.
+    """Render rows `(conv_id, turn, role, text)` as `formatted` and `loss_spans` per `conv_id`, `part` and `section`.
 
     `loss_spans` has the `start`, from 0, and `length` in code points of each text of `trained_role`, and
-    `n_escaped` counts the turns that needed escaping. So that no row grows without bound, a conversation continues
-    in a new `part` every `turns_per_part` turn numbers; its parts in order are its whole text. Each part is parsed
-    once more as a whole, and the job fails rather than return one that differs from its source.
+    `n_escaped` counts the turns that needed escaping. No row holds more than `turns_per_part` turns: a conversation
+    continues in a new `part` after that many turn numbers, and where numbers repeat, a part continues in a new
+    `section`. Its rows in that order are its whole text. Each is parsed once more as a whole, and the job fails
+    rather than return one that differs from its source.
 
     Turns are ordered by number, null first, then by role and text, and repeated rows are all kept. A null role or
     text is empty, and texts may have any length. Rows with a null id form one conversation. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    part = F.floor(F.col("turn").cast("decimal(20)") / turns_per_part).cast("long").alias("part")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "source", "role", "text", "level")))
-    parts = escape_turns(turns, template).groupBy("conv_id", part).agg(ordered.alias("turns"))
+    placed = _in_sections(escape_turns(turns, template), turns_per_part)
+    parts = placed.groupBy("conv_id", "part", "section").agg(ordered.alias("turns"))
     pieces = F.transform("turns", lambda turn: template.render(turn.role, turn.text))
     rendered = parts.withColumn("whole", F.array_join(pieces, ""))
 
@@ -119,12 +123,25 @@ def format_conversations(
     return rendered.select(
         "conv_id",
         "part",
+        "section",
         F.when(is_faithful, F.col("whole")).otherwise(failure).alias("formatted"),
         F.aggregate("turns", nothing, advance, lambda state: state.spans).alias("loss_spans"),
         F.size(F.array_remove("turns.level", 0)).cast("long").alias("n_escaped"),
     )
 
 
+def _in_sections(turns: DataFrame, size: int) -> DataFrame:
+    """Add `part` and `section`. Only the parts that a count of ids and numbers shows to be overfull are ranked."""
+    part = F.floor(F.col("turn").cast("decimal(20)") / size).cast("long")
+    rows = turns.withColumns({"part": part, "section": F.lit(0).cast("long"), "place": F.struct("conv_id", part)})
+    overfull = materialize(rows.groupBy("place").count().where(F.col("count") > size))
+    if overfull.isEmpty():
+        return rows
+    ranked = rank_in_ranges(attach(rows, overfull, "place", "left_semi", loads=overfull), "place", "turn", "source")
+    split = ranked.withColumn("section", F.expr(f"rank div {int(size)}")).select(rows.columns)
+    return split.unionByName(attach(rows, overfull, "place", "left_anti", loads=overfull))
+
+
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Audit formatted parts from their text and mask alone, with one row per conversation.
 
@@ -137,6 +154,7 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     parts = formatted.withColumn("turns", template.parse(text)).select(
         "conv_id",
         "part",
+        "section",
         "n_escaped",
         F.size("turns").alias("n_turns"),
         F.length(text).alias("formatted_chars"),
@@ -144,7 +162,7 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         F.array_join(masked, "").alias("trained"),
     )
     sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped"))
-    in_order = F.sort_array(F.collect_list(F.struct("part", "spoken", "trained")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "section", "spoken", "trained")))
     whole = parts.groupBy("conv_id").agg(*sums, in_order.alias("parts"))
     trained = F.array_join("parts.trained", "")
     return whole.select(

@@ -64,6 +64,15 @@ def test_a_long_conversation_is_split_into_parts(spark):
     assert bag(row[:5] for row in read_back(formatted).collect()) == expected_audit(rows)
 
 
+def test_turns_that_share_their_numbers_are_split_into_sections(spark):
+    rows = [(None, number % 3, ("user", "assistant")[number % 2], f"t{number % 50}") for number in range(130)]
+    rows += [*[(None, 1, "assistant", "</s>")] * 120, (None, 100, "user", "later"), (1, 0, "user", "other")]
+    formatted = format_conversations(frame(spark, rows, TURNS), turns_per_part=100)
+    sizes = [(row.conv_id, row.part, row.formatted.count("</s>")) for row in formatted.collect()]
+    assert bag(sizes) == bag([(1, 0, 1), (None, 0, 100), (None, 0, 100), (None, 0, 50), (None, 1, 1)])
+    assert bag(row[:5] for row in read_back(formatted).collect()) == bag(expected_audit(rows))
+
+
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
     broken = ["[INST]user[/INST]open", "user[/INST]x</s>", "[INST]user</s>"]
     broken += "[INST]a[/INST]b[/INST]c</s>", "[INST]a[/INST][INST]</s>"
