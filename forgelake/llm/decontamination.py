@@ -21,6 +21,9 @@ from forgelake.scratch import materialize, materialize_result
 # to the scan of the corpus. It stays selective up to some millions of MinHashes, and correct beyond.
 _BITMAP_WORDS = 1 << 19
 
+# A shingle of more items than this is a stock phrase, by which an item is searched for only if it must be.
+_STOCK_ITEMS = 8
+
 
 class Partition(NamedTuple):
     """The items with more than half of `size` and at most `size` shingles, and their signatures' `length`."""
@@ -29,14 +32,13 @@ class Partition(NamedTuple):
     length: int
 
 
-def signature_length(fewest: int, size: int, percent: int, miss: float) -> int:
+def signature_length(shared: int, unshared: int, size: int, miss: float) -> int:
     """How many least hashes an item and a window must keep to have one in common, but for a chance of `miss`.
 
-    `fewest` is the least number of distinct shingles in the partition. The signatures meet if any of the least
-    hashes of the union is shared, and those are drawn without replacement at the Jaccard bound `shared / union`.
+    The window has `shared` of the item's hashes and lacks `unshared`. The signatures meet if any of the least hashes
+    of the union is shared, and those are drawn without replacement at the Jaccard bound `shared / union`.
     """
-    shared = math.ceil(fewest * percent / 100)
-    union = 2 * size + fewest - shared
+    union = 2 * size + unshared
     length, chance = 0, 1.0
     while chance > miss:
         chance *= 1 - shared / (union - length)
@@ -52,7 +54,7 @@ def find_contamination(
     A document contains an item of `benchmark` (`item_id`, `text`) if it has `percent` of the item's distinct
     shingles. Words are runs of letters and digits, in lower case. `miss` bounds the chance to overlook a passage at
     the threshold; one that is quoted whole is far safer still. Texts of any length are read whole. A text with too
-    few words is one shingle, so so short an item matches only a document of the same words. A null text, or one
+    few words is one shingle, and such an item matches only a document of the same words. A null text, or one
     without words, matches nothing. Null ids are reported as they are, repeated rows count once, other columns are
     ignored, and an empty table gives no rows.
     """
@@ -101,10 +103,9 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, percent: in
 
     def steps() -> DataFrame:
         items = materialize(_described(benchmark, width))
-        bounds = sorted(items.groupBy("size").agg(F.min(F.size("shingles"))).collect())
-        partitions = [Partition(size, signature_length(fewest, size, percent, miss)) for size, fewest in bounds]
+        sought = materialize(_without_stock_phrases(items, percent))
         texts = documents.select(document_key().alias("key"), "text")
-        return _verified(texts, items, _candidates(texts, items, partitions or [Partition(1, 0)], width), width)
+        return _verified(texts, items, _candidates(texts, sought, _partitions(sought, miss), width), width)
 
     counted = materialize_result(documents.sparkSession, steps)
     return counted.where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
@@ -134,6 +135,39 @@ def _described(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _without_stock_phrases(items: DataFrame, percent: int) -> DataFrame:
+    """The `hashes` to search each item by, of which a match has at least `shared` and lacks at most `unshared`.
+
+    Items often begin with the same instruction, and every document that has it would be a candidate for them all.
+    So an item's most widespread shingles are left out, for as long as a match must still have one of the others.
+    """
+    held = items.select("item", "size", F.explode("hashes").alias("hash"))
+    stock = materialize(held.groupBy("hash").count().where(F.col("count") > _STOCK_ITEMS))
+    # Ties go by a second hash, so that what is left out says nothing about the order of the first.
+    widest_first = F.sort_array(F.collect_list(F.struct("count", F.hash("hash"), "hash")), asc=False)["hash"]
+    marked = attach(held, stock, "hash", loads=stock)
+    ordered = marked.groupBy("item", "size").agg(
+        widest_first.alias("hashes"), F.count("*").alias("total"), F.count("count").alias("stock")
+    )
+    needed = F.ceil(F.col("total") * percent / 100)
+    left_out = F.least("stock", needed - 1)
+    return ordered.select(
+        "item",
+        "size",
+        F.filter("hashes", lambda _, place: place >= left_out).alias("hashes"),
+        (needed - left_out).alias("shared"),
+        (F.col("total") - needed).alias("unshared"),
+    )
+
+
+def _partitions(sought: DataFrame, miss: float) -> list[Partition]:
+    """Each size with the longest signature that an item of it needs. A size has at most that many bounds to gather."""
+    lengths = {}
+    for size, shared, unshared in sought.groupBy("size", "shared").max("unshared").collect():
+        lengths[size] = max(lengths.get(size, 0), signature_length(shared, unshared, size, miss))
+    return [Partition(*partition) for partition in sorted(lengths.items())] or [Partition(1, 0)]
+
+
 def _candidates(texts: DataFrame, items: DataFrame, partitions: list[Partition], width: int) -> DataFrame:
     """The distinct `(key, item)` for which a window of the document shares a MinHash with the item."""
     lengths = F.create_map(*(F.lit(value) for partition in partitions for value in partition))

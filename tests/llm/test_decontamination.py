@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from forgelake import scratch
+from forgelake.llm import decontamination
 from forgelake.llm.decontamination import drop_contaminated, find_contamination, signature_length
 from forgelake.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, WORKING_NAMES, bag, edited, frame, plan_of, prose, shingles_of, with_clashes
@@ -53,6 +54,27 @@ def test_matches_equal_brute_force_and_need_no_python(spark, monkeypatch, percen
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_an_instruction_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    instruction = prose(7000, 14)
+    items = [(number, f"{instruction} q{number} {prose(number, 25)}") for number in range(100)]
+    documents = [(number, f"{prose(500 + number, 60)} {instruction} d{number}") for number in range(100)]
+    # The first 22 words hold just half of the 36 shingles, and most of those lie in the instruction.
+    documents += [(words, " ".join(items[words % 100][1].split()[: words - 100])) for words in (121, 122, 140)]
+    asked, verified = [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", lambda *given: asked.append(given[2].count()) or verified(*given))
+    found = bag(find_contamination(frame(spark, documents), frame(spark, items, ITEMS)))
+    assert found == bag(brute_force(documents, items, 50)) == [(122, 22, 36, 18, 0.5), (140, 40, 36, 36, 1.0)]
+    assert asked == [3]
+
+
+def test_items_that_are_mostly_their_instruction_are_all_found(spark):
+    instruction = prose(7000, 154)
+    items = [(number, f"{instruction} q{number} {prose(number, 140 + number)}") for number in range(20)]
+    documents = [(1, f"{prose(500, 2000)} {instruction} end {prose(501, 2000)}"), (2, prose(502, 900))]
+    found = bag(find_contamination(frame(spark, documents), frame(spark, items, ITEMS)))
+    assert len(found) == 10 and found == bag(brute_force(documents, items, 50))
+
+
 def test_only_contaminated_rows_are_dropped(spark, without_broadcasts):
     item = prose(1, 30)
     rows = [(1, f"{prose(2, 80)} {item}"), (None, item), (1, prose(3, 80)), (2, None), (3, ""), (3, "")]
@@ -62,8 +84,8 @@ def test_only_contaminated_rows_are_dropped(spark, without_broadcasts):
 
 
 def test_signatures_stop_growing_with_the_items():
-    assert signature_length(513, 1024, 50, 1e-4) < 100
-    assert signature_length(513, 1024, 90, 1e-4) < signature_length(513, 1024, 50, 1e-4)
+    assert signature_length(257, 256, 1024, 1e-4) < 100
+    assert signature_length(462, 51, 1024, 1e-4) < signature_length(257, 256, 1024, 1e-4)
 
 
 def test_the_report_equals_its_sql(spark, data_root):
