@@ -6,7 +6,7 @@ neighbourhood, hub first, which settles a family of copies of any size in linear
 its hub also meets the other blocks, so no link within any bucket is lost, and no pair ever becomes a row.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -37,6 +37,9 @@ _LONG = pa.int64()
 _KEY = pa.struct(dict(id=_LONG, digest=_LONG))
 _VERIFIED = pa.schema(dict(hub=_LONG, node=_LONG, key=_KEY, n_shingles=_LONG, root=_LONG))
 
+# Adds the `text` to stored rows with a `key`.
+_WithTexts = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,7 +107,7 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _components(nodes, texts, similarity)
+    components = _components(nodes, partial(_with_texts, texts, sketched.groupBy("key").count()), similarity)
 
     grouped = materialize(
         attach(nodes.select("node", "fingerprint", "least_id", "copies"), components, "node")
@@ -117,18 +120,19 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return labelled.select("key", "n_shingles", F.coalesce("component_id", "key.id").alias("component_id"), "group")
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(nodes: DataFrame, with_texts: _WithTexts, similarity: Similarity) -> DataFrame:
     """`(node, component)` for the nodes that have a link."""
     neighbours = materialize(_neighbourhoods(nodes))
     split = materialize(_block_counts(neighbours, "blocks").where(F.col("blocks") > 1))
-    members = attach(_with_texts(neighbours, texts), split, "hub").fillna({"blocks": 1})
+    members = attach(with_texts(neighbours), split, "hub").fillna({"blocks": 1})
     is_hub = F.col("node") == F.col("hub")
     block = F.explode(F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks"))))
     verified = materialize(_verify(members.withColumn("cell", block).withColumn("leads", is_hub), similarity))
 
     links = verified.select("node", "root")
     if not split.isEmpty():
-        links = links.union(_across_blocks(attach(verified, split, "hub", "inner").where(~is_hub), texts, similarity))
+        apart = attach(verified, split, "hub", "inner").where(~is_hub)
+        links = links.union(_across_blocks(apart, with_texts, similarity))
     ends = links.where(F.col("node") != F.col("root")).withColumn("node", F.explode(F.array("node", "root")))
     return materialize(connected_components(ends, "node", "root"))
 
@@ -146,8 +150,8 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return listed.select(F.explode("hubs").alias("hub"), "node", "key", "n_shingles")
 
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    return attach(texts, members, "key", "inner").distinct()
+def _with_texts(texts: DataFrame, copies: DataFrame, members: DataFrame) -> DataFrame:
+    return attach(texts, members, "key", "inner", loads=copies).distinct()
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
@@ -163,7 +167,7 @@ def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
-def _across_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _across_blocks(members: DataFrame, with_texts: _WithTexts, similarity: Similarity) -> DataFrame:
     """The links `(node, root)` that the blocks of large neighbourhoods could not see.
 
     Members that reach their hub need not meet each other. The others, the strays, are put into blocks of their own,
@@ -171,7 +175,7 @@ def _across_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """
     members = members.withColumn("is_stray", F.col("root") != F.col("hub"))
     counts = materialize(_block_counts(members.where("is_stray"), "stray_blocks"))
-    members = _with_texts(members, texts)
+    members = with_texts(members)
     if not counts.where(F.col("stray_blocks") > 1).isEmpty():
         members = _without_loners(materialize(members), similarity)
         counts = materialize(_block_counts(members.where("is_stray"), "stray_blocks"))

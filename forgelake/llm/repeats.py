@@ -43,6 +43,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     texts = documents.select(document_key().alias("key"), text_bytes().alias("data"))
+    texts = texts.where(F.octet_length("data") >= min_bytes)
 
     def steps() -> DataFrame:
         runs = _merged(_repeated_runs(texts, min_bytes, bucket_bytes), ["key"], min_bytes - 1)
@@ -180,7 +181,9 @@ def _regions(pieces: DataFrame, guided: DataFrame, window: int, length: int, mos
     cuts = materialize(_merged(routed, route).select(*route, F.inline(F.arrays_zip("start", "stop"))))
     start, size = F.col("start"), F.col("stop") - F.col("start") + window - 1
     data = F.substring("data", (start + 1).cast("int"), size.cast("int"))
-    return attach(pieces, cuts, "piece", "inner").select(
+    # Every piece has a window, and so just one run from its start.
+    copies = runs.where(start == 0).groupBy("piece").count()
+    return attach(pieces, cuts, "piece", "inner", loads=copies).select(
         _piece(F.col("piece.key"), F.col("piece.offset") + start),
         F.struct("bucket", F.xxhash64(data).alias("digest")).alias("region"),
         "is_crowded",

@@ -127,7 +127,8 @@ def _with_originals(records: DataFrame, headers: DataFrame, layout: Layout) -> D
     large = headers.where(F.col("size") >= layout.revisit_bytes)
     original = F.max(F.struct("page_id", "url")).alias("original")
     groups = large.groupBy("digest").agg(original, F.count("*").alias("rows"))
-    joined = attach(records, materialize(groups.where(F.col("rows") > 1).drop("rows")), "digest", weight=F.lit(4))
+    repeated = materialize(groups.where(F.col("rows") > 1).drop("rows"))
+    joined = attach(records, repeated, "digest", weight=F.lit(4), loads=headers.groupBy("digest").count())
     is_revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return joined.withColumns(
         {"original": F.when(is_revisit, F.col("original")), "payload": F.when(~is_revisit, F.col("payload"))}
