@@ -1,8 +1,12 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from forgelake.llm.rows import deal_out
+from forgelake.llm.rows import attach, deal_out
+from forgelake.operators import joins
+from forgelake.operators.rows import constant_rows
+from tests.support import assert_same_rows, configured, physical_plan
 
 
 def test_repeated_rows_are_dealt_out_by_several_tasks(spark):
@@ -12,3 +16,28 @@ def test_repeated_rows_are_dealt_out_by_several_tasks(spark):
     assert sorted(row.place for row in dealt) == list(range(12_000))
     assert [row.lot for row in sorted(dealt, key=lambda row: row.place)] == sorted(row.lot for row in dealt)
     assert max(Counter(row.slice for row in dealt).values()) < 12_000 / 5
+
+
+def test_many_results_are_not_broadcast_and_rows_without_one_are_not_shuffled(spark, monkeypatch):
+    shuffled, salted_lookup = [], joins.salted_lookup
+
+    def recording(facts, *arguments):
+        shuffled.append(facts.count())
+        return salted_lookup(facts, *arguments)
+
+    monkeypatch.setattr(joins, "salted_lookup", recording)
+    rows, results = spark.range(400_000).toDF("key"), spark.range(0, 400_000, 4).toDF("key")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = attach(rows, results, "key", "left_anti")
+        assert "BroadcastHashJoin [key" not in physical_plan(kept)
+        assert kept.count() == 300_000
+    assert 100_000 <= sum(shuffled) < 101_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sieve_changes_no_join_of_repeated_and_null_keys(spark, without_broadcasts, how):
+    rows = constant_rows(spark, [("a", 1), ("a", 1), ("b", 2), ("c", None)], "name string, key long")
+    results = constant_rows(spark, [(1, 10), (1, 11), (3, 12), (None, 13)], "key long, value long")
+    joined, expected = attach(rows, results, "key", how), rows.join(results, "key", how)
+    assert joined.columns == expected.columns
+    assert_same_rows(joined, expected)
