@@ -9,7 +9,7 @@ batch, such as a stopped job, is computed anew from silver. So no order of stops
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.lake import Warehouse
@@ -26,6 +26,9 @@ from forgelake.sources.folders import checked_name
 
 _REPOSITORIES = "stg_repositories"
 
+# A batch with this many rows per bucket is taken to touch them all, which saves storing it to look at its keys.
+_ROWS_PER_BUCKET = 32
+
 
 def refresh(
     warehouse: Warehouse, batch: BronzeTables, batch_id: str, models: Collection[str] = tuple(MODELS)
@@ -88,20 +91,16 @@ class _Refresh:
     def _stage(self, model: Model) -> None:
         """Store the batch's newest row per key, where it is newer than the stored one."""
         table, rows = self.tables[model.name], self.batch.get(*model.inputs)
-        if rows is None or table.has(self.batch_id) or rows.isEmpty():
-            return
-        offered = materialize(model.compute(rows))
-        buckets = table.buckets_of(offered)
-        stored = table.read(buckets)
-        rivals = stored.join(offered, model.key, "left_semi")
-        both = offered.withColumn("sign", F.lit(1)).unionByName(rivals.withColumn("sign", F.lit(-1)))
-        by_recency = Window.partitionBy(model.key).orderBy(*map(F.desc_nulls_last, staging.RECENCY), "sign")
-        changes = materialize(both.withColumn("won", F.first("sign").over(by_recency) > 0).where("won").drop("won"))
-        if changes.isEmpty():
+        if rows is None or table.has(self.batch_id):
             return
-        winners = changes.where(F.col("sign") > 0).drop("sign")
-        table.rewrite(buckets, winners.unionByName(stored.join(winners, model.key, "left_anti")), self.batch_id)
-        self.changes[model.name] = changes
+        offered, buckets = model.compute(rows), range(table.manifest().buckets)
+        if rows.offset(_ROWS_PER_BUCKET * len(buckets)).isEmpty():
+            if rows.isEmpty():
+                return
+            offered = materialize(offered)
+            buckets = table.buckets_of(offered)
+        if (changes := table.upsert(buckets, offered, staging.RECENCY, self.batch_id)) is not None:
+            self.changes[model.name] = changes
 
     def _repositories(self, model: Model, basis: list) -> None:
         rows = model.compute(self._arrived(_REPOSITORIES))
@@ -112,18 +111,17 @@ class _Refresh:
 
         Facts are bucketed by their own key, so that no repository makes a bucket hot. Finding the latter takes a scan.
         """
-        staged = model.inputs[0]
-        facts, compute = self._arrived(staged), model.compute
+        staged, table = model.inputs[0], self.tables[model.name]
+        facts = self._arrived(staged)
         if _REPOSITORIES in self.changes:
             ids = self._changed(_REPOSITORIES).groupBy("repo_name", "repo_id").agg(F.sum("sign").alias("net"))
             moved = materialize(ids.where(F.col("net") != 0).select("repo_name").distinct())
             if not moved.isEmpty():
                 adopted = sized_lookup(self.warehouse.read(staged), moved, "repo_name", F.col(model.key), "left_semi")
-                facts = materialize(facts.unionByName(adopted.join(facts, model.key, "left_anti")))
-                # These may be the whole history of one repository.
-                compute = model.from_stored
+                known = sized_lookup(facts, moved, "repo_name", F.col(model.key), "left_semi")
+                facts = facts.unionByName(materialize(adopted.join(known, model.key, "left_anti")))
         repositories = MODELS[_REPOSITORIES].show(self._near(_REPOSITORIES, facts))
-        self.tables[model.name].merge(compute(facts, repositories), scope=facts, basis=basis)
+        table.merge_into(table.buckets_of(facts), model.from_stored(facts, repositories), basis=basis)
 
     def _changed_amounts(self) -> DataFrame:
         return tallies.amounts(*map(self._changed, TALLIES.inputs))

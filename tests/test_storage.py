@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgelake import scratch
 from forgelake.operators.rows import constant_rows
+from forgelake.plans.refresh import refresh
 from forgelake.session import concurrently
 from forgelake.sources.tables import Table
 from tests.support import Stopped, assert_same_rows, bronze_frame, physical_plan, raw, rows_of, stop_when_publishing
@@ -68,6 +69,35 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(table, scores):
     assert len(narrowed.inputFiles()) == 1 and content(narrowed)["k7"] == -1
 
 
+def test_a_merge_keeps_repeated_rows_and_stored_rows_without_a_key(spark, table):
+    schema = "key string, value int"
+    table.merge(constant_rows(spark, [(None, 1), ("a", 1), ("a", 1), ("b", 1), ("b", 2)], schema))
+    table.merge(constant_rows(spark, [(None, 2), ("b", 3), ("b", 3)], schema))
+    assert_same_rows(table.read(), [(None, 1), (None, 2), ("a", 1), ("a", 1), ("b", 3), ("b", 3)])
+
+
+def test_an_upsert_reports_what_came_and_went_and_publishes_only_a_change(table, scores):
+    table.replace(scores(kept=1, newer=1, older=5, tied=2, unknown=None), buckets=4)
+    changes = table.upsert(range(4), scores(newer=2, older=None, tied=2, unknown=0, new=None), ["value"])
+    came, went = [("newer", 2, 1), ("unknown", 0, 1), ("new", None, 1)], [("newer", 1, -1), ("unknown", None, -1)]
+    assert_same_rows(changes, came + went)
+    assert_same_rows(table.read(), scores(kept=1, newer=2, older=5, tied=2, unknown=0, new=None))
+    assert table.read().columns == ["key", "value"]
+    assert table.upsert(range(4), scores(newer=2), ["value"]) is None
+    assert len(list(Path(table.path).iterdir())) == 2
+
+
+def test_a_large_batch_is_staged_without_storing_its_rows_a_second_time(spark, warehouse):
+    def batch(day: str, numbers: range):
+        return {"raw_commits": bronze_frame(spark, [raw("a/b", day, f'{{"sha": "{sha}"}}') for sha in numbers])}
+
+    refresh(warehouse, batch("2024-01-01", range(1000)), "first", ["stg_commits"])
+    with mock.patch.object(scratch, "_stored", wraps=scratch._stored) as stored:
+        refresh(warehouse, batch("2024-01-02", range(400, 1400)), "second", ["stg_commits"])
+    loads = warehouse.read("stg_commits").groupBy("staged_at").count().orderBy("staged_at")
+    assert ([count for _, count in loads.collect()], stored.call_count) == ([400, 1000], 0)
+
+
 def test_only_what_the_last_two_versions_do_not_need_is_obsolete(table, scores):
     table.replace(scores(a=1, b=1), "oldest", buckets=16)
     table.merge(scores(a=2), "previous")
