@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from forgelake.profiling.queries import payload_schema_drift
 from forgelake.profiling.tables import bronze_profile
 from forgelake.scratch import materialize
 from forgelake.session import SETTINGS
+from forgelake.sources import landing
 from forgelake.steps.loading import payload_explode
 from tests.support import configured, physical_plan
 
@@ -54,6 +56,18 @@ def test_landing_files_are_split_without_a_shuffle(spark, golden_export):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_python_gets_landing_files_a_few_megabytes_at_a_time(spark, monkeypatch):
+    @F.arrow_udf("array<string>")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([[str(bodies.nbytes)]] * len(bodies))
+
+    monkeypatch.setattr(landing, "records_of", batch_bytes)
+    path, body = F.format_string("commits/manual/a_%d.json", "id"), F.rpad(F.col("id").cast("string"), 100_000, " ")
+    files = spark.newSession().range(200, numPartitions=1).select(path.alias("file_path"), body.alias("body"))
+    sizes = [int(size) for ([size],) in landing.describe_files(files).select("payloads").collect()]
+    assert len(sizes) == 200 and 100_000 <= max(sizes) < 5_000_000
+
+
 def test_the_bronze_profile_reads_payloads_only_behind_a_pushed_filter(spark, golden_export):
     plan = physical_plan(bronze_profile(open_lake(spark, golden_export).read_bronze()))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "raw_payload" in line]
