@@ -46,7 +46,7 @@ def landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API responses in an empty folder, and list the stored documents with their record counts."""
     folder = LandingFolder(spark, scratch_folder(spark, "landing"))
     landed = land_responses(open_lake(spark, data_dir).read("api_responses"), folder, Warehouse.scratch(spark))
-    stored = describe_files(folder.read()).select("file_path", "records")
+    stored = describe_files(folder.read(), with_payloads=False).select("file_path", "records")
     return landed.join(stored, "file_path").select(*_PLACE, "response_id", "records")
 
 
@@ -69,7 +69,7 @@ def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landing file whole, and tell what a load would make of it."""
     everything = LandingFolder(spark, scratch_folder(spark, "landing"))
     archive.restore(open_lake(spark, data_dir).read("landing_files"), everything.root)
-    return describe_files(archive.from_landing_root(everything.read())).select(
+    return describe_files(archive.from_landing_root(everything.read()), with_payloads=False).select(
         F.col("archive_path").alias("file_path"),
         "entity",
         "ingestion_date",

@@ -121,7 +121,7 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records per entity in the landing folder."""
     files = from_landing_root(open_lake(spark, data_dir).read("landing_files"))
-    return ingestion.load_audit(describe_files(files))
+    return ingestion.load_audit(describe_files(files, with_payloads=False))
 
 
 def repo_path_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from forgelake.models.catalog import MODELS
 from forgelake.operators.joins import BROADCAST_ROWS, lookup, salted_lookup
 from forgelake.profiling.queries import payload_schema_drift
 from forgelake.profiling.tables import bronze_profile
+from forgelake.quality.queries import load_audit
 from forgelake.scratch import materialize
 from forgelake.session import SETTINGS
 from forgelake.sources import landing
@@ -68,6 +69,11 @@ def test_python_gets_landing_files_a_few_megabytes_at_a_time(spark, monkeypatch)
     assert len(sizes) == 200 and 100_000 <= max(sizes) < 5_000_000
 
 
+def test_the_load_audit_gets_counts_from_python_and_no_records(spark, golden_export):
+    [call] = (line for line in physical_plan(load_audit(spark, golden_export)).splitlines() if "EvalPython" in line)
+    assert "_record_counts(" in call and "_records(" not in call
+
+
 def test_the_bronze_profile_reads_payloads_only_behind_a_pushed_filter(spark, golden_export):
     plan = physical_plan(bronze_profile(open_lake(spark, golden_export).read_bronze()))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "raw_payload" in line]
