@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -11,6 +12,7 @@ from forgelake.entities import bronze_table
 from forgelake.lake import Warehouse, open_lake
 from forgelake.models.catalog import MODELS
 from forgelake.models.queries import dim_repositories
+from forgelake.operators.joins import BROADCAST_ROWS
 from forgelake.plans import queries
 from forgelake.plans.build import BuildError, build
 from forgelake.plans.elt import run_elt
@@ -20,6 +22,7 @@ from forgelake.plans.refresh import refresh
 from forgelake.plans.rollback import replaced_batches, withdraw_loads, withdrawn_rows
 from forgelake.plans.serve import serve_bronze, serve_models
 from forgelake.quality.suite import check_outcomes
+from forgelake.session import SHUFFLE_PARTITIONS
 from forgelake.sources.tables import Table
 from forgelake.steps import loading
 from tests import golden, odd_rows
@@ -29,6 +32,7 @@ from tests.support import (
     assert_same_rows,
     bronze_frames,
     commit,
+    physical_plan,
     pull_request,
     raw,
     rows_of,
@@ -72,6 +76,30 @@ def test_a_failed_model_keeps_its_version_and_the_build_resumes(spark, warehouse
     assert version_counts(warehouse) == dict.fromkeys(MODELS, 2) | {"dim_authors": 3}
 
 
+@pytest.mark.parametrize(
+    ("settings", "is_shuffled"), [({}, False), ({BROADCAST_ROWS: "0"}, True), ({SHUFFLE_PARTITIONS: "17"}, True)]
+)
+def test_facts_are_shuffled_only_if_they_leave_the_buckets_of_silver(spark, tmp_path, settings, is_shuffled):
+    session, facts = spark.newSession(), ("fct_commits", "fct_pull_requests")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    tables = {
+        "raw_repositories": [raw("o/r0", "2024-01-01", {"id": 1})],
+        "raw_commits": [raw(f"o/r{number % 9}", "2024-01-01", commit(f"c{number}")) for number in range(200)],
+        "raw_pull_requests": [raw(f"o/r{number % 9}", "2024-01-01", pull_request(number)) for number in range(200)],
+    }
+    build(warehouse, STAGING, bronze=bronze_frames(session, tables)).raise_on_failure()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    with mock.patch.object(Table, "_publish", autospec=True, side_effect=Table._publish) as publish:
+        build(warehouse, facts).raise_on_failure()
+
+    assert ["hashpartitioning" in physical_plan(call.args[1]) for call in publish.call_args_list] == [is_shuffled] * 2
+    assert_models_match(warehouse.read, write_export(tmp_path / "export", tables), facts)
+    for table in map(warehouse.tables.get, facts):
+        assert len(table.read().inputFiles()) == table.manifest().buckets
+        assert table.buckets_of(table.read({3})) == {3}
+
+
 def test_unknown_models_are_refused(warehouse):
     with pytest.raises(ValueError, match="dim_typo"):
         build(warehouse, ["dim_typo"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.lake import open_lake
 from forgelake.models.catalog import MODELS
+from forgelake.models.staging import commit_snapshots, pull_request_snapshots, repository_snapshots
 from forgelake.operators.joins import BROADCAST_ROWS, lookup, salted_lookup
 from forgelake.profiling.queries import payload_schema_drift
 from forgelake.profiling.tables import bronze_profile
@@ -33,6 +34,12 @@ def test_staging_parses_once_and_drops_copies_before_its_one_shuffle(spark, gold
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+@pytest.mark.parametrize("snapshots", [repository_snapshots, commit_snapshots, pull_request_snapshots])
+def test_fields_are_extracted_by_methods_small_enough_for_the_jvm_to_compile(spark, golden_export, snapshots, capsys):
+    snapshots(open_lake(spark, golden_export).read("raw_pull_requests")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_fields_that_a_query_does_not_use_are_not_extracted(spark, golden_export):
     plan = physical_plan(open_lake(spark, golden_export).read("mart_repository_overview"))
     assert "commit.author.name" in plan

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,29 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(table, scores):
     assert len(narrowed.inputFiles()) == 1 and content(narrowed)["k7"] == -1
 
 
+def test_opening_a_table_starts_no_task_per_bucket(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    table, tracker = Table(session, str(tmp_path), "id"), context.statusTracker()
+
+    def jobs() -> set[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    table.replace(session.range(2000), buckets=64)
+    earlier = jobs()
+    rows = table.read()
+    [listing] = jobs() - earlier
+    [stage] = tracker.getJobInfo(listing).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= max(context.defaultParallelism, 8)
+    assert (len(rows.inputFiles()), rows.count()) == (64, 2000)
+
+
+def test_buckets_are_written_without_dictionaries(table, scores):
+    table.replace(scores(**{f"k{number}": 1 for number in range(200)}), buckets=2)
+    groups = [pq.read_metadata(path).row_group(0) for path in Path(table.path).rglob("*.parquet")]
+    assert [group.column(1).has_dictionary_page for group in groups] == [False, False]
+
+
 def test_a_merge_keeps_repeated_rows_and_stored_rows_without_a_key(spark, table):
     schema = "key string, value int"
     table.merge(constant_rows(spark, [(None, 1), ("a", 1), ("a", 1), ("b", 1), ("b", 2)], schema))
