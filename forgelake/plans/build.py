@@ -9,7 +9,7 @@ from forgelake.lake import Warehouse
 from forgelake.models.catalog import MODELS, Model, tiers_for
 from forgelake.models.records import BronzeTables
 from forgelake.plans.serve import keeping_served
-from forgelake.session import concurrently
+from forgelake.session import concurrently, small_splits
 from forgelake.sources.folders import checked_name
 
 log = logging.getLogger(__name__)
@@ -57,14 +57,14 @@ def build(
         try:
             if not (warehouse.tables[model.name].has(run_id) and warehouse.is_current(model)):
                 inputs = [given[name] if name in given else warehouse.read(name) for name in model.inputs]
-                warehouse.publish(model, model.from_stored(*inputs), run_id)
+                warehouse.publish(model, model.for_build(*inputs), run_id)
         except Exception as error:
             log.exception("Building %s failed.", model.name)
             report.failed[model.name] = error
         else:
             report.built += MODELS.keys() & {model.name}
 
-    with keeping_served(warehouse):
+    with keeping_served(warehouse), small_splits(warehouse.spark):
         for tier in tiers_for(models):
             concurrently(warehouse.spark, publish, tier)
     return report

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -22,7 +23,7 @@ from forgelake.plans.refresh import refresh
 from forgelake.plans.rollback import replaced_batches, withdraw_loads, withdrawn_rows
 from forgelake.plans.serve import serve_bronze, serve_models
 from forgelake.quality.suite import check_outcomes
-from forgelake.session import SHUFFLE_PARTITIONS
+from forgelake.session import SHUFFLE_PARTITIONS, SPLIT_BYTES
 from forgelake.sources.tables import Table
 from forgelake.steps import loading
 from tests import golden, odd_rows
@@ -100,6 +101,28 @@ def test_facts_are_shuffled_only_if_they_leave_the_buckets_of_silver(spark, tmp_
         assert table.buckets_of(table.read({3})) == {3}
 
 
+@pytest.mark.parametrize(("name", "field"), [("stg_commits", ".commit.message"), ("stg_pull_requests", ".title")])
+def test_a_build_takes_fields_only_from_the_newest_snapshots(spark, warehouse, name, field):
+    model, bronze = MODELS[name], bronze_frames(spark, odd_rows.TABLES)
+    with mock.patch.object(Warehouse, "publish", autospec=True, side_effect=Warehouse.publish) as publish:
+        build(warehouse, [name], bronze=bronze).raise_on_failure()
+
+    after_shuffle, before_shuffle = physical_plan(publish.call_args.args[2]).split("Exchange")
+    assert field in after_shuffle and field not in before_shuffle
+    assert re.search("WindowGroupLimit .* Partial", before_shuffle) and "parseJson(" not in after_shuffle
+    assert_same_rows(warehouse.detail(name), model.compute(bronze[model.inputs[0]]))
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "64m"), ("1g", "1g")])
+def test_a_build_reads_small_splits_and_leaves_the_session_as_it_was(spark, tmp_path, own, used):
+    session, seen = spark.newSession(), []
+    if own:
+        session.conf.set(SPLIT_BYTES, own)
+    with mock.patch.object(Warehouse, "publish", lambda *_: seen.append(session.conf.get(SPLIT_BYTES))):
+        build(Warehouse(session, str(tmp_path)), ["stg_commits"], bronze=bronze_frames(session, {})).raise_on_failure()
+    assert (seen, session.conf.get(SPLIT_BYTES, None)) == ([used], own)
+
+
 def test_unknown_models_are_refused(warehouse):
     with pytest.raises(ValueError, match="dim_typo"):
         build(warehouse, ["dim_typo"])
